@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # One field, quoted or bare. Possessive quantifiers keep matching linear on very long lines.
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 RECORD_PATTERN = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z"
-BYTE_ORDER_MARK_PATTERN = r"\A﻿"
+BYTE_ORDER_MARK_PATTERN = r"\A\x{FEFF}"
 
 
 def without_byte_order_mark(line: Column) -> Column:

@@ -7,9 +7,10 @@ UNITS_PER_ONE = 10**9
 # Two values further apart than this cannot tie in fixed point.
 TIE_MARGIN = 2 / UNITS_PER_ONE
 
-LARGEST_INDEX = 2**31 - 1
 # Decimal text; the groups are the integer digits, the fraction digits and the exponent.
 DECIMAL_PATTERN = r"\A *[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *\z"
+# The usual spellings of an index, which need no further checks.
+PLAIN_INDEX_PATTERN = r"\A[0-9]++(?:\.0)?\z"
 
 
 def to_units(numerator: str, denominator: str) -> str:
@@ -40,4 +41,5 @@ def parse_index(text: str) -> str:
     integer, fraction, exponent = (f"regexp_extract({text}, r'{DECIMAL_PATTERN}', {group})" for group in (1, 2, 3))
     digits = f"length(trim(TRAILING '0' FROM concat({integer}, {fraction})))"
     whole = f"{digits} <= greatest(length({integer}) + coalesce(try_cast({exponent} AS double), 0), 0)"
-    return f"if({whole}, try_cast({parse_weight(text)} AS int), NULL)"
+    return f"""CASE WHEN {text} RLIKE r'{PLAIN_INDEX_PATTERN}' THEN try_cast(substring_index({text}, '.', 1) AS int)
+                    WHEN {whole} THEN try_cast({parse_weight(text)} AS int) END"""

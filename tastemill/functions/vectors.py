@@ -14,7 +14,7 @@ def is_vector(column: str, size: int) -> str:
 
 def dot(left: str, right: str, size: int) -> str:
     """The dot product, written out term by term so that it stays inside generated code."""
-    return "(" + " + ".join(f"{left}[{dim}] * {right}[{dim}]" for dim in range(size)) + " + 0D)"
+    return "(" + " + ".join(f"get({left}, {dim}) * get({right}, {dim})" for dim in range(size)) + " + 0D)"
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:

@@ -13,14 +13,15 @@ from tastemill.axes import PAIR, SONG, USER
 from tastemill.defaults import COHORT_DRAWS, LIST_LENGTH
 from tastemill.functions.hashing import in_sample
 from tastemill.functions.numbers import power_of_two_bucket
-from tastemill.jobs.inputs import log_pairs, training_matrix
-from tastemill.operators.als import TrainingSet
+from tastemill.jobs.inputs import log_pairs, sample_factor_model, training_matrix
 from tastemill.operators.evaluation import (
+    diversity,
     draw_cohort,
     exposure_summary,
     for_every,
     list_precision,
     precision_and_recall,
+    precision_report,
     rank_aware_metrics,
     with_hits,
     with_mean_precision,
@@ -32,23 +33,29 @@ from tastemill.operators.interactions import (
     distinct_pairs,
     new_pairs,
     of_users,
+    subtract_pairs,
     training_sample,
     weighted_pairs,
 )
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import MODELS, NeighborModel, lists_of_both_models
 from tastemill.operators.popularity import popular_lists
-from tastemill.plans.joins import lookup
-from tastemill.plans.parallel import together
+from tastemill.plans.parallel import together, union_all
 from tastemill.plans.staging import materialize
 from tastemill.sources.tables import read_table
 from tastemill.sources.workspace import Workspace
 
 
+def sample_cohort(spark: SparkSession, data_dir: str, *, draws: int = COHORT_DRAWS) -> DataFrame:
+    """Users drawn uniformly with replacement, in the layout of ``eval_panel``."""
+    return draw_cohort(distinct_pairs(read_table(spark, data_dir, "listens")), draws).selectExpr("bigint(draw)", "msno")
+
+
 def sample_cohort_truth(spark: SparkSession, data_dir: str, *, draws: int = COHORT_DRAWS) -> DataFrame:
     """The full histories of users drawn with replacement, with how often and when first each was drawn."""
     pairs = log_pairs(spark, data_dir)
-    drawn = draw_cohort(pairs, draws).groupBy("msno").agg(F.expr("int(count(*)) AS draws"), F.expr("min(draw) AS first_draw"))
+    cohort = draw_cohort(pairs, draws)
+    drawn = cohort.groupBy("msno").agg(F.expr("int(count(*)) AS draws"), F.expr("min(draw) AS first_draw"))
     return pairs.join(drawn, "msno")
 
 
@@ -77,7 +84,7 @@ def evaluate_als(
     cohort, model = together(
         spark,
         lambda: draw_cohort(distinct_pairs(listens), draws),
-        lambda: TrainingSet.of(weighted_pairs(training_sample(listens))).fit().save(Workspace.open(spark, output_dir)),
+        lambda: sample_factor_model(listens, Workspace.open(spark, output_dir)),
     )
     return with_mean_precision(_factor_outcomes(model, listens, cohort).drop("hits"))
 
@@ -106,6 +113,16 @@ def panel_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's list length, hits and precision under both neighbourhood models."""
+    return _outcomes_of_everyone(log_pairs(spark, data_dir)).drop("hit_ranks")
+
+
+def mean_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both neighbourhood models' totals and mean precision over all users."""
+    return precision_report(_outcomes_of_everyone(log_pairs(spark, data_dir)), "model")
+
+
 def compare_cf_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A paired comparison over all users: each model's wins, and user-based minus item-based mean precision."""
     return (
@@ -128,14 +145,13 @@ def compare_models_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = materialize(training_sample(pairs))
 
     def factor_lists() -> DataFrame:
-        training = TrainingSet.of(weighted_pairs(training_sample(read_table(spark, data_dir, "listens"))))
-        lists = training.fit().save(Workspace.scratch(spark)).recommend(exclude=sample)
-        return lists.withColumn("model", F.lit(FACTOR_MODEL))
+        model = sample_factor_model(read_table(spark, data_dir, "listens"), Workspace.scratch(spark))
+        return model.recommend(exclude=sample).withColumn("model", F.lit(FACTOR_MODEL))
 
-    by_neighbors, by_factors = together(spark, lambda: materialize(lists_of_both_models(Matrix.of(sample))), factor_lists)
+    lists = together(spark, lambda: materialize(lists_of_both_models(Matrix.of(sample))), factor_lists)
     models = [*MODELS, FACTOR_MODEL]
     cohort = for_every(pairs.select("msno").distinct(), "model", models)
-    outcomes = list_precision(cohort, by_neighbors.unionByName(by_factors), pairs, ["model"])
+    outcomes = list_precision(cohort, union_all(lists), pairs, ["model"])
     return outcomes.selectExpr(*(f"avg(precision) FILTER (WHERE model = '{model}') AS {model}" for model in models))
 
 
@@ -165,11 +181,9 @@ def precision_by_history_size(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = log_pairs(spark, data_dir)
     matrix = training_matrix(pairs)
     trained = matrix.ids[USER].selectExpr("id AS msno", "degree")
-    return (
-        _neighborhood_outcomes(matrix, pairs, pairs.select("msno").distinct().join(trained, "msno", "left"))
-        .groupBy("model", F.expr(f"{power_of_two_bucket('degree')} AS bucket"))
-        .agg(F.expr("count(*) AS users"), F.expr("count_if(listed > 0) AS served"), F.expr("avg(precision) AS mean_precision"))
-    )
+    users = pairs.select("msno").distinct().join(trained, "msno", "left")
+    cohort = users.selectExpr("msno", f"{power_of_two_bucket('degree')} AS bucket")
+    return precision_report(_neighborhood_outcomes(matrix, pairs, cohort), "model", "bucket").drop("listed", "hits")
 
 
 def evaluate_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +212,16 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure_summary(lists_of_both_models(matrix), songs, songs.count())
 
 
+def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How varied each user's two lists are: one minus the mean cosine between their songs' saved vectors.
+
+    Models see the whole log. ``songs`` counts the listed songs that have a direction; a list needs two.
+    """
+    model = FactorModel.load(spark, data_dir, axes=[SONG])
+    lists = lists_of_both_models(Matrix.of(log_pairs(spark, data_dir)))
+    return diversity(lists, ["model", "msno"], model.directions(SONG), model.factors)
+
+
 def als_saved_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the saved factor model still fits the log: its training loss over all user-song cells."""
     return FactorModel.load(spark, data_dir).loss(weighted_pairs(read_table(spark, data_dir, "listens")))
@@ -206,7 +230,7 @@ def als_saved_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the saved factor model ranks each song that a user went on to play: 0 is the top, 0.5 is chance."""
     old, new = (read_table(spark, data_dir, name) for name in ("listens", "new_listens"))
-    return FactorModel.load(spark, data_dir).percentiles(new_pairs(new, old))
+    return FactorModel.load(spark, data_dir).percentiles(subtract_pairs(new, old))
 
 
 def _neighborhood_outcomes(matrix: Matrix, pairs: DataFrame, cohort: DataFrame, users: Users = None) -> DataFrame:
@@ -220,5 +244,5 @@ def _outcomes_of_everyone(pairs: DataFrame) -> DataFrame:
 
 
 def _factor_outcomes(model: FactorModel, listens: DataFrame, cohort: DataFrame) -> DataFrame:
-    truth = of_users(listens, cohort).select(*PAIR).distinct()
+    truth = of_users(listens.select(*PAIR).distinct(), cohort)
     return list_precision(cohort, model.recommend(users=cohort), truth).drop("hit_ranks")

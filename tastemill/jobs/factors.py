@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.axes import AXES, PAIR, SONG, USER
 from tastemill.defaults import LIST_LENGTH
-from tastemill.jobs.inputs import stack_axes
-from tastemill.operators.als import TrainingSet, alternate
+from tastemill.jobs.inputs import sample_factor_model, stack_axes
+from tastemill.operators.als import TrainingSet, alternate, fold_in
 from tastemill.operators.catalog import attach_names
 from tastemill.operators.dictionaries import store_dictionaries
 from tastemill.operators.evaluation import with_hits
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.interactions import Users, distinct_pairs, weighted_pairs
-from tastemill.operators.least_squares import LeastSquares
 from tastemill.operators.segments import segment_vectors
 from tastemill.plans.parallel import together
 from tastemill.sources.tables import read_table
@@ -28,7 +27,8 @@ def als_train(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     training = TrainingSet.of(weighted_pairs(read_table(spark, data_dir, "listens")))
     saved = training.fit().save(Workspace.open(spark, output_dir))
     counted = {
-        axis: saved.tables[axis].join(training.dictionaries[axis].drop(axis.id_column), axis.index_column) for axis in AXES
+        axis: saved.tables[axis].join(training.dictionaries[axis].drop(axis.id_column), axis.index_column)
+        for axis in AXES
     }
     return stack_axes(counted, "pairs", "features")
 
@@ -43,6 +43,14 @@ def als_retrain_recommend(
     return attach_names(marked, read_table(spark, data_dir, "song_catalog"))
 
 
+def als_top_n(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = LIST_LENGTH, users: Users = None
+) -> DataFrame:
+    """Fit and save the factor model on the training sample, and list each user's ``n`` best songs, heard or not."""
+    model = sample_factor_model(read_table(spark, data_dir, "listens"), Workspace.open(spark, output_dir))
+    return model.recommend(n, users)
+
+
 def als_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain on both logs, starting from the saved song factors, and return every vector component.
 
@@ -72,8 +80,7 @@ def als_fold_in(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     model = FactorModel.load(spark, data_dir)
     covered = model.vectors(USER).selectExpr("id AS msno")
     pairs = weighted_pairs(read_table(spark, data_dir, "new_listens")).join(covered, "msno", "left_anti")
-    solver = LeastSquares(model.factors, model.settings.regularization)
-    solved = workspace.store("folded_in_users", solver.solve_pairs(pairs, USER, model.vectors(SONG)))
+    solved = workspace.store("folded_in_users", fold_in(pairs, USER, model.vectors(SONG), model.settings))
     model.with_vectors({USER: solved}).save(workspace)
     return solved.selectExpr("id AS msno", "posexplode(vector) AS (dim, value)", "degree AS pairs")
 

@@ -73,7 +73,9 @@ def upsert_listens(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = PairTable(Workspace.open(spark, output_dir))
     delivery = read_table(spark, data_dir, "new_listens")
     _, days = together(
-        spark, lambda: table.start(read_table(spark, data_dir, "listens")), delivery.select("loaded_on").distinct().collect
+        spark,
+        lambda: table.start(read_table(spark, data_dir, "listens")),
+        delivery.select("loaded_on").distinct().collect,
     )
     for_each(spark, [row.loaded_on for row in days], lambda day: table.merge_day(delivery, day))
     table.compact()

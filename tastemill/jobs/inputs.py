@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.axes import Axis
-from tastemill.operators.interactions import Users, distinct_pairs, training_sample
+from tastemill.operators.als import TrainingSet
+from tastemill.operators.factor_model import FactorModel
+from tastemill.operators.interactions import Users, distinct_pairs, training_sample, weighted_pairs
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import NeighborModel
 from tastemill.plans.parallel import union_all
@@ -32,6 +34,11 @@ def whole_log_model(
     return NeighborModel.fit(Matrix.of(log_pairs(spark, data_dir), workspace), axis, workspace=workspace, users=users)
 
 
+def sample_factor_model(listens: DataFrame, workspace: Workspace) -> FactorModel:
+    """The factor model fitted on the training sample's feedback, as reloaded from ``workspace``."""
+    return TrainingSet.of(weighted_pairs(training_sample(listens))).fit().save(workspace)
+
+
 def stack_axes(tables: Mapping[Axis, DataFrame], *columns: str) -> DataFrame:
     """A user table on top of a song table, as ``axis, id`` and ``columns``; the index is ``id_index``."""
     return union_all(

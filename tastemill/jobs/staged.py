@@ -30,6 +30,11 @@ def read_stage_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return typed.drop("original")
 
 
+def write_stage_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the staged matrix as the clean CSV folder ``clean_cells``, each valid cell once, and read it back."""
+    return Workspace.open(spark, output_dir).store_csv("clean_cells", _cells(spark, data_dir))
+
+
 def decode_stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each staged cell's indices back to the saved model's ids and to the song's name, null where unknown."""
     decoded = decode(_cells(spark, data_dir), FactorModel.load(spark, data_dir).tables)

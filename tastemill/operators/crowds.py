@@ -29,6 +29,7 @@ from tastemill.plans.staging import materialize, materialize_all
 BANDS_PER_HALVING = 2
 SMALLEST_BANDED_SHARE = 2.0**-20
 
+SLOT = ["node", "tier", "bit"]
 # How strongly a cell counts within its own vector.
 PULL = "weight / sqrt(energy)"
 SCALE = "sqrt(double(energy) * other_energy)"
@@ -40,50 +41,51 @@ LARGEST_CROWDED_DOT = """if((mask & other_mask) = 0, 0D, sqrt(
 
 @dataclass(frozen=True)
 class Crowds:
-    """The stored cells of crowded features, each with facts about its node.
+    """The cells of crowded features, and a stored summary of them per node.
 
-    ``crowded_energy``, ``mask`` and ``twin`` summarise the node's crowded cells, and ``share`` is
-    the part of its energy in this and all more common features. ``floor`` is a cosine below which
-    no partner of the node is of interest.
+    A feature's *slot* is its tier of popularity together with its mask bit. ``slots`` has a row for
+    each slot that a node uses, a bounded number. Its ``share`` is the part of the node's energy in
+    this and all more common slots; ``crowded_energy``, ``mask`` and ``twin`` describe the whole node,
+    and ``floor`` is a cosine below which no partner of the node is of interest.
     """
 
     cells: DataFrame
+    slots: DataFrame
 
     @classmethod
-    def for_threshold(cls, cells: DataFrame, threshold: float) -> Crowds:
-        return cls._summarise(cells.selectExpr("*", f"{threshold}D AS floor"))
-
-    @classmethod
-    def for_nearest(cls, cells: DataFrame, k: int, at_least: float) -> Crowds:
-        """The ``k`` strongest members of any one feature already give each member a floor."""
-        strongest = top_k(cells.selectExpr("feature", f"{PULL} AS pull"), ["feature"], [F.desc("pull")], k)
-        weakest = strongest.where(f"rank = {k}").select("feature", "pull")
-        floor = f"greatest({PULL} * pull, {at_least}D) AS floor"
-        return cls._summarise(lookup(cells, weakest, "feature", "left").selectExpr("*", floor))
-
-    @classmethod
-    def _summarise(cls, cells: DataFrame) -> Crowds:
-        common_first = "PARTITION BY node ORDER BY crowd DESC, feature"
-        so_far = f"OVER ({common_first} ROWS UNBOUNDED PRECEDING)"
+    def of(cls, cells: DataFrame, floor: float, k: int | None = None) -> Crowds:
+        """If only ``k`` partners are wanted, the ``k`` strongest members of a feature raise its members' floors."""
+        cells = cells.selectExpr("*", "int(log2(crowd)) AS tier", "pmod(hash(feature), 64) AS bit")
+        floored = cells.selectExpr("*", f"{floor}D AS floor")
+        if k is not None:
+            strongest = top_k(cells.selectExpr("feature", f"{PULL} AS kth_pull"), ["feature"], [F.desc("kth_pull")], k)
+            floored = lookup(floored, strongest.where(f"rank = {k}"), "feature", "left")
+            floored = floored.withColumn("floor", F.expr(f"greatest(floor, {PULL} * kth_pull)"))
+
+        sums = floored.groupBy(*SLOT, "energy").agg(
+            F.expr("sum(bigint(weight) * weight) AS squares"),
+            F.expr("bit_xor(xxhash64(0, feature, weight)) AS high"),
+            F.expr("bit_xor(xxhash64(1, feature, weight)) AS low"),
+            F.expr("max(floor) AS floor"),
+        )
+        common_first = "PARTITION BY node ORDER BY tier DESC, bit"
         overall = f"OVER ({common_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        high, low = (f"bit_xor(xxhash64({half}, feature, weight)) {overall}" for half in (0, 1))
-        summarised = cells.selectExpr(
-            "node",
-            "feature",
-            "weight",
-            "energy",
-            f"row_number() OVER ({common_first}) = 1 AS is_first",
-            f"sum(bigint(weight) * weight) {so_far} / energy AS share",
-            f"sum(bigint(weight) * weight) {overall} AS crowded_energy",
-            f"bit_or(shiftleft(1L, pmod(hash(feature), 64))) {overall} AS mask",
-            f"named_struct('high', {high}, 'low', {low}, 'energy', energy) AS twin",
-            f"max(floor) {overall} AS floor",
+        slots = materialize(
+            sums.selectExpr(
+                *SLOT,
+                f"row_number() OVER ({common_first}) = 1 AS is_first",
+                f"sum(squares) OVER ({common_first}) / energy AS share",
+                f"sum(squares) {overall} AS crowded_energy",
+                f"bit_or(shiftleft(1L, bit)) {overall} AS mask",
+                f"struct(bit_xor(high) {overall} AS high, bit_xor(low) {overall} AS low, energy) AS twin",
+                f"max(floor) {overall} AS floor",
+            )
         )
-        return cls(materialize(summarised))
+        return cls(cells, slots)
 
     @property
     def nodes(self) -> DataFrame:
-        return self.cells.where("is_first").select("node", "crowded_energy", "mask", "twin", "floor")
+        return self.slots.where("is_first").select("node", "crowded_energy", "mask", "twin", "floor")
 
     def products(self, pairs: DataFrame) -> DataFrame:
         """One row ``node, other, scale, dot`` for each crowded feature that a pair shares."""
@@ -98,7 +100,8 @@ class Crowds:
 
     def above_floor(self) -> DataFrame:
         """At least all pairs ``node < other`` whose crowded features alone reach the floor, with that ``dot``."""
-        return self._count(_within_reach(self.cells, self.cells).where("node < other"))
+        members = materialize(self.cells.join(self.slots, SLOT))
+        return self._count(_within_reach(members, members).where("node < other"))
 
     def nearest(self, seekers: DataFrame, k: int, shortlist: int | None) -> DataFrame:
         """Each seeker's ``k`` best partners by crowded features alone, as far as they reach its floor.
@@ -107,8 +110,8 @@ class Crowds:
         of its strongest members, and the result is no longer exact.
         """
         twins = seekers.groupBy("twin").agg(F.expr("min(node) AS node"), F.expr("min(floor) AS floor"))
-        probes = lookup(self.cells.drop("floor"), twins.drop("twin"), "node")
-        members = lookup(self.cells, top_k(self.nodes, ["twin"], ["node"], k).select("node"), "node", "left_semi")
+        probes = self.cells.join(self.slots.drop("floor").join(twins.drop("twin"), "node"), SLOT)
+        members = self.cells.join(self.slots.join(top_k(self.nodes, ["twin"], ["node"], k), "node", "left_semi"), SLOT)
         if shortlist is not None:
             members = top_k(members, ["feature"], [F.expr(PULL).desc(), "node"], shortlist)
         probes, members = materialize_all(probes, members)

@@ -67,6 +67,17 @@ def with_mean_precision(draws: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return lookup(draws, draws.groupBy(*by).agg(F.expr("avg(precision) AS mean_precision")), list(by))
 
 
+def precision_report(outcomes: DataFrame, *by: str) -> DataFrame:
+    """Summarise rows of ``list_precision``: ``users``, those ``served``, ``listed``, ``hits``, ``mean_precision``."""
+    return outcomes.groupBy(*by).agg(
+        F.expr("count(*) AS users"),
+        F.expr("count_if(listed > 0) AS served"),
+        F.expr("sum(listed) AS listed"),
+        F.expr("sum(hits) AS hits"),
+        F.expr("avg(precision) AS mean_precision"),
+    )
+
+
 def precision_and_recall(outcomes: DataFrame, by: str) -> DataFrame:
     """Summarise rows of ``list_precision`` whose cohort has each user's number of true ``pairs``."""
     return outcomes.groupBy(by).agg(
@@ -96,8 +107,23 @@ def rank_aware_metrics(outcomes: DataFrame, n: int) -> DataFrame:
     )
 
 
+def diversity(lists: DataFrame, keys: Sequence[str], directions: DataFrame, size: int) -> DataFrame:
+    """Per list, its number of ``songs`` among the unit vectors ``directions`` and their mean pairwise cosine distance.
+
+    The squared length of a sum of ``n`` unit vectors is ``n`` plus their cosines, so no pairs are formed.
+    """
+    squared_sum = " + ".join(f"pow(sum(vector[{dim}]), 2)" for dim in range(size))
+    return (
+        lists.join(directions.withColumnRenamed("id", "song_id"), "song_id")
+        .groupBy(*keys)
+        .agg(F.expr("count(*) AS songs"), F.expr(f"{squared_sum} AS squared_sum"))
+        .where("songs > 1")
+        .selectExpr(*keys, "songs", "1 - try_divide(squared_sum - songs, songs * (songs - 1)) AS diversity")
+    )
+
+
 def exposure_summary(lists: DataFrame, songs: DataFrame, song_count: int) -> DataFrame:
-    """For each ``model``: ``listed``, ``coverage``, ``gini`` and ``mean_popularity`` over ``songs`` (``song_id, pairs``).
+    """Per ``model``: ``listed``, ``coverage``, ``gini`` and ``mean_popularity`` over the songs ``song_id, pairs``.
 
     The Gini coefficient needs the songs in order of exposure. Songs of equal exposure are merged
     first, which leaves fewer than ``sqrt(2 * listed)`` rows to sort.

@@ -20,7 +20,8 @@ from tastemill.operators.interactions import Users, of_users
 from tastemill.operators.least_squares import gram_matrix
 from tastemill.operators.vector_blocks import QUERIES_PER_PRODUCT, RELATIVE_ERROR
 from tastemill.operators.vector_search import index_vectors
-from tastemill.plans.parallel import for_each
+from tastemill.plans.parallel import across_cores, for_each
+from tastemill.plans.ranking import hash_sample
 from tastemill.sources.files import is_finished
 from tastemill.sources.tables import SCHEMAS, read_table, small_table, table_path
 from tastemill.sources.workspace import Workspace
@@ -107,7 +108,7 @@ class FactorModel:
     def directions(self, axis: Axis) -> DataFrame:
         """The non-zero vectors, scaled to length 1."""
         measured = self.vectors(axis).selectExpr("*", f"sqrt({dot('vector', 'vector', self.factors)}) AS length")
-        return measured.where("length > 0").selectExpr("id", "transform(vector, x -> x / length) AS vector")
+        return measured.where("length > 0").selectExpr("id", "transform(vector, x -> try_divide(x, length)) AS vector")
 
     def score(self, pairs: DataFrame, how: str = "left") -> DataFrame:
         """Add ``user_vector``, ``song_vector`` and ``score``; an inner join keeps only scorable pairs."""
@@ -171,10 +172,9 @@ class FactorModel:
 
         The yardstick is a hash sample of at most ``sample_size`` songs, so smaller catalogs are exact.
         """
-        context = pairs.sparkSession.sparkContext
         size = self.factors
-        sample = self.vectors(SONG).orderBy(F.xxhash64("id")).limit(sample_size).select("vector").toArrow()
-        yardstick = context.broadcast(to_matrix(sample["vector"], size))
+        sample = hash_sample(self.vectors(SONG), "id", sample_size).select("vector").toArrow()
+        yardstick = pairs.sparkSession.sparkContext.broadcast(to_matrix(sample["vector"], size))
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
@@ -185,7 +185,7 @@ class FactorModel:
                     shares = pa.array(higher / len(yardstick.value))
                     yield batch.select([*PAIR, "score"]).append_column("percentile", shares)
 
-        scored = self.score(pairs.select(*PAIR), "inner").repartition(context.defaultParallelism, *PAIR)
+        scored = across_cores(self.score(pairs.select(*PAIR), "inner"), *PAIR)
         return scored.mapInArrow(compare, "msno string, song_id string, score double, percentile double")
 
     def _best_matches(self, axis: Axis, n: int, exclude: DataFrame | None, options: Mapping[str, float]) -> DataFrame:
@@ -193,7 +193,8 @@ class FactorModel:
         index = index_vectors(self.vectors(axis.opposite), self.factors, **options)
         if exclude is not None:
             exclude = exclude.selectExpr(f"{own} AS query", f"{opposite} AS target")
-        return index.search(self.vectors(axis).withColumn("depth", F.lit(n)), exclude).toDF(own, opposite, "score", "rank")
+        queries = self.vectors(axis).withColumn("depth", F.lit(n))
+        return index.search(queries, exclude).toDF(own, opposite, "score", "rank")
 
 
 def _table_name(axis: Axis) -> str:

@@ -47,9 +47,14 @@ def weighted_pairs(listens: DataFrame) -> DataFrame:
 
 
 def new_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The distinct pairs of the rows ``new`` that no row of ``old`` has. Repeats merge before the shuffle."""
+    """The distinct pairs of the rows ``new`` that no row of ``old`` has; rows lacking an id are dropped."""
+    return subtract_pairs(new, old).where(HAS_IDS)
+
+
+def subtract_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Like ``new_pairs``, whatever the ids. Unlike in an anti-join, repeats merge before the shuffle."""
     both = new.selectExpr(*PAIR, "true AS is_new").unionByName(old.selectExpr(*PAIR, "false AS is_new"))
-    return both.where(HAS_IDS).groupBy(*PAIR).agg(F.expr("every(is_new) AS is_new")).where("is_new").select(*PAIR)
+    return both.groupBy(*PAIR).agg(F.expr("every(is_new) AS is_new")).where("is_new").select(*PAIR)
 
 
 def training_sample(pairs: DataFrame, fraction: float = TRAINING_FRACTION, seed: int = SEED) -> DataFrame:

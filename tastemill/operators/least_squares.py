@@ -8,29 +8,29 @@ MLlib cannot start from given vectors, so fold-in, warm starts and streamed upda
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tastemill.axes import Axis
-from tastemill.defaults import FACTORS, REGULARIZATION
 from tastemill.functions.vectors import from_matrix, to_matrix
-from tastemill.operators.matrix import DegreeProfile
-from tastemill.plans.joins import lookup
-from tastemill.plans.parallel import partitions_for, together
+from tastemill.plans.parallel import partitions_for
 from tastemill.plans.staging import materialize
 
 # The sums of an id with more pairs than this are taken in slices, on different tasks.
-SLICE_SIZE = 4096
+SLICE_SIZE = 32768
+BLOCK_SIZE = 262144
 
 
 def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
-    """The sum of ``y y'`` over a ``vector`` column; only one small matrix per task is collected."""
+    """The sum of ``y y'`` over a ``vector`` column; only one small matrix per core is collected."""
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
@@ -39,70 +39,96 @@ def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
             total += matrix.T @ matrix
         yield pa.record_batch({"total": from_matrix(total.reshape(1, -1))})
 
-    partials = vectors.select("vector").mapInArrow(partial_sum, "total array<double>").toArrow()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    partials = vectors.select("vector").coalesce(cores).mapInArrow(partial_sum, "total array<double>").toArrow()
     return to_matrix(partials["total"], size * size).sum(axis=0).reshape(size, size)
 
 
 @dataclass(frozen=True)
-class LeastSquares:
-    factors: int = FACTORS
-    regularization: float = REGULARIZATION
-    slice_size: int = SLICE_SIZE
-
-    def solve_pairs(self, weighted: DataFrame, axis: Axis, fixed: DataFrame) -> DataFrame:
-        """``id, degree, vector`` for the ids on ``axis`` that have pairs with one of the ``fixed`` vectors."""
+class HalfStep:
+    """Cells ``node, degree, feature, weight``, laid out for solving their nodes.
+
+    Cells are dealt into blocks of bounded size, and a block receives each opposite vector that it
+    needs once. An ordinary node lies in one block and is solved there. A hot node is sliced over
+    many blocks, whose partial sums Spark adds up.
+    """
+
+    ordinary: _Blocks
+    sliced: _Blocks | None
+
+    @classmethod
+    def of_cells(cls, cells: DataFrame, count: int, largest_degree: int, slice_size: int = SLICE_SIZE) -> HalfStep:
+        tasks = partitions_for(cells.sparkSession, count)
+        blocks = tasks * max(1, math.ceil(count / tasks / BLOCK_SIZE))
+        block = f"int(pmod(xxhash64(node, pmod(hash(feature), ceil(degree / {slice_size}))), {blocks})) AS block"
+        dealt = cells.selectExpr("node", "degree", "feature", "weight", block)
+        sliced = _Blocks.of(dealt.where(f"degree > {slice_size}"), blocks) if largest_degree > slice_size else None
+        return cls(_Blocks.of(dealt.where(f"degree <= {slice_size}"), blocks), sliced)
+
+    @classmethod
+    def of_pairs(cls, weighted: DataFrame, axis: Axis, fixed: DataFrame, slice_size: int = SLICE_SIZE) -> HalfStep:
+        """Lay out the ids on ``axis`` with those of their pairs whose other end is among the ``fixed`` vectors."""
         cells = weighted.selectExpr(f"{axis.id_column} AS node", f"{axis.opposite.id_column} AS feature", "weight")
         cells = materialize(cells.join(fixed.selectExpr("id AS feature"), "feature", "left_semi"))
-        degrees = cells.groupBy("node").agg(F.expr("count(*) AS degree"))
-        profile, gram = together(
-            cells.sparkSession, lambda: DegreeProfile.of(degrees), lambda: gram_matrix(fixed, self.factors)
-        )
-        return self.solve_cells(lookup(cells, degrees, "node"), profile, fixed, gram)
-
-    def solve_cells(self, cells: DataFrame, profile: DegreeProfile, fixed: DataFrame, gram: np.ndarray) -> DataFrame:
-        """The same for cells ``node, degree, feature, weight`` whose features all have a fixed vector."""
-        size, regularization = self.factors, self.regularization
-        width = size * (size + 1)
-        key = f"id {cells.schema['node'].dataType.simpleString()}, degree bigint"
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Each slice's terms: the rows of ``sum(w y y')``, followed by ``sum((1 + w) y)``."""
-            for batch in batches:
-                terms = to_matrix(pc.list_flatten(batch["terms"]), size + 1)
-                vectors, weights = terms[:, :size], terms[:, size]
-                lengths = pc.list_value_length(batch["terms"]).to_numpy()
-                starts = np.cumsum(lengths) - lengths
-                scales = [*(weights * vectors.T), 1 + weights]
-                sums = np.hstack([np.add.reduceat(vectors * scale[:, None], starts) for scale in scales])
-                yield batch.drop_columns("terms").append_column("sums", from_matrix(sums))
-
-        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        degrees = materialize(cells.groupBy("node").agg(F.expr("count(*) AS degree")))
+        count, largest = degrees.selectExpr("coalesce(sum(degree), 0)", "coalesce(max(degree), 0)").first()
+        return cls.of_cells(cells.join(degrees, "node"), count, largest, slice_size)
+
+    def reusable(self) -> HalfStep:
+        """The same layout with its routing stored, for solving more than once."""
+        return HalfStep(self.ordinary.stored(), self.sliced and self.sliced.stored())
+
+    def solve(self, fixed: DataFrame, size: int, regularization: float) -> DataFrame:
+        """``id, degree, vector`` for the nodes, given ``id, vector`` for the whole opposite axis."""
+        gram = gram_matrix(fixed, size)
+        node = f"id {self.ordinary.cells.schema['node'].dataType.simpleString()}, degree bigint"
+
+        def add_up(cells: pa.Table, vectors: pa.Table) -> pa.Table:
+            """Each node's ``sums``: the rows of ``sum(w y y')``, followed by ``sum((1 + w) y)``."""
+            cells = cells.sort_by([("node", "ascending"), ("feature", "ascending")])
+            ends = pc.run_end_encode(cells["node"].combine_chunks()).run_ends.to_numpy()
+            starts = np.r_[0, ends[:-1]]
+            ys = to_matrix(vectors["vector"], size).T[:, pc.index_in(cells["feature"], vectors["id"]).to_numpy()]
+            ys, weights = np.ascontiguousarray(ys), cells["weight"].to_numpy()
+            sums = np.vstack([np.add.reduceat(ys * scale, starts, axis=1) for scale in (*(weights * ys), 1 + weights)])
+            firsts = cells.take(starts)
+            return pa.table({"id": firsts["node"], "degree": firsts["degree"], "sums": from_matrix(sums.T)})
+
+        def solve_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sums = to_matrix(batch["sums"], width).reshape(-1, size + 1, size)
+                sums = to_matrix(batch["sums"], size).reshape(-1, size + 1, size)
                 penalties = regularization * batch["degree"].to_numpy()[:, None, None] * np.eye(size)
                 vectors = np.linalg.solve(gram + sums[:, :size] + penalties, sums[:, size, :, None])
                 yield batch.drop_columns("sums").append_column("vector", from_matrix(vectors[..., 0]))
 
-        def slices(part: DataFrame) -> DataFrame:
-            return (
-                part.join(fixed.selectExpr("id AS feature", "vector"), "feature")
-                .selectExpr(
-                    "node AS id",
-                    "degree",
-                    f"pmod(hash(feature), ceil(degree / {self.slice_size})) AS slice",
-                    "concat(vector, array(double(weight))) AS term",
-                )
-                .repartition(partitions_for(cells.sparkSession, profile.cells), "id", "slice")
-                .groupBy("id", "degree", "slice")
-                .agg(F.expr("collect_list(term) AS terms"))
-                .drop("slice")
-            )
-
-        solved = f"{key}, vector array<double>"
-        sliced = f"degree > {self.slice_size}"
-        whole = slices(cells.where(f"NOT {sliced}")).mapInArrow(lambda batches: solve(add_up(batches)), solved)
-        if profile.largest <= self.slice_size:
-            return whole
-        total = F.expr(f"array({', '.join(f'sum(sums[{slot}])' for slot in range(width))}) AS sums")
-        partial = slices(cells.where(sliced)).mapInArrow(add_up, f"{key}, sums array<double>")
-        return whole.unionByName(partial.groupBy("id", "degree").agg(total).mapInArrow(solve, solved))
+        def solve_block(cells: pa.Table, vectors: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(solve_sums(add_up(cells, vectors).to_batches()))
+
+        solved = f"{node}, vector array<double>"
+        vectors = self.ordinary.with_vectors(fixed).applyInArrow(solve_block, solved)
+        if self.sliced is None:
+            return vectors
+        partial = self.sliced.with_vectors(fixed).applyInArrow(add_up, f"{node}, sums array<double>")
+        total = F.expr(f"array({', '.join(f'sum(sums[{slot}])' for slot in range(size * (size + 1)))}) AS sums")
+        return vectors.unionByName(partial.groupBy("id", "degree").agg(total).mapInArrow(solve_sums, solved))
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Cells with a ``block`` number, and the ``id`` of every vector that a ``recipient`` block needs."""
+
+    cells: DataFrame
+    needs: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, cells: DataFrame, count: int) -> _Blocks:
+        return cls(cells, cells.selectExpr("feature AS id", "block AS recipient").distinct(), count)
+
+    def stored(self) -> _Blocks:
+        return replace(self, needs=materialize(self.needs))
+
+    def with_vectors(self, fixed: DataFrame) -> PandasCogroupedOps:
+        cells = self.cells.repartitionById(self.count, "block")
+        vectors = self.needs.join(fixed.select("id", "vector"), "id").repartitionById(self.count, "recipient")
+        return cells.groupBy("block").cogroup(vectors.groupBy("recipient"))

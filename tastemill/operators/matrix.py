@@ -20,6 +20,7 @@ class DegreeProfile:
 
     cells: int
     largest: int
+    weighted: bool
     # Summed squared degrees, by the smallest power of two not below the degree.
     squares: Mapping[int, float]
 
@@ -30,6 +31,7 @@ class DegreeProfile:
             .agg(
                 F.expr("sum(degree) AS cells"),
                 F.expr("max(degree) AS largest"),
+                F.expr("bool_or(energy > degree) AS weighted"),
                 F.expr("sum(double(degree) * degree) AS squares"),
             )
             .collect()
@@ -37,6 +39,7 @@ class DegreeProfile:
         return cls(
             cells=sum(bucket.cells for bucket in buckets),
             largest=max((bucket.largest for bucket in buckets), default=0),
+            weighted=any(bucket.weighted for bucket in buckets),
             squares={bucket.ceiling: bucket.squares for bucket in buckets},
         )
 

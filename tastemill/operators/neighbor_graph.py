@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import count
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.plans.joins import lookup
 from tastemill.plans.staging import materialize
 
+REMAINDER_EDGES = 100_000
+
 
 def links(neighbors: DataFrame) -> DataFrame:
     """Each two different linked nodes once: ``low < high``, their ``units``, and the directions that exist."""
@@ -39,24 +41,20 @@ def link_counts(neighbors: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remainder: int = REMAINDER_EDGES) -> DataFrame:
     """``node, component`` for the ends of the edges ``low, high``; a component is named by one of its nodes.
 
     Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node joins whichever of
-    itself and its neighbours hashes lowest, and the graph of those leaders is contracted again.
-    It shrinks geometrically, so even a long chain takes a logarithmic number of passes.
+    itself and its neighbours hashes lowest, and the graph of those leaders is contracted again. It
+    shrinks geometrically, so even a long chain takes a logarithmic number of passes. Once at most
+    ``remainder`` edges are left, further passes would be all overhead, and one task joins them up.
     """
     edges = materialize(edges.select("low", "high"))
     contractions = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        leaders = materialize(
-            edges.selectExpr("explode(array(low, high)) AS node", "array(low, high) AS ends")
-            .selectExpr("node", "explode(ends) AS near")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(near, xxhash64({step}, near)) AS leader"))
-        )
+    while not contractions or edges.count() > remainder:
+        lowest = f"min_by(near, xxhash64({len(contractions)}, near)) AS leader"
+        nearby = edges.selectExpr("stack(4, low, low, low, high, high, low, high, high) AS (node, near)")
+        leaders = materialize(nearby.groupBy("node").agg(F.expr(lowest)))
         contractions.append(leaders)
         edges = materialize(
             edges.join(leaders.toDF("low", "first"), "low")
@@ -66,8 +64,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    labels = edges.selectExpr("low AS node", "low AS component")
+    labels = edges.groupBy().applyInArrow(_join_up, "node bigint, component bigint")
     for leaders in reversed(contractions):
         labelled = lookup(leaders, labels.toDF("leader", "component"), "leader", "left")
         labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
     return labels
+
+
+def _join_up(edges: pa.Table) -> pa.Table:
+    """Components of a small graph: hook each root to its smallest neighbouring root, then flatten."""
+    nodes, ends = np.unique([edges["low"].to_numpy(), edges["high"].to_numpy()], return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return pa.table({"node": nodes, "component": nodes[roots]})

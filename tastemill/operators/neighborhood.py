@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tastemill.axes import SONG, USER, Axis
+from tastemill.axes import PAIR, SONG, USER, Axis
 from tastemill.defaults import LIST_LENGTH, SONG_NEIGHBORS, USER_NEIGHBORS
 from tastemill.functions.numbers import from_units
 from tastemill.operators import voting
@@ -86,7 +86,7 @@ class NeighborModel:
         profile = matrix.profiles[USER]
         cells = matrix.seen_from(USER).selectExpr("node AS user", "degree", "feature AS song")
         served = _user_codes(matrix, users, "user")
-        held = cells if served is None else cells.join(served, "user", "left_semi")
+        held = cells if served is None else materialize(cells.join(served, "user", "left_semi"))
         if self.axis == SONG:
             ballots = voting.song_ballots(held, self.neighbors)
         else:
@@ -111,10 +111,11 @@ class NeighborModel:
         return lookup(self.recommend(longest, lengths), lengths, "msno").where("rank <= n").drop("n")
 
     def explain(self, n: int = LIST_LENGTH, users: Users = None) -> DataFrame:
-        """Lists with each song's number of ``sources``, the id it is listed ``because`` of, and its ``contribution``."""
+        """Lists with each song's number of ``sources``, the strongest of them, and that one's ``contribution``."""
+        because = f"because_{self.axis.name}"
         lists = self.recommend(n, users, details=("votes", "top_source", "top_units"))
-        return self.matrix.decode(lists, self.axis, "top_source", "because").selectExpr(
-            "msno", "song_id", "score", "rank", "votes AS sources", "because", f"{from_units('top_units')} AS contribution"
+        return self.matrix.decode(lists, self.axis, "top_source", because).selectExpr(
+            *PAIR, "score", "rank", "votes AS sources", because, f"{from_units('top_units')} AS contribution"
         )
 
     def _degrees(self, code: str) -> DataFrame:
@@ -129,7 +130,9 @@ class NeighborModel:
         ballots = voting.user_ballots(voters, cells.where(f"NOT {heavy}"), ballot_size)
         if self.matrix.profiles[USER].largest <= ballot_size:
             return ballots
-        heavy_voters = voters.join(self._degrees("source").where(heavy), "source", "left_semi")
+        heavy_voters = materialize(voters.join(self._degrees("source").where(heavy), "source", "left_semi"))
+        if heavy_voters.isEmpty():
+            return ballots
         return ballots.unionByName(voting.heavy_user_ballots(heavy_voters, cells.where(heavy), ballots, n))
 
 

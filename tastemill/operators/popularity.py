@@ -46,6 +46,6 @@ def fill_with_popular(lists: DataFrame, pairs: DataFrame, users: DataFrame, n: i
     """The rows ``msno, song_id, rank`` that bring each user's stored list up to ``n`` songs."""
     lengths = lists.groupBy("msno").agg(F.expr("max(rank) AS listed"))
     short = materialize(lookup(users, lengths, "msno", "left").fillna({"listed": 0}).where(f"listed < {n}"))
-    taken = pairs.select(*PAIR).unionByName(lists.select(*PAIR)).join(short, "msno", "left_semi")
+    taken = materialize(pairs.select(*PAIR).unionByName(lists.select(*PAIR)).join(short, "msno", "left_semi"))
     extra = popular_lists(pairs, short, n, held=taken).join(short, "msno")
     return extra.selectExpr("msno", "song_id", "listed + rank AS rank").where(f"rank <= {n}")

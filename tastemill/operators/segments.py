@@ -29,7 +29,8 @@ class Segmentation:
 
     @classmethod
     def of(cls, members: DataFrame, centres: Centres) -> Segmentation:
-        return cls(members, small_table(members.sparkSession, sorted(centres.items()), "segment int, centre array<double>"))
+        schema = "segment int, centre array<double>"
+        return cls(members, small_table(members.sparkSession, sorted(centres.items()), schema))
 
 
 def segment_vectors(points: DataFrame, size: int, segments: int, seed: int = SEED) -> Segmentation:

@@ -9,6 +9,7 @@ which it can matter.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -41,18 +42,19 @@ def nearest_neighbors(
     nodes: DataFrame | None = None,
     at_least: float = 0.0,
     crowd_size: int | None = None,
+    heavy_degree: int = HEAVY_DEGREE,
     shortlist: int | None = None,
 ) -> DataFrame:
     """Each node's ``k`` most similar nodes that share a feature with it, itself eligible.
 
     Returns codes ``node, other`` with their ``dot`` product, the cosine in fixed-point ``units``
-    and a ``rank``; ties go to the smaller id. ``nodes`` limits whose neighbours are sought, and
+    and a ``rank``; ties go to the smaller id. Distinct ``nodes`` limit whose neighbours are sought, and
     ``at_least`` how weak they may be.
 
-    ``crowd_size`` changes the plan but not the result. A ``shortlist`` trades recall for cost:
-    partners that share only crowded features are then sought among that many members of each.
+    ``crowd_size`` and ``heavy_degree`` change the plan but not the result. A ``shortlist`` trades
+    recall for cost: partners that share only crowded features are sought among that many members of each.
     """
-    search = _Search.plan(matrix, axis, crowd_size, nodes)
+    search = _Search(matrix, axis, crowd_size or _crowd_size(matrix, axis), heavy_degree, nodes)
 
     def best(pairs: DataFrame) -> DataFrame:
         scored = pairs.selectExpr("node", "other", "dot", f"{to_units('dot', 'scale')} AS units")
@@ -70,10 +72,10 @@ def nearest_neighbors(
         floored = pairs.selectExpr("*", "dot / scale AS least").selectExpr("*", f"coalesce({kth}, 0D) AS floor")
         return floored.where(f"(dot + headroom) / scale >= floor - {TIE_MARGIN}").drop("least")
 
-    crowds = Crowds.for_nearest(search.crowded_cells, k, at_least)
+    crowds = Crowds.of(search.crowded_cells, at_least, k)
     quiet = materialize(search.quiet_pairs(contenders, crowds=crowds, k=k, floor=at_least))
     floors = quiet.groupBy("node").agg(F.expr("max(floor) AS quiet_floor"))
-    seekers = search.sought(crowds.nodes).join(floors, "node", "left")
+    seekers = search.mark_sought(crowds.nodes).where("sought").join(floors, "node", "left")
     seekers = seekers.selectExpr("node", "twin", "greatest(floor, quiet_floor) AS floor")
     return best(_complete(quiet, crowds, crowds.nearest(seekers, k, shortlist)))
 
@@ -91,8 +93,8 @@ def similar_pairs(matrix: Matrix, axis: Axis, threshold: float, *, crowd_size: i
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-    search = _Search.plan(matrix, axis, crowd_size, None)
-    crowds = Crowds.for_threshold(search.crowded_cells, threshold) if search.has_crowds else None
+    search = _Search(matrix, axis, crowd_size or _crowd_size(matrix, axis))
+    crowds = Crowds.of(search.crowded_cells, threshold) if search.has_crowds else None
     pairs = search.quiet_pairs(lambda found, gathered: found.where("node < other"), crowds=crowds, floor=threshold)
     if crowds is not None:
         pairs = _complete(materialize(pairs), crowds, crowds.above_floor())
@@ -119,6 +121,11 @@ def neighbor_table(matrix: Matrix, axis: Axis, neighbors: DataFrame) -> DataFram
     )
 
 
+def _crowd_size(matrix: Matrix, axis: Axis) -> int:
+    features = matrix.profiles[axis.opposite]
+    return features.largest if features.products_above(CROWD_SIZE) <= AFFORDABLE_PRODUCTS else CROWD_SIZE
+
+
 def _complete(quiet: DataFrame, crowds: Crowds, crowded_only: DataFrame) -> DataFrame:
     """Whole dot products: add the crowded part to the quiet pairs, then the pairs found without one."""
     columns = ("node", "other", "scale")
@@ -137,14 +144,8 @@ class _Search:
     matrix: Matrix
     axis: Axis
     crowd_size: int
-    nodes: DataFrame | None
-
-    @classmethod
-    def plan(cls, matrix: Matrix, axis: Axis, crowd_size: int | None, nodes: DataFrame | None) -> _Search:
-        if crowd_size is None:
-            features = matrix.profiles[axis.opposite]
-            crowd_size = features.largest if features.products_above(CROWD_SIZE) <= AFFORDABLE_PRODUCTS else CROWD_SIZE
-        return cls(matrix, axis, crowd_size, nodes)
+    heavy_degree: int = HEAVY_DEGREE
+    nodes: DataFrame | None = None
 
     @property
     def has_crowds(self) -> bool:
@@ -156,10 +157,12 @@ class _Search:
 
     @property
     def heavy_slices(self) -> int:
-        return -(-self.matrix.profiles[self.axis].largest // HEAVY_DEGREE)
+        return math.ceil(self.matrix.profiles[self.axis].largest / self.heavy_degree)
 
-    def sought(self, rows: DataFrame) -> DataFrame:
-        return rows if self.nodes is None else lookup(rows, self.nodes, "node", "left_semi")
+    def mark_sought(self, rows: DataFrame) -> DataFrame:
+        if self.nodes is None:
+            return rows.selectExpr("*", "true AS sought")
+        return lookup(rows, self.nodes.selectExpr("node", "true AS sought"), "node", "left")
 
     def quiet_pairs(
         self,
@@ -176,8 +179,9 @@ class _Search:
         one of the node's features, are dropped before ``select`` has to sort them.
         """
         products = self.matrix.profiles[self.axis.opposite].products_up_to(self.crowd_size)
-        cells = self.matrix.seen_from(self.axis).where(f"crowd <= {self.crowd_size}")
-        sent = ["weight", "energy"]
+        cells = self.mark_sought(self.matrix.seen_from(self.axis).where(f"crowd <= {self.crowd_size}"))
+        weighted = self.matrix.profiles[self.axis].weighted
+        sent = ["energy", "weight"] if weighted else ["energy"]
         pair_facts = {"scale": SCALE}
         if crowds is None:
             cells = cells.selectExpr("*", f"{floor}D AS floor")
@@ -186,7 +190,7 @@ class _Search:
             sent += ["crowded_energy", "mask"]
             pair_facts |= {"shorter": SHORTER, "headroom": LARGEST_CROWDED_DOT}
 
-        member = f"struct({PULL} AS pull, node, degree, floor, {', '.join(sent)})"
+        member = f"struct({PULL} AS pull, node, sought, degree, floor, {', '.join(sent)})"
         kth_pull = "0D" if k is None else f"get(members, {k - 1}).pull"
         packed = (
             cells.repartition(partitions_for(cells.sparkSession, products / 4), "feature")
@@ -199,17 +203,19 @@ class _Search:
                 *(f"members.{fact} AS all_{fact}" for fact in sent),
             )
             .selectExpr("* EXCEPT (members)", "inline(members)")
+            .where("sought")
         )
 
         def sum_products(rows: DataFrame, gathered: bool) -> DataFrame:
             if gathered:
-                rows = rows.withColumn("floor", F.expr("max(greatest(floor, pull * kth_pull)) OVER (PARTITION BY node)"))
+                highest_floor = "max(greatest(floor, pull * kth_pull)) OVER (PARTITION BY node)"
+                rows = rows.withColumn("floor", F.expr(highest_floor))
             pairs = (
                 rows.selectExpr("*", "posexplode(others) AS (slot, other)")
                 .selectExpr("*", *(f"all_{fact}[slot] AS other_{fact}" for fact in sent))
                 .groupBy("node", "other")
                 .agg(
-                    F.expr("sum(bigint(weight) * other_weight) AS dot"),
+                    F.expr("sum(bigint(weight) * other_weight) AS dot" if weighted else "count(*) AS dot"),
                     F.expr("max(floor) AS floor"),
                     *(F.expr(f"max({value}) AS {fact}") for fact, value in pair_facts.items()),
                 )
@@ -217,5 +223,5 @@ class _Search:
             most = "dot" if crowds is None else "(dot + headroom)"
             return select(pairs.where(f"{most} / scale >= floor - {TIE_MARGIN}").drop("floor"), gathered)
 
-        heavy = f"degree > {HEAVY_DEGREE}" if self.heavy_slices > 1 else None
-        return per_owner(self.sought(packed), "node", sum_products, expanded_rows=products, heavy=heavy)
+        heavy = f"degree > {self.heavy_degree}" if self.heavy_slices > 1 else None
+        return per_owner(packed, "node", sum_products, expanded_rows=products, heavy=heavy)

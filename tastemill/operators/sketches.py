@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.axes import Axis
+from tastemill.functions.numbers import TIE_MARGIN
 from tastemill.operators.crowds import share_join
 from tastemill.operators.interactions import HAS_IDS
 from tastemill.operators.matrix import Matrix
@@ -31,49 +32,43 @@ def merge_listener_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_similar_pairs(matrix: Matrix, axis: Axis, threshold: float, sample_size: int = SAMPLE_SIZE) -> DataFrame:
-    """Codes ``node < other`` whose estimated cosine, ``similarity``, is about ``threshold`` or more.
+    """Pairs of ids, the smaller first, whose estimated cosine ``similarity`` is about ``threshold`` or more.
 
-    Each node is reduced to the ``sample_size`` features with the smallest hashes. Within the samples,
-    features are ordered from rare to common, and two nodes are compared only if they share one
-    while enough of both remains to reach the threshold. The estimate is the cosine over the range
-    of hashes that both samples cover, which is exact for nodes that fit into their samples.
+    Each id is reduced to the ``sample_size`` features with the smallest hashes. Within the samples,
+    features are ordered from rare to common, and two ids meet only if they share one while enough of
+    both remains to reach the threshold. The estimate is the cosine over the range of hashes that both
+    samples cover, up to the lower ``horizon``; it is exact for ids that fit into their samples.
     """
-    hashed = matrix.seen_from(axis).selectExpr("node", "degree", "crowd", "xxhash64(feature) AS feature")
+    hashed = matrix.seen_from(axis).selectExpr("node AS code", "crowd", "xxhash64(feature) AS feature")
     samples = materialize(
-        top_k(hashed, ["node"], ["feature"], sample_size)
-        .groupBy("node", "degree")
+        top_k(hashed, ["code"], ["feature"], sample_size)
+        .groupBy("code")
         .agg(F.expr("sort_array(collect_list(struct(crowd, feature))).feature AS sample"))
-        .selectExpr("node", "degree", "sample", f"if(degree > {sample_size}, array_max(sample), NULL) AS horizon")
+        .join(matrix.ids[axis], "code")
+        .selectExpr("id", "degree", "sample", f"if(degree > {sample_size}, array_max(sample), NULL) AS horizon")
     )
 
     lowest = f"if(horizon IS NULL, {threshold}D, {threshold - ESTIMATE_ALLOWANCE}D)"
     cells = samples.selectExpr("*", "posexplode(sample) AS (slot, feature)").selectExpr(
-        "node", "degree", "feature", "1 - slot / size(sample) AS share", f"pow({lowest}, 2) - 1e-12 AS square"
-    )
-    probes = cells.selectExpr("feature", "node", "degree", "square", "square / share AS needed", "share")
-    members = cells.where("share >= square").selectExpr(
-        "feature", "node AS other", "degree AS other_degree", "share AS other_share"
-    )
-    # The smaller node of a pair does the asking; at least the threshold's share of its features are common.
-    candidates = (
-        share_join(probes.where("share * share >= square"), members)
-        .where("(degree, node) < (other_degree, other)")
-        .where("pow(least(share * degree, other_share * other_degree), 2) >= square * degree * other_degree")
-        .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-        .distinct()
+        *samples.columns, "feature", "1 - slot / size(sample) AS share", f"pow({lowest} - {TIE_MARGIN}, 2) AS square"
     )
+    # The smaller id of a pair does the asking: at least the threshold's share of its features are common.
+    probes = cells.where("share * share >= square").selectExpr("*", "square / share AS needed")
+    offered = (f"{column} AS other_{column}" for column in (*samples.columns, "share"))
+    members = cells.where("share >= square").selectExpr("feature", *offered)
 
     def covered(sample: str) -> str:
-        return f"if(horizon IS NULL, size({sample}), size(filter({sample}, feature -> feature <= horizon)))"
+        return f"if(horizon IS NULL, size({sample}), size(filter({sample}, sampled -> sampled <= horizon)))"
 
+    # Two ids may meet at several features; only their meeting at the first common one is reported.
+    # The one-element explode keeps Spark from repeating the intersection inside the join condition.
     return (
-        candidates.join(samples.selectExpr("node", "sample AS first", "horizon AS first_horizon"), "node")
-        .join(samples.selectExpr("node AS other", "sample AS second", "horizon AS second_horizon"), "other")
-        .selectExpr("*", "least(first_horizon, second_horizon) AS horizon")
-        .withColumn(
-            "similarity",
-            F.expr(f"size(array_intersect(first, second)) / sqrt(double({covered('first')}) * {covered('second')})"),
-        )
-        .where(f"similarity >= {lowest}")
-        .select("node", "other", "similarity")
+        share_join(probes, members)
+        .where("(degree, id) < (other_degree, other_id)")
+        .where("pow(least(share * degree, other_share * other_degree), 2) >= square * degree * other_degree")
+        .withColumn("common", F.expr("explode(array(array_intersect(sample, other_sample)))"))
+        .withColumn("horizon", F.expr("least(horizon, other_horizon)"))
+        .withColumn("similarity", F.expr(f"size(common) / sqrt({covered('sample')} * {covered('other_sample')})"))
+        .where(f"get(common, 0) = feature AND similarity >= {lowest}")
+        .selectExpr(f"least(id, other_id) AS {axis.name}1", f"greatest(id, other_id) AS {axis.name}2", "similarity")
     )

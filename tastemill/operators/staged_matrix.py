@@ -22,7 +22,9 @@ def cast_cells(staged: DataFrame) -> DataFrame:
 
 def distinct_cells(staged: DataFrame) -> DataFrame:
     """The valid cells, each once, with its largest ``obs``."""
-    return cast_cells(staged).groupBy(*CELL).agg(F.expr("max(obs) AS obs")).where("obs + user_index + song_index >= 0")
+    # Filtering inside the aggregate keeps Spark from parsing the text once more for a pushed-down filter.
+    largest = F.expr("max(obs) FILTER (WHERE valid) AS obs")
+    return cast_cells(staged).groupBy(*CELL).agg(largest).where("obs IS NOT NULL")
 
 
 def normalize(cells: DataFrame, axis: Axis, rows: DataFrame | None = None) -> DataFrame:
@@ -33,7 +35,8 @@ def normalize(cells: DataFrame, axis: Axis, rows: DataFrame | None = None) -> Da
     """
     rows = cells if rows is None else rows
     lengths = cells.groupBy(axis.index_column).agg(F.expr("sqrt(sum(obs * obs)) AS length"))
-    return lookup(rows, lengths, axis.index_column).selectExpr(*rows.columns, f"try_divide(obs, length) AS by_{axis.name}")
+    scaled = f"try_divide(obs, length) AS by_{axis.name}"
+    return lookup(rows, lengths, axis.index_column).selectExpr(*rows.columns, scaled)
 
 
 def cooccurring_pairs(cells: DataFrame, axis: Axis, value: str = "obs") -> DataFrame:

@@ -82,10 +82,9 @@ class CatalogTable:
 
     def start(self, catalog: DataFrame) -> None:
         """Publish the starting catalog, unless there is one."""
-        if not self.table.exists():
-            names = song_names(catalog.where("song_id != ''"))
-            no_line = ("bigint(NULL) AS file_id", "bigint(NULL) AS line_no")
-            self.table.publish(names.selectExpr("song_id", "name", *no_line, "struct(name) AS start"))
+        names = song_names(catalog.where("song_id != ''"))
+        no_line = ("bigint(NULL) AS file_id", "bigint(NULL) AS line_no")
+        self.table.start(lambda: names.selectExpr("song_id", "name", *no_line, "struct(name) AS start"))
 
     def merge(self, lines: DataFrame) -> None:
         """Merge parsed lines ``file_id, line_no, song_id, name``."""

@@ -14,7 +14,6 @@ QUERIES_PER_PRODUCT = 256
 TARGETS_PER_PRODUCT = 2048
 # Generous bound on the relative error of a floating-point dot product.
 RELATIVE_ERROR = 1e-12
-TINY = np.finfo(float).tiny
 
 MATCHES = pa.schema(
     {"query": pa.string(), "depth": pa.int32(), "target": pa.string(), "score": pa.float64(), "rank": pa.int32()}
@@ -22,9 +21,10 @@ MATCHES = pa.schema(
 
 
 class Block:
-    """Targets ``id, vector``, scanned from the longest vector down until none can beat a query's floor.
+    """Targets ``id, vector``, scanned from the longest vector down until none can reach a query's floor.
 
     With a ``resolution``, scores are rounded half-up to multiples of its inverse before ranking.
+    Sets of pairs are arrays of two rows: positions of queries, and slots of targets in scan order.
     """
 
     def __init__(self, targets: pa.Table, size: int, resolution: int | None) -> None:
@@ -33,72 +33,78 @@ class Block:
         lengths = np.linalg.norm(vectors, axis=1)
         self.size, self.resolution = size, resolution
         self.id_order = np.lexsort((*vectors.T, -lengths))
+        self.slots_by_id = np.argsort(self.id_order)
         self.ids = targets["id"].combine_chunks().take(self.id_order)
         self.vectors, self.lengths = vectors[self.id_order], lengths[self.id_order]
-        self.slots_by_id = np.argsort(self.id_order)
         slots = np.arange(len(vectors))
-        differs = np.r_[True, (self.vectors[1:] != self.vectors[:-1]).any(axis=1)][: len(slots)]
-        self.earlier_copies = slots - np.maximum.accumulate(slots * differs)
+        starts_run = np.diff(self.vectors, axis=0, prepend=np.nan).any(axis=1)
+        self.earlier_copies = slots - np.maximum.accumulate(slots * starts_run)
 
     def search(self, queries: pa.Table) -> Iterator[pa.RecordBatch]:
         """The best ``MATCHES`` in this block for queries ``query, vector, depth, floor, banned``."""
         if not len(self.ids):
             return
-        for batch in queries.sort_by("depth").to_batches(QUERIES_PER_PRODUCT):
-            vectors, depths = to_matrix(batch["vector"], self.size), batch["depth"].to_numpy()
-            floors = batch["floor"].to_numpy().copy()
-            rows, slots, scores, ranks = self._best(vectors, depths, floors, self._locate(batch["banned"]))
-            columns = [batch["query"].take(rows), depths[rows], self.ids.take(slots), scores, ranks]
-            yield pa.record_batch(columns, schema=MATCHES)
-
-    def _locate(self, banned: pa.ListArray) -> np.ndarray:
-        """Lists of target ids as two rows: the positions of the queries and the slots of the targets."""
-        ids = pc.list_flatten(banned)
+        queries = queries.sort_by("depth")
+        vectors, banned = to_matrix(queries["vector"], self.size), self._locate(queries["banned"])
+        depths, floors = queries["depth"].to_numpy(), queries["floor"].to_numpy().copy()
+        for start in range(0, len(queries), QUERIES_PER_PRODUCT):
+            part = slice(start, start + QUERIES_PER_PRODUCT)
+            own_bans = banned[:, slice(*np.searchsorted(banned[0], [part.start, part.stop]))] - [[start], [0]]
+            candidates = self._scan(vectors[part], depths[part], floors[part], own_bans)
+            (rows, slots), scores, ranks = self._rank(vectors[part], depths[part], candidates)
+            asking = queries["query"][part].combine_chunks().take(rows)
+            yield pa.record_batch([asking, depths[part][rows], self.ids.take(slots), scores, ranks], schema=MATCHES)
+
+    def _locate(self, id_lists: pa.ChunkedArray) -> np.ndarray:
+        """The pairs that one list of target ids per query names."""
+        ids = pc.list_flatten(id_lists)
         if not len(ids):
             return np.empty((2, 0), int)
-        return np.stack([pc.list_parent_indices(banned).to_numpy(), pc.index_in(ids, self.ids).to_numpy()])
+        return np.stack([pc.list_parent_indices(id_lists).to_numpy(), pc.index_in(ids, self.ids).to_numpy()])
 
-    def _best(self, queries: np.ndarray, depths: np.ndarray, floors: np.ndarray, banned: np.ndarray):
+    def _scan(self, queries: np.ndarray, depths: np.ndarray, floors: np.ndarray, banned: np.ndarray) -> np.ndarray:
+        """A small set of pairs that includes every query's best. Raises ``floors`` as it learns more."""
         lengths = np.linalg.norm(queries, axis=1)
-        margins = lengths * self.lengths[0] * RELATIVE_ERROR + (2 / self.resolution if self.resolution else TINY)
+        tie_width = 2 / self.resolution if self.resolution else np.finfo(float).tiny
+        margins = lengths * self.lengths[0] * RELATIVE_ERROR + tie_width
         # Among targets that tie, only this many with the smallest ids can be listed.
         contenders = depths + np.bincount(banned[0], minlength=len(queries))
-        kept = self._rank(queries, depths, *self._ties_of_zeros(np.flatnonzero(lengths == 0), contenders, banned))
+        found = [banned[:, :0]]
+        for zero in np.flatnonzero(lengths == 0):
+            slots = np.setdiff1d(self.slots_by_id[: contenders[zero]], banned[1, banned[0] == zero])
+            found.append(np.stack([np.full_like(slots, zero), slots]))
 
         for start in range(0, len(self.vectors), TARGETS_PER_PRODUCT):
-            stop = start + TARGETS_PER_PRODUCT
+            strip = slice(start, start + TARGETS_PER_PRODUCT)
             is_live = (lengths > 0) & (lengths * self.lengths[start] >= floors - margins)
             live = np.flatnonzero(is_live)
             if not len(live):
                 break
-            scores = queries[live] @ self.vectors[start:stop].T
-            rows, slots = banned[:, is_live[banned[0]] & (banned[1] >= start) & (banned[1] < stop)]
+            scores = queries[live] @ self.vectors[strip].T
+            rows, slots = banned[:, is_live[banned[0]] & (banned[1] >= strip.start) & (banned[1] < strip.stop)]
             scores[np.searchsorted(live, rows), slots - start] = -np.inf
-            copies = self.earlier_copies[start:stop]
-            if copies.max() >= contenders.min():
-                scores[copies >= contenders[live, None]] = -np.inf
+            if self.earlier_copies[strip].max() >= contenders.min():
+                scores[self.earlier_copies[strip] >= contenders[live, None]] = -np.inf
             deepest = depths[live].max()
             if np.isinf(floors[live]).any() and deepest <= scores.shape[1]:
                 floors[live] = np.maximum(floors[live], np.partition(scores, -deepest)[:, -deepest])
 
             rows, slots = np.divmod(np.flatnonzero(scores > (floors - margins)[live, None]), scores.shape[1])
-            kept = self._rank(queries, depths, np.r_[kept[0], live[rows]], np.r_[kept[1], slots + start])
-            rows, _, exact, ranks = kept
-            last = ranks == depths[rows]
-            floors[rows[last]] = np.maximum(floors[rows[last]], exact[last])
-        return kept
-
-    def _ties_of_zeros(self, zeros: np.ndarray, contenders: np.ndarray, banned: np.ndarray):
-        """A zero query ties on every target, so its candidates are simply the first by id."""
-        slots = [np.setdiff1d(self.slots_by_id[: contenders[row]], banned[1, banned[0] == row]) for row in zeros]
-        return np.repeat(zeros, [len(found) for found in slots]), np.concatenate([zeros[:0], *slots])
-
-    def _rank(self, queries: np.ndarray, depths: np.ndarray, rows: np.ndarray, slots: np.ndarray):
-        """Rescore candidates term by term, so that equal vectors tie exactly, and keep each query's best."""
-        scores = np.cumsum(queries[rows] * self.vectors[slots], axis=1)[:, -1] + 0.0
+            found.append(np.stack([live[rows], slots + start]))
+            if sum(pairs.shape[1] for pairs in found) > 3 * depths.sum():
+                kept, exact, ranks = self._rank(queries, depths, np.hstack(found))
+                last = ranks == depths[kept[0]]
+                np.maximum.at(floors, kept[0, last], exact[last])
+                found = [kept]
+        return np.hstack(found)
+
+    def _rank(self, queries: np.ndarray, depths: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each query's best pairs with their scores and ranks. Scores are added term by term, so equal vectors tie."""
+        rows, slots = pairs
+        scores = np.cumsum(queries[rows] * self.vectors[slots], axis=1)[:, -1]
         if self.resolution:
-            scores = np.sign(scores) * np.floor(np.abs(scores) * self.resolution + 0.5) / self.resolution + 0.0
+            scores = np.sign(scores) * np.floor(np.abs(scores) * self.resolution + 0.5) / self.resolution
         order = np.lexsort((self.id_order[slots], -scores, rows))
         ranks = np.arange(1, len(order) + 1) - np.searchsorted(rows[order], rows[order])
         listed = ranks <= depths[rows[order]]
-        return rows[order[listed]], slots[order[listed]], scores[order[listed]], ranks[listed]
+        return pairs[:, order[listed]], scores[order[listed]] + 0.0, ranks[listed]

@@ -24,7 +24,7 @@ from tastemill.operators.popularity import first_unheld
 from tastemill.operators.vector_blocks import MATCHES, QUERIES_PER_PRODUCT, Block
 from tastemill.operators.vector_regions import Boxes, Cuts, coordinates
 from tastemill.plans.joins import tile
-from tastemill.plans.parallel import union_all
+from tastemill.plans.parallel import across_cores, together, union_all
 from tastemill.plans.ranking import top_k
 from tastemill.plans.staging import materialize
 
@@ -84,14 +84,13 @@ class BroadcastIndex:
                 yield from block.search(pa.table(batch))
 
         asked = queries.selectExpr("id AS query", "vector", "depth", f"{NO_FLOOR} AS floor")
-        asked = asked.repartition(queries.sparkSession.sparkContext.defaultParallelism, "query")
         if exclude is None:
             asked = asked.selectExpr("*", NONE_BANNED)
         else:
-            # A query's set holds only broadcast targets, so it is as bounded as they are.
-            known = exclude.join(self.targets.selectExpr("id AS target"), "target", "left_semi")
-            asked = asked.join(known.groupBy("query").agg(F.expr("collect_set(target) AS banned")), "query", "left")
-        return asked.mapInArrow(scan, from_arrow_schema(MATCHES)).drop("depth")
+            # A query's list holds only broadcast targets, so it is as bounded as they are.
+            known = exclude.select("query", "target").distinct().join(self.targets.selectExpr("id AS target"), "target")
+            asked = asked.join(known.groupBy("query").agg(F.expr("collect_list(target) AS banned")), "query", "left")
+        return across_cores(asked, "query").mapInArrow(scan, from_arrow_schema(MATCHES)).drop("depth")
 
 
 @dataclass(frozen=True)
@@ -99,6 +98,7 @@ class PartitionedIndex:
     placed: DataFrame
     cuts: Cuts
     boxes: Boxes
+    most_copies: int
     size: int
     resolution: int | None
     stretch: float
@@ -129,20 +129,22 @@ class PartitionedIndex:
         schema = "id string, vector array<double>, point array<double>, region int"
         placed = materialize(targets.select("id", "vector").mapInArrow(place, schema))
         corners = (F.array(*(F.expr(f"{end}(point[{dim}])") for dim in range(size + 1))) for end in ("min", "max"))
-        regions, lows, highs = placed.groupBy("region").agg(*corners).toArrow().columns
+        extents, (most_copies,) = together(
+            targets.sparkSession,
+            placed.groupBy("region").agg(*corners).toArrow,
+            placed.groupBy(F.xxhash64("vector")).count().selectExpr("max(count)").first,
+        )
+        regions, lows, highs = extents.columns
         boxes = Boxes.from_regions(regions.to_numpy(), to_matrix(lows, size + 1), to_matrix(highs, size + 1), depth)
-        return cls(placed.drop("point"), cuts, boxes, size, resolution, stretch, region_size)
+        return cls(placed.drop("point"), cuts, boxes, most_copies, size, resolution, stretch, region_size)
 
     def search(self, queries: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
         """Like ``BroadcastIndex.search``."""
         queries = queries.selectExpr("id AS query", "vector", "depth")
         deepest, zeros = queries.selectExpr("coalesce(max(depth), 1)", f"count_if({IS_ZERO})").first()
-        most_banned = 0
         if exclude is not None:
             exclude = materialize(exclude.select("query", "target").distinct())
-            most_banned = self._most_banned_copies(exclude)
-        # Copies of one vector tie for every query, so all but the first few by id can never be listed.
-        targets = materialize(top_k(self.placed, ["vector"], ["id"], deepest + most_banned).drop("rank"))
+        targets = self._listable_targets(deepest, exclude)
 
         homes = materialize(self._route_home(queries.where(f"NOT ({IS_ZERO})")))
         at_home = materialize(self._visit(homes.selectExpr("*", f"{NO_FLOOR} AS floor"), targets, exclude))
@@ -156,11 +158,15 @@ class PartitionedIndex:
         ranked = top_k(union_all(found).drop("rank"), ["query"], [F.desc("score"), "target"], deepest)
         return ranked.where("rank <= depth").drop("depth")
 
-    def _most_banned_copies(self, exclude: DataFrame) -> int:
-        """The most copies of one vector that any query must skip."""
-        fingerprints = self.placed.selectExpr("id AS target", "xxhash64(vector) AS fingerprint")
-        counts = exclude.join(fingerprints, "target").groupBy("query", "fingerprint").count()
-        return counts.selectExpr("coalesce(max(count), 0)").first()[0]
+    def _listable_targets(self, deepest: int, exclude: DataFrame | None) -> DataFrame:
+        """Copies of a vector tie for every query, so only the first by id matter: a list's worth, plus any banned."""
+        if self.most_copies <= deepest:
+            return self.placed
+        if exclude is not None:
+            fingerprints = self.placed.selectExpr("id AS target", "xxhash64(vector) AS fingerprint")
+            banned = exclude.join(fingerprints, "target").groupBy("query", "fingerprint").count()
+            deepest += banned.selectExpr("coalesce(max(count), 0)").first()[0]
+        return materialize(top_k(self.placed, ["vector"], ["id"], deepest).drop("rank"))
 
     def _route_home(self, queries: DataFrame) -> DataFrame:
         cuts, size = self.cuts, self.size
@@ -184,8 +190,8 @@ class PartitionedIndex:
                     lists = pa.ListArray.from_arrays(offsets, regions[away])
                     yield batch.drop_columns("region").append_column("regions", lists)
 
-        spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "query")
-        return spread.mapInArrow(route, "query string, vector array<double>, depth int, floor double, regions array<int>")
+        routed = "query string, vector array<double>, depth int, floor double, regions array<int>"
+        return across_cores(queries, "query").mapInArrow(route, routed)
 
     def _visit(self, visits: DataFrame, targets: DataFrame, exclude: DataFrame | None) -> DataFrame:
         """Score each region's visitors against its targets, in tiles that are bounded on both sides."""

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.plans.joins import leading_rows, lookup
+from tastemill.plans.joins import leading_rows, lookup, tiled_join
 from tastemill.plans.parallel import per_owner
 from tastemill.plans.ranking import number_groups, top_k
 from tastemill.plans.staging import materialize
@@ -62,13 +62,10 @@ def heavy_user_ballots(voters: DataFrame, cells: DataFrame, other_ballots: DataF
     That is worked out once per distinct panel. These songs and the ones on ``other_ballots`` are
     then looked up in the heavy histories ``cells``.
     """
-    voters = materialize(voters)
     panels = materialize(voters.groupBy("user", "degree").agg(F.expr("sort_array(collect_list(source)) AS panel")))
+    panelists = panels.select("panel").distinct().selectExpr("panel", "explode(panel) AS user")
     backed = (
-        panels.select("panel")
-        .distinct()
-        .selectExpr("panel", "explode(panel) AS user")
-        .join(cells, "user")
+        tiled_join(panelists, cells, ["user"])
         .groupBy("panel", "song")
         .agg(F.expr("sort_array(collect_list(user)) AS backers"))
     )

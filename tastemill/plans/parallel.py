@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 1_000_000
@@ -29,6 +30,11 @@ def partitions_for(spark: SparkSession, rows: float) -> int:
     return min(waves * cores, MOST_WAVES * max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
+def across_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Give every core an equal share of rows that are small but costly to process."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -56,3 +56,12 @@ def number_groups(frame: DataFrame, keys: Sequence[str], order: Order, name: str
     firsts = numbered.groupBy(*keys).agg(F.min(name).alias("group_start"))
     within = F.expr(f"{name} - group_start + {start}")
     return lookup(numbered, firsts, list(keys)).withColumn(name, within).select(*numbered.columns)
+
+
+def hash_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose unique ``key`` hashes lowest, or all if there are fewer.
+
+    Rows that hash far too high are filtered out where they lie, so only about twice ``size`` are merged.
+    """
+    position = f"shiftrightunsigned(xxhash64({key}), 11) / {2**53}D"
+    return frame.where(f"{position} * {frame.count()} < {2 * size + 64}").orderBy(F.expr(position)).limit(size)

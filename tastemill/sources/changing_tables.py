@@ -26,15 +26,16 @@ class PublishedTable:
 
     versions: Workspace
 
-    def exists(self) -> bool:
-        return bool(self.versions.names())
-
     def read(self) -> DataFrame:
         names = self.versions.names()
         if not names:
             raise FileNotFoundError(f"Nothing is published at {self.versions.folder}")
         return self.versions.read(names[-1])
 
+    def start(self, first: Callable[[], DataFrame]) -> DataFrame:
+        """Publish the first version unless there is one, and return that version."""
+        return self.versions.store_once(version_name(1), first)
+
     def publish(self, frame: DataFrame) -> DataFrame:
         number = max(map(int, self.versions.names()), default=0) + 1
         return self.versions.store(version_name(number), frame)

@@ -6,16 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.axes import AXES, PAIR, Axis
+from tastemill.jobs.inputs import stack_axes
+from tastemill.operators.als import fold_in
 from tastemill.operators.catalog import attach_names
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.interactions import weighted_pairs
-from tastemill.operators.least_squares import LeastSquares
 from tastemill.operators.requests import FactorServer, distinct_requests, unanswered
 from tastemill.plans.joins import lookup
-from tastemill.plans.parallel import together, union_all
-from tastemill.plans.staging import materialize
+from tastemill.plans.parallel import together
+from tastemill.plans.staging import materialize, materialize_all
 from tastemill.sources.changing_tables import Ledger
 from tastemill.sources.tables import REQUEST_SCHEMA, read_table
 from tastemill.sources.workspace import Workspace
@@ -61,14 +63,16 @@ class LivePrecision(Consumer):
         self.server = FactorServer(model)
         self.requests = self.ledger("requests", CHECKED_REQUESTS)
         self.lists = self.ledger("lists", "request_id bigint, song_id string")
-        self.plays = self.ledger("plays", "msno string, song_id string, day date, first timestamp_ntz, last timestamp_ntz")
+        self.plays = self.ledger(
+            "plays", "msno string, song_id string, day date, first timestamp_ntz, last timestamp_ntz"
+        )
         self.results = self.ledger(
             "results", "request_id bigint, msno string, listed int, hits int, precision double, batch string"
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
         def new_requests() -> DataFrame:
-            asked = rows.where("requested_at IS NOT NULL").select("request_id", "msno", "model", "n", "k", "requested_at")
+            asked = rows.where("requested_at IS NOT NULL").select(*StructType.fromDDL(REQUEST_SCHEMA).names)
             accepted = _admit(asked, self.server, self.requests, batch).where("reason IS NULL")
             self.lists.add(batch, lambda: self.server.answer(accepted).select("request_id", "song_id"))
             return accepted
@@ -91,7 +95,8 @@ class LivePrecision(Consumer):
         """Count afresh for the requests of the given users and days."""
         dated = self.requests.read().where("reason IS NULL").selectExpr("*", "date(requested_at) AS day")
         requests = materialize(lookup(dated, touched.distinct(), ["msno", "day"], "left_semi"))
-        windows = requests.selectExpr("request_id", "msno", "requested_at", "posexplode(array(day, day + 1)) AS (later, day)")
+        both_days = "posexplode(array(day, day + 1)) AS (later, day)"
+        windows = requests.selectExpr("request_id", "msno", "requested_at", both_days)
         lists = self.lists.read().where(within_range_of(requests, "request_id"))
         plays = self.plays.read().where(within_range_of(windows, "day"))
         spans = plays.groupBy(*PAIR, "day").agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
@@ -126,7 +131,7 @@ class FactorUpdates(Consumer):
     def result(self) -> DataFrame:
         """Every current vector as ``axis, id, features``, and whether the stream has ``updated`` it."""
         features = "CAST(vector AS array<float>) AS features"
-        return union_all(self._vectors(axis).selectExpr(f"'{axis.name}' AS axis", "id", features, "updated") for axis in AXES)
+        return stack_axes({axis: self._vectors(axis) for axis in AXES}, features, "updated")
 
     def model(self) -> FactorModel:
         """The saved model with all updates; known ids keep their index."""
@@ -134,15 +139,16 @@ class FactorUpdates(Consumer):
 
     def _vectors(self, axis: Axis) -> DataFrame:
         versions = self.saved.vectors(axis).withColumn("batch", F.lit("")).unionByName(self.updates[axis].read())
-        return versions.groupBy("id").agg(F.expr("max_by(vector, batch) AS vector"), F.expr("max(batch) != '' AS updated"))
+        return versions.groupBy("id").agg(
+            F.expr("max_by(vector, batch) AS vector"), F.expr("max(batch) != '' AS updated")
+        )
 
     def _solve(self, arrived: DataFrame, axis: Axis, batch: str) -> DataFrame:
         everything = self.history.unionByName(self.pairs.read())
         touched = lookup(everything, arrived.select(axis.id_column).distinct(), axis.id_column, "left_semi")
+        touched, fixed = materialize_all(touched, self._vectors(axis.opposite))
         weighted = touched.groupBy(*PAIR).agg(F.expr("max(weight) AS weight"))
-        solver = LeastSquares(self.saved.factors, self.saved.settings.regularization)
-        solved = solver.solve_pairs(weighted, axis, materialize(self._vectors(axis.opposite)))
-        return solved.select("id", "vector", F.lit(batch).alias("batch"))
+        return fold_in(weighted, axis, fixed, self.saved.settings).select("id", "vector", F.lit(batch).alias("batch"))
 
 
 def stream_serve_als_requests(

@@ -23,7 +23,9 @@ class PlayIngestion(Consumer):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.plays = self.ledger("plays", "msno string, song_id string, played_at timestamp_ntz, obs int, in_training boolean")
+        self.plays = self.ledger(
+            "plays", "msno string, song_id string, played_at timestamp_ntz, obs int, in_training boolean"
+        )
         self.quarantine = self.ledger("quarantine", f"{LISTEN_SCHEMA}, outcome string")
 
     def process(self, rows: DataFrame, batch: str) -> None:
@@ -64,7 +66,8 @@ class DailyCharts(Consumer):
         in_reach = within_range_of(heard, "played_on")
 
         newcomers = heard.join(self.listeners.before(batch).where(in_reach), keys, "left_anti")
-        gains = newcomers.selectExpr(*keys, "1L AS users", "0L AS plays").unionByName(heard.selectExpr("*", "0L AS users"))
+        new_users = newcomers.selectExpr(*keys, "1L AS users", "0L AS plays")
+        gains = new_users.unionByName(heard.selectExpr("*", "0L AS users"))
         self.increments.add(batch, self._add_up(gains))
         totals = self._add_up(self.increments.read().where(in_reach))
         charts = top_k(totals, ["played_on"], [F.desc("users"), "song_id"], self.n)

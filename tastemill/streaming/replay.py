@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
+from tastemill.plans.parallel import partitions_for
 from tastemill.sources.changing_tables import version_name
 from tastemill.sources.tables import read_table
 from tastemill.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
-ROWS_PER_FILE = 1_000_000
 ARRIVAL_COLUMNS = {"listens": "loaded_on", "new_listens": "loaded_on", "rec_requests": "requested_at"}
 
 
@@ -28,9 +26,10 @@ def replay(table: DataFrame, arrival: str, inbox: Workspace, batches: int = REPL
     started again finds the same files.
     """
     second = f"unix_seconds(timestamp({arrival}))"
-    rows, first, last = table.selectExpr("count(*)", f"coalesce(min({second}), 0)", f"coalesce(max({second}), 0)").first()
+    extent = table.selectExpr("count(*)", f"coalesce(min({second}), 0)", f"coalesce(max({second}), 0)")
+    rows, first, last = extent.first()
     span = f"coalesce(({second} - ({first})) * {batches} DIV {last - first + 1}, 0)"
-    files = max(1, math.ceil(rows / batches / ROWS_PER_FILE))
+    files = partitions_for(inbox.spark, rows / batches)
     for number in range(batches):
         inbox.store_once(version_name(number), table.where(f"{span} = {number}").repartition(files))
     return inbox.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(inbox.path("*"))
