@@ -8,8 +8,13 @@ import pyarrow.compute as pc
 
 
 def is_vector(column: str, size: int) -> str:
-    """True where the array holds exactly ``size`` finite numbers."""
-    return f"coalesce(size({column}) = {size} AND forall({column}, x -> abs(x) < double('inf')), false)"
+    """True where the array holds exactly ``size`` finite floats; any other element spoils their sum."""
+    total = " + ".join(f"double(get({column}, {dim}))" for dim in range(size))
+    return f"coalesce(size({column}) = {size} AND abs({total}) < double('inf'), false)"
+
+
+def is_zero(column: str) -> str:
+    return f"(array_min({column}) = 0 AND array_max({column}) = 0)"
 
 
 def dot(left: str, right: str, size: int) -> str:

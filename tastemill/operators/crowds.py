@@ -7,36 +7,38 @@ Three exact bounds do the work:
 * With features ordered from rare to common, the cosine of two nodes is at most the product of the
   shares of their length that remain at the first feature they have in common (Anastasiu and
   Karypis, *L2AP*, ICDE 2014). A node therefore meets only members whose share is large enough.
-* A 64-bit mask of each node's crowded features bounds any overlap before it is counted (Sandes,
-  Teodoro and Melo, *Bitmap filter*, Information Systems 2020).
+* A 64-bit mask of each node's crowded features brackets any overlap before it is counted (Sandes,
+  Teodoro and Melo, *Bitmap filter*, Information Systems 2020). The largest crowds have a bit to
+  themselves, so the bracket often closes and nothing is left to count.
 
-Pairs are ``node, other, scale, shorter``. ``scale`` is the product of the two lengths, so that the
-cosine is ``dot / scale``, and ``shorter`` is whichever has less energy in crowded features.
+Pairs are ``node, other, scale``, where ``scale`` is the product of the two lengths, so that the
+cosine is ``dot / scale``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.axes import Axis
 from tastemill.functions.numbers import TIE_MARGIN, to_units
+from tastemill.operators.matrix import Matrix
 from tastemill.plans.joins import lookup, tiled_join
+from tastemill.plans.parallel import Gather
 from tastemill.plans.ranking import top_k
 from tastemill.plans.staging import materialize, materialize_all
 
+MASK_BITS = 64
 BANDS_PER_HALVING = 2
 SMALLEST_BANDED_SHARE = 2.0**-20
 
 SLOT = ["node", "tier", "bit"]
+NODE_FACTS = ("energy", "crowded_energy", "mask")
 # How strongly a cell counts within its own vector.
 PULL = "weight / sqrt(energy)"
 SCALE = "sqrt(double(energy) * other_energy)"
-SHORTER = "if(crowded_energy <= other_crowded_energy, node, other)"
-# Each mask bit that only one node has stands for at least one unit of energy that is not shared.
-LARGEST_CROWDED_DOT = """if((mask & other_mask) = 0, 0D, sqrt(
-    double(crowded_energy - bit_count(mask & ~other_mask)) * (other_crowded_energy - bit_count(other_mask & ~mask))))"""
 
 
 @dataclass(frozen=True)
@@ -47,52 +49,65 @@ class Crowds:
     each slot that a node uses, a bounded number. Its ``share`` is the part of the node's energy in
     this and all more common slots; ``crowded_energy``, ``mask`` and ``twin`` describe the whole node,
     and ``floor`` is a cosine below which no partner of the node is of interest.
+
+    The lowest ``own_bits`` of a mask stand for one feature each.
     """
 
     cells: DataFrame
     slots: DataFrame
+    own_bits: int
+    masks_tell_all: bool
 
     @classmethod
-    def of(cls, cells: DataFrame, floor: float, k: int | None = None) -> Crowds:
+    def of(cls, matrix: Matrix, axis: Axis, crowd_size: int, floor: float, k: int | None = None) -> Crowds:
         """If only ``k`` partners are wanted, the ``k`` strongest members of a feature raise its members' floors."""
-        cells = cells.selectExpr("*", "int(log2(crowd)) AS tier", "pmod(hash(feature), 64) AS bit")
+        crowded = matrix.profiles[axis.opposite].above(crowd_size)
+        own_bits = crowded.ids if crowded.ids < MASK_BITS else MASK_BITS // 2
+        features = matrix.ids[axis.opposite].where(f"degree > {crowd_size}")
+        largest = [row.code for row in features.select("code", "degree").orderBy(F.desc("degree")).take(own_bits)]
+        bit = f"""coalesce(int(nullif(array_position(array({", ".join(map(str, largest))}), feature), 0)) - 1,
+                           {own_bits} + pmod(hash(feature), {MASK_BITS - own_bits})) AS bit"""
+        cells = matrix.seen_from(axis).where(f"crowd > {crowd_size}").selectExpr("*", "int(log2(crowd)) AS tier", bit)
+
         floored = cells.selectExpr("*", f"{floor}D AS floor")
         if k is not None:
             strongest = top_k(cells.selectExpr("feature", f"{PULL} AS kth_pull"), ["feature"], [F.desc("kth_pull")], k)
             floored = lookup(floored, strongest.where(f"rank = {k}"), "feature", "left")
             floored = floored.withColumn("floor", F.expr(f"greatest(floor, {PULL} * kth_pull)"))
-
-        sums = floored.groupBy(*SLOT, "energy").agg(
-            F.expr("sum(bigint(weight) * weight) AS squares"),
-            F.expr("bit_xor(xxhash64(0, feature, weight)) AS high"),
-            F.expr("bit_xor(xxhash64(1, feature, weight)) AS low"),
-            F.expr("max(floor) AS floor"),
-        )
-        common_first = "PARTITION BY node ORDER BY tier DESC, bit"
-        overall = f"OVER ({common_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        slots = materialize(
-            sums.selectExpr(
-                *SLOT,
-                f"row_number() OVER ({common_first}) = 1 AS is_first",
-                f"sum(squares) OVER ({common_first}) / energy AS share",
-                f"sum(squares) {overall} AS crowded_energy",
-                f"bit_or(shiftleft(1L, bit)) {overall} AS mask",
-                f"struct(bit_xor(high) {overall} AS high, bit_xor(low) {overall} AS low, energy) AS twin",
-                f"max(floor) {overall} AS floor",
-            )
-        )
-        return cls(cells, slots)
+        return cls(cells, materialize(_summarise(floored)), own_bits, own_bits == crowded.ids and not crowded.weighted)
 
     @property
     def nodes(self) -> DataFrame:
         return self.slots.where("is_first").select("node", "crowded_energy", "mask", "twin", "floor")
 
+    @property
+    def pair_facts(self) -> dict[str, str]:
+        """What two nodes' ``NODE_FACTS`` tell about them as a pair.
+
+        Their crowded dot product lies between ``assured`` and ``possible``: a mask bit that only one
+        of them has stands for at least one unit of unshared energy. ``shorter`` is the cheaper to walk.
+        """
+        shareable = (
+            "double(crowded_energy - bit_count(mask & ~other_mask))",
+            "double(other_crowded_energy - bit_count(other_mask & ~mask))",
+        )
+        return {
+            "scale": SCALE,
+            "assured": f"bigint(bit_count(mask & other_mask & {2**self.own_bits - 1}))",
+            "possible": f"if((mask & other_mask) = 0, 0L, floor(sqrt({' * '.join(shareable)}) + 1e-3))",
+            "shorter": "if(crowded_energy <= other_crowded_energy, node, other)",
+        }
+
     def products(self, pairs: DataFrame) -> DataFrame:
-        """One row ``node, other, scale, dot`` for each crowded feature that a pair shares."""
+        """Rows ``node, other, scale, dot`` that add up to the crowded dot product of pairs with ``pair_facts``."""
+        known = pairs.where("assured = possible").selectExpr("node", "other", "scale", "assured AS dot")
+        if self.masks_tell_all:
+            return known
         walked = self.cells.selectExpr("node AS shorter", "feature", "weight")
         probed = self.cells.selectExpr("node AS longer", "feature", "weight AS other_weight")
-        return (
-            pairs.selectExpr("node", "other", "scale", "shorter", "if(shorter = node, other, node) AS longer")
+        return known.unionByName(
+            pairs.where("assured < possible")
+            .selectExpr("node", "other", "scale", "shorter", "if(shorter = node, other, node) AS longer")
             .join(walked, "shorter")
             .join(probed, ["longer", "feature"])
             .selectExpr("node", "other", "scale", "bigint(weight) * other_weight AS dot")
@@ -101,25 +116,20 @@ class Crowds:
     def above_floor(self) -> DataFrame:
         """At least all pairs ``node < other`` whose crowded features alone reach the floor, with that ``dot``."""
         members = materialize(self.cells.join(self.slots, SLOT))
-        return self._count(_within_reach(members, members).where("node < other"))
-
-    def nearest(self, seekers: DataFrame, k: int, shortlist: int | None) -> DataFrame:
-        """Each seeker's ``k`` best partners by crowded features alone, as far as they reach its floor.
-
-        ``seekers`` has ``node, twin, floor``. With a ``shortlist``, a feature offers only that many
-        of its strongest members, and the result is no longer exact.
-        """
-        twins = seekers.groupBy("twin").agg(F.expr("min(node) AS node"), F.expr("min(floor) AS floor"))
-        probes = self.cells.join(self.slots.drop("floor").join(twins.drop("twin"), "node"), SLOT)
-        members = self.cells.join(self.slots.join(top_k(self.nodes, ["twin"], ["node"], k), "node", "left_semi"), SLOT)
-        if shortlist is not None:
-            members = top_k(members, ["feature"], [F.expr(PULL).desc(), "node"], shortlist)
-        probes, members = materialize_all(probes, members)
-
-        counted = self._count(_within_reach(probes, members))
-        best = top_k(counted, ["node"], [F.expr(to_units("dot", "scale")).desc(), "other"], k)
+        return self._count(self._within_reach(members, members).where("node < other"))
+
+    def nearest(self, seekers: DataFrame, k: int) -> DataFrame:
+        """The ``k`` best partners by crowded features alone of each seeker ``node, twin, floor``, down to its floor."""
+        delegates = seekers.groupBy("twin").agg(F.expr("min(node) AS node"), F.expr("min(floor) AS floor"))
+        findable = top_k(self.nodes, ["twin"], ["node"], k)
+        probes, members = materialize_all(
+            self.cells.join(self.slots.drop("floor").join(delegates.drop("twin"), "node"), SLOT),
+            self.cells.join(self.slots.join(findable, "node", "left_semi"), SLOT),
+        )
+        counted = self._count(self._within_reach(probes, members))
         answers = (
-            best.groupBy("node")
+            top_k(counted, ["node"], [F.expr(to_units("dot", "scale")).desc(), "other"], k)
+            .groupBy("node")
             .agg(F.expr("collect_list(struct(other, scale, dot)) AS partners"))
             .join(self.nodes.select("node", "twin"), "node")
             .drop("node")
@@ -131,8 +141,54 @@ class Crowds:
             .drop("floor")
         )
 
+    def shortlisted(self, seekers: DataFrame, k: int, length: int, gather: Gather) -> DataFrame:
+        """For each of the distinct ``seekers``, ``k`` promising partners with their crowded ``dot``.
+
+        They are picked, by what they are sure to share, from the ``length`` strongest members of each
+        of its features, so the cost is linear.
+        """
+        described = self.cells.join(self.nodes, "node")
+        member = ", ".join(f"{fact} AS other_{fact}" for fact in (*NODE_FACTS, "weight"))
+        shortlists = (
+            top_k(described, ["feature"], [F.expr(PULL).desc(), F.desc("crowded_energy"), "node"], length)
+            .groupBy("feature")
+            .agg(F.expr(f"collect_list(struct(node AS other, {member})) AS members"))
+        )
+
+        def pick(rows: DataFrame, gathered: bool) -> DataFrame:
+            facts = (F.expr(f"max({value}) AS {fact}") for fact, value in self.pair_facts.items())
+            seen = F.expr("sum(weight * other_weight) AS seen")
+            pairs = rows.selectExpr("*", "inline(members)").groupBy("node", "other").agg(seen, *facts)
+            return top_k(pairs, ["node"], [F.expr("greatest(seen, assured) / scale").desc(), "other"], k)
+
+        asking = described.join(seekers.select("node"), "node", "left_semi")
+        return self._count(gather.apply(lookup(asking, shortlists, "feature"), pick))
+
+    def raised_by(self, found: DataFrame, k: int) -> Crowds:
+        """Raise the floor of each node for which ``k`` partners were ``found`` to the weakest of them."""
+        floors = found.groupBy("node").agg(F.expr(f"if(count(*) >= {k}, min(dot / scale), NULL) AS reached"))
+        raised = lookup(self.slots, floors, "node", "left").withColumn("floor", F.greatest("floor", "reached"))
+        return replace(self, slots=materialize(raised.drop("reached")))
+
     def _count(self, pairs: DataFrame) -> DataFrame:
-        return self.products(pairs.distinct()).groupBy("node", "other", "scale").agg(F.expr("sum(dot) AS dot"))
+        if self.masks_tell_all:
+            return self.products(pairs)
+        return self.products(materialize(pairs)).groupBy("node", "other", "scale").agg(F.expr("sum(dot) AS dot"))
+
+    def _within_reach(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+        """The pairs that no bound keeps from reaching the probe's floor."""
+        lowest = f"greatest(floor - {TIE_MARGIN}, 0D)"
+        demands = (f"{lowest} AS lowest", f"pow({lowest}, 2) / share AS needed")
+        offers = (f"{fact} AS other_{fact}" for fact in (*NODE_FACTS, "share"))
+        return (
+            share_join(
+                probes.selectExpr("feature", "node", *NODE_FACTS, *demands),
+                members.selectExpr("feature", "node AS other", *offers),
+            )
+            .where(f"{self.pair_facts['possible']} >= lowest * {SCALE}")
+            .selectExpr("node", "other", *(f"{value} AS {fact}" for fact, value in self.pair_facts.items()))
+            .distinct()
+        )
 
 
 def share_join(probes: DataFrame, members: DataFrame) -> DataFrame:
@@ -150,14 +206,22 @@ def share_join(probes: DataFrame, members: DataFrame) -> DataFrame:
     return tiled_join(asking, offered, ["feature", "band"]).where("other_share >= needed")
 
 
-def _within_reach(probes: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs, with repeats, that no bound keeps from reaching the probe's floor."""
-    facts = ("energy", "crowded_energy", "mask")
-    lowest = f"greatest(floor - {TIE_MARGIN}, 0D)"
-    asking = probes.selectExpr("feature", "node", *facts, f"{lowest} AS lowest", f"pow({lowest}, 2) / share AS needed")
-    offered = members.selectExpr("feature", "node AS other", *(f"{fact} AS other_{fact}" for fact in (*facts, "share")))
-    return (
-        share_join(asking, offered)
-        .where(f"{LARGEST_CROWDED_DOT} >= lowest * {SCALE}")
-        .selectExpr("node", "other", f"{SCALE} AS scale", f"{SHORTER} AS shorter")
+def _summarise(cells: DataFrame) -> DataFrame:
+    """Pre-aggregate cells by slot, then accumulate each node's slots. Twins are told apart by a 128-bit digest."""
+    sums = cells.groupBy(*SLOT, "energy").agg(
+        F.expr("sum(bigint(weight) * weight) AS squares"),
+        F.expr("bit_xor(xxhash64(0, feature, weight)) AS high"),
+        F.expr("bit_xor(xxhash64(1, feature, weight)) AS low"),
+        F.expr("max(floor) AS floor"),
+    )
+    common_first = "PARTITION BY node ORDER BY tier DESC, bit"
+    overall = f"OVER ({common_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return sums.selectExpr(
+        *SLOT,
+        f"row_number() OVER ({common_first}) = 1 AS is_first",
+        f"sum(squares) OVER ({common_first}) / energy AS share",
+        f"sum(squares) {overall} AS crowded_energy",
+        f"bit_or(shiftleft(1L, bit)) {overall} AS mask",
+        f"struct(bit_xor(high) {overall} AS high, bit_xor(low) {overall} AS low, energy) AS twin",
+        f"max(floor) {overall} AS floor",
     )

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tastemill.axes import AXES, PAIR, SONG, USER, Axis
 from tastemill.defaults import FACTORS, ITERATIONS, LIST_LENGTH, REGULARIZATION, SEED
 from tastemill.functions.numbers import UNITS_PER_ONE
-from tastemill.functions.vectors import dot, is_vector, to_matrix
+from tastemill.functions.vectors import dot, is_vector, is_zero, to_matrix
 from tastemill.operators.dictionaries import Dictionaries, extend_dictionary
 from tastemill.operators.interactions import Users, of_users
 from tastemill.operators.least_squares import gram_matrix
@@ -22,6 +22,7 @@ from tastemill.operators.vector_blocks import QUERIES_PER_PRODUCT, RELATIVE_ERRO
 from tastemill.operators.vector_search import index_vectors
 from tastemill.plans.parallel import across_cores, for_each
 from tastemill.plans.ranking import hash_sample
+from tastemill.plans.staging import materialize
 from tastemill.sources.files import is_finished
 from tastemill.sources.tables import SCHEMAS, read_table, small_table, table_path
 from tastemill.sources.workspace import Workspace
@@ -107,8 +108,10 @@ class FactorModel:
 
     def directions(self, axis: Axis) -> DataFrame:
         """The non-zero vectors, scaled to length 1."""
-        measured = self.vectors(axis).selectExpr("*", f"sqrt({dot('vector', 'vector', self.factors)}) AS length")
-        return measured.where("length > 0").selectExpr("id", "transform(vector, x -> try_divide(x, length)) AS vector")
+        non_zero = self.vectors(axis).where(f"NOT {is_zero('vector')}")
+        measured = non_zero.selectExpr("*", f"sqrt({dot('vector', 'vector', self.factors)}) AS length")
+        scaled = ", ".join(f"try_divide(get(vector, {dim}), length)" for dim in range(self.factors))
+        return measured.selectExpr("id", f"array({scaled}) AS vector")
 
     def score(self, pairs: DataFrame, how: str = "left") -> DataFrame:
         """Add ``user_vector``, ``song_vector`` and ``score``; an inner join keeps only scorable pairs."""
@@ -132,7 +135,7 @@ class FactorModel:
 
     def similar(self, axis: Axis, n: int = LIST_LENGTH, **index_options: float) -> DataFrame:
         """Each id's ``n`` nearest others by cosine, rounded to nine decimals."""
-        directions = self.directions(axis)
+        directions = materialize(self.directions(axis))
         index = index_vectors(directions, self.factors, resolution=UNITS_PER_ONE, **index_options)
         selves = directions.selectExpr("id AS query", "id AS target")
         matches = index.search(directions.withColumn("depth", F.lit(n)), exclude=selves)

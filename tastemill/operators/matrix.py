@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastemill.axes import AXES, SONG, USER, Axis
@@ -16,39 +16,52 @@ from tastemill.sources.workspace import Workspace
 
 @dataclass(frozen=True)
 class DegreeProfile:
-    """How many cells the ids of one axis have. Plans are sized from it."""
+    """The ids of one axis in at most 64 buckets, by the smallest power of two not below their degree.
 
-    cells: int
-    largest: int
-    weighted: bool
-    # Summed squared degrees, by the smallest power of two not below the degree.
-    squares: Mapping[int, float]
+    Plans are chosen and sized from it.
+    """
+
+    buckets: Sequence[Row]
 
     @classmethod
     def of(cls, ids: DataFrame) -> DegreeProfile:
-        buckets = (
-            ids.groupBy(F.expr("if(degree = 1, 1, shiftleft(1L, length(bin(degree - 1)))) AS ceiling"))
-            .agg(
-                F.expr("sum(degree) AS cells"),
-                F.expr("max(degree) AS largest"),
-                F.expr("bool_or(energy > degree) AS weighted"),
-                F.expr("sum(double(degree) * degree) AS squares"),
-            )
-            .collect()
-        )
-        return cls(
-            cells=sum(bucket.cells for bucket in buckets),
-            largest=max((bucket.largest for bucket in buckets), default=0),
-            weighted=any(bucket.weighted for bucket in buckets),
-            squares={bucket.ceiling: bucket.squares for bucket in buckets},
+        buckets = ids.groupBy(F.expr("if(degree = 1, 1, shiftleft(1L, length(bin(degree - 1))))")).agg(
+            F.expr("count(*) AS ids"),
+            F.expr("sum(degree) AS cells"),
+            F.expr("max(degree) AS largest"),
+            F.expr("sum(double(degree) * degree) AS products"),
+            F.expr("bool_or(energy > degree) AS weighted"),
         )
+        return cls(buckets.collect())
+
+    def above(self, degree: int) -> DegreeProfile:
+        """The buckets that hold a larger degree."""
+        return DegreeProfile([bucket for bucket in self.buckets if bucket.largest > degree])
+
+    def heavier_than(self, degree: int) -> str | None:
+        """The condition for ids of a larger degree, or None if there are none."""
+        return f"degree > {degree}" if self.largest > degree else None
+
+    @property
+    def ids(self) -> int:
+        return sum(bucket.ids for bucket in self.buckets)
+
+    @property
+    def cells(self) -> int:
+        return sum(bucket.cells for bucket in self.buckets)
+
+    @property
+    def largest(self) -> int:
+        return max((bucket.largest for bucket in self.buckets), default=0)
 
-    def products_up_to(self, degree: int) -> float:
-        """About how many products it takes to pair cells through the ids of at most this degree."""
-        return sum(squares for ceiling, squares in self.squares.items() if ceiling < 2 * degree)
+    @property
+    def products(self) -> float:
+        """How many products it takes to pair up the cells of each id."""
+        return sum(bucket.products for bucket in self.buckets)
 
-    def products_above(self, degree: int) -> float:
-        return sum(self.squares.values()) - self.products_up_to(degree)
+    @property
+    def weighted(self) -> bool:
+        return any(bucket.weighted for bucket in self.buckets)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from tastemill.operators.interactions import Users, of_users
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.similarity import nearest_neighbors, nearest_others, neighbor_table
 from tastemill.plans.joins import lookup
-from tastemill.plans.parallel import for_each, union_all
+from tastemill.plans.parallel import Gather, for_each, union_all
 from tastemill.plans.staging import materialize
 from tastemill.sources.workspace import Workspace
 
@@ -95,13 +95,8 @@ class NeighborModel:
             coded = matrix.encode(exclude.select("msno", "song_id"), SONG, "song_id", "song")
             held = held.unionByName(matrix.encode(coded, USER, "msno", "user").join(self._degrees("user"), "user"))
 
-        lists = voting.tally(
-            ballots.unionByName(voting.vetoes(held, ballot_size)),
-            n,
-            expected_votes=profile.cells * self.k,
-            heavy_above=ballot_size if profile.largest > ballot_size else None,
-            details=details,
-        )
+        gather = Gather("user", profile.cells * self.k, profile.heavier_than(ballot_size))
+        lists = voting.tally(ballots.unionByName(voting.vetoes(held, ballot_size)), n, gather, details)
         lists = matrix.decode(matrix.decode(lists, USER, "user", "msno"), SONG, "song", "song_id")
         return lists.selectExpr("msno", "song_id", f"{from_units('units')} AS score", "rank", *details)
 

@@ -19,17 +19,22 @@ from pyspark.sql import functions as F
 
 from tastemill.axes import Axis
 from tastemill.functions.numbers import TIE_MARGIN, from_units, to_units
-from tastemill.operators.crowds import LARGEST_CROWDED_DOT, PULL, SCALE, SHORTER, Crowds
-from tastemill.operators.matrix import Matrix
+from tastemill.operators.crowds import MASK_BITS, NODE_FACTS, PULL, SCALE, Crowds
+from tastemill.operators.matrix import DegreeProfile, Matrix
 from tastemill.plans.joins import lookup
-from tastemill.plans.parallel import partitions_for, per_owner, union_all
+from tastemill.plans.parallel import Gather, partitions_for, union_all
 from tastemill.plans.ranking import top_k
 from tastemill.plans.staging import materialize
 
-# A feature with more members than this is crowded.
-CROWD_SIZE = 256
+# A feature with more members than the chosen one of these sizes is crowded.
+CROWD_SIZES = (256, 512, 1024, 2048)
+CROWDS_PER_NODE = 2
 # Crowds that add fewer products than this, all together, cost less to expand than to search.
 AFFORDABLE_PRODUCTS = 2**23
+# Where crowds hold more than this share of all cells, the bounds need high floors to cut much. The exact
+# search then first scouts a shortlist of each crowd, only to find such floors.
+DOMINANT_SHARE = 0.2
+SCOUTING_SHORTLIST = 64
 # A node with more cells than this is spread over several tasks.
 HEAVY_DEGREE = 2048
 
@@ -62,22 +67,29 @@ def nearest_neighbors(
             scored = scored.where(f"{from_units('units')} >= {at_least}D")
         return top_k(scored, ["node"], [F.desc("units"), "other"], k)
 
-    if not search.has_crowds:
+    if not search.crowded.cells:
         return search.quiet_pairs(lambda pairs, gathered: best(pairs), k=k, floor=at_least)
 
     def contenders(pairs: DataFrame, gathered: bool) -> DataFrame:
         """Drop the pairs that trail ``k`` others even if their crowded features add all they can."""
         group = "node" if gathered else f"node, pmod(hash(other), {search.heavy_slices})"
         kth = f"nth_value(least, {k}) OVER (PARTITION BY {group} ORDER BY least DESC ROWS UNBOUNDED PRECEDING)"
-        floored = pairs.selectExpr("*", "dot / scale AS least").selectExpr("*", f"coalesce({kth}, 0D) AS floor")
-        return floored.where(f"(dot + headroom) / scale >= floor - {TIE_MARGIN}").drop("least")
-
-    crowds = Crowds.of(search.crowded_cells, at_least, k)
+        bounded = pairs.selectExpr("*", "(dot + assured) / scale AS least")
+        floored = bounded.selectExpr("*", f"coalesce({kth}, 0D) AS floor")
+        return floored.where(f"(dot + possible) / scale >= floor - {TIE_MARGIN}").drop("least")
+
+    crowds = Crowds.of(matrix, axis, search.crowd_size, at_least, k)
+    if shortlist or search.crowded.cells > DOMINANT_SHARE * search.features.cells:
+        length = max(shortlist or SCOUTING_SHORTLIST, k)
+        gather = search.gather(search.crowded.cells * length)
+        crowded_only = materialize(crowds.shortlisted(search.sought(crowds.nodes), k, length, gather))
+        crowds = crowds.raised_by(crowded_only, k)
     quiet = materialize(search.quiet_pairs(contenders, crowds=crowds, k=k, floor=at_least))
-    floors = quiet.groupBy("node").agg(F.expr("max(floor) AS quiet_floor"))
-    seekers = search.mark_sought(crowds.nodes).where("sought").join(floors, "node", "left")
-    seekers = seekers.selectExpr("node", "twin", "greatest(floor, quiet_floor) AS floor")
-    return best(_complete(quiet, crowds, crowds.nearest(seekers, k, shortlist)))
+    if not shortlist:
+        floors = quiet.groupBy("node").agg(F.expr("max(floor) AS quiet_floor"))
+        seekers = search.sought(crowds.nodes).join(floors, "node", "left")
+        crowded_only = crowds.nearest(seekers.selectExpr("node", "twin", "greatest(floor, quiet_floor) AS floor"), k)
+    return best(_complete(quiet, crowds, crowded_only))
 
 
 def nearest_others(neighbors: DataFrame, k: int) -> DataFrame:
@@ -94,7 +106,7 @@ def similar_pairs(matrix: Matrix, axis: Axis, threshold: float, *, crowd_size: i
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
     search = _Search(matrix, axis, crowd_size or _crowd_size(matrix, axis))
-    crowds = Crowds.of(search.crowded_cells, threshold) if search.has_crowds else None
+    crowds = Crowds.of(matrix, axis, search.crowd_size, threshold) if search.crowded.cells else None
     pairs = search.quiet_pairs(lambda found, gathered: found.where("node < other"), crowds=crowds, floor=threshold)
     if crowds is not None:
         pairs = _complete(materialize(pairs), crowds, crowds.above_floor())
@@ -122,14 +134,21 @@ def neighbor_table(matrix: Matrix, axis: Axis, neighbors: DataFrame) -> DataFram
 
 
 def _crowd_size(matrix: Matrix, axis: Axis) -> int:
+    """The smallest of ``CROWD_SIZES`` at which masks stay sharp, because crowds are few or nodes are in few."""
     features = matrix.profiles[axis.opposite]
-    return features.largest if features.products_above(CROWD_SIZE) <= AFFORDABLE_PRODUCTS else CROWD_SIZE
+    for size in CROWD_SIZES:
+        crowded = features.above(size)
+        if crowded.products <= AFFORDABLE_PRODUCTS:
+            return max(size, crowded.largest)
+        if crowded.ids < MASK_BITS or crowded.cells <= CROWDS_PER_NODE * matrix.profiles[axis].ids:
+            return size
+    return CROWD_SIZES[-1]
 
 
 def _complete(quiet: DataFrame, crowds: Crowds, crowded_only: DataFrame) -> DataFrame:
     """Whole dot products: add the crowded part to the quiet pairs, then the pairs found without one."""
     columns = ("node", "other", "scale")
-    summands = quiet.select(*columns, "dot").unionByName(crowds.products(quiet.where("headroom > 0")))
+    summands = quiet.select(*columns, "dot").unionByName(crowds.products(quiet.where("possible > 0")))
     parts = [
         summands.selectExpr(*columns, "dot AS summand", "0L AS found"),
         crowded_only.selectExpr(*columns, "0L AS summand", "dot AS found"),
@@ -148,17 +167,23 @@ class _Search:
     nodes: DataFrame | None = None
 
     @property
-    def has_crowds(self) -> bool:
-        return self.matrix.profiles[self.axis.opposite].largest > self.crowd_size
+    def features(self) -> DegreeProfile:
+        return self.matrix.profiles[self.axis.opposite]
 
     @property
-    def crowded_cells(self) -> DataFrame:
-        return self.matrix.seen_from(self.axis).where(f"crowd > {self.crowd_size}")
+    def crowded(self) -> DegreeProfile:
+        return self.features.above(self.crowd_size)
 
     @property
     def heavy_slices(self) -> int:
         return math.ceil(self.matrix.profiles[self.axis].largest / self.heavy_degree)
 
+    def gather(self, products: float) -> Gather:
+        return Gather("node", products, self.matrix.profiles[self.axis].heavier_than(self.heavy_degree))
+
+    def sought(self, rows: DataFrame) -> DataFrame:
+        return self.mark_sought(rows).where("sought")
+
     def mark_sought(self, rows: DataFrame) -> DataFrame:
         if self.nodes is None:
             return rows.selectExpr("*", "true AS sought")
@@ -174,21 +199,20 @@ class _Search:
     ) -> DataFrame:
         """Sum products over quiet features into ``node, other, scale, dot`` and let ``select`` choose.
 
-        With ``crowds``, pairs also carry ``shorter`` and ``headroom``, the most that crowded features
-        can add to ``dot``. Pairs that cannot reach ``floor``, or trail the ``k`` strongest members of
-        one of the node's features, are dropped before ``select`` has to sort them.
+        With ``crowds``, pairs also carry its ``pair_facts``. Pairs that cannot reach ``floor``, or trail
+        the ``k`` strongest members of one of the node's features, are dropped before ``select`` sorts them.
         """
-        products = self.matrix.profiles[self.axis.opposite].products_up_to(self.crowd_size)
+        products = self.features.products - self.crowded.products
         cells = self.mark_sought(self.matrix.seen_from(self.axis).where(f"crowd <= {self.crowd_size}"))
-        weighted = self.matrix.profiles[self.axis].weighted
-        sent = ["energy", "weight"] if weighted else ["energy"]
-        pair_facts = {"scale": SCALE}
+        weighted = self.features.weighted
         if crowds is None:
+            sent, pair_facts = ["energy"], {"scale": SCALE}
             cells = cells.selectExpr("*", f"{floor}D AS floor")
         else:
+            sent, pair_facts = list(NODE_FACTS), crowds.pair_facts
             cells = cells.join(crowds.nodes, "node", "left").fillna({"crowded_energy": 0, "mask": 0, "floor": floor})
-            sent += ["crowded_energy", "mask"]
-            pair_facts |= {"shorter": SHORTER, "headroom": LARGEST_CROWDED_DOT}
+        if weighted:
+            sent.append("weight")
 
         member = f"struct({PULL} AS pull, node, sought, degree, floor, {', '.join(sent)})"
         kth_pull = "0D" if k is None else f"get(members, {k - 1}).pull"
@@ -220,8 +244,7 @@ class _Search:
                     *(F.expr(f"max({value}) AS {fact}") for fact, value in pair_facts.items()),
                 )
             )
-            most = "dot" if crowds is None else "(dot + headroom)"
+            most = "dot" if crowds is None else "(dot + possible)"
             return select(pairs.where(f"{most} / scale >= floor - {TIE_MARGIN}").drop("floor"), gathered)
 
-        heavy = f"degree > {self.heavy_degree}" if self.heavy_slices > 1 else None
-        return per_owner(packed, "node", sum_products, expanded_rows=products, heavy=heavy)
+        return self.gather(products).apply(packed, sum_products)

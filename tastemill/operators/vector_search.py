@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastemill.functions.vectors import from_matrix, to_matrix
+from tastemill.functions.vectors import from_matrix, is_zero, to_matrix
 from tastemill.operators.popularity import first_unheld
 from tastemill.operators.vector_blocks import MATCHES, QUERIES_PER_PRODUCT, Block
 from tastemill.operators.vector_regions import Boxes, Cuts, coordinates
@@ -28,7 +28,7 @@ from tastemill.plans.parallel import across_cores, together, union_all
 from tastemill.plans.ranking import top_k
 from tastemill.plans.staging import materialize
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 REGION_SIZE = 4096
 # At most 2 ** 14 regions, which bounds the sample, the cuts and the boxes at a few tens of megabytes.
 MOST_CUTS = 14
@@ -37,7 +37,7 @@ QUERIES_PER_TILE = 8192
 # The work of one dot product in a matrix multiplication, relative to producing a row.
 PRODUCT_COST = 0.005
 
-IS_ZERO = "array_min(vector) = 0 AND array_max(vector) = 0"
+IS_ZERO = is_zero("vector")
 NO_FLOOR = "double('-inf')"
 NONE_BANNED = "CAST(NULL AS array<string>) AS banned"
 
@@ -146,7 +146,7 @@ class PartitionedIndex:
             exclude = materialize(exclude.select("query", "target").distinct())
         targets = self._listable_targets(deepest, exclude)
 
-        homes = materialize(self._route_home(queries.where(f"NOT ({IS_ZERO})")))
+        homes = materialize(self._route_home(queries.where(f"NOT {IS_ZERO}")))
         at_home = materialize(self._visit(homes.selectExpr("*", f"{NO_FLOOR} AS floor"), targets, exclude))
         floors = at_home.where("rank = depth").groupBy("query").agg(F.expr("max(score) AS floor"))
         floored = homes.join(floors, "query", "left").withColumn("floor", F.expr(f"coalesce(floor, {NO_FLOOR})"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.plans.joins import leading_rows, lookup, tiled_join
-from tastemill.plans.parallel import per_owner
+from tastemill.plans.parallel import Gather
 from tastemill.plans.ranking import number_groups, top_k
 from tastemill.plans.staging import materialize
 
@@ -82,13 +82,8 @@ def heavy_user_ballots(voters: DataFrame, cells: DataFrame, other_ballots: DataF
     )
 
 
-def tally(
-    ballots: DataFrame, n: int, *, expected_votes: float, heavy_above: int | None, details: Sequence[str] = ()
-) -> DataFrame:
-    """Each user's ``n`` unvetoed songs with the most ``units``, ranked, ties to the smaller id.
-
-    Users with a degree over ``heavy_above`` are counted across many tasks.
-    """
+def tally(ballots: DataFrame, n: int, gather: Gather, details: Sequence[str] = ()) -> DataFrame:
+    """Each user's ``n`` unvetoed songs with the most ``units``, ranked, ties to the smaller id."""
 
     def count(rows: DataFrame, gathered: bool) -> DataFrame:
         scores = (
@@ -105,8 +100,7 @@ def tally(
         )
         return top_k(scores, ["user"], [F.desc("units"), "song"], n)
 
-    heavy = None if heavy_above is None else f"degree > {heavy_above}"
-    return per_owner(ballots, "user", count, expanded_rows=expected_votes, heavy=heavy)
+    return gather.apply(ballots, count)
 
 
 def _histories(cells: DataFrame, ballot_size: int) -> DataFrame:

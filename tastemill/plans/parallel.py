@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import TypeVar
 
@@ -51,23 +52,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
-def per_owner(
-    rows: DataFrame,
-    owner: str,
-    finish: Callable[[DataFrame, bool], DataFrame],
-    *,
-    expanded_rows: float,
-    heavy: str | None,
-) -> DataFrame:
-    """Expand, aggregate and rank packed rows per owner with a single shuffle.
+@dataclass(frozen=True)
+class Gather:
+    """Expands, aggregates and ranks packed rows per ``owner`` with a single shuffle.
 
     Ordinary owners are gathered while their rows are still packed into arrays, so the grouping and
-    windows in ``finish`` need no further exchange. Owners that meet the condition ``heavy`` would
-    swamp a task; they are left spread out, and ``finish`` shuffles them by its finer keys. Its
-    second argument tells whether the owners it gets are gathered.
+    windows that follow need no further exchange. Owners that meet the condition ``heavy`` would swamp
+    a task; they are left spread out, to be shuffled by the finer keys of the grouping.
     """
-    partitions = partitions_for(rows.sparkSession, expanded_rows)
-    if heavy is None:
-        return finish(rows.repartition(partitions, owner), True)
-    ordinary = rows.where(f"NOT ({heavy})").repartition(partitions, owner)
-    return finish(ordinary, True).unionByName(finish(rows.where(heavy), False))
+
+    owner: str
+    expanded_rows: float
+    heavy: str | None
+
+    def apply(self, rows: DataFrame, finish: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        """Run ``finish`` on both kinds of owners; its second argument tells whether they are gathered."""
+        partitions = partitions_for(rows.sparkSession, self.expanded_rows)
+        if self.heavy is None:
+            return finish(rows.repartition(partitions, self.owner), True)
+        ordinary = rows.where(f"NOT ({self.heavy})").repartition(partitions, self.owner)
+        return finish(ordinary, True).unionByName(finish(rows.where(self.heavy), False))

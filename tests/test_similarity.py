@@ -26,9 +26,11 @@ def true_neighbors(pairs, axis, k):
         (USER, False, 5, None, 2048),
         (USER, False, 5, None, 10),
         (USER, False, 5, 12, 10),
+        (USER, False, 5, 125, 2048),
         (USER, False, 30, 1, 2048),
         (USER, True, 4, 6, 30),
         (SONG, False, 5, 8, 20),
+        (SONG, False, 3, 1, 2048),
         (SONG, True, 20, 3, 2048),
         (SONG, True, 1, 50, 2048),
     ],
