@@ -23,7 +23,7 @@ from tastemill.operators.vector_search import index_vectors
 from tastemill.plans.parallel import across_cores, for_each
 from tastemill.plans.ranking import hash_sample
 from tastemill.plans.staging import materialize
-from tastemill.sources.files import is_finished
+from tastemill.sources.files import check_written_last, is_finished
 from tastemill.sources.tables import SCHEMAS, read_table, small_table, table_path
 from tastemill.sources.workspace import Workspace
 
@@ -63,6 +63,8 @@ class FactorModel:
         """Open ``model_users`` and ``model_songs`` in a folder; without ``model_settings``, the defaults apply."""
         settings = AlsSettings()
         if cls.is_saved(spark, folder):
+            factor_paths = [table_path(folder, _table_name(axis)) for axis in AXES]
+            check_written_last(spark, table_path(folder, SETTINGS_TABLE), factor_paths)
             settings = AlsSettings(*read_table(spark, folder, SETTINGS_TABLE).first())
         return cls({axis: read_table(spark, folder, _table_name(axis)) for axis in axes}, settings)
 

@@ -12,11 +12,12 @@ from tastemill.defaults import LIST_LENGTH, SONG_NEIGHBORS, USER_NEIGHBORS
 from tastemill.functions.numbers import from_units
 from tastemill.operators import voting
 from tastemill.operators.interactions import Users, of_users
-from tastemill.operators.matrix import Matrix
+from tastemill.operators.matrix import MATRIX_TABLES, Matrix
 from tastemill.operators.similarity import nearest_neighbors, nearest_others, neighbor_table
 from tastemill.plans.joins import lookup
 from tastemill.plans.parallel import Gather, for_each, union_all
 from tastemill.plans.staging import materialize
+from tastemill.sources.files import check_written_last
 from tastemill.sources.workspace import Workspace
 
 # Each model by name, with the axis along which it looks for neighbours.
@@ -50,14 +51,18 @@ class NeighborModel:
         """Find and store ``k`` neighbours per id. With ``users``, the model may serve only those."""
         k = NEIGHBOR_COUNTS[axis] if k is None else k
         workspace = workspace or Workspace.scratch(matrix.cells.sparkSession)
-        nodes = _user_codes(matrix, users, "node") if axis == USER else None
+        nodes = None
+        if users is not None:
+            nodes = materialize(_held_cells(matrix, users).selectExpr(f"{axis.name} AS node").distinct())
         stored = workspace.store(f"{axis.name}_neighbors", lambda: nearest_neighbors(matrix, axis, k, nodes=nodes))
         return cls(matrix, axis, stored, k)
 
     @classmethod
     def load(cls, workspace: Workspace, axis: Axis) -> NeighborModel:
         """Open a model whose matrix and neighbours were both stored in ``workspace``."""
-        neighbors = workspace.read(f"{axis.name}_neighbors")
+        name = f"{axis.name}_neighbors"
+        neighbors = workspace.read(name)
+        check_written_last(workspace.spark, workspace.path(name), map(workspace.path, MATRIX_TABLES))
         return cls(Matrix.load(workspace), axis, neighbors, neighbors.selectExpr("coalesce(max(rank), 0)").first()[0])
 
     def keeping(self, k: int, *, include_self: bool = True) -> NeighborModel:
@@ -84,16 +89,14 @@ class NeighborModel:
         """
         matrix = self.matrix
         profile = matrix.profiles[USER]
-        cells = matrix.seen_from(USER).selectExpr("node AS user", "degree", "feature AS song")
-        served = _user_codes(matrix, users, "user")
-        held = cells if served is None else materialize(cells.join(served, "user", "left_semi"))
+        held = _held_cells(matrix) if users is None else materialize(_held_cells(matrix, users))
         if self.axis == SONG:
             ballots = voting.song_ballots(held, self.neighbors)
         else:
-            ballots = self._user_ballots(cells, served, n, ballot_size)
+            ballots = self._user_ballots(users, n, ballot_size)
         if exclude is not None:
-            coded = matrix.encode(exclude.select("msno", "song_id"), SONG, "song_id", "song")
-            held = held.unionByName(matrix.encode(coded, USER, "msno", "user").join(self._degrees("user"), "user"))
+            coded = matrix.encode(exclude.select(*PAIR), SONG, "song_id", "song")
+            held = held.unionByName(coded.join(_coded_users(matrix, users), "msno").drop("msno"))
 
         gather = Gather("user", profile.cells * self.k, profile.heavier_than(ballot_size))
         lists = voting.tally(ballots.unionByName(voting.vetoes(held, ballot_size)), n, gather, details)
@@ -113,19 +116,16 @@ class NeighborModel:
             *PAIR, "score", "rank", "votes AS sources", because, f"{from_units('top_units')} AS contribution"
         )
 
-    def _degrees(self, code: str) -> DataFrame:
-        return self.matrix.ids[USER].selectExpr(f"code AS {code}", "degree")
-
-    def _user_ballots(self, cells: DataFrame, served: DataFrame | None, n: int, ballot_size: int) -> DataFrame:
+    def _user_ballots(self, users: Users, n: int, ballot_size: int) -> DataFrame:
+        cells = _held_cells(self.matrix)
         voters = self.neighbors.where("node != other").selectExpr("node AS user", "other AS source", "units")
-        if served is not None:
-            voters = voters.join(served, "user", "left_semi")
-        voters = voters.join(self._degrees("user"), "user")
+        voters = voters.join(_coded_users(self.matrix, users).drop("msno"), "user")
         heavy = f"degree > {ballot_size}"
         ballots = voting.user_ballots(voters, cells.where(f"NOT {heavy}"), ballot_size)
         if self.matrix.profiles[USER].largest <= ballot_size:
             return ballots
-        heavy_voters = materialize(voters.join(self._degrees("source").where(heavy), "source", "left_semi"))
+        heavy_users = _coded_users(self.matrix).where(heavy).selectExpr("user AS source")
+        heavy_voters = materialize(voters.join(heavy_users, "source"))
         if heavy_voters.isEmpty():
             return ballots
         return ballots.unionByName(voting.heavy_user_ballots(heavy_voters, cells.where(heavy), ballots, n))
@@ -143,7 +143,10 @@ def lists_of_both_models(
     return union_all(for_each(matrix.cells.sparkSession, MODELS, lists).values())
 
 
-def _user_codes(matrix: Matrix, users: Users, alias: str) -> DataFrame | None:
-    if users is None:
-        return None
-    return materialize(of_users(matrix.ids[USER].selectExpr("id AS msno", f"code AS {alias}"), users).select(alias))
+def _coded_users(matrix: Matrix, users: Users = None) -> DataFrame:
+    return of_users(matrix.ids[USER].selectExpr("id AS msno", "code AS user", "degree"), users)
+
+
+def _held_cells(matrix: Matrix, users: Users = None) -> DataFrame:
+    cells = matrix.seen_from(USER).selectExpr("node AS user", "degree", "feature AS song")
+    return cells if users is None else cells.join(_coded_users(matrix, users), "user", "left_semi")

@@ -3,7 +3,7 @@
 Both neighbourhood models are elections. A *ballot* belongs to one ``user`` and comes from one
 ``source``, a similar user or a heard song. It names an array of ``songs`` and gives them
 similarity ``units``: one number each, or a single one for all. A user's own songs are added as
-ballots without units, which veto them in the same aggregation, with no anti-join. Ballots stay
+ballots of zero units, which veto them in the same aggregation, with no anti-join. Ballots stay
 packed until they reach their user's task. All ids are matrix codes.
 """
 

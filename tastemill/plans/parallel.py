@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import TypeVar
@@ -13,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Ahead of a join, Spark would replace a single partition by its full default number.
+FEWEST_TASKS = 2
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 1_000_000
 MOST_WAVES = 64
@@ -26,7 +29,7 @@ def partitions_for(spark: SparkSession, rows: float) -> int:
     """The task count for a stage that expands its input to about ``rows`` rows."""
     cores = spark.sparkContext.defaultParallelism
     if rows <= cores * FEWEST_ROWS_PER_TASK:
-        return max(1, math.ceil(rows / FEWEST_ROWS_PER_TASK))
+        return max(FEWEST_TASKS, math.ceil(rows / FEWEST_ROWS_PER_TASK))
     waves = math.ceil(rows / (cores * MOST_ROWS_PER_TASK))
     return min(waves * cores, MOST_WAVES * max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
@@ -39,7 +42,7 @@ def across_cores(frame: DataFrame, *keys: str) -> DataFrame:
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 
 from pyspark import SparkContext
@@ -14,6 +17,8 @@ from tastemill.sources.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -29,8 +34,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path for data that is needed only until the application ends."""
-    return f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path for data that is needed only until the application, or the current ``scratch_scope``, ends."""
+    return f"{_scope.get() or _scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's scratch data in a new folder and remove that afterwards, so that streams do not pile it up."""
+    folder = scratch_path(spark)
+    filesystem, path = hadoop_path(spark.sparkContext, folder)
+    filesystem.mkdirs(path)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        filesystem.delete(path, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

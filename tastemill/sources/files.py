@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -22,6 +25,18 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(marker)
 
 
+def check_written_last(spark: SparkSession, last: str, earlier: Iterable[str]) -> None:
+    """Fail if tables that belong together come from different runs, because a replacement was stopped half-way."""
+
+    def finished_at(path: str) -> float:
+        filesystem, marker = hadoop_path(spark.sparkContext, f"{path}/{FINISHED_MARKER}")
+        return filesystem.getFileStatus(marker).getModificationTime() if filesystem.exists(marker) else math.inf
+
+    for path in earlier:
+        if finished_at(path) > finished_at(last):
+            raise RuntimeError(f"{path} was replaced but {last} was not; run the job that writes them again")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, folder = hadoop_path(spark.sparkContext, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.plans.joins import lookup
-from tastemill.plans.staging import materialize
+from tastemill.plans.staging import materialize, scratch_scope
 from tastemill.sources.changing_tables import Ledger, version_name
 from tastemill.sources.workspace import Workspace
 
@@ -35,8 +35,13 @@ class Consumer(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume consuming, with a trigger such as ``processingTime="10 minutes"``."""
+
+        def handle(rows: DataFrame, number: int) -> None:
+            with scratch_scope(self.workspace.spark):
+                self.process(rows, version_name(number))
+
         return (
-            stream.writeStream.foreachBatch(lambda rows, number: self.process(rows, version_name(number)))
+            stream.writeStream.foreachBatch(handle)
             .option("checkpointLocation", self.workspace.path("checkpoint"))
             .trigger(**trigger)
             .start()

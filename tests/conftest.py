@@ -15,7 +15,7 @@ from tests.awkward_tables import awkward_tables, write_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "10g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -13,7 +13,7 @@ from tastemill.operators.popularity import popular_lists
 from tastemill.plans.staging import materialize
 from tastemill.sources.tables import read_table, small_table
 from tests import brute_force
-from tests.helpers import executed_plan, file_times, pair_table, rows
+from tests.helpers import executed_plan, file_times, pair_table, rows, stopping_at
 
 TRAINING = [(*pair, 1) for pair in ("Ap", "Aq", "Bp", "Bq", "Br", "Cp", "Cr", "Cs", "Dt")]
 HELD_OUT = [(*pair, 1) for pair in ("Ar", "Cq", "Es")]
@@ -75,6 +75,14 @@ def test_a_stored_model_serves_one_user_or_a_table_of_users(spark, small_dir, wo
     assert file_times(workspace.folder) == written
 
 
+def test_a_half_replaced_model_is_not_served(spark, small_dir, awkward_dir, workspace):
+    recommendations.item_cf_recommend(spark, small_dir, workspace.folder)
+    with stopping_at("song_codes"):
+        recommendations.item_cf_recommend(spark, awkward_dir, workspace.folder)
+    with pytest.raises(RuntimeError, match="was replaced"):
+        recommendations.item_cf_recommend(spark, awkward_dir, workspace.folder, refit=False)
+
+
 def test_every_request_is_answered_or_has_a_reason(spark, awkward_dir, workspace):
     answered = recommendations.serve_cf_requests(spark, awkward_dir, workspace.folder).select("request_id").distinct()
     reasons = dict(rows(workspace.read("unanswered"), "request_id", "reason"))

@@ -1,6 +1,8 @@
 """The plan shapes give plain results while keeping hot keys spread over tasks."""
 
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.ml.feature import StringIndexer
@@ -15,7 +17,7 @@ from tastemill.operators.interactions import of_users
 from tastemill.plans.joins import leading_rows, tiled_join
 from tastemill.plans.parallel import together
 from tastemill.plans.ranking import hash_sample, number_groups, top_k
-from tastemill.plans.staging import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tastemill.plans.staging import SHARED_FOLDER_SETTING, materialize, materialize_all, scratch_scope, shared_folder
 from tastemill.sources.tables import read_table, small_table
 from tests.helpers import executed_plan, rows, session_settings
 
@@ -81,6 +83,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = [path for table in materialize_all(outside, outside) for path in table.inputFiles()]
+    assert inside and not any(Path(urlparse(path).path).exists() for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
