@@ -31,7 +31,10 @@ def whole_log_model(
     spark: SparkSession, data_dir: str, axis: Axis, workspace: Workspace | None = None, users: Users = None
 ) -> NeighborModel:
     """The neighbourhood model of one axis, fitted on all of ``listens`` with the default settings."""
-    return NeighborModel.fit(Matrix.of(log_pairs(spark, data_dir), workspace), axis, workspace=workspace, users=users)
+    workspace = workspace or Workspace.scratch(spark)
+    pairs = log_pairs(spark, data_dir)
+    with workspace.replacing():
+        return NeighborModel.fit(Matrix.of(pairs, workspace), axis, workspace=workspace, users=users)
 
 
 def sample_factor_model(listens: DataFrame, workspace: Workspace) -> FactorModel:

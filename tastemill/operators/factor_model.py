@@ -23,8 +23,7 @@ from tastemill.operators.vector_search import index_vectors
 from tastemill.plans.parallel import across_cores, for_each
 from tastemill.plans.ranking import hash_sample
 from tastemill.plans.staging import materialize
-from tastemill.sources.files import check_written_last, is_finished
-from tastemill.sources.tables import SCHEMAS, read_table, small_table, table_path
+from tastemill.sources.tables import SCHEMAS, file_name, read_table, small_table
 from tastemill.sources.workspace import Workspace
 
 FACTOR_MODEL = "als"
@@ -61,29 +60,28 @@ class FactorModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, axes: Sequence[Axis] = AXES) -> FactorModel:
         """Open ``model_users`` and ``model_songs`` in a folder; without ``model_settings``, the defaults apply."""
-        settings = AlsSettings()
-        if cls.is_saved(spark, folder):
-            factor_paths = [table_path(folder, _table_name(axis)) for axis in AXES]
-            check_written_last(spark, table_path(folder, SETTINGS_TABLE), factor_paths)
-            settings = AlsSettings(*read_table(spark, folder, SETTINGS_TABLE).first())
-        return cls({axis: read_table(spark, folder, _table_name(axis)) for axis in axes}, settings)
+        workspace = Workspace.open(spark, folder)
+        workspace.check_whole()
+        settings = read_table(spark, folder, SETTINGS_TABLE).first() if cls.is_saved(workspace) else ()
+        return cls({axis: read_table(spark, folder, _table_name(axis)) for axis in axes}, AlsSettings(*settings))
 
     @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether a ``save`` to this folder has run to its end."""
-        return is_finished(spark, table_path(folder, SETTINGS_TABLE))
+    def is_saved(workspace: Workspace) -> bool:
+        """Whether a ``save`` to this workspace has run to its end."""
+        return workspace.has(file_name(SETTINGS_TABLE)) and workspace.is_whole()
 
     def save(self, workspace: Workspace) -> FactorModel:
         """Store the model in the layout that ``load`` reads, replacing an earlier one, and return the stored copy."""
-        spark, folder = workspace.spark, workspace.folder
+        spark, workspace = workspace.spark, replace(workspace, resume=False)
+        tables = {_table_name(axis): self.tables[axis] for axis in AXES}
+        tables[SETTINGS_TABLE] = small_table(spark, [astuple(self.settings)], SCHEMAS[SETTINGS_TABLE])
 
-        def store(name: str, table: DataFrame) -> DataFrame:
-            table.to(StructType.fromDDL(SCHEMAS[name])).write.mode("overwrite").parquet(table_path(folder, name))
-            return read_table(spark, folder, name)
+        def store(name: str) -> DataFrame:
+            return workspace.store(file_name(name), tables[name].to(StructType.fromDDL(SCHEMAS[name])))
 
-        stored = for_each(spark, AXES, lambda axis: store(_table_name(axis), self.tables[axis]))
-        store(SETTINGS_TABLE, small_table(spark, [astuple(self.settings)], SCHEMAS[SETTINGS_TABLE]))
-        return replace(self, tables=stored)
+        with workspace.replacing():
+            stored = for_each(spark, tables, store)
+        return replace(self, tables={axis: stored[_table_name(axis)] for axis in AXES})
 
     @property
     def factors(self) -> int:

@@ -13,8 +13,6 @@ from tastemill.plans.parallel import for_each, together
 from tastemill.plans.ranking import with_sort_code
 from tastemill.sources.workspace import Workspace
 
-MATRIX_TABLES = ("user_codes", "song_codes", "cells")
-
 
 @dataclass(frozen=True)
 class DegreeProfile:

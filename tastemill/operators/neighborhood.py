@@ -12,12 +12,12 @@ from tastemill.defaults import LIST_LENGTH, SONG_NEIGHBORS, USER_NEIGHBORS
 from tastemill.functions.numbers import from_units
 from tastemill.operators import voting
 from tastemill.operators.interactions import Users, of_users
-from tastemill.operators.matrix import MATRIX_TABLES, Matrix
+from tastemill.operators.matrix import Matrix
 from tastemill.operators.similarity import nearest_neighbors, nearest_others, neighbor_table
 from tastemill.plans.joins import lookup
 from tastemill.plans.parallel import Gather, for_each, union_all
+from tastemill.plans.ranking import group_limit
 from tastemill.plans.staging import materialize
-from tastemill.sources.files import check_written_last
 from tastemill.sources.workspace import Workspace
 
 # Each model by name, with the axis along which it looks for neighbours.
@@ -60,9 +60,8 @@ class NeighborModel:
     @classmethod
     def load(cls, workspace: Workspace, axis: Axis) -> NeighborModel:
         """Open a model whose matrix and neighbours were both stored in ``workspace``."""
-        name = f"{axis.name}_neighbors"
-        neighbors = workspace.read(name)
-        check_written_last(workspace.spark, workspace.path(name), map(workspace.path, MATRIX_TABLES))
+        workspace.check_whole()
+        neighbors = workspace.read(f"{axis.name}_neighbors")
         return cls(Matrix.load(workspace), axis, neighbors, neighbors.selectExpr("coalesce(max(rank), 0)").first()[0])
 
     def keeping(self, k: int, *, include_self: bool = True) -> NeighborModel:
@@ -104,9 +103,16 @@ class NeighborModel:
         return lists.selectExpr("msno", "song_id", f"{from_units('units')} AS score", "rank", *details)
 
     def recommend_each(self, lengths: DataFrame) -> DataFrame:
-        """Lists for the distinct users of ``lengths``, each as long as its own ``n``."""
-        longest = lengths.selectExpr("coalesce(max(n), 1)").first()[0]
-        return lookup(self.recommend(longest, lengths), lengths, "msno").where("rank <= n").drop("n")
+        """Lists for the distinct users of ``lengths``, each as long as its own ``n``.
+
+        Very long lists cannot be cut before the shuffle, so they are ranked apart from the ordinary ones.
+        """
+        ordinary = f"n <= {group_limit(lengths.sparkSession)}"
+        short, long = lengths.selectExpr(f"max(if({ordinary}, n, 1))", f"max(if({ordinary}, NULL, n))").first()
+        lists = self.recommend(short or 1, lengths.where(ordinary))
+        if long:
+            lists = lists.unionByName(self.recommend(long, lengths.where(f"NOT {ordinary}")))
+        return lookup(lists, lengths, "msno").where("rank <= n").drop("n")
 
     def explain(self, n: int = LIST_LENGTH, users: Users = None) -> DataFrame:
         """Lists with each song's number of ``sources``, the strongest of them, and that one's ``contribution``."""

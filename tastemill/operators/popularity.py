@@ -14,38 +14,41 @@ from tastemill.plans.ranking import Order, number_rows, top_k
 from tastemill.plans.staging import materialize
 
 
-def first_unheld(owners: DataFrame, items: DataFrame, order: Order, held: DataFrame, n: int) -> DataFrame:
-    """For each owner, the first ``n`` of ``items`` in ``order`` that it does not hold, ranked from 1.
+def first_unheld(owners: DataFrame, items: DataFrame, order: Order, held: DataFrame, longest: int) -> DataFrame:
+    """For each owner, the first ``items`` in ``order`` that it does not hold, as many as its ``n``, ranked from 1.
 
-    ``held`` has two columns, named like the keys of ``owners`` and of ``items``. An owner of ``h``
-    items needs only the first ``n + h`` places, so the work is linear in ``held`` and the output.
+    ``held`` has two columns, named like the keys of ``owners`` and of ``items``, and no ``n`` exceeds
+    ``longest``. An owner of ``h`` items needs only the first ``n + h`` places, so the work is linear in
+    ``held`` and the output.
     """
     owner, item = held.columns
     holdings = held.groupBy(owner).agg(F.expr("count(*) AS holdings"))
-    depths = lookup(owners.select(owner), holdings, owner, "left")
+    depths = lookup(owners.select(owner, "n"), holdings, owner, "left")
     takers, ranking = together(
         owners.sparkSession,
-        lambda: materialize(depths.selectExpr(owner, f"{n} + coalesce(holdings, 0) AS depth")),
+        lambda: materialize(depths.selectExpr(owner, "n", "n + coalesce(holdings, 0) AS depth")),
         lambda: number_rows(items, order, "rank", start=1),
     )
-    offers = leading_rows(takers, ranking).withColumnRenamed("rank", "place")
-    return top_k(offers.join(held, [owner, item], "left_anti"), [owner], ["place"], n).drop("place")
+    offers = leading_rows(takers, ranking).withColumnRenamed("rank", "place").join(held, [owner, item], "left_anti")
+    return top_k(offers, [owner], ["place"], longest).where("rank <= n").drop("place")
 
 
-def popular_lists(pairs: DataFrame, users: DataFrame, n: int = LIST_LENGTH, held: DataFrame | None = None) -> DataFrame:
-    """For distinct ``users``, the ``n`` unheld songs with the most listeners: ``msno, song_id, users, rank``.
+def popular_lists(pairs: DataFrame, users: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """For distinct ``users``, the ``n`` unheard songs with the most listeners: ``msno, song_id, users, rank``.
 
-    ``held`` defaults to ``pairs``. Users that have no pairs simply get the head of the chart.
+    Users that have no pairs simply get the head of the chart.
     """
-    held = (pairs if held is None else held).select(*PAIR)
-    lists = first_unheld(users, degrees(pairs, SONG), [F.desc("pairs"), "song_id"], held, n)
-    return lists.selectExpr("msno", "song_id", "pairs AS users", "rank")
+    lists = _from_the_chart(pairs, users.withColumn("n", F.lit(n)), pairs, n)
+    return lists.selectExpr(*PAIR, "pairs AS users", "rank")
 
 
 def fill_with_popular(lists: DataFrame, pairs: DataFrame, users: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The rows ``msno, song_id, rank`` that bring each user's stored list up to ``n`` songs."""
     lengths = lists.groupBy("msno").agg(F.expr("max(rank) AS listed"))
-    short = materialize(lookup(users, lengths, "msno", "left").fillna({"listed": 0}).where(f"listed < {n}"))
-    taken = materialize(pairs.select(*PAIR).unionByName(lists.select(*PAIR)).join(short, "msno", "left_semi"))
-    extra = popular_lists(pairs, short, n, held=taken).join(short, "msno")
-    return extra.selectExpr("msno", "song_id", "listed + rank AS rank").where(f"rank <= {n}")
+    short = lookup(users, lengths, "msno", "left").selectExpr("msno", f"{n} - coalesce(listed, 0) AS n").where("n > 0")
+    taken = pairs.select(*PAIR).unionByName(lists.select(*PAIR))
+    return _from_the_chart(pairs, short, taken, n).selectExpr(*PAIR, f"{n} - n + rank AS rank")
+
+
+def _from_the_chart(pairs: DataFrame, users: DataFrame, held: DataFrame, longest: int) -> DataFrame:
+    return first_unheld(users, degrees(pairs, SONG), [F.desc("pairs"), "song_id"], held.select(*PAIR), longest)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +48,19 @@ class Block:
         queries = queries.sort_by("depth")
         vectors, banned = to_matrix(queries["vector"], self.size), self._locate(queries["banned"])
         depths, floors = queries["depth"].to_numpy(), queries["floor"].to_numpy().copy()
-        for start in range(0, len(queries), QUERIES_PER_PRODUCT):
-            part = slice(start, start + QUERIES_PER_PRODUCT)
-            own_bans = banned[:, slice(*np.searchsorted(banned[0], [part.start, part.stop]))] - [[start], [0]]
+        for part in self._parts(depths):
+            own_bans = banned[:, slice(*np.searchsorted(banned[0], [part.start, part.stop]))] - [[part.start], [0]]
             candidates = self._scan(vectors[part], depths[part], floors[part], own_bans)
             (rows, slots), scores, ranks = self._rank(vectors[part], depths[part], candidates)
             asking = queries["query"][part].combine_chunks().take(rows)
             yield pa.record_batch([asking, depths[part][rows], self.ids.take(slots), scores, ranks], schema=MATCHES)
 
+    def _parts(self, depths: np.ndarray) -> list[slice]:
+        """Runs of queries to score together; the deeper the queries, the fewer, so that memory stays bounded."""
+        loads = np.maximum(np.minimum(depths, len(self.ids)) / TARGETS_PER_PRODUCT, 1)
+        starts = np.flatnonzero(np.diff(np.cumsum(loads) // QUERIES_PER_PRODUCT, prepend=-1))
+        return [slice(*ends) for ends in pairwise([*starts.tolist(), len(depths)])]
+
     def _locate(self, id_lists: pa.ChunkedArray) -> np.ndarray:
         """The pairs that one list of target ids per query names."""
         ids = pc.list_flatten(id_lists)

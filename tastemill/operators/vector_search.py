@@ -221,5 +221,6 @@ class PartitionedIndex:
     def _first_by_id(self, zeros: DataFrame, exclude: DataFrame | None, deepest: int) -> DataFrame:
         """Zero queries tie on every target in every region, so they take the targets in id order."""
         held = zeros.selectExpr("query", "query AS target").limit(0) if exclude is None else exclude
-        firsts = first_unheld(zeros, self.placed.selectExpr("id AS target"), ["target"], held, deepest)
-        return firsts.join(zeros, "query").selectExpr("query", "depth", "target", "0D AS score", "rank")
+        owners, items = zeros.selectExpr("query", "depth AS n"), self.placed.selectExpr("id AS target")
+        firsts = first_unheld(owners, items, ["target"], held, deepest)
+        return firsts.selectExpr("query", "n AS depth", "target", "0D AS score", "rank")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemill.plans.joins import lookup
@@ -13,18 +13,21 @@ from tastemill.plans.staging import materialize
 
 # monotonically_increasing_id keeps the row's position in its low 33 bits, the partition above them.
 POSITION_BITS = 33
-GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 Order = Sequence[Column | str]
 
 
+def group_limit(spark: SparkSession) -> int:
+    """The largest ``k`` for which Spark cuts each group to ``k`` rows per task before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with an int ``rank`` from 1.
 
-    Up to a threshold Spark cuts each group to ``k`` rows per task before the shuffle, so group
-    size does not matter. Beyond it, groups are numbered across tasks instead.
+    Up to ``group_limit`` a window is safe for groups of any size. Beyond it, they are numbered across tasks.
     """
-    if k <= int(frame.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+    if k <= group_limit(frame.sparkSession):
         ranked = frame.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         return ranked.where(f"rank <= {k}")
     numbered = number_groups(frame, keys, order, "place").where(f"place < {k}")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
-
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -19,22 +16,14 @@ def hadoop_path(context: SparkContext, path: str) -> tuple[JavaObject, JavaObjec
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` ran to its end."""
-    filesystem, marker = hadoop_path(spark.sparkContext, f"{path}/{FINISHED_MARKER}")
-    return filesystem.exists(marker)
-
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = hadoop_path(spark.sparkContext, path)
+    return filesystem.exists(location)
 
-def check_written_last(spark: SparkSession, last: str, earlier: Iterable[str]) -> None:
-    """Fail if tables that belong together come from different runs, because a replacement was stopped half-way."""
 
-    def finished_at(path: str) -> float:
-        filesystem, marker = hadoop_path(spark.sparkContext, f"{path}/{FINISHED_MARKER}")
-        return filesystem.getFileStatus(marker).getModificationTime() if filesystem.exists(marker) else math.inf
-
-    for path in earlier:
-        if finished_at(path) > finished_at(last):
-            raise RuntimeError(f"{path} was replaced but {last} was not; run the job that writes them again")
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to its end."""
+    return exists(spark, f"{path}/{FINISHED_MARKER}")
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from tastemill.plans.staging import scratch_path, shared_folder
 from tastemill.sources.csv_folders import read_csv, write_csv
-from tastemill.sources.files import child_names, is_finished
+from tastemill.sources.files import child_names, exists, hadoop_path, is_finished
+
+REPLACING_MARKER = "_REPLACING"
 
 
 @dataclass(frozen=True)
@@ -76,3 +79,18 @@ class Workspace:
         if not (self.resume and self.has(name)):
             write_csv(frame, self.path(name))
         return read_csv(self.spark, self.path(name), frame.schema)
+
+    @contextmanager
+    def replacing(self) -> Iterator[None]:
+        """Mark the folder while tables that belong together are replaced. After a stop, the mark stays."""
+        filesystem, marker = hadoop_path(self.spark.sparkContext, self.path(REPLACING_MARKER))
+        filesystem.create(marker).close()
+        yield
+        filesystem.delete(marker, False)
+
+    def is_whole(self) -> bool:
+        return not exists(self.spark, self.path(REPLACING_MARKER))
+
+    def check_whole(self) -> None:
+        if not self.is_whole():
+            raise RuntimeError(f"The tables in {self.folder} are only half replaced; their job has to finish first")

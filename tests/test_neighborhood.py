@@ -77,9 +77,9 @@ def test_a_stored_model_serves_one_user_or_a_table_of_users(spark, small_dir, wo
 
 def test_a_half_replaced_model_is_not_served(spark, small_dir, awkward_dir, workspace):
     recommendations.item_cf_recommend(spark, small_dir, workspace.folder)
-    with stopping_at("song_codes"):
+    with stopping_at("cells"):
         recommendations.item_cf_recommend(spark, awkward_dir, workspace.folder)
-    with pytest.raises(RuntimeError, match="was replaced"):
+    with pytest.raises(RuntimeError, match="half replaced"):
         recommendations.item_cf_recommend(spark, awkward_dir, workspace.folder, refit=False)
 
 

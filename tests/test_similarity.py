@@ -6,6 +6,7 @@ from tastemill.axes import SONG, USER
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.refresh import NeighborIndex
 from tastemill.operators.similarity import nearest_neighbors, neighbor_table, similar_pairs, with_ids
+from tastemill.operators.staged_matrix import cosine_matrix
 from tastemill.plans.staging import materialize
 from tests import brute_force
 from tests.helpers import file_times, pair_table, rows, stopping_at
@@ -64,6 +65,13 @@ def test_threshold_search_misses_no_pair(spark, threshold, crowd_size):
     assert rows(found, "user1", "user2") == [(a, b) for a, b, cosine, _ in everything if a < b and cosine >= threshold]
 
 
+def test_the_whole_cosine_matrix_works_for_users_too(spark):
+    pairs = brute_force.skewed_pairs(5, weighted=True)
+    cosines = cosine_matrix(pair_table(spark, pairs).toDF("user_index", "song_index", "obs"), USER)
+    everything = true_neighbors(pairs, USER, len(pairs))
+    assert rows(cosines.drop("shared")) == [(a, b, pytest.approx(cosine, abs=1e-9)) for a, b, cosine, _ in everything]
+
+
 def test_a_song_held_by_everyone_is_not_expanded_into_pairs(spark):
     """A self-join would produce ten billion rows here."""
     users = spark.range(100_000).selectExpr("lpad(id, 6, '0') AS msno", "id")
