@@ -13,7 +13,7 @@ from tastemill.axes import PAIR, SONG, USER
 from tastemill.defaults import COHORT_DRAWS, LIST_LENGTH
 from tastemill.functions.hashing import in_sample
 from tastemill.functions.numbers import power_of_two_bucket
-from tastemill.jobs.inputs import log_pairs, sample_factor_model, training_matrix
+from tastemill.jobs.inputs import log_pairs, sample_factor_model, training_matrix, truth_and_training
 from tastemill.operators.evaluation import (
     diversity,
     draw_cohort,
@@ -61,14 +61,14 @@ def sample_cohort_truth(spark: SparkSession, data_dir: str, *, draws: int = COHO
 
 def mark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user-based recommendation, flagged as a ``hit`` if the full log holds it."""
-    pairs = log_pairs(spark, data_dir)
-    return with_hits(NeighborModel.fit(training_matrix(pairs), USER).recommend(), pairs)
+    pairs, matrix = truth_and_training(spark, data_dir)
+    return with_hits(NeighborModel.fit(matrix, USER).recommend(), pairs)
 
 
 def evaluate_cf(spark: SparkSession, data_dir: str, *, draws: int = COHORT_DRAWS) -> DataFrame:
     """Both neighbourhood models' precision for each user drawn with replacement, and each model's mean."""
-    pairs = log_pairs(spark, data_dir)
-    cohort, matrix = together(spark, lambda: draw_cohort(pairs, draws), lambda: training_matrix(pairs))
+    pairs = distinct_pairs(read_table(spark, data_dir, "listens"))
+    cohort, matrix = together(spark, lambda: draw_cohort(pairs, draws), lambda: training_matrix(spark, data_dir))
     outcomes = _neighborhood_outcomes(matrix, pairs, cohort, users=cohort)
     return with_mean_precision(outcomes.select("model", "draw", "msno", "precision"), ["model"])
 
@@ -97,13 +97,13 @@ def evaluate_saved_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both neighbourhood models' mean precision over the draws of ``eval_panel``, a cohort of any size."""
-    pairs = log_pairs(spark, data_dir)
+    pairs, matrix = truth_and_training(spark, data_dir)
     panel = read_table(spark, data_dir, "eval_panel")
     # The row without draws gives each model a result even if the panel is empty.
     draws = panel.selectExpr("msno", "1L AS draws").unionByName(spark.sql("SELECT string(NULL) AS msno, 0L AS draws"))
     cohort = draws.groupBy("msno").agg(F.expr("sum(draws) AS draws"))
     return (
-        _neighborhood_outcomes(training_matrix(pairs), pairs, cohort, users=panel)
+        _neighborhood_outcomes(matrix, pairs, cohort, users=panel)
         .groupBy("model")
         .agg(
             F.expr("sum(draws) AS draws"),
@@ -115,18 +115,18 @@ def panel_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's list length, hits and precision under both neighbourhood models."""
-    return _outcomes_of_everyone(log_pairs(spark, data_dir)).drop("hit_ranks")
+    return _outcomes_of_everyone(spark, data_dir).drop("hit_ranks")
 
 
 def mean_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both neighbourhood models' totals and mean precision over all users."""
-    return precision_report(_outcomes_of_everyone(log_pairs(spark, data_dir)), "model")
+    return precision_report(_outcomes_of_everyone(spark, data_dir), "model")
 
 
 def compare_cf_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A paired comparison over all users: each model's wins, and user-based minus item-based mean precision."""
     return (
-        _outcomes_of_everyone(log_pairs(spark, data_dir))
+        _outcomes_of_everyone(spark, data_dir)
         .groupBy("msno")
         .agg(F.expr("sum(if(model = 'user_cf', precision, -precision)) AS difference"))
         .selectExpr(
@@ -157,8 +157,8 @@ def compare_models_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall, average precision, NDCG and reciprocal rank of each user's item-based list on their held-out songs."""
-    pairs = log_pairs(spark, data_dir)
-    lists = NeighborModel.fit(training_matrix(pairs), SONG).recommend()
+    pairs, matrix = truth_and_training(spark, data_dir)
+    lists = NeighborModel.fit(matrix, SONG).recommend()
     outcomes = list_precision(degrees(pairs.where(f"NOT {in_sample()}"), USER), lists, pairs)
     return rank_aware_metrics(outcomes, LIST_LENGTH).selectExpr(
         "msno", "pairs AS held_out", "hits", "recall", "average_precision", "ndcg", "reciprocal_rank"
@@ -168,7 +168,7 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def precision_by_list_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both neighbourhood models' mean precision and hit rate over all users, with lists cut to every length."""
     return (
-        _outcomes_of_everyone(log_pairs(spark, data_dir))
+        _outcomes_of_everyone(spark, data_dir)
         .selectExpr("*", f"explode(sequence(1, {LIST_LENGTH})) AS n")
         .withColumn("precision", F.expr("size(filter(hit_ranks, rank -> rank <= n)) / greatest(least(listed, n), 1)"))
         .groupBy("model", "n")
@@ -178,8 +178,7 @@ def precision_by_list_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_by_history_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How both neighbourhood models serve cold, light and heavy users, by power-of-two training history."""
-    pairs = log_pairs(spark, data_dir)
-    matrix = training_matrix(pairs)
+    pairs, matrix = truth_and_training(spark, data_dir)
     trained = matrix.ids[USER].selectExpr("id AS msno", "degree")
     users = pairs.select("msno").distinct().join(trained, "msno", "left")
     cohort = users.selectExpr("msno", f"{power_of_two_bucket('degree')} AS bucket")
@@ -239,8 +238,9 @@ def _neighborhood_outcomes(matrix: Matrix, pairs: DataFrame, cohort: DataFrame,
     return list_precision(for_every(cohort, "model", MODELS), lists, of_users(pairs, users), ["model"])
 
 
-def _outcomes_of_everyone(pairs: DataFrame) -> DataFrame:
-    return _neighborhood_outcomes(training_matrix(pairs), pairs, pairs.select("msno").distinct())
+def _outcomes_of_everyone(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs, matrix = truth_and_training(spark, data_dir)
+    return _neighborhood_outcomes(matrix, pairs, pairs.select("msno").distinct())
 
 
 def _factor_outcomes(model: FactorModel, listens: DataFrame, cohort: DataFrame) -> DataFrame:

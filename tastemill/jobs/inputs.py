@@ -12,7 +12,7 @@ from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.interactions import Users, distinct_pairs, training_sample, weighted_pairs
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import NeighborModel
-from tastemill.plans.parallel import union_all
+from tastemill.plans.parallel import together, union_all
 from tastemill.plans.staging import materialize
 from tastemill.sources.tables import read_table
 from tastemill.sources.workspace import Workspace
@@ -23,8 +23,15 @@ def log_pairs(spark: SparkSession, data_dir: str, table: str = "listens") -> Dat
     return materialize(distinct_pairs(read_table(spark, data_dir, table)))
 
 
-def training_matrix(pairs: DataFrame) -> Matrix:
-    return Matrix.of(materialize(training_sample(pairs)))
+def training_matrix(spark: SparkSession, data_dir: str) -> Matrix:
+    """The matrix of the training sample, which is drawn at the scan, before anything is shuffled."""
+    return Matrix.of(materialize(distinct_pairs(training_sample(read_table(spark, data_dir, "listens")))))
+
+
+def truth_and_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Matrix]:
+    """All pairs of the log, and the matrix of its training sample."""
+    pairs, matrix = together(spark, lambda: log_pairs(spark, data_dir), lambda: training_matrix(spark, data_dir))
+    return pairs, matrix
 
 
 def whole_log_model(

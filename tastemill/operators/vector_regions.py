@@ -86,6 +86,7 @@ class Boxes:
             gaps = directions[rows] - np.clip(directions[rows], low[regions, :-1], high[regions, :-1])
             cosines = 1 - stretch**2 * np.einsum("ij,ij->i", gaps, gaps) / 2 + BOUND_MARGIN
             reach = cosines * np.exp(np.where(cosines > 0, high[regions, -1], low[regions, -1]) / LENGTH_EMPHASIS)
+            # A zero vector scores exactly 0, although it was placed as if it had the shortest length.
             promising = reach + stretch**2 * 4 * SHORTEST_LENGTH >= needed[rows]
             rows, regions = rows[promising], regions[promising]
         return rows, regions
