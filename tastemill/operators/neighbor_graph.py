@@ -71,12 +71,19 @@ def connected_components(edges: DataFrame, remainder: int = REMAINDER_EDGES) ->
     return labels
 
 
-def _join_up(edges: pa.Table) -> pa.Table:
-    """Components of a small graph: hook each root to its smallest neighbouring root, then flatten."""
-    nodes, ends = np.unique([edges["low"].to_numpy(), edges["high"].to_numpy()], return_inverse=True)
+def local_components(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a small graph and the smallest node that each can reach.
+
+    Each root is hooked to its smallest neighbouring root and the trees are flattened, until no edge joins two.
+    """
+    nodes, ends = np.unique([low, high], return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
     while (roots[ends[0]] != roots[ends[1]]).any():
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    return pa.table({"node": nodes, "component": nodes[roots]})
+    return nodes, nodes[roots]
+
+
+def _join_up(edges: pa.Table) -> pa.Table:
+    return pa.table(list(local_components(edges["low"].to_numpy(), edges["high"].to_numpy())), ["node", "component"])

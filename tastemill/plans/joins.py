@@ -13,6 +13,8 @@ from tastemill.plans.staging import materialize
 
 TILE_SIDE = 512
 FIRST_PAGE_BITS = 5
+SALTS = 1024
+BROADCAST_BYTES = 32 << 20
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -25,6 +27,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str
     return facts.join(dimension.hint("rebalance"), on, how)
 
 
+def salted_lookup(facts: DataFrame, dimension: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Many-to-one join that splits hot keys itself, whatever the session's settings.
+
+    Facts are salted by a hash of ``spread_by``. A dimension row is copied only to the salts that its
+    key really has, so a rare key costs one copy and a hot one ``SALTS``. ``facts`` is read twice.
+    """
+    salted = facts.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = lookup(salted.select(on, "salt").distinct(), dimension, on)
+    return salted.join(copies, [on, "salt"], how).drop("salt")
+
+
+def broadcast_if_small(frame: DataFrame, measured_bytes: float) -> DataFrame:
+    """Mark a join side for broadcast if it was measured to be small; a larger one is shuffled as usual."""
+    return F.broadcast(frame) if measured_bytes <= BROADCAST_BYTES else frame
+
+
 @dataclass(frozen=True)
 class Tiles:
     """Two inputs laid out so that every two rows with equal keys meet in exactly one tile."""
