@@ -5,13 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import bpe, simhash, token_attribution, token_shards
+from tastemill.llm import (
+    bpe,
+    chat_format,
+    decontamination,
+    language_model,
+    learned_index,
+    repeats,
+    simhash,
+    token_attribution,
+    token_shards,
+    toxicity,
+)
+from tastemill.llm.documents import in_fold
 from tastemill.plans.staging import scratch_path
 from tastemill.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+# Which remainder of how many is held out of training.
+TOXICITY_TEST_FOLD = (1, 3)
+LANGUAGE_TEST_FOLD = (2, 7)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """Search all embeddings for the ``k`` nearest of each one whose id is a multiple of ``query_every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return learned_index.nearest_neighbors(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), k)
 
 
 def sentence_token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:
@@ -37,6 +58,58 @@ def compressed_token_shards(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and report digests of their turns and of the text under the loss mask."""
+    chats = chat_format.assemble(chat_format.format_segments(turns))
+    masked = F.filter("segments", lambda segment: segment["loss"]).getField("text")
+    learned = chat_format.unescape(F.concat_ws("", masked), chat_format.CHAT_ML.escapes)
+    return chats.withColumns({"turns": chat_format.parse(F.col("formatted")), "learned": learned}).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(concat_ws('', transform(turns, t -> concat(t.role, '\n', t.text, '\n'))), 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+        "valid",
+        "first_illegal_turn",
+    )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Fit the toxicity model on the labels outside the test fold."""
+    return toxicity.ToxicityModel().fit(docs, labels.where(~in_fold(*TOXICITY_TEST_FOLD)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding a third of the labels out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity_model(docs, read_table(spark, data_dir, "labels")).score(docs)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*TOXICITY_TEST_FOLD).alias("held_out"), "score", predicted, "n_clauses")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item."""
+    docs, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = repeats.MIN_BYTES) -> DataFrame:
+    """Remove every passage of ``min_bytes`` that occurs twice, and report what each document loses and keeps."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a hidden Markov model that is trained on six sevenths of them."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_TEST_FOLD))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str = WORD_TOKENIZER) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
     decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer_file), tokenizer_file)
