@@ -12,7 +12,7 @@ from tastemill.llm.batches import flat, packed
 
 REMEMBERED_CHUNKS = 1 << 19
 REMEMBERED_LENGTH = 48
-CHUNKS_PER_CALL = 16_384
+CHUNKS_PER_CALL = 4096
 
 # The bytes with which a white-space character can begin in UTF-8.
 OPENS_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
@@ -45,25 +45,21 @@ class Chunks:
 
 @dataclass
 class ChunkTranslator:
-    """Applies ``translate``, which gives each chunk's numbers as bytes, and remembers a bounded set of answers."""
+    """Applies ``translate``, which gives each chunk's numbers as bytes, and remembers a bounded set of answers.
+
+    When ``recent`` is full it becomes ``older``, and an answer moves back when it is needed again.
+    """
 
     translate: Callable[[list[str]], Iterable[bytes]]
     dtype: str = "<u4"
-    memory: dict[bytes, bytes] = field(default_factory=dict)
+    recent: dict[bytes, bytes] = field(default_factory=dict)
+    older: dict[bytes, bytes] = field(default_factory=dict)
 
     def by_chunk(self, chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all chunks, end to end, and the bounds of each chunk's."""
-        answers = list(map(self.memory.get, chunks.distinct))
-        unknown = [place for place, answer in enumerate(answers) if answer is None]
-        if len(self.memory) > REMEMBERED_CHUNKS:
-            self.memory = {chunk: answer for chunk, answer in zip(chunks.distinct, answers) if answer is not None}
-        for first in range(0, len(unknown), CHUNKS_PER_CALL):
-            places = unknown[first : first + CHUNKS_PER_CALL]
-            fresh = self.translate([chunks.distinct[place].decode(errors="replace") for place in places])
-            for place, answer in zip(places, fresh, strict=True):
-                answers[place] = answer
-                if len(chunks.distinct[place]) <= REMEMBERED_LENGTH:
-                    self.memory[chunks.distinct[place]] = answer
+        if len(self.recent) > REMEMBERED_CHUNKS:
+            self.recent, self.older = {}, self.recent
+        answers = _filled(self.recent, chunks.distinct, self._recall)
         return flat(pa.array(answers, pa.large_binary()).take(chunks.codes), self.dtype)
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,3 +67,19 @@ class ChunkTranslator:
         chunks = Chunks.of(texts)
         numbers, bounds = self.by_chunk(chunks)
         return numbers, bounds[chunks.bounds]
+
+    def _recall(self, chunks: list[bytes]) -> list[bytes]:
+        answers = _filled(self.older, chunks, lambda new: self.translate([own.decode(errors="replace") for own in new]))
+        self.recent.update(entry for entry in zip(chunks, answers) if len(entry[0]) <= REMEMBERED_LENGTH)
+        return answers
+
+
+def _filled(known: dict[bytes, bytes], chunks: list[bytes], find: Callable[[list], Iterable[bytes]]) -> list[bytes]:
+    """The ``known`` answer for each chunk, or else the one that ``find`` gives."""
+    answers = list(map(known.get, chunks))
+    unknown = [place for place, answer in enumerate(answers) if answer is None]
+    for first in range(0, len(unknown), CHUNKS_PER_CALL):
+        places = unknown[first : first + CHUNKS_PER_CALL]
+        for place, answer in zip(places, find([chunks[place] for place in places]), strict=True):
+            answers[place] = answer
+    return answers

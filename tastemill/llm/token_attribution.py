@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tastemill.llm.batches import bounds_of, once_per_worker, ranges, slices
 from tastemill.llm.chunks import Chunks, ChunkTranslator
 from tastemill.llm.documents import doc_id, text_bytes
-from tastemill.llm.tokenizer_files import load_tokenizer, read_definition
+from tastemill.llm.tokenizer_files import offset_mapper, read_definition
 
 SENTENCE_END = re.compile(r"[.!?\n]\s+|\n")
 PARAGRAPH_END = re.compile(r"\n+")
@@ -51,7 +51,7 @@ def count_section_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
-    mapper = once_per_worker(docs.sparkSession, partial(_offset_mapper, read_definition(tokenizer_file)))
+    mapper = once_per_worker(docs.sparkSession, partial(offset_mapper, read_definition(tokenizer_file)))
     pattern = sections if isinstance(sections, re.Pattern) else None
     given = [] if pattern else [_in_order(sections).alias("sections")]
 
@@ -123,14 +123,6 @@ def _attribute(
     yield pa.record_batch({field.name: rest.get(field.name, pa.nulls(len(doc), field.type)) for field in rows.schema})
 
 
-def _offset_mapper(definition: str) -> ChunkTranslator:
-    """Translates a chunk into the start and end of each token. Special tokens in a text are ordinary text."""
-    tokenizer = load_tokenizer(definition)
-    tokenizer.encode_special_tokens = True
-    encode = partial(tokenizer.encode, add_special_tokens=False)
-    return ChunkTranslator(lambda chunks: [np.array(encode(chunk).offsets, "<u4").tobytes() for chunk in chunks])
-
-
 def _token_spans(mapper: ChunkTranslator, texts: pa.Array) -> tuple[Spans, np.ndarray, np.ndarray]:
     """Token spans and text bounds in the characters of all texts laid end to end, and each text's token count."""
     chunks = Chunks.of(texts)

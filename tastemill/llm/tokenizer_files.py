@@ -6,18 +6,21 @@ Token ids travel as one binary value per document, four little-endian bytes per
 from __future__ import annotations
 
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from tastemill.llm.batches import flat
+from tastemill.llm.batches import flat, packed
 from tastemill.llm.chunks import ChunkTranslator
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+# Many chunks are encoded in one call, with this token between them. No chunk can hold it, as it has three words.
+SEPARATOR = "< | >"
 SPACING_PROBE = "One of the  words,\tit's 12 34.\n\nIn a line:\n    end \n"
 
 
@@ -44,10 +47,30 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 def library_encoder(definition: str) -> ChunkTranslator:
     """Translates texts into the ids that the library gives them, without added special tokens."""
-    encode = load_tokenizer(definition).encode
+    tokenizer = _separating(load_tokenizer(definition))
 
     def translate(chunks: list[str]) -> list[bytes]:
-        return [np.array(encode(chunk, add_special_tokens=False).ids, "<u4").tobytes() for chunk in chunks]
+        (encoding,) = tokenizer.encode_batch_fast([SEPARATOR.join([*chunks, ""])], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        separators = np.flatnonzero(ids == ids[-1])
+        return packed(np.delete(ids, separators), _bounds_between(separators)).to_numpy(zero_copy_only=False).tolist()
+
+    return ChunkTranslator(translate)
+
+
+def offset_mapper(definition: str) -> ChunkTranslator:
+    """Translates a chunk into the start and end of each token. Special tokens in a text are ordinary text."""
+    tokenizer = _separating(load_tokenizer(definition))
+    tokenizer.encode_special_tokens = True
+
+    def translate(chunks: list[str]) -> list[bytes]:
+        encoding = tokenizer.encode(SEPARATOR.join([*chunks, ""]), add_special_tokens=False)
+        ids, spans = np.array(encoding.ids), np.fromiter(chain.from_iterable(encoding.offsets), "<u4").reshape(-1, 2)
+        separators = np.flatnonzero(ids == ids[-1])
+        bounds = _bounds_between(separators)
+        chunk_starts = np.repeat(np.insert(spans[separators[:-1], 1], 0, 0), np.diff(bounds))
+        spans = np.delete(spans, separators, axis=0) - chunk_starts[:, None]
+        return packed(spans.ravel(), 2 * bounds).to_numpy(zero_copy_only=False).tolist()
 
     return ChunkTranslator(translate)
 
@@ -60,3 +83,13 @@ def as_id_array(token_ids: Column | str) -> Column:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
     return F.arrow_udf(unpack, "array<int>")(token_ids)
+
+
+def _separating(tokenizer: Tokenizer) -> Tokenizer:
+    tokenizer.add_tokens([AddedToken(SEPARATOR, normalized=False)])
+    return tokenizer
+
+
+def _bounds_between(separators: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of tokens that end with these separators, once the separators are removed."""
+    return np.insert(separators - np.arange(len(separators)), 0, 0)
