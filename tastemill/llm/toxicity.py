@@ -42,7 +42,7 @@ MAX_LEARNED_TERMS = 100_000
 # A term is learned as an insult if this share of its mentions is in toxic documents, in so many of them at least.
 PURITY, FEWEST_DOCUMENTS = 0.9, 2
 # Its toxic mentions must also be less likely than this to have come about by chance.
-CHANCE = 1e-4
+CHANCE = 1e-3
 STEM_LENGTHS = (4, 5, 6)
 
 WORD = r"[\p{L}\p{N}]+(?:'\p{L}+)?"
