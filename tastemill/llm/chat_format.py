@@ -87,9 +87,9 @@ def format_segments(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataF
     last, tied turns are ordered by role and text, and a repeated row is a turn of its own.
     """
     learned = F.col("role").isin(list(template.loss_roles))
-    header = F.concat(F.lit(template.turn_start), escape(F.col("role"), template.role_escapes), F.lit(template.role_end))
+    role = escape(F.col("role"), template.role_escapes)
     pieces = (
-        (header, F.lit(False)),
+        (F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)), F.lit(False)),
         (escape(F.col("said"), template.escapes), learned),
         (F.lit(template.turn_end), learned & F.lit(template.loss_on_turn_end)),
     )
@@ -124,7 +124,8 @@ def parse(formatted: Column, template: ChatTemplate = CHAT_ML) -> Column:
         role = F.substring_index(written, template.role_end, 1)
         before = F.length(role) + len(template.role_end)
         text = F.substr(written, before + 1, F.length(written) - before - len(template.turn_end))
-        return F.struct(unescape(role, template.role_escapes).alias("role"), unescape(text, template.escapes).alias("text"))
+        role, text = unescape(role, template.role_escapes), unescape(text, template.escapes)
+        return F.struct(role.alias("role"), text.alias("text"))
 
     turns = F.split(formatted, re.escape(template.turn_start))
     return F.transform(F.filter(turns, lambda _, place: place > 0), turn)

@@ -51,7 +51,8 @@ class Matching:
 
     def block_keys(self, fingerprint: str) -> str:
         """SQL for the array of a fingerprint's blocks, each marked with its number in the upper half."""
-        return f"array({', '.join(f'{number << 32}L | {self.block(fingerprint, number)}' for number in range(self.blocks))})"
+        keys = (f"{number << 32}L | {self.block(fingerprint, number)}" for number in range(self.blocks))
+        return f"array({', '.join(keys)})"
 
     @property
     def block_radius(self) -> int:
@@ -144,18 +145,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         candidates.withColumn("shared", F.expr(f"aggregate(map_values({in_both}), 0L, (total, own) -> total + own)"))
         .withColumn("similarity", F.expr("shared / (mass + item_mass - shared)"))
         .where(F.col("similarity") >= matching.threshold)
+        .withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))
     )
-    best = "max_by(struct(similarity, bit_count(fingerprint ^ item_print) AS distance, start), struct(similarity, -start))"
+    best = "max_by(struct(similarity, distance, start), struct(similarity, -start))"
     return verified.groupBy("doc", "item_id").agg(F.expr(f"{best} AS best")).select("doc", "item_id", "best.*")
 
 
 def _promising_windows(texts: DataFrame, vocabulary: DataFrame, matching: Matching) -> DataFrame:
     """``doc, start, size, words`` of the windows in which shingles of items of that size have the needed weight."""
     hits = _shingles(_with_words(texts), matching).join(vocabulary, "shingle")
-    hits = hits.select("doc", "size", "needed", "place", "weight").distinct()
-    hits = hits.withColumn("in_text", F.sum("weight").over(Window.partitionBy("doc", "size"))).where("in_text >= needed")
     starts = (
-        hits.selectExpr("*", "explode(sequence(greatest(place - size + 1, 0), place)) AS start")
+        hits.select("doc", "size", "needed", "place", "weight")
+        .distinct()
+        .withColumn("in_text", F.sum("weight").over(Window.partitionBy("doc", "size")))
+        .where("in_text >= needed")
+        .selectExpr("*", "explode(sequence(greatest(place - size + 1, 0), place)) AS start")
         .groupBy("doc", "size", "needed", "start")
         .agg(F.sum("weight").alias("in_window"))
         .where("in_window >= needed")
@@ -163,10 +167,12 @@ def _promising_windows(texts: DataFrame, vocabulary: DataFrame, matching: Matchi
         .agg(F.expr("collect_list(struct(start, size)) AS starts"))
     )
     suspects = _with_words(texts.join(materialize(starts), "doc").dropDuplicates(["doc"]))
-    length = f"w.size + {matching.shingle_words - 1}"
-    fitting = f"filter(starts, w -> w.start = 0 OR w.start + {length} <= size(words))"
-    cut = f"transform({fitting}, w -> struct(w.start, w.size, slice(words, w.start + 1, {length}) AS words))"
-    return suspects.selectExpr("doc", f"inline({cut})")
+    length = f"size + {matching.shingle_words - 1}"
+    return (
+        suspects.selectExpr("doc", "words", "inline(starts)")
+        .where(f"start = 0 OR start + {length} <= size(words)")
+        .selectExpr("doc", "start", "size", f"slice(words, start + 1, {length}) AS words")
+    )
 
 
 def _with_words(texts: DataFrame) -> DataFrame:

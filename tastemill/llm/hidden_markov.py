@@ -41,7 +41,8 @@ class HiddenMarkovModel:
         use = self.emissions.sum(axis=0) + 1
         emissions = self.emissions + np.outer(pseudo_counts, use / use.sum())
         chain = self.matrix[: 1 + self.states] + 1 / self.states
-        return HiddenMarkovModel(np.vstack([chain / chain.sum(axis=1, keepdims=True), emissions / emissions.sum(axis=0)]))
+        chain /= chain.sum(axis=1, keepdims=True)
+        return HiddenMarkovModel(np.vstack([chain, emissions / emissions.sum(axis=0)]))
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each non-empty sequence between ``bounds``, summed over all paths."""

@@ -42,14 +42,15 @@ class Router:
         labels = _neighbor_counts(balanced_parts(graph, partitions, random)[graph], partitions) / graph.shape[1]
         labels, width = labels.astype(np.float32), inputs.shape[1]
         hidden = random.normal(0, width**-0.5, (width, HIDDEN_UNITS)).astype(np.float32)
-        router = cls(np.zeros((width, partitions), np.float32), hidden, np.zeros((HIDDEN_UNITS, partitions), np.float32))
+        weights = (np.zeros((width, partitions), np.float32), hidden, np.zeros((HIDDEN_UNITS, partitions), np.float32))
 
-        weights = (router.direct, router.hidden, router.output)
+        router = cls(*weights)
         means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
         for step in range(TRAINING_STEPS):
             rows = random.integers(len(inputs), size=TRAINING_BATCH)
             rate = LEARNING_RATE * (1 - step / TRAINING_STEPS)
-            for weight, gradient, mean, square in zip(weights, router._gradients(inputs[rows], labels[rows]), means, squares):
+            gradients = router._gradients(inputs[rows], labels[rows])
+            for weight, gradient, mean, square in zip(weights, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 weight -= rate * mean / (np.sqrt(square) + 1e-8)
@@ -96,7 +97,8 @@ def balanced_parts(graph: np.ndarray, parts: int, random: np.random.Generator) -
         width //= 2
         part[np.lexsort((values, part))] = nodes * parts // len(graph) // width * width
     for _ in range(REFINING_STEPS):
-        part = _reassign(_neighbor_counts(part[graph], parts) + random.random((len(graph), parts)), np.bincount(part, minlength=parts))
+        liking = _neighbor_counts(part[graph], parts) + random.random((len(graph), parts))
+        part = _reassign(liking, np.bincount(part, minlength=parts))
     return part
 
 

@@ -1,14 +1,8 @@
 """Finding and removing long passages that occur more than once in a corpus, with suffix arrays.
 
-One suffix array of the whole corpus would be several times its size. Instead the work is sharded so
-that all occurrences of any window of ``min_bytes`` meet in one small array:
-
-1. Each window is anchored by the lowest hash of its shorter substrings, which depends on nothing but
-   its bytes. Consecutive windows with one anchor form a segment.
-2. Segments whose anchor occurs nowhere else cannot repeat, and equal segments are sent only once.
-3. The segments of an anchor go to one task, which builds an enhanced suffix array and scans it for
-   maximal repeats. Those of a crowded anchor are first cut again around longer anchors, at last
-   around whole windows, where no two different segments share one.
+One suffix array of the whole corpus would be several times its size. Instead ``anchored_segments``
+brings all occurrences of every window into one small shard. Tasks build enhanced suffix arrays of
+their shards and scan them for maximal repeats, which are then traced back to all documents.
 """
 
 from __future__ import annotations
@@ -18,23 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tastemill.llm.batches import flat, portions, ranges, slices
+from tastemill.llm.anchored_segments import in_documents, shard, shard_runs
+from tastemill.llm.batches import bounds_of, flat, packed, slices
 from tastemill.llm.documents import doc_key, text_bytes, whole_row
-from tastemill.llm.rolling_hashes import window_hashes, window_minima
 from tastemill.llm.suffix_intervals import suffix_arrays
-from tastemill.plans.joins import salted_lookup
-from tastemill.plans.parallel import union_all
-from tastemill.plans.staging import materialize
+from tastemill.plans.staging import scratch_scope
+from tastemill.sources.workspace import Workspace
 
 MIN_BYTES = 400
 SHARD_SEGMENTS = 2048
-BYTES_PER_CUT = 256 << 10
-BYTES_PER_SCAN = 1 << 20
-ANCHOR_GROWTH = 16
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS) -> DataFrame:
@@ -42,10 +32,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments:
 
     A byte is removed if a string of ``min_bytes`` covers it that also starts anywhere else, in the same
     text or another. All occurrences go, those in repeated rows too. A null text is empty.
+    ``shard_segments`` changes the plan but not the result.
     """
-    cut = _with_spans(docs.select(doc_key(), text_bytes()), docs, min_bytes, shard_segments)
-    n_bytes = F.length("text").cast("bigint").alias("n_bytes")
-    return cut.select("doc.doc_id", n_bytes, "spans", _without(F.col("spans")).cast("binary").alias("kept"))
+    texts = docs.select(doc_key(), text_bytes()).withColumn("n_bytes", F.length("text").cast("bigint"))
+    cut = _cut_out(texts, _repeated_spans(docs, min_bytes, shard_segments), whole_characters=False)
+    return cut.selectExpr("doc.doc_id", "n_bytes", "spans", "text AS kept")
 
 
 def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS) -> DataFrame:
@@ -54,144 +45,58 @@ def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: i
     A character that a passage covers only in part stays. A document of which nothing is left is dropped;
     one without repeats, even with a null or empty text, is unchanged.
     """
-
-    def whole_characters(span: Column) -> Column:
-        return F.struct(_boundary(span["start"], 1).alias("start"), _boundary(span["end"], -1).alias("end"))
-
-    cut = _with_spans(docs.select(doc_key(), whole_row()), docs, min_bytes, shard_segments)
-    spans = F.filter(F.transform("spans", whole_characters), lambda span: span["start"] < span["end"])
-    cut = cut.withColumn("text", F.col("row.text").cast("binary")).withColumn("spans", spans)
-    remains = cut.where("NOT exists(spans, span -> span.end - span.start = length(text))")
-    text = F.when(F.size("spans") > 0, _without(F.col("spans"))).otherwise(F.col("row.text"))
-    return remains.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-
-
-def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS) -> DataFrame:
-    """``repeat, doc_id, start, end`` for all occurrences of each maximal repeat; ``repeat`` digests its bytes.
-
-    Repeats are maximal within segments, which have fewer than twice ``min_bytes``. A longer passage
-    appears as a chain of overlapping groups.
-    """
-    occurrences, shards = _shard(docs, min_bytes, shard_segments)
-    found = shards.mapInArrow(partial(_scan_groups, min_bytes), "digest binary, start int, end int, repeat binary")
-    by_segment = materialize(found.groupBy("digest").agg(F.collect_set(F.struct("repeat", "start", "end")).alias("own")))
-    placed = salted_lookup(occurrences, by_segment, "digest", "doc").select("doc", "place", F.inline("own"))
-    return placed.selectExpr("repeat", "doc.doc_id", "place + start AS start", "place + end AS end")
-
-
-def _with_spans(rows: DataFrame, docs: DataFrame, min_bytes: int, shard_segments: int) -> DataFrame:
-    """Add ``spans``, the ascending maximal runs of repeated bytes, to rows keyed by ``doc``."""
-    occurrences, shards = _shard(docs, min_bytes, shard_segments)
-    covered = shards.mapInArrow(partial(_scan_cover, min_bytes), "digest binary, own array<struct<start:int,end:int>>")
-    placed = salted_lookup(occurrences, materialize(covered), "digest", "doc").select("doc", "place", F.inline("own"))
-    pieces = placed.selectExpr("doc", "place + start AS start", "place + end AS end").distinct()
-    reached = "max(end) OVER (PARTITION BY doc ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    runs = pieces.selectExpr("*", f"{reached} AS reached").selectExpr(
-        "*", "count_if(start > reached) OVER (PARTITION BY doc ORDER BY start, end) AS run"
-    )
-    merged = runs.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    spans = materialize(merged.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans")))
-    return rows.join(spans, "doc", "left").withColumn("spans", F.coalesce("spans", F.array()))
-
-
-def _shard(docs: DataFrame, min_bytes: int, shard_segments: int) -> tuple[DataFrame, DataFrame]:
-    """Where segments that may hold repeats occur (``doc, place, digest``), and their bytes, one row per anchor."""
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
-    choices = min_bytes - min_bytes // 4
-    texts = docs.select(doc_key().alias("source"), text_bytes(), F.lit(1).alias("copies"))
-    cuts, segments = _candidates(texts, min_bytes, choices, shard_segments)
-    occurrences = cuts.selectExpr("source AS doc", "place", "digest")
-    all_occurrences, all_segments = [occurrences], [segments]
-    while choices > 1 and not segments.where("crowded").isEmpty():
-        choices = max(1, choices // ANCHOR_GROWTH)
-        texts = segments.where("crowded").selectExpr("digest AS source", "text", "copies")
-        cuts, segments = _candidates(texts, min_bytes, choices, shard_segments)
-        parts = cuts.groupBy(F.col("source").alias("parent")).agg(F.expr("collect_list(struct(place, digest)) AS parts"))
-        nested = salted_lookup(occurrences.withColumnRenamed("digest", "parent"), parts, "parent", "doc")
-        nested = nested.selectExpr("doc", "place", "explode(parts) AS part")
-        occurrences = materialize(nested.selectExpr("doc", "place + part.place AS place", "part.digest"))
-        all_occurrences.append(occurrences)
-        all_segments.append(segments)
-    gathered = F.expr("collect_list(struct(digest, text, copies > 1 AS twice)) AS segments")
-    shards = (level.where("NOT crowded").groupBy("anchor").agg(gathered) for level in all_segments)
-    return union_all(all_occurrences), union_all(shards).select("segments")
-
-
-def _candidates(texts: DataFrame, min_bytes: int, choices: int, shard_segments: int) -> tuple[DataFrame, DataFrame]:
-    """Cut texts ``source, text, copies`` into segments, and keep those whose anchor occurs again.
-
-    Returns their places, and each distinct one with its bytes. Only hashes are shuffled until it is known
-    which bytes are needed.
-    """
-    source = texts.schema["source"].dataType.simpleString()
-    schema = f"source {source}, copies bigint, place int, length int, anchor bigint, digest binary"
-    typed = texts.withColumn("copies", F.col("copies").cast("bigint")).where(F.length("text") >= min_bytes)
-    cuts = materialize(typed.mapInArrow(partial(_cut, min_bytes, choices), schema))
-    recurring = cuts.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-    cuts = materialize(salted_lookup(cuts, recurring, "anchor", "source"))
-
-    distinct = materialize(
-        cuts.groupBy("anchor", "digest").agg(
-            F.sum("copies").alias("copies"), F.expr("min(struct(source, place, length)) AS example")
-        )
-    )
-    sizes = distinct.groupBy("anchor").agg(F.expr(f"count(*) > {shard_segments} AND {choices} > 1 AS crowded"))
-    wanted = salted_lookup(distinct, sizes, "anchor", "digest").groupBy("example.source")
-    wanted = wanted.agg(F.expr("collect_list(struct(anchor, digest, copies, crowded, example.place, example.length)) AS own"))
-    pieces = "transform(own, s -> struct(s.anchor, s.digest, s.copies, s.crowded, substr(text, s.place + 1, s.length) AS text))"
-    fetched = typed.select("source", "text").join(materialize(wanted), "source").dropDuplicates(["source"])
-    return cuts, materialize(fetched.selectExpr(f"inline({pieces})"))
-
-
-def _cut(min_bytes: int, choices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The segments of texts, if each window picks its anchor from its ``choices`` longest substrings of one length."""
-    anchor_bytes = min_bytes - choices + 1
-    for batch in slices(batches, "text", BYTES_PER_CUT):
-        data, bounds = flat(batch["text"])
-        # A long text is cut a stretch at a time; where segments end does not matter.
-        for first in range(0, len(data) - min_bytes + 1, 4 * BYTES_PER_CUT):
-            stretch = data[first : first + 4 * BYTES_PER_CUT + min_bytes - 1]
-            starts, windows, anchors, row = _segments(window_hashes(stretch, anchor_bytes), bounds - first, min_bytes, choices)
-            view, lengths = memoryview(stretch), windows + min_bytes - 1
-            anchor_hashes = [xxh3_64_intdigest(view[at : at + anchor_bytes]) for at in anchors.tolist()]
-            digests = [xxh3_128_digest(view[at : at + n], choices) for at, n in zip(starts.tolist(), lengths.tolist())]
-            yield pa.record_batch(
-                {
-                    "source": batch["source"].take(row),
-                    "copies": batch["copies"].take(row),
-                    "place": (first + starts - bounds[row]).astype(np.int32),
-                    "length": lengths.astype(np.int32),
-                    "anchor": np.array(anchor_hashes, np.uint64).view(np.int64),
-                    "digest": pa.array(digests, pa.binary()),
-                }
-            )
-
-
-def _segments(hashes: np.ndarray, bounds: np.ndarray, min_bytes: int, choices: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: each run's start, number of windows, anchor position and text."""
-    anchors = window_minima(hashes.astype(np.int64) << 31 | np.arange(len(hashes)), choices) & 0x7FFFFFFF
-    edges = np.concatenate([bounds, bounds - min_bytes + 1]).clip(0, len(anchors))
-    edges = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, edges)
-    starts, windows = edges[:-1], np.diff(edges)
-    text = np.searchsorted(bounds, starts, "right") - 1
-    inside = starts + min_bytes <= bounds[text + 1]
-    return starts[inside], windows[inside], anchors[starts[inside]], text[inside]
-
-
-def _shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """Whole shards, several at a time: their segments' digests, bytes, bounds and whether each has copies."""
-    for batch in batches:
-        shard_bounds = batch["segments"].offsets.to_numpy()
-        digests, texts, twice = batch["segments"].values.flatten()
-        for first, last in portions(flat(texts)[1][shard_bounds], BYTES_PER_SCAN):
-            run = slice(shard_bounds[first], shard_bounds[last])
-            yield digests[run], *flat(texts[run]), twice[run].to_numpy(zero_copy_only=False)
+    # The row keeps only whether its text was null, so that the text travels once.
+    rest = whole_row().withField("text", F.left("text", F.lit(0))).alias("row")
+    spans = _repeated_spans(docs, min_bytes, shard_segments)
+    cut = _cut_out(docs.select(doc_key(), text_bytes(), rest), spans, whole_characters=True)
+    restored = F.col("row").withField("text", F.concat("row.text", F.col("text").cast("string")))
+    return cut.where("length(text) > 0 OR size(spans) = 0").select(restored.alias("row")).select("row.*")
+
+
+def _repeated_spans(docs: DataFrame, min_bytes: int, shard_segments: int) -> DataFrame:
+    """``doc, spans``: the ascending maximal runs of repeated bytes of the documents that have any."""
+    results = Workspace.scratch(docs.sparkSession)
+    with scratch_scope(docs.sparkSession):
+        occurrences, shards = shard(docs, min_bytes, shard_segments)
+        schema = "digest binary, own array<struct<start: int, end: int>>"
+        pieces = in_documents(occurrences, shards.mapInArrow(partial(_scan_cover, min_bytes), schema))
+        runs = with_runs(pieces, "doc").groupBy("doc", "run")
+        merged = runs.agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
+        return results.store("spans", merged.groupBy("doc").agg(F.expr("sort_array(collect_list(span)) AS spans")))
+
+
+def with_runs(spans: DataFrame, key: str) -> DataFrame:
+    """Number, as ``run``, the stretches of a key's spans that overlap or touch."""
+    along = f"PARTITION BY {key} ORDER BY start, end"
+    reached = f"max(end) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached"
+    return spans.selectExpr("*", reached).selectExpr("*", f"count_if(start > reached) OVER ({along}) AS run")
+
+
+def _cut_out(texts: DataFrame, spans: DataFrame, *, whole_characters: bool) -> DataFrame:
+    """Add ``spans`` to rows keyed by ``doc``, and take those bytes out of their ``text``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            (data, bounds), row = flat(batch["text"]), pc.list_parent_indices(batch["spans"]).to_numpy()
+            starts, ends = (bounds[row] + bound.to_numpy() for bound in batch["spans"].flatten().flatten())
+            if whole_characters:
+                continues = np.append(data & 0xC0 == 0x80, False)
+                for _ in range(3):
+                    starts += continues[starts] & (starts < ends)
+                    ends -= continues[ends] & (starts < ends)
+            edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
+            kept = data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
+            removed = bounds_of(np.bincount(row, ends - starts, len(batch)).astype(np.int64))
+            place = batch.schema.get_field_index("text")
+            yield batch.set_column(place, "text", packed(kept, bounds - removed).cast(pa.binary()))
+
+    joined = texts.join(spans, "doc", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return joined.mapInArrow(cut, joined.schema)
 
 
 def _scan_cover(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each segment, the runs of bytes that lie in a maximal repeat."""
-    for digests, data, bounds, twice in _shard_runs(batches):
+    for digests, data, bounds, twice in shard_runs(batches):
         longest = np.zeros(len(data), np.int32)
         for suffixes in suffix_arrays(data, bounds, twice, min_bytes):
             lengths = np.zeros(len(suffixes.string), np.int32)
@@ -207,30 +112,3 @@ def _scan_cover(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         covered, firsts = np.unique(segment, return_index=True)
         own = pa.ListArray.from_arrays([*firsts, len(segment)], pa.StructArray.from_arrays(spans, ["start", "end"]))
         yield pa.record_batch({"digest": digests.take(covered), "own": own})
-
-
-def _scan_groups(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each maximal repeat, its occurrences in distinct segments."""
-    for digests, data, bounds, twice in _shard_runs(batches):
-        for suffixes in suffix_arrays(data, bounds, twice, min_bytes):
-            for length, first, last in suffixes.maximal_repeats(min_bytes):
-                segment, start = suffixes.string[first:last], suffixes.offset[first:last].astype(np.int32)
-                repeat = pa.repeat(xxh3_128_digest(data[bounds[segment[0]] + start[0] :][:length]), len(start))
-                yield pa.record_batch(
-                    {"digest": digests.take(segment), "start": start, "end": start + length, "repeat": repeat}
-                )
-
-
-def _without(spans: Column) -> Column:
-    """The bytes of ``text`` between the spans, as a string that need not be valid UTF-8."""
-    starts = F.array_prepend(spans.getField("end"), 0)
-    ends = F.array_append(spans.getField("start"), F.length("text"))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substr("text", start + 1, end - start).cast("string"))
-    return F.concat_ws("", gaps)
-
-
-def _boundary(place: Column, direction: int) -> Column:
-    """The nearest place in one direction at which a character of ``text`` begins, or the text ends."""
-    candidates = [place + direction * step for step in range(4)]
-    continues = [F.substr("text", at + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in candidates]
-    return F.coalesce(*(F.when(~inside, at) for at, inside in zip(candidates, continues)), place)

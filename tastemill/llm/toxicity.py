@@ -164,7 +164,8 @@ def _learn_insults(examples: DataFrame) -> tuple[frozenset[str], frozenset[str]]
     # One of 64 bits stands for the example, so the set bits of a term are a lower bound on its examples.
     example_bit = F.expr("shiftleft(bigint(toxic), int(pmod(xxhash64(text), 64))) AS examples")
     mentions = examples.select("toxic", example_bit, "text").select("toxic", "examples", F.explode(words).alias("word"))
-    totals = [F.sum("toxic").alias("toxic"), F.sum("mentions").alias("mentions"), F.bit_or("examples").alias("examples")]
+    combine = {"toxic": F.sum, "mentions": F.sum, "examples": F.bit_or}
+    totals = [how(column).alias(column) for column, how in combine.items()]
     by_word = materialize(mentions.withColumn("mentions", F.lit(1)).groupBy("word").agg(*totals))
     toxic_share = by_word.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(mentions), 0) + 1)").first()[0]
 
@@ -174,7 +175,8 @@ def _learn_insults(examples: DataFrame) -> tuple[frozenset[str], frozenset[str]]
         by_word.selectExpr("*", f"inline({terms})")
         .groupBy("term", "is_stem")
         .agg(*totals)
-        .where(f"toxic >= {max(PURITY, (1 + toxic_share) / 2)} * mentions AND bit_count(examples) >= {FEWEST_DOCUMENTS}")
+        .where(f"toxic >= {max(PURITY, (1 + toxic_share) / 2)} * mentions")
+        .where(f"bit_count(examples) >= {FEWEST_DOCUMENTS}")
         .where(F.pow(F.lit(toxic_share), "toxic") < CHANCE)
         .orderBy(F.desc("toxic"), "term", "is_stem")
         .take(MAX_LEARNED_TERMS)

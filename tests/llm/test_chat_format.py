@@ -65,17 +65,19 @@ def test_digests_are_those_of_the_input_and_need_no_python(spark):
 
 
 def test_a_very_long_conversation_is_formatted_by_many_tasks(spark):
-    endless = spark.range(20_000).selectExpr("1 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role")
+    role = "if(id % 2 = 0, 'user', 'assistant') AS role"
+    endless = spark.range(20_000).selectExpr("1 AS conv_id", "id AS turn", role, "id AS text")
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
-        segments = format_segments(endless.withColumn("text", F.col("turn"))).where("part = 'content'")
+        segments = format_segments(endless).where("part = 'content'")
         right = segments.groupBy(F.spark_partition_id()).agg(F.expr("count_if(legal AND text = string(position))"))
         counts = [count for _, count in rows(right)]
     assert sum(counts) == 20_000 and max(counts) < 5000
 
 
 def test_another_template_declares_its_own_markers_and_mask(spark):
-    template = replace(CHAT_ML, turn_start="[", role_end=": ", turn_end="]", loss_roles=("user",), loss_on_turn_end=True, escapes={"&": "&a", "[": "&l", "]": "&r"})
+    markers = {"turn_start": "[", "role_end": ": ", "turn_end": "]", "escapes": {"&": "&a", "[": "&l", "]": "&r"}}
+    template = replace(CHAT_ML, **markers, loss_roles=("user",), loss_on_turn_end=True)
     chats = assemble(format_segments(turns(spark, [(1, 0, "user", "a[0]: b")]), template), template)
     assert rows(chats.select("formatted", "segments.loss", parse(F.col("formatted"), template))) == [
         ("[user: a&l0&r: b]", [False, True, True], [("user", "a[0]: b")])

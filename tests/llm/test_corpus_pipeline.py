@@ -21,7 +21,8 @@ DOCS = [
 
 
 def write_tables(spark, folder, docs, items):
-    documents(spark, docs).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    table = documents(spark, docs).selectExpr("*", "bigint(length(text)) AS n_chars")
+    table.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     labels = [(doc_id, int(doc_id == 10)) for doc_id, _ in docs]
     small_table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")

@@ -48,8 +48,11 @@ def all_leaks(docs, items):
     items = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
     spread = Counter(shingle for _, own in items for shingle in set(own))
 
+    def weight(shingle):
+        return round(16 * math.log2(2 * len(items) / max(spread[shingle], 1)))
+
     def bag(own):
-        return Counter({s: n * round(16 * math.log2(2 * len(items) / max(spread[s], 1))) for s, n in Counter(own).items()})
+        return Counter({shingle: count * weight(shingle) for shingle, count in Counter(own).items()})
 
     def fingerprint(masses):
         votes = [sum(mass for shingle, mass in masses.items() if shingle >> bit & 1) for bit in range(64)]
@@ -89,7 +92,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, match
     rng = random.Random(2)
     items = [rng.getrandbits(64) - 2**63 for _ in range(20)]
     windows = {item ^ sum(1 << bit for bit in rng.sample(range(63), far)) for item in items for far in range(20)}
-    tables = (small_table(spark, [(1, own) for own in side], "size int, fingerprint bigint") for side in (windows, items))
+    schema = "size int, fingerprint bigint"
+    tables = (small_table(spark, [(1, own) for own in side], schema) for side in (windows, items))
     near = [(own, item) for own in windows for item in items if ((own ^ item) % 2**64).bit_count() <= matching.radius]
     assert rows(within_radius(*tables, len(items), matching), "fingerprint", "item_print") == sorted(near)
 

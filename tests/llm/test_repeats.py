@@ -4,12 +4,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemill.llm.batches import bounds_of
-from tastemill.llm.repeats import remove_repeats, repeat_groups, strip_repeats
+from tastemill.llm.repeat_groups import repeat_groups
+from tastemill.llm.repeats import remove_repeats, strip_repeats
 from tastemill.llm.suffix_intervals import suffix_arrays
 from tests.helpers import rows
 from tests.llm.corpus import ODD_DOCS, documents, in_order, prose
@@ -47,12 +47,17 @@ def test_splitting_crowded_anchors_changes_nothing(spark):
     assert rows(remove_repeats(documents(spark, docs), 48, shard_segments=3)) == in_order(without_repeats(docs, 48))
 
 
-def test_a_group_lists_all_occurrences(spark):
-    passage = "0123456789abcdefghij"
-    docs = [(1, f"A{passage}B"), (2, f"CD{passage}E{passage}"), (3, passage), (4, passage[1:] + "F")]
-    found = rows(repeat_groups(documents(spark, docs), 20))
-    assert len({row[0] for row in found}) == 1
-    assert [row[1:] for row in found] == [(1, 1, 21), (2, 2, 22), (2, 23, 43), (3, 0, 20)]
+def test_a_group_lists_all_occurrences_at_their_full_length(spark):
+    long, short = len(PASSAGE.encode()), len(PASSAGE[:30].encode())
+    docs = [(1, f"<{PASSAGE}>"), (2, f"(({PASSAGE}){PASSAGE}"), (3, PASSAGE), (4, f"{PASSAGE[:30]}!")]
+    groups = defaultdict(list)
+    for repeat, *place in rows(repeat_groups(documents(spark, docs), 30)):
+        groups[repeat].append(tuple(place))
+    starts = [(1, 1), (2, 2), (2, long + 3), (3, 0)]
+    assert sorted(groups.values()) == [
+        [(doc_id, start, start + short) for doc_id, start in [*starts, (4, 0)]],
+        [(doc_id, start, start + long) for doc_id, start in starts],
+    ]
 
 
 def test_stripping_keeps_whole_characters_and_untouched_rows(spark):
