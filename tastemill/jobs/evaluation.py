@@ -13,7 +13,7 @@ from tastemill.axes import PAIR, SONG, USER
 from tastemill.defaults import COHORT_DRAWS, LIST_LENGTH
 from tastemill.functions.hashing import in_sample
 from tastemill.functions.numbers import power_of_two_bucket
-from tastemill.jobs.inputs import log_pairs, sample_factor_model, training_matrix, truth_and_training
+from tastemill.jobs.inputs import exported_model, log_pairs, sample_factor_model, training_matrix, truth_and_training
 from tastemill.operators.evaluation import (
     diversity,
     draw_cohort,
@@ -26,7 +26,7 @@ from tastemill.operators.evaluation import (
     with_hits,
     with_mean_precision,
 )
-from tastemill.operators.factor_model import FACTOR_MODEL, FactorModel
+from tastemill.operators.factor_model import FACTOR_MODEL, PERCENTILE_TOLERANCE, FactorModel
 from tastemill.operators.interactions import (
     Users,
     degrees,
@@ -65,11 +65,25 @@ def mark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hits(NeighborModel.fit(matrix, USER).recommend(), pairs)
 
 
-def evaluate_cf(spark: SparkSession, data_dir: str, *, draws: int = COHORT_DRAWS) -> DataFrame:
-    """Both neighbourhood models' precision for each user drawn with replacement, and each model's mean."""
+def evaluate_cf(
+    spark: SparkSession, data_dir: str, *, draws: int = COHORT_DRAWS, neighbors_dir: str | None = None
+) -> DataFrame:
+    """Both neighbourhood models' precision for each user drawn with replacement, and each model's mean.
+
+    With ``neighbors_dir``, the neighbours exported there are measured instead of newly fitted ones. They
+    should come from the training sample, or they have seen the songs that they are tested on.
+    """
     pairs = distinct_pairs(read_table(spark, data_dir, "listens"))
-    cohort, matrix = together(spark, lambda: draw_cohort(pairs, draws), lambda: training_matrix(spark, data_dir))
-    outcomes = _neighborhood_outcomes(matrix, pairs, cohort, users=cohort)
+    if neighbors_dir:
+        cohort, sample = draw_cohort(pairs, draws), materialize(training_sample(pairs))
+        lists = union_all(
+            exported_model(sample, axis, neighbors_dir).recommend(users=cohort).withColumn("model", F.lit(name))
+            for name, axis in MODELS.items()
+        )
+    else:
+        cohort, matrix = together(spark, lambda: draw_cohort(pairs, draws), lambda: training_matrix(spark, data_dir))
+        lists = lists_of_both_models(matrix, users=cohort)
+    outcomes = list_precision(for_every(cohort, "model", MODELS), lists, of_users(pairs, cohort), ["model"])
     return with_mean_precision(outcomes.select("model", "draw", "msno", "precision"), ["model"])
 
 
@@ -89,10 +103,10 @@ def evaluate_als(
     return with_mean_precision(_factor_outcomes(model, listens, cohort).drop("hits"))
 
 
-def evaluate_saved_als(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_als(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """The saved factor model's precision for each draw of ``eval_panel``, heard songs included, and the mean."""
     listens, panel = (read_table(spark, data_dir, name) for name in ("listens", "eval_panel"))
-    return with_mean_precision(_factor_outcomes(FactorModel.load(spark, data_dir), listens, panel))
+    return with_mean_precision(_factor_outcomes(FactorModel.load(spark, model_dir or data_dir), listens, panel))
 
 
 def panel_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,25 +225,30 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure_summary(lists_of_both_models(matrix), songs, songs.count())
 
 
-def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_diversity(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """How varied each user's two lists are: one minus the mean cosine between their songs' saved vectors.
 
     Models see the whole log. ``songs`` counts the listed songs that have a direction; a list needs two.
     """
-    model = FactorModel.load(spark, data_dir, axes=[SONG])
+    model = FactorModel.load(spark, model_dir or data_dir, axes=[SONG])
     lists = lists_of_both_models(Matrix.of(log_pairs(spark, data_dir)))
     return diversity(lists, ["model", "msno"], model.directions(SONG), model.factors)
 
 
-def als_saved_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_saved_loss(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """How well the saved factor model still fits the log: its training loss over all user-song cells."""
-    return FactorModel.load(spark, data_dir).loss(weighted_pairs(read_table(spark, data_dir, "listens")))
+    return FactorModel.load(spark, model_dir or data_dir).loss(weighted_pairs(read_table(spark, data_dir, "listens")))
 
 
-def als_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the saved factor model ranks each song that a user went on to play: 0 is the top, 0.5 is chance."""
+def als_percentile_rank(
+    spark: SparkSession, data_dir: str, *, tolerance: float = PERCENTILE_TOLERANCE, model_dir: str | None = None
+) -> DataFrame:
+    """Where the saved factor model ranks each song that a user went on to play: 0 is the top, 0.5 is chance.
+
+    Percentiles are within ``tolerance`` of the truth; 0 compares every pair with every song.
+    """
     old, new = (read_table(spark, data_dir, name) for name in ("listens", "new_listens"))
-    return FactorModel.load(spark, data_dir).percentiles(subtract_pairs(new, old))
+    return FactorModel.load(spark, model_dir or data_dir).percentiles(subtract_pairs(new, old), tolerance)
 
 
 def _neighborhood_outcomes(matrix: Matrix, pairs: DataFrame, cohort: DataFrame, users: Users = None) -> DataFrame:

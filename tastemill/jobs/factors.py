@@ -1,31 +1,47 @@
-"""Training the factor model, and serving from the saved one in ``model_users`` and ``model_songs``."""
+"""Training the factor model, and serving from a saved one.
+
+The saved model is the newest in ``model_dir``, or else that of the data folder. Saving adds a version
+and changes no earlier file, so ``output_dir`` may be the folder that a model was loaded from.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tastemill.axes import AXES, PAIR, SONG, USER
-from tastemill.defaults import LIST_LENGTH
-from tastemill.jobs.inputs import sample_factor_model, stack_axes
-from tastemill.operators.als import TrainingSet, alternate, fold_in
+from tastemill.axes import AXES, PAIR, SONG, USER, Axis
+from tastemill.defaults import FACTORS, ITERATIONS, LIST_LENGTH, REGULARIZATION, SEED
+from tastemill.jobs.inputs import log_pairs, sample_factor_model, saved_fit, stack_axes
+from tastemill.operators.als import TrainingSet, fold_in
 from tastemill.operators.catalog import attach_names
-from tastemill.operators.dictionaries import store_dictionaries
-from tastemill.operators.evaluation import with_hits
-from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.interactions import Users, distinct_pairs, weighted_pairs
+from tastemill.operators.evaluation import EXACT_MEAN_PRECISION, list_precision, with_hits
+from tastemill.operators.factor_model import AlsSettings, FactorModel
+from tastemill.operators.interactions import Users, distinct_pairs, new_pairs, weighted_pairs
 from tastemill.operators.segments import segment_vectors
-from tastemill.plans.parallel import together
-from tastemill.sources.tables import read_table
+from tastemill.plans.parallel import for_each, together
+from tastemill.plans.staging import materialize
+from tastemill.sources.csv_folders import read_lines, write_lines
+from tastemill.sources.deliveries import parse_listen_lines
+from tastemill.sources.tables import content_digest, read_table, small_table
 from tastemill.sources.workspace import Workspace
 
 TASTE_SEGMENTS = 8
-APPROXIMATE_STRETCH = 1.3
 
 
-def als_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_train(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    factors: int = FACTORS,
+    regularization: float = REGULARIZATION,
+    iterations: int = ITERATIONS,
+    seed: int = SEED,
+) -> DataFrame:
     """Fit the factor model on all feedback, save it with its dictionaries, and return the reloaded factors."""
+    settings = AlsSettings(factors, regularization, iterations, seed)
     training = TrainingSet.of(weighted_pairs(read_table(spark, data_dir, "listens")))
-    saved = training.fit().save(Workspace.open(spark, output_dir))
+    saved = saved_fit(training, settings, Workspace.open(spark, output_dir))
     counted = {
         axis: saved.tables[axis].join(training.dictionaries[axis].drop(axis.id_column), axis.index_column)
         for axis in AXES
@@ -33,12 +49,84 @@ def als_train(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return stack_axes(counted, "pairs", "features")
 
 
+def als_train_from_csv(
+    spark: SparkSession,
+    log_dir: str,
+    output_dir: str | None = None,
+    *,
+    factors: int = FACTORS,
+    regularization: float = REGULARIZATION,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Fit and save the factor model on a folder of CSV logs, and return the reloaded factors.
+
+    Each file's columns are found by its own header. Lines that are not valid plays go to ``quarantine``.
+    """
+    workspace, settings = Workspace.open(spark, output_dir), AlsSettings(factors, regularization, iterations)
+    lines = materialize(parse_listen_lines(read_lines(spark, log_dir)))
+    training, _ = together(
+        spark,
+        lambda: TrainingSet.of(weighted_pairs(lines.where("status = 'ok'"))),
+        lambda: workspace.store("quarantine", lines.where("status != 'ok'").drop(*PAIR, "target")),
+    )
+    saved = saved_fit(training, settings, workspace)
+
+    def with_totals(axis: Axis) -> DataFrame:
+        totals = (F.expr("count(*) AS pairs"), F.expr("sum(weight) AS total_weight"))
+        return saved.tables[axis].join(training.pairs.groupBy(axis.id_column).agg(*totals), axis.id_column)
+
+    return stack_axes({axis: with_totals(axis) for axis in AXES}, "pairs", "total_weight", "features")
+
+
+def csv_to_factor_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore the delivered files of ``listen_lines`` under ``log``, and run ``als_train_from_csv`` on them."""
+    workspace = Workspace.open(spark, output_dir)
+    write_lines(read_table(spark, data_dir, "listen_lines"), workspace.path("log"))
+    return als_train_from_csv(spark, workspace.path("log"), workspace.folder)
+
+
+def promote_als_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    factors: int = FACTORS,
+    regularization: float = REGULARIZATION,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Retrain on ``listens``, test that model and the saved one on the pairs that ``new_listens`` adds, and publish.
+
+    ``output_dir`` serves the retrained model only if its lists of unheard songs are strictly more precise,
+    and otherwise a copy of the saved one. The retrained model is kept under ``retrained`` either way.
+    """
+    workspace, settings = Workspace.open(spark, output_dir), AlsSettings(factors, regularization, iterations)
+    heard = log_pairs(spark, data_dir)
+    truth = materialize(new_pairs(read_table(spark, data_dir, "new_listens"), heard))
+    cohort = truth.select("msno").distinct()
+    folders = {"saved": model_dir or data_dir, "retrained": workspace.path("retrained")}
+    training = TrainingSet.of(weighted_pairs(read_table(spark, data_dir, "listens")))
+    saved_fit(training, settings, workspace.child("retrained"))
+    models = {name: FactorModel.load(spark, folder) for name, folder in folders.items()}
+
+    def measure(name: str) -> tuple:
+        outcomes = list_precision(cohort, models[name].recommend(users=cohort, exclude=heard), truth)
+        totals = ("count(*)", "count_if(listed > 0)", "nvl(sum(hits), 0)")
+        return outcomes.selectExpr(*totals, EXACT_MEAN_PRECISION).first()
+
+    results = for_each(spark, models, measure)
+    better = max(results, key=lambda name: results[name].mean_precision or 0)
+    models[better].save(workspace)
+    schema = "model string, users bigint, served bigint, hits bigint, mean_precision double, published boolean"
+    return small_table(spark, [(name, *result, name == better) for name, result in results.items()], schema)
+
+
 def als_retrain_recommend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = LIST_LENGTH, users: Users = None
 ) -> DataFrame:
     """Retrain and save the factor model, then list ``n`` named songs per user; their own songs are marked ``held``."""
     training = TrainingSet.of(weighted_pairs(read_table(spark, data_dir, "listens")))
-    lists = training.fit().save(Workspace.open(spark, output_dir)).recommend(n, users)
+    lists = saved_fit(training, AlsSettings(), Workspace.open(spark, output_dir)).recommend(n, users)
     marked = with_hits(lists, training.pairs).selectExpr(*PAIR, "hit = 1 AS held", "score", "rank")
     return attach_names(marked, read_table(spark, data_dir, "song_catalog"))
 
@@ -51,33 +139,32 @@ def als_top_n(
     return model.recommend(n, users)
 
 
-def als_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_warm_start(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
     """Retrain on both logs, starting from the saved song factors, and return every vector component.
 
-    The new model is saved in ``output_dir``. Started again on that folder, the job continues after
-    its last finished half-step.
+    The new model is saved in ``output_dir``. Started again there with the same pairs and saved factors, the
+    job continues after its last finished half-step.
     """
     workspace = Workspace.open(spark, output_dir, resume=True)
-    progress = workspace.child("progress")
     listens = read_table(spark, data_dir, "listens").unionByName(read_table(spark, data_dir, "new_listens"))
-    weighted = progress.store("pairs", weighted_pairs(listens))
-    old = FactorModel.load(spark, data_dir, axes=[SONG])
-    vectors, dictionaries = together(
-        spark,
-        lambda: alternate(weighted, SONG, old.vectors(SONG), old.settings, progress),
-        lambda: store_dictionaries(weighted, progress),
-    )
-    FactorModel.of(dictionaries, vectors, old.settings).save(workspace)
-    return stack_axes(vectors, "posexplode(vector) AS (dim, value)")
+    training, old = TrainingSet.of(weighted_pairs(listens)), FactorModel.load(spark, model_dir or data_dir, axes=[SONG])
+    progress = workspace.child(f"progress/{content_digest(training.pairs)}-{content_digest(old.vectors(SONG))}")
+    model = training.refit(old, SONG, progress)
+    model.save(workspace)
+    return stack_axes(model.tables, "posexplode(features) AS (dim, value)")
 
 
-def als_fold_in(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_fold_in(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
     """Solve vectors for the users of ``new_listens`` who have none, against the saved song factors.
 
-    ``output_dir`` receives them as ``folded_in_users``, and a copy of the model that includes them.
+    ``output_dir`` receives them as ``folded_in_users``, and a new version of the model that includes them.
     """
     workspace = Workspace.open(spark, output_dir)
-    model = FactorModel.load(spark, data_dir)
+    model = FactorModel.load(spark, model_dir or data_dir)
     covered = model.vectors(USER).selectExpr("id AS msno")
     pairs = weighted_pairs(read_table(spark, data_dir, "new_listens")).join(covered, "msno", "left_anti")
     solved = workspace.store("folded_in_users", fold_in(pairs, USER, model.vectors(SONG), model.settings))
@@ -93,47 +180,58 @@ def als_saved_recommend(
     return attach_names(lists, read_table(spark, data_dir, "song_catalog"))
 
 
-def als_unseen_top_n(spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH, users: Users = None) -> DataFrame:
+def als_unseen_top_n(
+    spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH, users: Users = None, model_dir: str | None = None
+) -> DataFrame:
     """Each user's ``n`` highest-scoring songs among those they have never played, however long their history."""
-    return FactorModel.load(spark, data_dir).recommend(n, users, exclude=read_table(spark, data_dir, "listens"))
+    model = FactorModel.load(spark, model_dir or data_dir)
+    return model.recommend(n, users, exclude=read_table(spark, data_dir, "listens"))
 
 
 def approx_factor_top_n(
-    spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH, stretch: float = APPROXIMATE_STRETCH
+    spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH, model_dir: str | None = None
 ) -> DataFrame:
-    """Nearly the best ``n`` songs per user, with exact scores.
+    """The best ``n`` songs per user, heard or not, without scoring every song.
 
-    Songs too short to compete are never scored. In a partitioned catalog a user also skips the
-    regions that are barely within reach; the larger ``stretch``, the more of them.
+    Only songs whose length or direction rules them out are skipped, so the lists are exact at every size.
     """
-    return FactorModel.load(spark, data_dir).recommend(n, stretch=stretch)
+    return FactorModel.load(spark, model_dir or data_dir).recommend(n)
 
 
-def song_audiences(spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH) -> DataFrame:
+def song_audiences(
+    spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
     """For every song, the ``n`` highest-scoring users who have not played it."""
-    return FactorModel.load(spark, data_dir).audiences(n, exclude=read_table(spark, data_dir, "listens"))
+    return FactorModel.load(spark, model_dir or data_dir).audiences(n, exclude=read_table(spark, data_dir, "listens"))
 
 
-def factor_similar_songs(spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH) -> DataFrame:
+def factor_similar_songs(
+    spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
     """Every song's ``n`` nearest songs by the cosine of their factors, whether or not they share a listener."""
-    return FactorModel.load(spark, data_dir, axes=[SONG]).similar(SONG, n)
+    return FactorModel.load(spark, model_dir or data_dir, axes=[SONG]).similar(SONG, n)
 
 
-def score_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_pairs(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Score each pair of ``new_listens``; its ``status`` tells which side, if any, the model lacks."""
     status = """CASE WHEN user_vector IS NULL AND song_vector IS NULL THEN 'cold_both'
                      WHEN user_vector IS NULL THEN 'cold_user'
                      WHEN song_vector IS NULL THEN 'cold_song'
                      ELSE 'scored' END AS status"""
     pairs = distinct_pairs(read_table(spark, data_dir, "new_listens"))
-    return FactorModel.load(spark, data_dir).score(pairs).selectExpr(*PAIR, "score", status)
+    return FactorModel.load(spark, model_dir or data_dir).score(pairs).selectExpr(*PAIR, "score", status)
 
 
 def user_taste_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, segments: int = TASTE_SEGMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    segments: int = TASTE_SEGMENTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Split users into taste segments by the direction of their vectors, and store the segments' ``centres``."""
-    model = FactorModel.load(spark, data_dir, axes=[USER])
+    model = FactorModel.load(spark, model_dir or data_dir, axes=[USER])
     found = segment_vectors(model.directions(USER), model.factors, segments)
     Workspace.open(spark, output_dir).store("centres", found.centres)
     return found.members.withColumnRenamed("id", "msno")

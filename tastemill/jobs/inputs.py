@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.axes import Axis
 from tastemill.operators.als import TrainingSet
-from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.interactions import Users, distinct_pairs, training_sample, weighted_pairs
+from tastemill.operators.factor_model import AlsSettings, FactorModel
+from tastemill.operators.interactions import distinct_pairs, training_sample, weighted_pairs
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import NeighborModel
 from tastemill.plans.parallel import together, union_all
-from tastemill.plans.staging import materialize
+from tastemill.plans.staging import materialize, scratch_scope
+from tastemill.sources.changing_tables import PublishedSet
+from tastemill.sources.csv_folders import EXACT_DIALECT, read_csv_columns
 from tastemill.sources.tables import read_table
 from tastemill.sources.workspace import Workspace
 
@@ -34,19 +36,41 @@ def truth_and_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, M
     return pairs, matrix
 
 
-def whole_log_model(
-    spark: SparkSession, data_dir: str, axis: Axis, workspace: Workspace | None = None, users: Users = None
+def published_model(workspace: Workspace, data_dir: str, axis: Axis, *, refit: bool) -> NeighborModel:
+    """The newest neighbourhood model of one axis in ``workspace``, after fitting one on ``listens`` if ``refit``."""
+    published = PublishedSet(workspace.child(f"{axis.name}_model"))
+    if not refit:
+        return NeighborModel.load(published.newest(), axis)
+    with scratch_scope(workspace.spark), published.publishing() as version:
+        return NeighborModel.fit(Matrix.of(log_pairs(workspace.spark, data_dir), version), axis, workspace=version)
+
+
+def exported_model(pairs: DataFrame, axis: Axis, neighbors_dir: str) -> NeighborModel:
+    """The model that serves ``pairs`` from the CSV folder ``similar_users`` or ``similar_songs`` in a folder."""
+    schema = f"{axis.name}1 string, {axis.name}2 string, similarity double"
+    table = read_csv_columns(pairs.sparkSession, f"{neighbors_dir}/similar_{axis.name}s", schema, **EXACT_DIALECT)
+    return NeighborModel.from_table(pairs, axis, table)
+
+
+def serving_model(
+    workspace: Workspace, data_dir: str, axis: Axis, *, refit: bool, neighbors_dir: str | None
 ) -> NeighborModel:
-    """The neighbourhood model of one axis, fitted on all of ``listens`` with the default settings."""
-    workspace = workspace or Workspace.scratch(spark)
-    pairs = log_pairs(spark, data_dir)
-    with workspace.replacing():
-        return NeighborModel.fit(Matrix.of(pairs, workspace), axis, workspace=workspace, users=users)
+    """The model exported to ``neighbors_dir`` if that is given, or else the published one."""
+    if neighbors_dir:
+        return exported_model(log_pairs(workspace.spark, data_dir), axis, neighbors_dir)
+    return published_model(workspace, data_dir, axis, refit=refit)
 
 
 def sample_factor_model(listens: DataFrame, workspace: Workspace) -> FactorModel:
     """The factor model fitted on the training sample's feedback, as reloaded from ``workspace``."""
-    return TrainingSet.of(weighted_pairs(training_sample(listens))).fit().save(workspace)
+    with scratch_scope(workspace.spark):
+        return TrainingSet.of(weighted_pairs(training_sample(listens))).fit().save(workspace)
+
+
+def saved_fit(training: TrainingSet, settings: AlsSettings, workspace: Workspace) -> FactorModel:
+    """Fit and save a factor model, and free the tables of its iterations."""
+    with scratch_scope(workspace.spark):
+        return training.fit(settings).save(workspace)
 
 
 def stack_axes(tables: Mapping[Axis, DataFrame], *columns: str) -> DataFrame:

@@ -73,9 +73,9 @@ def user_based_lists(pairs: str, n: int | str = 20, neighbors: str | None = None
     return _best_unheld(votes, pairs, n)
 
 
-def item_based_lists(pairs: str, n: int | str = 20, held: str | None = None) -> str:
+def item_based_lists(pairs: str, n: int | str = 20, held: str | None = None, neighbors: str | None = None) -> str:
     votes = f"""(SELECT msno, id2 AS song_id, id1 AS voter, units
-                 FROM {similar_songs(pairs)} JOIN {pairs} held ON held.song_id = id1)"""
+                 FROM {neighbors or similar_songs(pairs)} JOIN {pairs} held ON held.song_id = id1)"""
     return _best_unheld(votes, held or pairs, n)
 
 

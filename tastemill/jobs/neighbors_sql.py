@@ -66,3 +66,13 @@ LEFT JOIN (SELECT id1, id2, rank AS old_rank FROM {similar_songs('pairs')}) USIN
 REQUESTED_USERS_NEIGHBORS = f"""
 SELECT user1 AS msno, user2 AS neighbor, similarity, rank
 FROM ({USER_NEIGHBORS}) WHERE user1 IN (SELECT msno FROM rec_requests)"""
+
+
+def _both_axes(pairs: str) -> str:
+    return f"""(SELECT 'user' AS axis, * FROM {similar_users(pairs)}
+                UNION ALL SELECT 'song', * FROM {similar_songs(pairs)})"""
+
+
+NEIGHBORS_AFTER_ERASURE = f"""{WITH_PAIRS}, remaining AS (FROM pairs ANTI JOIN eval_panel USING (msno))
+SELECT axis, id1 AS id, id2 AS neighbor, units / 1e9 AS similarity, rank, old_rank FROM {_both_axes('remaining')}
+LEFT JOIN (SELECT axis, id1, id2, rank AS old_rank FROM {_both_axes('pairs')}) USING (axis, id1, id2)"""

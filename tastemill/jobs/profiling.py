@@ -10,7 +10,8 @@ from tastemill.functions.numbers import power_of_two_bucket
 from tastemill.operators.catalog import attach_names, catalog_problems
 from tastemill.operators.interactions import FEEDBACK_WEIGHT, HAS_IDS, degrees, distinct_pairs, of_users
 from tastemill.operators.sketches import listener_sketches, merge_listener_sketches
-from tastemill.sources.tables import read_table
+from tastemill.sources.changing_tables import Ledger
+from tastemill.sources.tables import content_digest, read_table
 from tastemill.sources.workspace import Workspace
 
 
@@ -51,13 +52,14 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_song_listeners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each song's exact plays and estimated distinct listeners over both logs.
+    """Each song's exact plays and estimated distinct listeners over the log and all deliveries so far.
 
     ``listens`` is summarised once, as ``log_sketches``, and a later run on the same folder does not
-    read it again. ``new_listens`` is merged into those sketches to give ``current_sketches``.
+    read it again. Each different ``new_listens`` adds an entry to ``delivery_sketches``; a repeated one adds nothing.
     """
-    workspace = Workspace.open(spark, output_dir)
+    workspace, delivery = Workspace.open(spark, output_dir), read_table(spark, data_dir, "new_listens")
     old = workspace.store_once("log_sketches", lambda: listener_sketches(read_table(spark, data_dir, "listens")))
-    new = listener_sketches(read_table(spark, data_dir, "new_listens"))
-    current = workspace.store("current_sketches", merge_listener_sketches(old.unionByName(new)))
+    deliveries = Ledger(workspace.child("delivery_sketches"), "song_id string, plays bigint, sketch binary")
+    deliveries.add(content_digest(delivery), listener_sketches(delivery))
+    current = merge_listener_sketches(old.unionByName(deliveries.read()))
     return current.selectExpr("song_id", "plays", "hll_sketch_estimate(sketch) AS listeners")

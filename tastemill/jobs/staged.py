@@ -4,16 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.axes import SONG, USER
+from tastemill.axes import AXES, SONG, USER, Axis
+from tastemill.defaults import LIST_LENGTH
 from tastemill.operators.catalog import attach_names
 from tastemill.operators.dictionaries import decode
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.staged_matrix import cast_cells, cosine_matrix, distinct_cells, normalize
-from tastemill.plans.parallel import together
+from tastemill.operators.neighborhood import MODELS, NEIGHBOR_COUNTS, NeighborModel
+from tastemill.operators.staged_matrix import (
+    as_pairs,
+    cast_cells,
+    cosine_matrix,
+    distinct_cells,
+    normalize,
+    staged_neighbors,
+)
+from tastemill.plans.parallel import for_each, together, union_all
 from tastemill.plans.staging import materialize
-from tastemill.sources.tables import read_table
+from tastemill.sources.csv_folders import read_csv_columns
+from tastemill.sources.tables import read_table, small_table
 from tastemill.sources.workspace import Workspace
 
+# Whom to serve: one user's index, a table with a user_index column, or None for everyone.
+Indices = int | DataFrame | None
+
 
 def read_stage_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the staged matrix, accepting indices written as decimals; a bad value becomes null, never an error.
@@ -35,9 +48,9 @@ def write_stage_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return Workspace.open(spark, output_dir).store_csv("clean_cells", _cells(spark, data_dir))
 
 
-def decode_stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_stage_table(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Map each staged cell's indices back to the saved model's ids and to the song's name, null where unknown."""
-    decoded = decode(_cells(spark, data_dir), FactorModel.load(spark, data_dir).tables)
+    decoded = decode(_cells(spark, data_dir), FactorModel.load(spark, model_dir or data_dir).tables)
     return attach_names(decoded, read_table(spark, data_dir, "song_catalog"), keep_missing=True)
 
 
@@ -52,5 +65,54 @@ def song_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     return cosine_matrix(materialize(_cells(spark, data_dir)), SONG)
 
 
+def serve_stored_neighbors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = LIST_LENGTH, users: Indices = None
+) -> DataFrame:
+    """Export the staged matrix's neighbours as CSV, and serve both models' named lists from those files.
+
+    The folders are ``user_similarity`` and ``song_similarity``.
+    """
+    workspace, cells = Workspace.open(spark, output_dir), materialize(_cells(spark, data_dir).where("obs > 0"))
+
+    def export(axis: Axis) -> str:
+        workspace.store_csv(f"{axis.name}_similarity", staged_neighbors(cells, axis, NEIGHBOR_COUNTS[axis]))
+        return workspace.path(f"{axis.name}_similarity")
+
+    return recommend_by_index(spark, data_dir, *for_each(spark, AXES, export).values(), n=n, users=users)
+
+
+def recommend_by_index(
+    spark: SparkSession,
+    data_dir: str,
+    user_neighbors_dir: str,
+    song_neighbors_dir: str,
+    *,
+    n: int = LIST_LENGTH,
+    users: Indices = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Both models' named lists for the staged matrix, from neighbour CSV folders written anywhere.
+
+    No similarity is computed. ``users`` is one index, a table with ``user_index``, or everyone. Songs that the
+    saved dictionary or the catalog lacks drop out after ranking.
+    """
+    pairs = materialize(as_pairs(_cells(spark, data_dir).where("obs > 0")))
+    folders = {USER: user_neighbors_dir, SONG: song_neighbors_dir}
+    if users is not None:
+        users = users if isinstance(users, DataFrame) else small_table(spark, [(int(users),)], "user_index bigint")
+        users = users.selectExpr("user_index AS msno")
+
+    def lists(name: str) -> DataFrame:
+        axis = MODELS[name]
+        table = read_csv_columns(spark, folders[axis], f"{axis.name}1 int, {axis.name}2 int, similarity double")
+        listed = NeighborModel.from_table(pairs, axis, table).recommend(n, users)
+        return listed.selectExpr(f"'{name}' AS model", "msno AS user_index", "song_id AS song_index", "score", "rank")
+
+    songs = FactorModel.load(spark, model_dir or data_dir, axes=[SONG]).tables
+    decoded = decode(union_all(for_each(spark, MODELS, lists).values()), songs)
+    listed = decoded.select("model", "user_index", "song_index", "song_id", "score", "rank")
+    return attach_names(listed, read_table(spark, data_dir, "song_catalog"))
+
+
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_cells(read_table(spark, data_dir, "staged_cells"))

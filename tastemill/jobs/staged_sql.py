@@ -1,6 +1,6 @@
 """What the jobs on the staged matrix return, in DuckDB SQL."""
 
-from tastemill.jobs.inputs_sql import NAMES
+from tastemill.jobs.inputs_sql import NAMES, item_based_lists, ranked, user_based_lists
 
 
 def _number(column: str) -> str:
@@ -35,3 +35,19 @@ WITH cells AS (SELECT *, sum(obs * obs) OVER (PARTITION BY song_index) AS energy
 SELECT a.song_index AS song1, b.song_index AS song2, count(*) AS shared,
        sum(a.obs * b.obs) / sqrt(max(a.energy) * max(b.energy)) AS similarity
 FROM cells a JOIN cells b USING (user_index) GROUP BY ALL"""
+
+
+def _neighbors(column: str, feature: str, k: int) -> str:
+    cells = f"(SELECT {column} AS id, *, sum(obs * obs) OVER (PARTITION BY {column}) AS energy FROM pairs)"
+    cosines = f"""(SELECT a.id AS id1, b.id AS id2,
+                          floor(sum(a.obs * b.obs) * 1e9 / sqrt(max(a.energy) * max(b.energy)) + 0.5)::BIGINT AS units
+                   FROM {cells} a JOIN {cells} b USING ({feature}) GROUP BY ALL HAVING units > 0)"""
+    return ranked(cosines, "id1", "units DESC, id2", k)
+
+
+NAMED_LISTS_BY_INDEX = f"""
+WITH pairs AS (SELECT user_index AS msno, song_index AS song_id, obs FROM {_CELLS} WHERE obs > 0),
+lists AS (SELECT 'user_cf' AS model, * FROM {user_based_lists('pairs', neighbors=_neighbors('msno', 'song_id', 30))}
+          UNION ALL SELECT 'item_cf', * FROM {item_based_lists('pairs', neighbors=_neighbors('song_id', 'msno', 20))})
+SELECT model, msno AS user_index, lists.song_id AS song_index, songs.song_id, name, score, rank
+FROM lists JOIN model_songs songs ON song_index = lists.song_id JOIN {NAMES} names ON names.song_id = songs.song_id"""

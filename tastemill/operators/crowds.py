@@ -57,6 +57,7 @@ class Crowds:
     slots: DataFrame
     own_bits: int
     masks_tell_all: bool
+    whole_weights: bool
 
     @classmethod
     def of(cls, matrix: Matrix, axis: Axis, crowd_size: int, floor: float, k: int | None = None) -> Crowds:
@@ -74,7 +75,9 @@ class Crowds:
             strongest = top_k(cells.selectExpr("feature", f"{PULL} AS kth_pull"), ["feature"], [F.desc("kth_pull")], k)
             floored = lookup(floored, strongest.where(f"rank = {k}"), "feature", "left")
             floored = floored.withColumn("floor", F.expr(f"greatest(floor, {PULL} * kth_pull)"))
-        return cls(cells, materialize(_summarise(floored)), own_bits, own_bits == crowded.ids and not crowded.weighted)
+        masks_tell_all = own_bits == crowded.ids and not crowded.weighted
+        whole_weights = matrix.has_whole_weights or not crowded.weighted
+        return cls(cells, materialize(_summarise(floored)), own_bits, masks_tell_all, whole_weights)
 
     @property
     def nodes(self) -> DataFrame:
@@ -91,10 +94,12 @@ class Crowds:
             "double(crowded_energy - bit_count(mask & ~other_mask))",
             "double(other_crowded_energy - bit_count(other_mask & ~mask))",
         )
+        most = f"sqrt({' * '.join(shareable)})"
+        most = f"floor({most} + 1e-3)" if self.whole_weights else f"{most} * (1 + 1e-9)"
         return {
             "scale": SCALE,
             "assured": f"bigint(bit_count(mask & other_mask & {2**self.own_bits - 1}))",
-            "possible": f"if((mask & other_mask) = 0, 0L, floor(sqrt({' * '.join(shareable)}) + 1e-3))",
+            "possible": f"if((mask & other_mask) = 0, 0L, {most})",
             "shorter": "if(crowded_energy <= other_crowded_energy, node, other)",
         }
 
@@ -110,7 +115,7 @@ class Crowds:
             .selectExpr("node", "other", "scale", "shorter", "if(shorter = node, other, node) AS longer")
             .join(walked, "shorter")
             .join(probed, ["longer", "feature"])
-            .selectExpr("node", "other", "scale", "bigint(weight) * other_weight AS dot")
+            .selectExpr("node", "other", "scale", "1L * weight * other_weight AS dot")
         )
 
     def above_floor(self) -> DataFrame:
@@ -209,7 +214,7 @@ def share_join(probes: DataFrame, members: DataFrame) -> DataFrame:
 def _summarise(cells: DataFrame) -> DataFrame:
     """Pre-aggregate cells by slot, then accumulate each node's slots. Twins are told apart by a 128-bit digest."""
     sums = cells.groupBy(*SLOT, "energy").agg(
-        F.expr("sum(bigint(weight) * weight) AS squares"),
+        F.expr("sum(1L * weight * weight) AS squares"),
         F.expr("bit_xor(xxhash64(0, feature, weight)) AS high"),
         F.expr("bit_xor(xxhash64(1, feature, weight)) AS low"),
         F.expr("max(floor) AS floor"),

@@ -36,11 +36,15 @@ def store_dictionaries(pairs: DataFrame, workspace: Workspace) -> Dictionaries:
 
 
 def extend_dictionary(dictionary: DataFrame, pairs: DataFrame, axis: Axis) -> DataFrame:
-    """Index the unknown ids of ``pairs``, most frequent first, after the largest known index; mark them ``added``."""
-    known = dictionary.select(axis.id_column, axis.index_column)
+    """Index the unknown ids of ``pairs``, most frequent first, after the largest known index; mark them ``added``.
+
+    Ids that an earlier extension added keep their mark.
+    """
+    columns = (axis.id_column, axis.index_column)
+    known = dictionary.selectExpr(*columns, "added" if "added" in dictionary.columns else "false AS added")
     start = known.selectExpr(f"coalesce(max({axis.index_column}) + 1, 0)").first()[0]
     added = _by_frequency(degrees(pairs, axis).join(known, axis.id_column, "left_anti"), axis, start)
-    return known.selectExpr("*", "false AS added").unionByName(added.selectExpr(*known.columns, "true AS added"))
+    return known.unionByName(added.selectExpr(*columns, "true AS added"))
 
 
 def encode(rows: DataFrame, dictionaries: Dictionaries) -> DataFrame:

@@ -14,6 +14,9 @@ from tastemill.operators.dictionaries import build_dictionary
 from tastemill.plans.joins import lookup
 from tastemill.plans.staging import materialize
 
+# A decimal sum does not depend on the order of rows, so equally good models really tie.
+EXACT_MEAN_PRECISION = "try_divide(double(sum(CAST(precision AS decimal(22, 20)))), count(*)) AS mean_precision"
+
 
 def draw_cohort(pairs: DataFrame, draws: int = COHORT_DRAWS, seed: int = SEED) -> DataFrame:
     """``draw, msno`` for users drawn uniformly with replacement, by a seeded hash of the draw."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +17,24 @@ from tastemill.axes import AXES, PAIR, SONG, USER, Axis
 from tastemill.defaults import FACTORS, ITERATIONS, LIST_LENGTH, REGULARIZATION, SEED
 from tastemill.functions.numbers import UNITS_PER_ONE
 from tastemill.functions.vectors import dot, is_vector, is_zero, to_matrix
-from tastemill.operators.dictionaries import Dictionaries, extend_dictionary
+from tastemill.operators.dictionaries import extend_dictionary
 from tastemill.operators.interactions import Users, of_users
 from tastemill.operators.least_squares import gram_matrix
 from tastemill.operators.vector_blocks import QUERIES_PER_PRODUCT, RELATIVE_ERROR
-from tastemill.operators.vector_search import index_vectors
-from tastemill.plans.parallel import across_cores, for_each
-from tastemill.plans.ranking import hash_sample
+from tastemill.operators.vector_search import PRODUCT_COST, QUERIES_PER_TILE, REGION_SIZE, index_vectors
+from tastemill.plans.joins import tile
+from tastemill.plans.parallel import for_each
 from tastemill.plans.staging import materialize
+from tastemill.sources.changing_tables import PublishedSet
 from tastemill.sources.tables import SCHEMAS, file_name, read_table, small_table
 from tastemill.sources.workspace import Workspace
 
 FACTOR_MODEL = "als"
 SETTINGS_TABLE = "model_settings"
-# With this many sampled songs, a percentile's standard error is below 0.004.
-PERCENTILE_SAMPLE = 16384
+PERCENTILE_TOLERANCE = 0.02
+PERCENTILE_RISK = 1e-4
+PANEL_SONGS_PER_TILE = 32768
+DIRECTION_REGIONS = 256
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,10 @@ class AlsSettings:
     iterations: int = ITERATIONS
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.factors, self.regularization, self.iterations) <= 0:
+            raise ValueError(f"Factors, regularization and iterations must be positive, got {self}")
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -51,36 +60,34 @@ class FactorModel:
     tables: Mapping[Axis, DataFrame]
     settings: AlsSettings = AlsSettings()
 
-    @classmethod
-    def of(cls, dictionaries: Dictionaries, vectors: Mapping[Axis, DataFrame], settings: AlsSettings) -> FactorModel:
-        """Assemble a model from each axis's dictionary and its ``id, vector`` rows."""
-        features = {axis: vectors[axis].selectExpr(f"id AS {axis.id_column}", "vector AS features") for axis in AXES}
-        return cls({axis: dictionaries[axis].join(features[axis], axis.id_column) for axis in AXES}, settings)
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str, axes: Sequence[Axis] = AXES) -> FactorModel:
-        """Open ``model_users`` and ``model_songs`` in a folder; without ``model_settings``, the defaults apply."""
+        """Open the newest model saved in a folder, or else the tables ``model_users`` and ``model_songs`` there.
+
+        Without ``model_settings``, the defaults apply.
+        """
         workspace = Workspace.open(spark, folder)
-        workspace.check_whole()
-        settings = read_table(spark, folder, SETTINGS_TABLE).first() if cls.is_saved(workspace) else ()
-        return cls({axis: read_table(spark, folder, _table_name(axis)) for axis in axes}, AlsSettings(*settings))
+        if cls.is_saved(workspace):
+            workspace = _versions(workspace).newest()
+        read = partial(read_table, spark, workspace.folder)
+        settings = read(SETTINGS_TABLE).first() if workspace.has(file_name(SETTINGS_TABLE)) else ()
+        return cls({axis: read(_table_name(axis)) for axis in axes}, AlsSettings(*settings))
 
     @staticmethod
     def is_saved(workspace: Workspace) -> bool:
         """Whether a ``save`` to this workspace has run to its end."""
-        return workspace.has(file_name(SETTINGS_TABLE)) and workspace.is_whole()
+        return _versions(workspace).exists()
 
     def save(self, workspace: Workspace) -> FactorModel:
-        """Store the model in the layout that ``load`` reads, replacing an earlier one, and return the stored copy."""
-        spark, workspace = workspace.spark, replace(workspace, resume=False)
+        """Publish the model as the folder's newest version, and return the stored copy. No earlier file changes."""
         tables = {_table_name(axis): self.tables[axis] for axis in AXES}
-        tables[SETTINGS_TABLE] = small_table(spark, [astuple(self.settings)], SCHEMAS[SETTINGS_TABLE])
+        tables[SETTINGS_TABLE] = small_table(workspace.spark, [astuple(self.settings)], SCHEMAS[SETTINGS_TABLE])
 
-        def store(name: str) -> DataFrame:
-            return workspace.store(file_name(name), tables[name].to(StructType.fromDDL(SCHEMAS[name])))
+        def store(version: Workspace, name: str) -> DataFrame:
+            return version.store(file_name(name), tables[name].to(StructType.fromDDL(SCHEMAS[name])))
 
-        with workspace.replacing():
-            stored = for_each(spark, tables, store)
+        with _versions(workspace).publishing() as version:
+            stored = for_each(workspace.spark, tables, partial(store, version))
         return replace(self, tables={axis: stored[_table_name(axis)] for axis in AXES})
 
     @property
@@ -134,9 +141,14 @@ class FactorModel:
         return self._best_matches(SONG, n, exclude, index_options)
 
     def similar(self, axis: Axis, n: int = LIST_LENGTH, **index_options: float) -> DataFrame:
-        """Each id's ``n`` nearest others by cosine, rounded to nine decimals."""
+        """Each id's ``n`` nearest others by cosine, rounded to nine decimals.
+
+        Lengths cannot rule out unit vectors, so they are partitioned by direction however few they are.
+        """
         directions = materialize(self.directions(axis))
-        index = index_vectors(directions, self.factors, resolution=UNITS_PER_ONE, **index_options)
+        region_size = min(REGION_SIZE, max(4 * n, directions.count() // DIRECTION_REGIONS, 1))
+        options = {"broadcast_bytes": 0, "region_size": region_size, **index_options}
+        index = index_vectors(directions, self.factors, resolution=UNITS_PER_ONE, **options)
         selves = directions.selectExpr("id AS query", "id AS target")
         matches = index.search(directions.withColumn("depth", F.lit(n)), exclude=selves)
         return matches.toDF(f"{axis.name}1", f"{axis.name}2", "similarity", "rank")
@@ -170,26 +182,36 @@ class FactorModel:
         )
         return sums.selectExpr("*", "observed_loss + unobserved_loss + penalty AS loss")
 
-    def percentiles(self, pairs: DataFrame, sample_size: int = PERCENTILE_SAMPLE) -> DataFrame:
-        """For each scorable pair, its ``score`` and the estimated share of songs that the user scores higher.
+    def percentiles(self, pairs: DataFrame, tolerance: float = PERCENTILE_TOLERANCE) -> DataFrame:
+        """For each distinct, scorable pair, its ``score`` and the share of songs that the user scores higher.
 
-        The yardstick is a hash sample of at most ``sample_size`` songs, so smaller catalogs are exact.
+        All songs are dealt by hash into panels, and each pair is compared with one. Panels are large enough
+        for a share to miss ``tolerance`` only with the chance ``PERCENTILE_RISK`` (Hoeffding's inequality),
+        whatever the size of the catalog. A tolerance of 0 makes one panel, and the shares exact.
         """
-        size = self.factors
-        sample = hash_sample(self.vectors(SONG), "id", sample_size).select("vector").toArrow()
-        yardstick = pairs.sparkSession.sparkContext.broadcast(to_matrix(sample["vector"], size))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for batch in pa.table(whole).to_batches(QUERIES_PER_PRODUCT):
-                    users, songs = (to_matrix(batch[column], size) for column in ("user_vector", "song_vector"))
-                    beaten = batch["score"].to_numpy() + RELATIVE_ERROR * np.abs(users * songs).sum(axis=1)
-                    higher = np.count_nonzero(users @ yardstick.value.T > beaten[:, None], axis=1)
-                    shares = pa.array(higher / len(yardstick.value))
-                    yield batch.select([*PAIR, "score"]).append_column("percentile", shares)
-
-        scored = across_cores(self.score(pairs.select(*PAIR), "inner"), *PAIR)
-        return scored.mapInArrow(compare, "msno string, song_id string, score double, percentile double")
+        size, songs = self.factors, self.vectors(SONG)
+        panels = max(1, int(songs.count() * 2 * tolerance**2 / math.log(2 / PERCENTILE_RISK)))
+
+        def compare(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            rivals, higher = to_matrix(offered["vector"], size).T, [np.empty(0, np.int64)]
+            for batch in asked.to_batches(QUERIES_PER_PRODUCT):
+                users, own = (to_matrix(batch[column], size) for column in ("user_vector", "song_vector"))
+                beaten = batch["score"].to_numpy() + RELATIVE_ERROR * np.abs(users * own).sum(axis=1)
+                higher.append(np.count_nonzero(users @ rivals > beaten[:, None], axis=1))
+            counts = {"higher": np.concatenate(higher), "rivals": np.full(len(asked), len(offered))}
+            return pa.table({column: asked[column] for column in (*PAIR, "score")} | counts)
+
+        scored = materialize(self.score(pairs.select(*PAIR), "inner"))
+        tiles = tile(
+            scored.selectExpr("*", f"pmod(xxhash64(msno, song_id), {panels}) AS panel"),
+            songs.selectExpr("*", f"pmod(xxhash64(id), {panels}) AS panel"),
+            ["panel"],
+            left_rows=QUERIES_PER_TILE,
+            right_rows=PANEL_SONGS_PER_TILE,
+            match_cost=PRODUCT_COST,
+        )
+        counts = tiles.apply(compare, "msno string, song_id string, score double, higher bigint, rivals bigint")
+        return counts.groupBy(*PAIR, "score").agg(F.expr("sum(higher) / sum(rivals) AS percentile"))
 
     def _best_matches(self, axis: Axis, n: int, exclude: DataFrame | None, options: Mapping[str, float]) -> DataFrame:
         own, opposite = axis.id_column, axis.opposite.id_column
@@ -200,5 +222,9 @@ class FactorModel:
         return index.search(queries, exclude).toDF(own, opposite, "score", "rank")
 
 
+def _versions(workspace: Workspace) -> PublishedSet:
+    return PublishedSet(workspace.child("model_versions"))
+
+
 def _table_name(axis: Axis) -> str:
     return f"model_{axis.name}s"

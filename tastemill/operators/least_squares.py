@@ -3,7 +3,7 @@
 An id with ``n`` pairs of weights ``w`` and opposite vectors ``y`` gets the ``x`` that solves
 ``(G + sum(w y y') + regularization n I) x = sum((1 + w) y)``, where ``G`` is the Gram matrix of all
 opposite vectors (Hu, Koren and Volinsky, ICDM 2008, with the penalty scaled by ``n`` as in MLlib).
-MLlib cannot start from given vectors, so fold-in, warm starts and streamed updates use this.
+MLlib solves a hit song in one task and cannot start from given vectors, so all fits use this instead.
 """
 
 from __future__ import annotations
@@ -78,9 +78,12 @@ class HalfStep:
         """The same layout with its routing stored, for solving more than once."""
         return HalfStep(self.ordinary.stored(), self.sliced and self.sliced.stored())
 
-    def solve(self, fixed: DataFrame, size: int, regularization: float) -> DataFrame:
-        """``id, degree, vector`` for the nodes, given ``id, vector`` for the whole opposite axis."""
-        gram = gram_matrix(fixed, size)
+    def solve(self, fixed: DataFrame, size: int, regularization: float, gram: np.ndarray | None = None) -> DataFrame:
+        """``id, degree, vector`` for the nodes, given ``id, vector`` for the whole opposite axis.
+
+        With that axis's ``gram`` matrix, the vectors that the cells name are enough.
+        """
+        gram = gram_matrix(fixed, size) if gram is None else gram
         node = f"id {self.ordinary.cells.schema['node'].dataType.simpleString()}, degree bigint"
 
         def add_up(cells: pa.Table, vectors: pa.Table) -> pa.Table:

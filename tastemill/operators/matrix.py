@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tastemill.axes import AXES, SONG, USER, Axis
 from tastemill.plans.parallel import for_each, together
@@ -81,10 +82,11 @@ class Matrix:
     profiles: Mapping[Axis, DegreeProfile]
 
     @classmethod
-    def of(cls, pairs: DataFrame, workspace: Workspace | None = None) -> Matrix:
+    def of(cls, pairs: DataFrame, workspace: Workspace | None = None, unheard_songs: DataFrame | None = None) -> Matrix:
         """Encode distinct pairs, best given as a stored table, and keep the result in ``workspace``.
 
-        A ``weight`` column must hold positive whole numbers; without one, every pair weighs 1.
+        A ``weight`` column must hold numbers of at least 1; without one, every pair weighs 1. The ids
+        in ``unheard_songs`` get codes even if no pair has them.
         """
         spark = pairs.sparkSession
         workspace = workspace or Workspace.scratch(spark)
@@ -92,8 +94,11 @@ class Matrix:
             pairs = pairs.selectExpr("*", "1 AS weight")
 
         def coded_ids(axis: Axis) -> DataFrame:
-            totals = pairs.groupBy(F.col(axis.id_column).alias("id")).agg(
-                F.expr("count(*) AS degree"), F.expr("sum(bigint(weight) * weight) AS energy")
+            weights = pairs.select(F.col(axis.id_column).alias("id"), "weight")
+            if axis == SONG and unheard_songs is not None:
+                weights = weights.unionByName(unheard_songs.toDF("id"), allowMissingColumns=True)
+            totals = weights.groupBy("id").agg(
+                F.expr("count(weight) AS degree"), F.expr("sum(1L * weight * weight) AS energy")
             )
             return workspace.store(f"{axis.name}_codes", with_sort_code(totals, ["id"], "code"))
 
@@ -116,6 +121,10 @@ class Matrix:
         ids = {axis: workspace.read(f"{axis.name}_codes") for axis in AXES}
         return cls(ids, workspace.read("cells"), {axis: DegreeProfile.of(ids[axis]) for axis in AXES})
 
+    @property
+    def has_whole_weights(self) -> bool:
+        return isinstance(self.cells.schema["weight"].dataType, IntegralType)
+
     def seen_from(self, axis: Axis) -> DataFrame:
         """The cells as sparse vectors of one axis.
 

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastemill.axes import PAIR, SONG, USER, Axis
 from tastemill.defaults import LIST_LENGTH, SONG_NEIGHBORS, USER_NEIGHBORS
-from tastemill.functions.numbers import from_units
+from tastemill.functions.numbers import from_units, to_units
 from tastemill.operators import voting
 from tastemill.operators.interactions import Users, of_users
 from tastemill.operators.matrix import Matrix
@@ -23,6 +24,8 @@ from tastemill.sources.workspace import Workspace
 # Each model by name, with the axis along which it looks for neighbours.
 MODELS = {"user_cf": USER, "item_cf": SONG}
 NEIGHBOR_COUNTS = {USER: USER_NEIGHBORS, SONG: SONG_NEIGHBORS}
+# An audience of more than so many ballots can make one of its users the neighbour of too many for a task.
+HUB_BALLOTS = 8
 
 
 @dataclass(frozen=True)
@@ -60,9 +63,26 @@ class NeighborModel:
     @classmethod
     def load(cls, workspace: Workspace, axis: Axis) -> NeighborModel:
         """Open a model whose matrix and neighbours were both stored in ``workspace``."""
-        workspace.check_whole()
-        neighbors = workspace.read(f"{axis.name}_neighbors")
-        return cls(Matrix.load(workspace), axis, neighbors, neighbors.selectExpr("coalesce(max(rank), 0)").first()[0])
+        return cls._of_stored(Matrix.load(workspace), axis, workspace.read(f"{axis.name}_neighbors"))
+
+    @classmethod
+    def from_table(cls, pairs: DataFrame, axis: Axis, table: DataFrame) -> NeighborModel:
+        """Serve the histories ``pairs`` from a neighbour table made anywhere, computing no similarity.
+
+        ``table`` has ``user1, user2`` or ``song1, song2``, and ``similarity``. Rows that lack an id or a
+        positive similarity are ignored, and a repeated one counts once.
+        """
+        first, second = f"{axis.name}1", f"{axis.name}2"
+        units = F.expr(f"max({to_units('similarity', '1')}) AS units")
+        links = materialize(table.dropna(subset=[first, second]).groupBy(first, second).agg(units).where("units > 0"))
+        matrix = Matrix.of(pairs, unheard_songs=links.select(second) if axis == SONG else None)
+        rank = f"row_number() OVER (PARTITION BY {first} ORDER BY units DESC, {second}) AS rank"
+        coded = matrix.encode(matrix.encode(links.selectExpr("*", rank), axis, first, "node"), axis, second, "other")
+        return cls._of_stored(matrix, axis, materialize(coded.selectExpr("*", "bigint(NULL) AS dot")))
+
+    @classmethod
+    def _of_stored(cls, matrix: Matrix, axis: Axis, neighbors: DataFrame) -> NeighborModel:
+        return cls(matrix, axis, neighbors, neighbors.selectExpr("coalesce(max(rank), 0)").first()[0])
 
     def keeping(self, k: int, *, include_self: bool = True) -> NeighborModel:
         """The model with only the first ``k`` stored neighbours, or the first ``k`` other than self."""
@@ -127,7 +147,8 @@ class NeighborModel:
         voters = self.neighbors.where("node != other").selectExpr("node AS user", "other AS source", "units")
         voters = voters.join(_coded_users(self.matrix, users).drop("msno"), "user")
         heavy = f"degree > {ballot_size}"
-        ballots = voting.user_ballots(voters, cells.where(f"NOT {heavy}"), ballot_size)
+        has_hubs = max(profile.largest for profile in self.matrix.profiles.values()) > HUB_BALLOTS * ballot_size
+        ballots = voting.user_ballots(voters, cells.where(f"NOT {heavy}"), ballot_size, salted=has_hubs)
         if self.matrix.profiles[USER].largest <= ballot_size:
             return ballots
         heavy_users = _coded_users(self.matrix).where(heavy).selectExpr("user AS source")
@@ -155,4 +176,4 @@ def _coded_users(matrix: Matrix, users: Users = None) -> DataFrame:
 
 def _held_cells(matrix: Matrix, users: Users = None) -> DataFrame:
     cells = matrix.seen_from(USER).selectExpr("node AS user", "degree", "feature AS song")
-    return cells if users is None else cells.join(_coded_users(matrix, users), "user", "left_semi")
+    return cells if users is None else voting.join_by_user(cells, _coded_users(matrix, users), "left_semi")

@@ -1,10 +1,10 @@
 """Exact cosine similarity between the users, or between the songs, of a matrix.
 
 Compared ids are *nodes*, and the ids of the opposite axis their *features*. A quiet feature has a
-bounded number of members; these are packed into an array that each member receives, so a node's
-dot products are summed and ranked in one place after one shuffle. Crowded features are never
-expanded like that: ``crowds`` searches them with bounds and adds their part to the few pairs for
-which it can matter.
+bounded number of members; these are packed into an array that is sent once to each block of nodes that
+has one of them, so a node's dot products are summed and ranked in one place after one shuffle. Crowded
+features are never expanded like that: ``crowds`` searches them with bounds and adds their part to the few
+pairs for which it can matter.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tastemill.axes import Axis
 from tastemill.functions.numbers import TIE_MARGIN, from_units, to_units
 from tastemill.operators.crowds import MASK_BITS, NODE_FACTS, PULL, SCALE, Crowds
+from tastemill.operators.hit_bands import refine
 from tastemill.operators.matrix import DegreeProfile, Matrix
 from tastemill.plans.joins import lookup
 from tastemill.plans.parallel import Gather, partitions_for, union_all
@@ -48,7 +49,6 @@ def nearest_neighbors(
     at_least: float = 0.0,
     crowd_size: int | None = None,
     heavy_degree: int = HEAVY_DEGREE,
-    shortlist: int | None = None,
 ) -> DataFrame:
     """Each node's ``k`` most similar nodes that share a feature with it, itself eligible.
 
@@ -56,40 +56,55 @@ def nearest_neighbors(
     and a ``rank``; ties go to the smaller id. Distinct ``nodes`` limit whose neighbours are sought, and
     ``at_least`` how weak they may be.
 
-    ``crowd_size`` and ``heavy_degree`` change the plan but not the result. A ``shortlist`` trades
-    recall for cost: partners that share only crowded features are sought among that many members of each.
+    ``crowd_size`` and ``heavy_degree`` change the plan but not the result.
     """
     search = _Search(matrix, axis, crowd_size or _crowd_size(matrix, axis), heavy_degree, nodes)
 
-    def best(pairs: DataFrame) -> DataFrame:
-        scored = pairs.selectExpr("node", "other", "dot", f"{to_units('dot', 'scale')} AS units")
-        if at_least:
-            scored = scored.where(f"{from_units('units')} >= {at_least}D")
-        return top_k(scored, ["node"], [F.desc("units"), "other"], k)
-
     if not search.crowded.cells:
-        return search.quiet_pairs(lambda pairs, gathered: best(pairs), k=k, floor=at_least)
+        return search.quiet_pairs(lambda pairs, gathered: _best(pairs, k, at_least, "block"), k=k, floor=at_least)
 
     def contenders(pairs: DataFrame, gathered: bool) -> DataFrame:
         """Drop the pairs that trail ``k`` others even if their crowded features add all they can."""
-        group = "node" if gathered else f"node, pmod(hash(other), {search.heavy_slices})"
+        group = "node, block" if gathered else f"node, pmod(hash(other), {search.heavy_slices})"
         kth = f"nth_value(least, {k}) OVER (PARTITION BY {group} ORDER BY least DESC ROWS UNBOUNDED PRECEDING)"
         bounded = pairs.selectExpr("*", "(dot + assured) / scale AS least")
         floored = bounded.selectExpr("*", f"coalesce({kth}, 0D) AS floor")
         return floored.where(f"(dot + possible) / scale >= floor - {TIE_MARGIN}").drop("least")
 
     crowds = Crowds.of(matrix, axis, search.crowd_size, at_least, k)
-    if shortlist or search.crowded.cells > DOMINANT_SHARE * search.features.cells:
-        length = max(shortlist or SCOUTING_SHORTLIST, k)
+    if search.crowded.cells > DOMINANT_SHARE * search.features.cells:
+        length = max(SCOUTING_SHORTLIST, k)
         gather = search.gather(search.crowded.cells * length)
-        crowded_only = materialize(crowds.shortlisted(search.sought(crowds.nodes), k, length, gather))
-        crowds = crowds.raised_by(crowded_only, k)
+        crowds = crowds.raised_by(crowds.shortlisted(search.sought(crowds.nodes), k, length, gather), k)
     quiet = materialize(search.quiet_pairs(contenders, crowds=crowds, k=k, floor=at_least))
-    if not shortlist:
-        floors = quiet.groupBy("node").agg(F.expr("max(floor) AS quiet_floor"))
-        seekers = search.sought(crowds.nodes).join(floors, "node", "left")
-        crowded_only = crowds.nearest(seekers.selectExpr("node", "twin", "greatest(floor, quiet_floor) AS floor"), k)
-    return best(_complete(quiet, crowds, crowded_only))
+    floors = quiet.groupBy("node").agg(F.expr("max(floor) AS quiet_floor"))
+    seekers = search.sought(crowds.nodes).join(floors, "node", "left")
+    crowded_only = crowds.nearest(seekers.selectExpr("node", "twin", "greatest(floor, quiet_floor) AS floor"), k)
+    return _best(_complete(quiet, crowds, crowded_only), k, at_least)
+
+
+def approximate_neighbors(matrix: Matrix, axis: Axis, k: int, *, crowd_size: int = CROWD_SIZES[0]) -> DataFrame:
+    """Nearly all of ``nearest_neighbors`` on an unweighted matrix, with exact cosines, without pairing up any crowd.
+
+    A list starts with the ``k`` most promising nodes that share a quiet feature. ``hit_bands`` then finds
+    better ones through the crowded features. Only heavy nodes, which fit into no band, are searched exactly.
+    """
+    search = _Search(matrix, axis, crowd_size)
+    if not search.crowded.cells:
+        return nearest_neighbors(matrix, axis, k, crowd_size=crowd_size)
+
+    def promising(pairs: DataFrame, gathered: bool) -> DataFrame:
+        guess = F.expr("(2 * dot + assured + possible) / scale")
+        return top_k(pairs.where("block >= 0"), ["node", "block"], [guess.desc(), "other"], k)
+
+    crowds = Crowds.of(matrix, axis, crowd_size, 0.0, k)
+    quiet = materialize(search.quiet_pairs(promising, crowds=crowds, k=k))
+    light = matrix.seen_from(axis).where(f"degree <= {HEAVY_DEGREE}")
+    lists = refine(_best(_complete(quiet, crowds, quiet.limit(0)), k), light, crowd_size, k)
+    if search.heavy_slices <= 1:
+        return lists
+    heavy = matrix.ids[axis].where(f"degree > {HEAVY_DEGREE}").selectExpr("code AS node")
+    return lists.unionByName(nearest_neighbors(matrix, axis, k, nodes=heavy))
 
 
 def nearest_others(neighbors: DataFrame, k: int) -> DataFrame:
@@ -133,6 +148,14 @@ def neighbor_table(matrix: Matrix, axis: Axis, neighbors: DataFrame) -> DataFram
     )
 
 
+def _best(pairs: DataFrame, k: int, at_least: float = 0.0, *groups: str) -> DataFrame:
+    """Score pairs and keep each node's best. Naming the ``groups`` that nodes are partitioned by saves a shuffle."""
+    scored = pairs.selectExpr(*groups, "node", "other", "dot", f"{to_units('dot', 'scale')} AS units")
+    if at_least:
+        scored = scored.where(f"{from_units('units')} >= {at_least}D")
+    return top_k(scored, ["node", *groups], [F.desc("units"), "other"], k).drop(*groups)
+
+
 def _crowd_size(matrix: Matrix, axis: Axis) -> int:
     """The smallest of ``CROWD_SIZES`` at which masks stay sharp, because crowds are few or nodes are in few."""
     features = matrix.profiles[axis.opposite]
@@ -214,32 +237,40 @@ class _Search:
         if weighted:
             sent.append("weight")
 
-        member = f"struct({PULL} AS pull, node, sought, degree, floor, {', '.join(sent)})"
+        spark = cells.sparkSession
+        packing_tasks = partitions_for(spark, products / 4)
+        # Each block gets its own copy of the arrays, so once all cores have one, blocks grow before they multiply.
+        blocks = max(packing_tasks, min(partitions_for(spark, products), spark.sparkContext.defaultParallelism))
+        member = f"struct({PULL} AS pull, node, sought, floor, {', '.join(sent)})"
         kth_pull = "0D" if k is None else f"get(members, {k - 1}).pull"
         packed = (
-            cells.repartition(partitions_for(cells.sparkSession, products / 4), "feature")
+            cells.repartition(packing_tasks, "feature")
+            .groupBy("feature", F.expr(f"if(degree > {self.heavy_degree}, -1, pmod(hash(node), {blocks})) AS block"))
+            .agg(F.expr(f"collect_list({member}) AS residents"))
             .groupBy("feature")
-            .agg(F.expr(f"sort_array(collect_list({member}), false) AS members"))
+            .agg(F.expr("collect_list(struct(block, residents)) AS blocks"))
+            .selectExpr("blocks", "sort_array(flatten(blocks.residents), false) AS members")
             .selectExpr(
-                "members",
+                "blocks",
                 f"{kth_pull} AS kth_pull",
                 "members.node AS others",
                 *(f"members.{fact} AS all_{fact}" for fact in sent),
             )
-            .selectExpr("* EXCEPT (members)", "inline(members)")
-            .where("sought")
+            .selectExpr("* EXCEPT (blocks)", "inline(blocks)")
+            .where("array_contains(residents.sought, true)")
         )
 
         def sum_products(rows: DataFrame, gathered: bool) -> DataFrame:
+            rows = rows.selectExpr("* EXCEPT (residents)", "inline(residents)").where("sought")
             if gathered:
-                highest_floor = "max(greatest(floor, pull * kth_pull)) OVER (PARTITION BY node)"
+                highest_floor = "max(greatest(floor, pull * kth_pull)) OVER (PARTITION BY node, block)"
                 rows = rows.withColumn("floor", F.expr(highest_floor))
             pairs = (
                 rows.selectExpr("*", "posexplode(others) AS (slot, other)")
                 .selectExpr("*", *(f"all_{fact}[slot] AS other_{fact}" for fact in sent))
-                .groupBy("node", "other")
+                .groupBy("node", "other", "block")
                 .agg(
-                    F.expr("sum(bigint(weight) * other_weight) AS dot" if weighted else "count(*) AS dot"),
+                    F.expr("sum(1L * weight * other_weight) AS dot" if weighted else "count(*) AS dot"),
                     F.expr("max(floor) AS floor"),
                     *(F.expr(f"max({value}) AS {fact}") for fact, value in pair_facts.items()),
                 )
@@ -247,4 +278,8 @@ class _Search:
             most = "dot" if crowds is None else "(dot + possible)"
             return select(pairs.where(f"{most} / scale >= floor - {TIE_MARGIN}").drop("floor"), gathered)
 
-        return self.gather(products).apply(packed, sum_products)
+        if self.heavy_slices <= 1:
+            return sum_products(packed.repartitionById(blocks, "block"), True)
+        # Heavy nodes would swamp a block. They stay spread out, to be shuffled by the finer keys of the grouping.
+        ordinary = sum_products(packed.where("block >= 0").repartitionById(blocks, "block"), True)
+        return ordinary.unionByName(sum_products(packed.where("block < 0"), False))

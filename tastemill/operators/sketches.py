@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.axes import Axis
-from tastemill.functions.numbers import TIE_MARGIN
 from tastemill.operators.crowds import share_join
 from tastemill.operators.interactions import HAS_IDS
 from tastemill.operators.matrix import Matrix
+from tastemill.operators.similarity import with_ids
+from tastemill.plans.joins import tiled_join
 from tastemill.plans.ranking import top_k
 from tastemill.plans.staging import materialize
 
@@ -17,8 +18,8 @@ from tastemill.plans.staging import materialize
 REGISTER_BITS = 14
 # A cosine estimated from this many sampled features has a standard error of about 0.03.
 SAMPLE_SIZE = 512
-# Estimates this far below the threshold are still reported, so that sampling noise loses few true pairs.
-ESTIMATE_ALLOWANCE = 0.05
+# Estimates this far below the threshold are still verified, so that sampling noise loses few true pairs.
+ESTIMATE_ALLOWANCE = 0.08
 
 
 def listener_sketches(listens: DataFrame) -> DataFrame:
@@ -32,43 +33,58 @@ def merge_listener_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_similar_pairs(matrix: Matrix, axis: Axis, threshold: float, sample_size: int = SAMPLE_SIZE) -> DataFrame:
-    """Pairs of ids, the smaller first, whose estimated cosine ``similarity`` is about ``threshold`` or more.
+    """Nearly all pairs of ids, the smaller first, whose exact cosine ``similarity`` is at least ``threshold``.
 
-    Each id is reduced to the ``sample_size`` features with the smallest hashes. Within the samples,
+    Candidates come from each id's ``sample_size`` features with the smallest hashes. Within the samples,
     features are ordered from rare to common, and two ids meet only if they share one while enough of
-    both remains to reach the threshold. The estimate is the cosine over the range of hashes that both
-    samples cover, up to the lower ``horizon``; it is exact for ids that fit into their samples.
+    both remains. Pairs whose samples look similar enough then have their overlap counted on all cells.
     """
-    hashed = matrix.seen_from(axis).selectExpr("node AS code", "crowd", "xxhash64(feature) AS feature")
+    cells = matrix.seen_from(axis)
+    hashed = cells.selectExpr("node", "degree", "crowd", "xxhash64(feature) AS feature")
     samples = materialize(
-        top_k(hashed, ["code"], ["feature"], sample_size)
-        .groupBy("code")
+        top_k(hashed, ["node"], ["feature"], sample_size)
+        .groupBy("node", "degree")
         .agg(F.expr("sort_array(collect_list(struct(crowd, feature))).feature AS sample"))
-        .join(matrix.ids[axis], "code")
-        .selectExpr("id", "degree", "sample", f"if(degree > {sample_size}, array_max(sample), NULL) AS horizon")
+        .selectExpr("*", f"if(degree > {sample_size}, array_max(sample), NULL) AS horizon")
     )
-
-    lowest = f"if(horizon IS NULL, {threshold}D, {threshold - ESTIMATE_ALLOWANCE}D)"
-    cells = samples.selectExpr("*", "posexplode(sample) AS (slot, feature)").selectExpr(
-        *samples.columns, "feature", "1 - slot / size(sample) AS share", f"pow({lowest} - {TIE_MARGIN}, 2) AS square"
+    likely = materialize(_likely_pairs(samples, max(threshold - ESTIMATE_ALLOWANCE, 0)))
+    shared = (
+        tiled_join(likely, cells.select("node", "feature"), ["node"])
+        .join(cells.selectExpr("node AS other", "feature"), ["other", "feature"], "left_semi")
+        .groupBy("node", "other")
+        .agg(F.expr("count(*) / max(scale) AS similarity"))
+    )
+    ids = f"{axis.name}1, {axis.name}2"
+    return with_ids(matrix, axis, shared.where(f"similarity >= {threshold}D")).selectExpr(
+        f"least({ids}) AS {axis.name}1", f"greatest({ids}) AS {axis.name}2", "similarity"
     )
+
+
+def _likely_pairs(samples: DataFrame, lowest: float) -> DataFrame:
+    """``node, other, scale`` where the cosine over the hashes that both samples cover is at least ``lowest``.
+
+    Only codes take part in the join; each distinct pair then fetches its two samples once.
+    """
+    square = f"{lowest**2}D"
+    cells = samples.selectExpr("node", "degree", "size(sample) AS sampled", "posexplode(sample) AS (slot, feature)")
+    cells = cells.selectExpr("feature", "node", "degree", "1 - slot / sampled AS share")
     # The smaller id of a pair does the asking: at least the threshold's share of its features are common.
-    probes = cells.where("share * share >= square").selectExpr("*", "square / share AS needed")
-    offered = (f"{column} AS other_{column}" for column in (*samples.columns, "share"))
-    members = cells.where("share >= square").selectExpr("feature", *offered)
+    probes = cells.where(f"share * share >= {square}").selectExpr("*", f"{square} / share AS needed")
+    members = cells.where(f"share >= {square}").toDF("feature", "other", "other_degree", "other_share")
 
     def covered(sample: str) -> str:
         return f"if(horizon IS NULL, size({sample}), size(filter({sample}, sampled -> sampled <= horizon)))"
 
-    # Two ids may meet at several features; only their meeting at the first common one is reported.
-    # The one-element explode keeps Spark from repeating the intersection inside the join condition.
+    common = "size(array_intersect(sample, other_sample))"
     return (
         share_join(probes, members)
-        .where("(degree, id) < (other_degree, other_id)")
-        .where("pow(least(share * degree, other_share * other_degree), 2) >= square * degree * other_degree")
-        .withColumn("common", F.expr("explode(array(array_intersect(sample, other_sample)))"))
+        .where("(degree, node) < (other_degree, other)")
+        .where(f"pow(least(share * degree, other_share * other_degree), 2) >= {square} * degree * other_degree")
+        .select("node", "other")
+        .distinct()
+        .join(samples, "node")
+        .join(samples.toDF("other", "other_degree", "other_sample", "other_horizon"), "other")
         .withColumn("horizon", F.expr("least(horizon, other_horizon)"))
-        .withColumn("similarity", F.expr(f"size(common) / sqrt({covered('sample')} * {covered('other_sample')})"))
-        .where(f"get(common, 0) = feature AND similarity >= {lowest}")
-        .selectExpr(f"least(id, other_id) AS {axis.name}1", f"greatest(id, other_id) AS {axis.name}2", "similarity")
+        .where(f"pow({common}, 2) >= {square} * {covered('sample')} * {covered('other_sample')}")
+        .selectExpr("node", "other", "sqrt(double(degree) * other_degree) AS scale")
     )

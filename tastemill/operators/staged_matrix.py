@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tastemill.axes import AXES, Axis
 from tastemill.functions.numbers import parse_index, parse_weight
-from tastemill.plans.joins import lookup, tiled_join
+from tastemill.operators.matrix import Matrix
+from tastemill.operators.similarity import nearest_neighbors, neighbor_table
+from tastemill.plans.joins import lookup, salted_lookup, tiled_join
 from tastemill.plans.staging import materialize
 
 CELL = [axis.index_column for axis in AXES]
+# Raising a weight to this share of its vector's largest moves no cosine by a visible amount.
+NEGLIGIBLE_SHARE = 1e-30
 
 
 def cast_cells(staged: DataFrame) -> DataFrame:
@@ -32,11 +36,32 @@ def normalize(cells: DataFrame, axis: Axis, rows: DataFrame | None = None) -> Da
 
     Lengths come from ``cells`` and are applied to ``rows``, by default the cells themselves. They are
     pre-aggregated and joined back, because a window would gather a hot song's cells in one task.
+    Weights are divided by their largest before they are squared, so no finite one under- or overflows.
     """
-    rows = cells if rows is None else rows
-    lengths = cells.groupBy(axis.index_column).agg(F.expr("sqrt(sum(obs * obs)) AS length"))
-    scaled = f"try_divide(obs, length) AS by_{axis.name}"
-    return lookup(rows, lengths, axis.index_column).selectExpr(*rows.columns, scaled)
+    rows, index = cells if rows is None else rows, axis.index_column
+    largest = cells.groupBy(index).agg(F.max("obs").alias("largest"))
+    length = F.expr("sqrt(sum(pow(try_divide(obs, largest), 2))) AS length")
+    scaled_cells = salted_lookup(cells, largest, index, axis.opposite.index_column)
+    lengths = scaled_cells.groupBy(index, "largest").agg(length)
+    scaled = f"try_divide(obs, largest) / length AS by_{axis.name}"
+    return lookup(rows, lengths, index).selectExpr(*rows.columns, scaled)
+
+
+def as_pairs(cells: DataFrame, *columns: str) -> DataFrame:
+    """Cells as pairs whose ids are their indices."""
+    return cells.selectExpr(*(f"{axis.index_column} AS {axis.id_column}" for axis in AXES), *columns)
+
+
+def staged_neighbors(cells: DataFrame, axis: Axis, k: int) -> DataFrame:
+    """Each index's ``k`` most similar ones by weighted cosine: both indices, ``similarity`` and the rank as ``row``.
+
+    The cells must be positive. Each vector is scaled so that its least weight is 1, as the search assumes.
+    """
+    unit = F.expr(f"greatest(min(obs), max(obs) * {NEGLIGIBLE_SHARE}) AS unit")
+    scaled = lookup(cells, cells.groupBy(axis.index_column).agg(unit), axis.index_column)
+    matrix = Matrix.of(materialize(as_pairs(scaled, "greatest(obs / unit, 1D) AS weight")))
+    table = neighbor_table(matrix, axis, nearest_neighbors(matrix, axis, k).where("units > 0"))
+    return table.drop("shared").withColumnRenamed("rank", "row")
 
 
 def cooccurring_pairs(cells: DataFrame, axis: Axis, value: str = "obs") -> DataFrame:

@@ -68,7 +68,7 @@ class PairTable:
         name = self._bases.names()[-1]
         base = self._bases.read(name, PAIR_TOTALS)
         pending = sorted(set(days) - set(self._folded_days(name)))
-        return _add_up(base.unionByName(self._days.read(pending))) if pending else base
+        return _add_up(base.unionByName(self._days.read_entries(pending))) if pending else base
 
 
 @dataclass(frozen=True)

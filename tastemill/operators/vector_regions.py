@@ -70,11 +70,8 @@ class Boxes:
             low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
         return cls(levels)
 
-    def within_reach(self, queries: np.ndarray, floors: np.ndarray, stretch: float) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of non-zero queries, ascending, and the regions in which they might reach their floor.
-
-        A ``stretch`` above 1 treats regions as that much further away in direction than they are.
-        """
+    def within_reach(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of non-zero queries, ascending, and the regions in which they might reach their floor."""
         lengths = np.linalg.norm(queries, axis=1)
         directions = queries / lengths[:, None]
         needed = floors / lengths
@@ -84,9 +81,9 @@ class Boxes:
             filled = np.isfinite(low[regions, 0])
             rows, regions = rows[filled], regions[filled]
             gaps = directions[rows] - np.clip(directions[rows], low[regions, :-1], high[regions, :-1])
-            cosines = 1 - stretch**2 * np.einsum("ij,ij->i", gaps, gaps) / 2 + BOUND_MARGIN
+            cosines = 1 - np.einsum("ij,ij->i", gaps, gaps) / 2 + BOUND_MARGIN
             reach = cosines * np.exp(np.where(cosines > 0, high[regions, -1], low[regions, -1]) / LENGTH_EMPHASIS)
             # A zero vector scores exactly 0, although it was placed as if it had the shortest length.
-            promising = reach + stretch**2 * 4 * SHORTEST_LENGTH >= needed[rows]
+            promising = reach + 4 * SHORTEST_LENGTH >= needed[rows]
             rows, regions = rows[promising], regions[promising]
         return rows, regions

@@ -47,21 +47,19 @@ def index_vectors(
     size: int,
     *,
     resolution: int | None = None,
-    stretch: float = 1.0,
     broadcast_bytes: int = BROADCAST_BYTES,
     region_size: int = REGION_SIZE,
 ) -> BroadcastIndex | PartitionedIndex:
     """Prepare ``targets`` (``id`` and a ``vector`` of ``size`` doubles) for any number of searches.
 
-    With a ``resolution``, scores are rounded to multiples of its inverse. A ``stretch`` above 1 makes
-    a partitioned search approximate: it skips regions that are only just within reach.
+    With a ``resolution``, scores are rounded to multiples of its inverse.
     """
     count, total_bytes = targets.selectExpr("count(*)", f"coalesce(sum(octet_length(id) + {8 * size}), 0)").first()
     if total_bytes <= broadcast_bytes:
         shared = targets.sparkSession.sparkContext.broadcast(targets.select("id", "vector").toArrow())
         return BroadcastIndex(targets, shared, size, resolution)
     depth = min(max(math.ceil(math.log2(count / region_size)), 1), MOST_CUTS)
-    return PartitionedIndex.build(targets, count, depth, size, resolution, stretch, region_size)
+    return PartitionedIndex.build(targets, count, depth, size, resolution, region_size)
 
 
 @dataclass(frozen=True)
@@ -101,19 +99,11 @@ class PartitionedIndex:
     most_copies: int
     size: int
     resolution: int | None
-    stretch: float
     region_size: int
 
     @classmethod
     def build(
-        cls,
-        targets: DataFrame,
-        count: int,
-        depth: int,
-        size: int,
-        resolution: int | None,
-        stretch: float,
-        region_size: int,
+        cls, targets: DataFrame, count: int, depth: int, size: int, resolution: int | None, region_size: int
     ) -> PartitionedIndex:
         """Cuts come from a bounded sample and affect only balance; boxes are measured on all targets."""
         wanted = SAMPLE_PER_REGION * 2**depth
@@ -136,7 +126,7 @@ class PartitionedIndex:
         )
         regions, lows, highs = extents.columns
         boxes = Boxes.from_regions(regions.to_numpy(), to_matrix(lows, size + 1), to_matrix(highs, size + 1), depth)
-        return cls(placed.drop("point"), cuts, boxes, most_copies, size, resolution, stretch, region_size)
+        return cls(placed.drop("point"), cuts, boxes, most_copies, size, resolution, region_size)
 
     def search(self, queries: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
         """Like ``BroadcastIndex.search``."""
@@ -178,13 +168,13 @@ class PartitionedIndex:
         return queries.mapInArrow(route, "query string, vector array<double>, depth int, region int")
 
     def _route_away(self, queries: DataFrame) -> DataFrame:
-        boxes, size, stretch = self.boxes, self.size, self.stretch
+        boxes, size = self.boxes, self.size
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for batch in pa.table(whole).to_batches(QUERIES_PER_PRODUCT):
                     vectors = to_matrix(batch["vector"], size)
-                    rows, regions = boxes.within_reach(vectors, batch["floor"].to_numpy(), stretch)
+                    rows, regions = boxes.within_reach(vectors, batch["floor"].to_numpy())
                     away = regions != batch["region"].to_numpy()[rows]
                     offsets = np.searchsorted(rows[away], np.arange(len(batch) + 1))
                     lists = pa.ListArray.from_arrays(offsets, regions[away])

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.plans.joins import leading_rows, lookup, tiled_join
+from tastemill.plans.joins import leading_rows, lookup, salted_lookup, tiled_join
 from tastemill.plans.parallel import Gather
 from tastemill.plans.ranking import number_groups, top_k
 from tastemill.plans.staging import materialize
@@ -47,10 +47,14 @@ def song_ballots(held: DataFrame, neighbors: DataFrame) -> DataFrame:
     return lookup(held.withColumnRenamed("song", "source"), lists, "source").select(*BALLOT)
 
 
-def user_ballots(voters: DataFrame, cells: DataFrame, ballot_size: int) -> DataFrame:
-    """User-based candidates: each of ``voters`` (``user, degree, source, units``) votes for all its songs."""
+def user_ballots(voters: DataFrame, cells: DataFrame, ballot_size: int, *, salted: bool) -> DataFrame:
+    """User-based candidates: each of ``voters`` (``user, degree, source, units``) votes for all its songs.
+
+    The join should be ``salted`` if one user can be the neighbour of very many.
+    """
     histories = _histories(cells, ballot_size).selectExpr("user AS source", "songs")
-    return lookup(voters, histories, "source").withColumn("units", F.array("units")).select(*BALLOT)
+    filled = salted_lookup(voters, histories, "source", "user") if salted else lookup(voters, histories, "source")
+    return filled.withColumn("units", F.array("units")).select(*BALLOT)
 
 
 def heavy_user_ballots(voters: DataFrame, cells: DataFrame, other_ballots: DataFrame, n: int) -> DataFrame:
@@ -70,13 +74,11 @@ def heavy_user_ballots(voters: DataFrame, cells: DataFrame, other_ballots: DataF
         .agg(F.expr("sort_array(collect_list(user)) AS backers"))
     )
     queues = number_groups(backed, ["panel", "backers"], ["song"], "rank", start=1).drop("backers")
-    fronts = leading_rows(panels.selectExpr("user", "panel", f"degree + {n} AS depth"), queues, ["panel"])
-    named = other_ballots.join(panels, "user", "left_semi").selectExpr("user", "explode(songs) AS song")
+    fronts = leading_rows(panels.selectExpr("*", f"degree + {n} AS depth"), queues, ["panel"])
+    named = other_ballots.join(panels, "user", "left_semi").selectExpr("user", "degree", "explode(songs) AS song")
+    candidates = fronts.select(*named.columns).unionByName(named).distinct()
     return (
-        fronts.select("user", "song")
-        .unionByName(named)
-        .distinct()
-        .join(voters, "user")
+        join_by_user(candidates, voters)
         .join(cells.selectExpr("user AS source", "song"), ["source", "song"], "left_semi")
         .selectExpr("user", "degree", "source", "array(song) AS songs", "array(units) AS units")
     )
@@ -103,7 +105,16 @@ def tally(ballots: DataFrame, n: int, gather: Gather, details: Sequence[str] = (
     return gather.apply(ballots, count)
 
 
+def join_by_user(songs: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows ``user, degree, song`` to a few rows ``user, degree`` per user, salting each user by their degree."""
+    pieces = users.selectExpr("*", f"explode(sequence(0, ceil(degree / {BALLOT_SIZE}) - 1)) AS piece")
+    return songs.selectExpr("*", _piece(BALLOT_SIZE)).join(pieces.drop("degree"), ["user", "piece"], how).drop("piece")
+
+
 def _histories(cells: DataFrame, ballot_size: int) -> DataFrame:
     """Each user's ``songs`` in arrays of bounded length."""
-    piece = F.expr(f"pmod(hash(song), ceil(degree / {ballot_size})) AS piece")
-    return cells.groupBy("user", "degree", piece).agg(F.expr("collect_list(song) AS songs"))
+    return cells.groupBy("user", "degree", F.expr(_piece(ballot_size))).agg(F.expr("collect_list(song) AS songs"))
+
+
+def _piece(size: int) -> str:
+    return f"pmod(hash(song), ceil(degree / {size})) AS piece"

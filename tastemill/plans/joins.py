@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +57,11 @@ class Tiles:
         """Shuffle one side by tile into as many tasks as the number of matches calls for."""
         return side.repartition(self.partitions, *self.keys)
 
+    def apply(self, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``compute`` with the left and the right rows of each tile; either may be none."""
+        left, right = (self.spread(side).groupBy(*self.keys) for side in (self.left, self.right))
+        return left.cogroup(right).applyInArrow(lambda ours, theirs: compute(ours, theirs), schema)
+
 
 def tile(
     left: DataFrame,

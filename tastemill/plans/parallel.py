@@ -35,8 +35,9 @@ def partitions_for(spark: SparkSession, rows: float) -> int:
 
 
 def across_cores(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core an equal share of rows that are small but costly to process."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
+    """Spread rows that are small but costly to process over all cores, and over more tasks as their files multiply."""
+    tasks = max(frame.sparkSession.sparkContext.defaultParallelism, len(frame.inputFiles()))
+    return frame.repartition(tasks, F.xxhash64(*keys))
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -1,19 +1,25 @@
-"""Two layouts for tables that change while others read them.
+"""Layouts for tables that change while others read them.
 
-Neither touches finished files: every change is a new Parquet folder, which counts only once its
+None touches finished files: every change is a new Parquet folder, which counts only once its
 write has finished. A stop therefore never exposes half a change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tastemill.plans.joins import lookup
+from tastemill.sources.files import mark_finished
 from tastemill.sources.tables import small_table
 from tastemill.sources.workspace import Workspace
 
+LOOSE_ENTRIES = 16
+
 
 def version_name(number: int) -> str:
     """A folder name that sorts like its number."""
@@ -27,23 +33,42 @@ class PublishedTable:
     versions: Workspace
 
     def read(self) -> DataFrame:
-        names = self.versions.names()
-        if not names:
-            raise FileNotFoundError(f"Nothing is published at {self.versions.folder}")
-        return self.versions.read(names[-1])
+        return self.versions.read(_newest_version(self.versions))
 
     def start(self, first: Callable[[], DataFrame]) -> DataFrame:
         """Publish the first version unless there is one, and return that version."""
         return self.versions.store_once(version_name(1), first)
 
     def publish(self, frame: DataFrame) -> DataFrame:
-        number = max(map(int, self.versions.names()), default=0) + 1
-        return self.versions.store(version_name(number), frame)
+        return self.versions.store(_next_version(self.versions), frame)
+
+
+@dataclass(frozen=True)
+class PublishedSet:
+    """Tables that belong together, such as those of a model. A version counts once all of them are written."""
+
+    versions: Workspace
+
+    def exists(self) -> bool:
+        return self.versions.last_name() is not None
+
+    def newest(self) -> Workspace:
+        return self.versions.child(_newest_version(self.versions))
+
+    @contextmanager
+    def publishing(self) -> Iterator[Workspace]:
+        """The folder of the next version, which readers get from the end of the block on."""
+        version = replace(self.versions, resume=False).child(_next_version(self.versions))
+        yield version
+        mark_finished(version.spark, version.folder)
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table that grows by named entries, such as days or stream batches. Each name counts once."""
+    """A table that grows by named entries, such as days or stream batches. Each name counts once.
+
+    If names are added in ascending order, ``compact`` keeps the number of folders to read bounded.
+    """
 
     entries: Workspace
     schema: str
@@ -55,14 +80,60 @@ class Ledger:
     def names(self) -> list[str]:
         return self.entries.names()
 
-    def before(self, name: str) -> DataFrame:
-        """The rows of the entries whose names sort before ``name``."""
-        return self.read([earlier for earlier in self.names() if earlier < name])
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as of all entries, or of those whose names sort before a name."""
+        return self._combine(self._paths(before))
+
+    def read_entries(self, names: list[str]) -> DataFrame:
+        return self._scan([self.entries.path(name) for name in names])
+
+    def compact(self) -> None:
+        """Once ``LOOSE_ENTRIES`` have come since the last snapshot, write a new one for readers to start from."""
+        loose = self.entries.names(after=self._snapshots.last_name() or "")
+        if len(loose) >= LOOSE_ENTRIES:
+            self._snapshots.store(loose[-1], self.read())
+
+    @property
+    def _snapshots(self) -> Workspace:
+        return self.entries.child("snapshots")
 
-    def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given entries, by default of all."""
+    def _paths(self, before: str | None) -> list[str]:
+        snapshot = self._snapshots.last_name(before)
+        loose = [name for name in self.entries.names(after=snapshot or "") if before is None or name < before]
+        return ([self._snapshots.path(snapshot)] if snapshot else []) + [self.entries.path(name) for name in loose]
+
+    def _combine(self, paths: list[str]) -> DataFrame:
+        return self._scan(paths)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         spark = self.entries.spark
-        paths = [self.entries.path(name) for name in (self.names() if names is None else names)]
-        if not paths:
-            return small_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+        return spark.read.schema(self.schema).parquet(*paths) if paths else small_table(spark, [], self.schema)
+
+
+@dataclass(frozen=True)
+class Revisions(Ledger):
+    """A ledger in which an entry's rows for a ``key`` replace all earlier ones. Rows name their entry in ``batch``.
+
+    A change costs only the keys that it touches, and the oldest folder, which has most rows, is only filtered.
+    """
+
+    key: str
+
+    def _combine(self, paths: list[str]) -> DataFrame:
+        base, later = self._scan(paths[:1]), self._scan(paths[1:])
+        if len(paths) <= 1:
+            return base
+        newest = later.groupBy(self.key).agg(F.max("batch").alias("batch"))
+        revised = lookup(later, newest, [self.key, "batch"], "left_semi")
+        return base.join(later, self.key, "left_anti").unionByName(revised).select(*base.columns)
+
+
+def _newest_version(versions: Workspace) -> str:
+    name = versions.last_name()
+    if name is None:
+        raise FileNotFoundError(f"Nothing is published at {versions.folder}")
+    return name
+
+
+def _next_version(versions: Workspace) -> str:
+    return version_name(int(versions.last_name() or 0) + 1)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tastemill.functions.csv_records import split_record, without_byte_order_mark
 from tastemill.functions.numbers import parse_index
+from tastemill.plans.joins import lookup
+from tastemill.plans.staging import materialize
 
 # RFC 4180 quoting without trimming. Naming the line separator keeps line breaks inside values as they are.
 EXACT_DIALECT = {
@@ -17,6 +20,8 @@ EXACT_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 EXACT_READING = {**EXACT_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+# Files of any width are read by position, and their headers are matched afterwards.
+BY_POSITION = {"header": True, "enforceSchema": True, "mode": "PERMISSIVE", "recursiveFileLookup": True}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -30,16 +35,62 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_csv_columns(spark: SparkSession, path: str, schema: str, **options: str | bool) -> DataFrame:
-    """Pick the columns of ``schema`` by header name from CSV files that another tool wrote.
+    """Pick the columns of ``schema`` from CSV files that another tool wrote, each file by its own header.
 
-    Other columns are ignored, and int columns also accept whole numbers written like ``12.0``.
-    ``options`` go to Spark's CSV reader.
+    Other columns are ignored, quoted values may span lines, and int columns also accept whole numbers
+    written like ``12.0``. A file that lacks a column is an error. ``options`` go to Spark's CSV reader.
     """
-    text = spark.read.options(**{"header": True, "escape": '"', "enforceSchema": False, **options}).csv(path)
-    columns = []
-    for field in StructType.fromDDL(schema):
-        value = F.col(f"`{field.name}`").cast(field.dataType)
-        if field.dataType == IntegerType():
-            value = F.coalesce(F.expr(parse_index(f"`{field.name}`")), value)
-        columns.append(value.alias(field.name))
-    return text.select(*columns)
+    fields = StructType.fromDDL(schema)
+    headers = _headers(spark, path, str(options.get("sep", ",")))
+    complete = " AND ".join(f"array_contains(header, '{name}')" for name in fields.names)
+    width, lacking = headers.selectExpr("max(size(header))", f"min(if({complete}, NULL, file))").first()
+    if lacking:
+        raise ValueError(f"The header of {lacking} lacks one of the columns {fields.names}")
+
+    positions = [f"field_{position}" for position in range(width or 1)]
+    reader = spark.read.schema(", ".join(f"{position} string" for position in positions))
+    records = reader.options(**{"escape": '"', "multiLine": True, **options, **BY_POSITION}).csv(path)
+    records = records.select(F.col("_metadata.file_path").alias("file"), F.array(*positions).alias("values"))
+
+    def typed(field: StructField) -> Column:
+        text = f"element_at(values, int(array_position(header, '{field.name}')))"
+        value = F.expr(text).cast(field.dataType)
+        return F.coalesce(F.expr(parse_index(text)), value) if field.dataType == IntegerType() else value
+
+    return records.join(headers, "file").select(*(typed(field).alias(field.name) for field in fields))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text files below ``path`` as ``file_id, line_no, line``, where a file's id is its path.
+
+    Large files are read in splits, whose lines are numbered from the sizes of the splits before them.
+    """
+    lines = materialize(_split_lines(spark, path))
+    splits = lines.groupBy("file", "split").agg(F.min("order").alias("first"), F.count("*").alias("lines"))
+    shift = "sum(lines) OVER (PARTITION BY file ORDER BY split) - lines - first + 1 AS shift"
+    numbered = lookup(lines, splits.selectExpr("file", "split", shift), ["file", "split"])
+    return numbered.selectExpr("file AS file_id", "order + shift AS line_no", "line")
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write each ``file_id`` of a table of lines as one text file. A null or missing first line is left empty."""
+    no_header = lines.groupBy("file_id").agg(F.expr("bool_or(line_no = 1) AS headed")).where("NOT headed")
+    whole = lines.unionByName(no_header.selectExpr("file_id", "1L AS line_no"), allowMissingColumns=True)
+    in_order = whole.repartition("file_id").sortWithinPartitions("file_id", F.col("line_no") != 1, "line_no")
+    in_order.selectExpr("file_id", "nvl(line, '')").write.mode("overwrite").partitionBy("file_id").text(path)
+
+
+def _split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with its ``file``, the offset of its ``split``, and a number that counts along the split."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS order",
+        "value AS line",
+    )
+
+
+def _headers(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    first_lines = _split_lines(spark, path).groupBy("file").agg(F.expr("min_by(line, (split, order)) AS line"))
+    names = split_record(F.replace(without_byte_order_mark(F.col("line")), F.lit(separator), F.lit(",")))
+    return materialize(first_lines.select("file", names.alias("header")))

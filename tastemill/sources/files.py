@@ -26,6 +26,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{FINISHED_MARKER}")
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    filesystem, marker = hadoop_path(spark.sparkContext, f"{path}/{FINISHED_MARKER}")
+    filesystem.create(marker).close()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, folder = hadoop_path(spark.sparkContext, path)

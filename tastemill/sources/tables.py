@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,3 +44,10 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
     return spark.createDataFrame(table, fields)
+
+
+def content_digest(table: DataFrame) -> str:
+    """A name for a table's rows that depends on neither their order nor their files."""
+    hashed = table.select(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)").alias("hash"))
+    count, total = hashed.selectExpr("count(*)", "nvl(sum(hash), 0)").first()
+    return f"{count}-{int(total) % 2**64:016x}"

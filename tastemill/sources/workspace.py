@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,8 @@ from pyspark.sql.types import StructType
 
 from tastemill.plans.staging import scratch_path, shared_folder
 from tastemill.sources.csv_folders import read_csv, write_csv
-from tastemill.sources.files import child_names, exists, hadoop_path, is_finished
-
-REPLACING_MARKER = "_REPLACING"
+from tastemill.sources.files import child_names, is_finished
+from tastemill.sources.tables import content_digest, small_table
 
 
 @dataclass(frozen=True)
@@ -49,9 +47,14 @@ class Workspace:
     def has(self, name: str) -> bool:
         return is_finished(self.spark, self.path(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the finished tables."""
-        return [name for name in child_names(self.spark, self.folder) if self.has(name)]
+    def names(self, after: str = "") -> list[str]:
+        """The sorted names of the finished tables, or of those that sort after a name."""
+        return [name for name in child_names(self.spark, self.folder) if name > after and self.has(name)]
+
+    def last_name(self, before: str | None = None) -> str | None:
+        """The finished table whose name sorts last, of all or of those before a name."""
+        names = reversed(child_names(self.spark, self.folder))
+        return next((name for name in names if (before is None or name < before) and self.has(name)), None)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         if not self.has(name):
@@ -80,17 +83,8 @@ class Workspace:
             write_csv(frame, self.path(name))
         return read_csv(self.spark, self.path(name), frame.schema)
 
-    @contextmanager
-    def replacing(self) -> Iterator[None]:
-        """Mark the folder while tables that belong together are replaced. After a stop, the mark stays."""
-        filesystem, marker = hadoop_path(self.spark.sparkContext, self.path(REPLACING_MARKER))
-        filesystem.create(marker).close()
-        yield
-        filesystem.delete(marker, False)
-
-    def is_whole(self) -> bool:
-        return not exists(self.spark, self.path(REPLACING_MARKER))
-
-    def check_whole(self) -> None:
-        if not self.is_whole():
-            raise RuntimeError(f"The tables in {self.folder} are only half replaced; their job has to finish first")
+    def bind_to(self, *inputs: DataFrame) -> None:
+        """Record what the folder's tables are made from, and refuse to resume them from anything else."""
+        digests = [(" ".join(map(content_digest, inputs)),)]
+        if self.store_once("input_digests", small_table(self.spark, digests, "digests string")).collect() != digests:
+            raise ValueError(f"The tables in {self.folder} come from other input; use a new folder")

@@ -9,21 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.plans.joins import lookup
 from tastemill.plans.staging import materialize, scratch_scope
-from tastemill.sources.changing_tables import Ledger, version_name
+from tastemill.sources.changing_tables import Ledger, Revisions, version_name
 from tastemill.sources.workspace import Workspace
 
+BUCKETS = 1024
+
 
 class Consumer(ABC):
     """Processes a stream batch by batch into the tables of a workspace.
 
     After a stop, Spark repeats the unfinished batch with the same rows and the same number. Consumers
-    write ledger entries under that number, so whatever was finished is not written twice.
+    write ledger entries under that number, so whatever was finished is not written twice. Ledgers are
+    compacted between batches, so a batch opens a bounded number of folders however old the stream is.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
+        self.ledgers: list[Ledger] = []
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: str) -> None:
@@ -39,6 +42,8 @@ class Consumer(ABC):
         def handle(rows: DataFrame, number: int) -> None:
             with scratch_scope(self.workspace.spark):
                 self.process(rows, version_name(number))
+            for ledger in self.ledgers:
+                ledger.compact()
 
         return (
             stream.writeStream.foreachBatch(handle)
@@ -52,8 +57,11 @@ class Consumer(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def ledger(self, name: str, schema: str) -> Ledger:
-        return Ledger(self.workspace.child(name), schema)
+    def ledger(self, name: str, schema: str, revised_by: str | None = None) -> Ledger:
+        """A table with an entry per batch. If it is ``revised_by`` a key, later rows replace earlier ones."""
+        entries = self.workspace.child(name)
+        self.ledgers.append(Revisions(entries, schema, revised_by) if revised_by else Ledger(entries, schema))
+        return self.ledgers[-1]
 
 
 def within_range_of(rows: DataFrame, column: str) -> Column:
@@ -68,7 +76,15 @@ def first_arrivals(rows: DataFrame, earlier: DataFrame, keys: Sequence[str]) ->
     return rows.join(earlier.where(within_range_of(rows, keys[0])), list(keys), "left_anti").select(*rows.columns)
 
 
-def newest_revisions(revisions: DataFrame, key: str) -> DataFrame:
-    """For each ``key``, the rows of the last ``batch`` that wrote any."""
-    newest = revisions.groupBy(key).agg(F.expr("max(batch) AS batch"))
-    return lookup(revisions, newest, [key, "batch"], "left_semi").select(*revisions.columns).drop("batch")
+def bucketed(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Rows ordered by a ``bucket`` that the hash of ``key`` gives, for storing. A hot bucket spans many files."""
+    return rows.withColumn("bucket", _bucket(key)).orderBy("bucket", spread_by)
+
+
+def in_buckets_of(rows: DataFrame, key: str) -> Column:
+    """A filter for the buckets of these rows' keys. Parquet statistics let it skip the rest of a bucketed table."""
+    return F.col("bucket").isin([bucket for (bucket,) in rows.select(_bucket(key)).distinct().collect()])
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(BUCKETS))

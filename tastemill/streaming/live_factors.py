@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.axes import AXES, PAIR, Axis
 from tastemill.jobs.inputs import stack_axes
-from tastemill.operators.als import fold_in
 from tastemill.operators.catalog import attach_names
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.interactions import weighted_pairs
+from tastemill.operators.least_squares import HalfStep, gram_matrix
+from tastemill.operators.refresh import pairs_of
 from tastemill.operators.requests import FactorServer, distinct_requests, unanswered
 from tastemill.plans.joins import lookup
-from tastemill.plans.parallel import together
-from tastemill.plans.staging import materialize, materialize_all
+from tastemill.plans.parallel import for_each, together
+from tastemill.plans.staging import materialize
 from tastemill.sources.changing_tables import Ledger
-from tastemill.sources.tables import REQUEST_SCHEMA, read_table
+from tastemill.sources.tables import REQUEST_SCHEMA, read_table, small_table
 from tastemill.sources.workspace import Workspace
-from tastemill.streaming.consumer import Consumer, first_arrivals, newest_revisions, within_range_of
+from tastemill.streaming.consumer import Consumer, bucketed, first_arrivals, in_buckets_of, within_range_of
 from tastemill.streaming.replay import REPLAY_BATCHES, replay_table
 
 CHECKED_REQUESTS = f"{REQUEST_SCHEMA}, reason string"
@@ -62,47 +65,51 @@ class LivePrecision(Consumer):
         super().__init__(workspace)
         self.server = FactorServer(model)
         self.requests = self.ledger("requests", CHECKED_REQUESTS)
-        self.lists = self.ledger("lists", "request_id bigint, song_id string")
+        self.lists = self.ledger(
+            "lists", "request_id bigint, msno string, requested_at timestamp_ntz, day date, song_id string"
+        )
         self.plays = self.ledger(
             "plays", "msno string, song_id string, day date, first timestamp_ntz, last timestamp_ntz"
         )
         self.results = self.ledger(
-            "results", "request_id bigint, msno string, listed int, hits int, precision double, batch string"
+            "results",
+            "request_id bigint, msno string, listed int, hits int, precision double, batch string",
+            revised_by="request_id",
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
         def new_requests() -> DataFrame:
             asked = rows.where("requested_at IS NOT NULL").select(*StructType.fromDDL(REQUEST_SCHEMA).names)
             accepted = _admit(asked, self.server, self.requests, batch).where("reason IS NULL")
-            self.lists.add(batch, lambda: self.server.answer(accepted).select("request_id", "song_id"))
-            return accepted
+            return self.lists.add(batch, partial(self._dated_lists, accepted))
 
         daily = (
             rows.where("played_at IS NOT NULL")
             .groupBy(*PAIR, F.expr("date(played_at) AS day"))
             .agg(F.expr("min(played_at) AS first"), F.expr("max(played_at) AS last"))
         )
-        requests, plays = together(self.workspace.spark, new_requests, lambda: self.plays.add(batch, daily))
-        touched = plays.selectExpr("msno", "explode(array(day, day - 1)) AS day").unionByName(
-            requests.selectExpr("msno", "date(requested_at) AS day")
-        )
+        lists, plays = together(self.workspace.spark, new_requests, lambda: self.plays.add(batch, daily))
+        touched = plays.selectExpr("msno", "explode(array(day, day - 1)) AS day").union(lists.select("msno", "day"))
         self.results.add(batch, lambda: self._count_hits(touched).withColumn("batch", F.lit(batch)))
 
     def result(self) -> DataFrame:
-        return newest_revisions(self.results.read(), "request_id")
+        return self.results.read().drop("batch")
+
+    def _dated_lists(self, requests: DataFrame) -> DataFrame:
+        """Each request with its day and each listed song; one with an empty list has a null song."""
+        dated = requests.selectExpr("request_id", "msno", "requested_at", "date(requested_at) AS day")
+        return dated.join(self.server.answer(requests).select("request_id", "song_id"), "request_id", "left")
 
     def _count_hits(self, touched: DataFrame) -> DataFrame:
-        """Count afresh for the requests of the given users and days."""
-        dated = self.requests.read().where("reason IS NULL").selectExpr("*", "date(requested_at) AS day")
-        requests = materialize(lookup(dated, touched.distinct(), ["msno", "day"], "left_semi"))
-        both_days = "posexplode(array(day, day + 1)) AS (later, day)"
-        windows = requests.selectExpr("request_id", "msno", "requested_at", both_days)
-        lists = self.lists.read().where(within_range_of(requests, "request_id"))
+        """Count afresh for the requests of the given users and days. Files of other days are skipped."""
+        in_reach = self.lists.read().where(within_range_of(touched, "day"))
+        lists = materialize(lookup(in_reach, touched.distinct(), ["msno", "day"], "left_semi"))
+        windows = lists.selectExpr("* EXCEPT (day)", "posexplode(array(day, day + 1)) AS (later, day)")
         plays = self.plays.read().where(within_range_of(windows, "day"))
         spans = plays.groupBy(*PAIR, "day").agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
         hit = "if(later = 0, last > requested_at, first <= requested_at + INTERVAL 24 HOURS)"
         return (
-            lookup(windows.join(lists, "request_id", "left"), spans, [*PAIR, "day"], "left")
+            lookup(windows, spans, [*PAIR, "day"], "left")
             .groupBy("request_id", *PAIR)
             .agg(F.expr(f"bool_or({hit}) AS hit"))
             .groupBy("request_id", "msno")
@@ -112,43 +119,66 @@ class LivePrecision(Consumer):
 
 
 class FactorUpdates(Consumer):
-    """After each batch, solves its users and then its songs again from all their pairs, old and streamed."""
+    """After each batch, solves its users and then its songs again from all their pairs, old and streamed.
+
+    The old pairs are bucketed by user and by song, so a batch reads only the buckets of its ids. Each axis's
+    Gram matrix is kept as a sum of changes, so only the vectors that those pairs name are shuffled.
+    """
+
+    SAVED = "-saved"
 
     def __init__(self, workspace: Workspace, model: FactorModel, history: DataFrame) -> None:
         super().__init__(workspace)
         self.saved = model
-        self.history = workspace.store_once("history", weighted_pairs(history))
         self.pairs = self.ledger("pairs", "msno string, song_id string, weight int")
-        self.updates = {
-            axis: self.ledger(f"{axis.name}_updates", "id string, vector array<double>, batch string") for axis in AXES
+        self.grams = {axis: self.ledger(f"{axis.name}_gram_changes", "cell int, change double") for axis in AXES}
+        self.vectors = {
+            axis: self.ledger(f"{axis.name}_updates", "id string, vector array<double>, batch string", revised_by="id")
+            for axis in AXES
         }
+        self.history = for_each(workspace.spark, AXES, partial(self._start, weighted_pairs(history)))
 
     def process(self, rows: DataFrame, batch: str) -> None:
         arrived = self.pairs.add(batch, weighted_pairs(rows))
         for axis in AXES:
-            self.updates[axis].add(batch, partial(self._solve, arrived, axis, batch))
+            self._record(axis, batch, partial(self._solve, arrived, axis))
 
     def result(self) -> DataFrame:
         """Every current vector as ``axis, id, features``, and whether the stream has ``updated`` it."""
-        features = "CAST(vector AS array<float>) AS features"
-        return stack_axes({axis: self._vectors(axis) for axis in AXES}, features, "updated")
+        columns = ("CAST(vector AS array<float>) AS features", f"batch != '{self.SAVED}' AS updated")
+        return stack_axes({axis: self.vectors[axis].read() for axis in AXES}, *columns)
 
     def model(self) -> FactorModel:
         """The saved model with all updates; known ids keep their index."""
-        return self.saved.with_vectors({axis: newest_revisions(self.updates[axis].read(), "id") for axis in AXES})
+        return self.saved.with_vectors({axis: self.vectors[axis].read() for axis in AXES})
 
-    def _vectors(self, axis: Axis) -> DataFrame:
-        versions = self.saved.vectors(axis).withColumn("batch", F.lit("")).unionByName(self.updates[axis].read())
-        return versions.groupBy("id").agg(
-            F.expr("max_by(vector, batch) AS vector"), F.expr("max(batch) != '' AS updated")
-        )
+    def _start(self, history: DataFrame, axis: Axis) -> DataFrame:
+        """Enter the saved vectors under a name that sorts before all batches, and store the old pairs."""
+        self._record(axis, self.SAVED, partial(self.saved.vectors, axis))
+        by_bucket = bucketed(history, axis.id_column, axis.opposite.id_column)
+        return self.workspace.store_once(f"history_by_{axis.name}", by_bucket)
+
+    def _record(self, axis: Axis, batch: str, solve: Callable[[], DataFrame]) -> None:
+        """Store new vectors, and what they change in the Gram matrix."""
+        new = self.vectors[axis].add(batch, lambda: solve().select("id", "vector", F.lit(batch).alias("batch")))
+
+        def changes() -> DataFrame:
+            replaced = self.vectors[axis].read(before=batch).join(new, "id", "left_semi")
+            change = gram_matrix(new, self.saved.factors) - gram_matrix(replaced, self.saved.factors)
+            return small_table(self.workspace.spark, list(enumerate(change.ravel())), self.grams[axis].schema)
+
+        self.grams[axis].add(batch, changes)
 
-    def _solve(self, arrived: DataFrame, axis: Axis, batch: str) -> DataFrame:
-        everything = self.history.unionByName(self.pairs.read())
-        touched = lookup(everything, arrived.select(axis.id_column).distinct(), axis.id_column, "left_semi")
-        touched, fixed = materialize_all(touched, self._vectors(axis.opposite))
-        weighted = touched.groupBy(*PAIR).agg(F.expr("max(weight) AS weight"))
-        return fold_in(weighted, axis, fixed, self.saved.settings).select("id", "vector", F.lit(batch).alias("batch"))
+    def _solve(self, arrived: DataFrame, axis: Axis) -> DataFrame:
+        size, opposite = self.saved.factors, axis.opposite
+        old = self.history[axis].where(in_buckets_of(arrived, axis.id_column)).drop("bucket")
+        touched = pairs_of(old.unionByName(self.pairs.read()), arrived, axis)
+        weighted = materialize(touched.groupBy(*PAIR).agg(F.expr("max(weight) AS weight")))
+        named = materialize(weighted.selectExpr(f"{opposite.id_column} AS id").distinct())
+        fixed = materialize(self.vectors[opposite].read().join(named, "id", "left_semi"))
+        cells = sorted(self.grams[opposite].read().groupBy("cell").sum("change").collect())
+        gram = np.reshape([total for _, total in cells], (size, size))
+        return HalfStep.of_pairs(weighted, axis, fixed).solve(fixed, size, self.saved.settings.regularization, gram)
 
 
 def stream_serve_als_requests(
@@ -191,5 +221,5 @@ def stream_als_update(
 
 def _admit(rows: DataFrame, server: FactorServer, requests: Ledger, batch: str) -> DataFrame:
     """Record and return the batch's requests that have not arrived before, each checked by the server."""
-    earlier = requests.before(batch)
+    earlier = requests.read(before=batch)
     return requests.add(batch, lambda: server.check(first_arrivals(distinct_requests(rows), earlier, ["request_id"])))

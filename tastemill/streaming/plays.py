@@ -14,7 +14,7 @@ from tastemill.plans.parallel import together
 from tastemill.plans.ranking import top_k
 from tastemill.sources.tables import LISTEN_SCHEMA
 from tastemill.sources.workspace import Workspace
-from tastemill.streaming.consumer import Consumer, first_arrivals, newest_revisions, within_range_of
+from tastemill.streaming.consumer import Consumer, first_arrivals, within_range_of
 from tastemill.streaming.replay import REPLAY_BATCHES, replay_table
 
 
@@ -34,7 +34,7 @@ class PlayIngestion(Consumer):
         valid = checked.where("outcome = 'ok'").selectExpr("played_at", *PAIR, "target + 1 AS obs")
 
         def new_plays() -> DataFrame:
-            fresh = first_arrivals(valid, self.plays.before(batch), valid.columns)
+            fresh = first_arrivals(valid, self.plays.read(before=batch), valid.columns)
             return fresh.selectExpr("*", f"{in_sample()} AS in_training")
 
         together(
@@ -57,7 +57,7 @@ class DailyCharts(Consumer):
         self.n = n
         self.listeners = self.ledger("listeners", "played_on date, song_id string, msno string, plays bigint")
         self.increments = self.ledger("increments", self.COUNTS)
-        self.charts = self.ledger("charts", f"{self.COUNTS}, rank int, batch string")
+        self.charts = self.ledger("charts", f"{self.COUNTS}, rank int, batch string", revised_by="played_on")
 
     def process(self, rows: DataFrame, batch: str) -> None:
         keys = ["played_on", "song_id", "msno"]
@@ -65,7 +65,7 @@ class DailyCharts(Consumer):
         heard = self.listeners.add(batch, dated.groupBy(*keys).agg(F.expr("count(*) AS plays")))
         in_reach = within_range_of(heard, "played_on")
 
-        newcomers = heard.join(self.listeners.before(batch).where(in_reach), keys, "left_anti")
+        newcomers = heard.join(self.listeners.read(before=batch).where(in_reach), keys, "left_anti")
         new_users = newcomers.selectExpr(*keys, "1L AS users", "0L AS plays")
         gains = new_users.unionByName(heard.selectExpr("*", "0L AS users"))
         self.increments.add(batch, self._add_up(gains))
@@ -74,7 +74,7 @@ class DailyCharts(Consumer):
         self.charts.add(batch, charts.withColumn("batch", F.lit(batch)))
 
     def result(self) -> DataFrame:
-        return newest_revisions(self.charts.read(), "played_on")
+        return self.charts.read().drop("batch")
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:

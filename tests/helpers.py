@@ -18,6 +18,7 @@ from tastemill.jobs.inputs_sql import weighted_pairs_of
 from tastemill.plans.staging import materialize
 from tastemill.sources.tables import small_table
 from tastemill.sources.workspace import Workspace
+from tests.awkward_tables import write_tables
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -101,6 +102,7 @@ def stopping_at(ending: str) -> Iterator[None]:
         if not str(path).endswith(ending):
             return store(workspace, name, table)
         path.mkdir(parents=True, exist_ok=True)
+        (path / "_SUCCESS").unlink(missing_ok=True)
         # Made up for the test: a data file that was cut off.
         (path / "part-00000.parquet").write_text("PAR1")
         raise Stop(ending)
@@ -121,3 +123,10 @@ def vectors_of(frame: DataFrame) -> dict[str, np.ndarray]:
 def assert_same_vectors(actual: Mapping, expected: Mapping, tolerance: float = 1e-9) -> None:
     assert actual.keys() == expected.keys()
     np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), rtol=0, atol=tolerance)
+
+
+def log_folder(folder: Path, listens: list[tuple], new_listens: list[tuple], **tables: list[tuple]) -> str:
+    """A data folder whose logs have one play for each ``msno, song_id, weight``."""
+    logs = {"listens": listens, "new_listens": new_listens}
+    plays = {name: [(user, song, None, weight - 1) for user, song, weight in pairs] for name, pairs in logs.items()}
+    return write_tables(folder, plays | tables)

@@ -3,6 +3,7 @@
 from collections import Counter
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from tastemill.axes import SONG, USER
@@ -19,10 +20,10 @@ from tastemill.jobs import (
 from tastemill.jobs.inputs import log_pairs
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.matrix import Matrix
-from tastemill.operators.similarity import nearest_neighbors, neighbor_table
+from tastemill.operators.similarity import approximate_neighbors, neighbor_table
 from tastemill.operators.sketches import estimate_similar_pairs
 from tastemill.plans.staging import materialize
-from tests.helpers import assert_same_rows, file_times, rows, run_sql, sql_rows
+from tests.helpers import assert_same_rows, file_times, log_folder, rows, run_sql, sql_rows
 
 
 def assert_nearly_all_neighbors(found, data_dir):
@@ -39,12 +40,26 @@ def test_approximate_neighbors_find_nearly_all(spark, large_dir):
     assert_nearly_all_neighbors(rows(neighbors.approx_user_neighbors(spark, large_dir)), large_dir)
 
 
-def test_a_short_shortlist_still_finds_nearly_all(spark, medium_dir):
+def test_treating_most_songs_as_hits_still_finds_nearly_all(spark, medium_dir):
     matrix = Matrix.of(log_pairs(spark, medium_dir))
-    found = neighbor_table(matrix, USER, nearest_neighbors(matrix, USER, 30, crowd_size=40, shortlist=30))
+    found = neighbor_table(matrix, USER, approximate_neighbors(matrix, USER, 30, crowd_size=40))
     assert_nearly_all_neighbors(rows(found.drop("shared")), medium_dir)
 
 
+@pytest.mark.parametrize("users", [8000, 24_000])
+def test_nearly_all_neighbors_are_found_where_hits_dominate(spark, tmp_path, users):
+    rng, popularity, held = np.random.default_rng(users), 1 / np.arange(1, 3001), np.zeros((users, 3000), np.float32)
+    for history in held:
+        history[rng.choice(3000, rng.integers(5, 36), replace=False, p=popularity / popularity.sum())] = 1
+    folder = log_folder(tmp_path, [(str(user), str(song), 1) for user, song in np.argwhere(held)], [])
+    found = neighbors.approx_user_neighbors(spark, folder).where("int(user1) < 500 AND user1 != user2")
+    first, second, reported = map(np.array, zip(*rows(found, "int(user1)", "int(user2)", "similarity")))
+
+    true = held[:500] @ held.T / np.sqrt(np.outer(held[:500].sum(axis=1), held.sum(axis=1)), dtype=float)
+    np.testing.assert_allclose(reported, true[first, second], atol=1e-9)
+    assert (reported >= np.partition(true, -30)[first, -30] - 1e-9).sum() >= 0.9 * 29 * 500
+
+
 def assert_good_estimates(estimates, true):
     reported = {(first, second): similarity for first, second, similarity in estimates}
     assert len(reported) == len(estimates)
@@ -80,15 +95,15 @@ def test_capping_reports_what_each_song_lost(spark, small_dir, workspace):
     assert rows(workspace.read("capped_songs")) == sorted((song, n, n - 30) for song, n in audiences.items() if n > 30)
 
 
-def test_approximate_factor_lists_are_full_and_nearly_the_best(spark, large_dir):
+def test_approximate_factor_lists_are_full_and_the_best_under_both_plans(spark, large_dir):
     model = FactorModel.load(spark, large_dir)
     lowest = dict(rows(model.recommend().where("rank = 20"), "msno", "score"))
-    forced = model.recommend(stretch=factors.APPROXIMATE_STRETCH, broadcast_bytes=0, region_size=64)
+    forced = model.recommend(broadcast_bytes=0, region_size=64)
     for lists in (factors.approx_factor_top_n(spark, large_dir), forced):
         found = rows(model.score(lists.withColumnRenamed("score", "reported")), "msno", "song_id", "reported", "score")
         assert Counter(user for user, _ in {row[:2] for row in found}) == dict.fromkeys(lowest, 20)
         assert all(reported == score for _, _, reported, score in found)
-        assert mean(score >= lowest[user] for user, _, _, score in found) >= 0.9
+        assert all(score >= lowest[user] for user, _, _, score in found)
 
 
 def test_listener_estimates_are_close_and_the_old_log_is_summarised_once(spark, large_dir, workspace):
@@ -107,8 +122,8 @@ def test_percentiles_are_exact_for_a_small_catalog(spark, request, folder):
     assert_same_rows(evaluation.als_percentile_rank(spark, data_dir), exact)
 
 
-def test_percentiles_from_a_sample_of_songs_are_close(spark, large_dir):
+def test_percentiles_from_panels_of_songs_are_close(spark, large_dir):
     model, pairs = FactorModel.load(spark, large_dir), log_pairs(spark, large_dir, "new_listens")
-    exact, sampled = rows(model.percentiles(pairs)), rows(model.percentiles(pairs, sample_size=4000))
+    exact, sampled = rows(model.percentiles(pairs, tolerance=0)), rows(model.percentiles(pairs, tolerance=0.035))
     errors = [abs(true[3] - estimate[3]) for true, estimate in zip(exact, sampled, strict=True)]
     assert 0 < max(errors) <= 0.05 and mean(error <= 0.02 for error in errors) >= 0.99

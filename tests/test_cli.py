@@ -37,6 +37,8 @@ def test_options_follow_the_parameters_of_each_job():
         (factors.als_train, 0),
         (factors.als_warm_start, 0),
         (factors.approx_factor_top_n, 0),
+        (factors.csv_to_factor_model, 0),
+        (factors.promote_als_model, 2),
         (factors.user_taste_segments, 0),
         (live_factors.stream_als_update, 0),
         (neighbors.approx_song_similarity, 0),

@@ -1,15 +1,18 @@
 """Jobs that fit or solve factors, against the same mathematics in NumPy."""
 
+import shutil
 from collections import Counter, defaultdict
+from itertools import islice
+from pathlib import Path
 from statistics import mean, median
 
 import numpy as np
 import pytest
 
 from tastemill.axes import SONG, USER
-from tastemill.jobs import evaluation, evaluation_sql, factors, inputs_sql, tuning
+from tastemill.jobs import evaluation, evaluation_sql, factors, ingestion_sql, inputs_sql, tuning
 from tastemill.operators.als import TrainingSet
-from tastemill.operators.factor_model import FactorModel
+from tastemill.operators.factor_model import AlsSettings, FactorModel
 from tastemill.operators.least_squares import HalfStep
 from tastemill.operators.segments import segment_vectors
 from tastemill.sources.tables import small_table
@@ -42,14 +45,22 @@ def components_as_vectors(frame, key):
     return components
 
 
+def best_songs(users, songs):
+    """Each user with each of their 20 highest-scoring songs, ties to the smaller id."""
+    ids = sorted(songs)
+    matrix = np.array([songs[song] for song in ids])
+    orders = ((user, np.argsort(-np.cumsum(matrix * x, axis=1)[:, -1], kind="stable")) for user, x in users.items())
+    return sorted((user, ids[slot]) for user, order in orders for slot in order[:20])
+
+
 def unseen_precision(users, songs, training, truth):
     """The mean precision, over all users of ``truth``, of 20 songs outside each user's training pairs."""
-    ids, matrix = list(songs), np.array(list(songs.values()))
+    ids, matrix = sorted(songs), np.array([songs[song] for song in sorted(songs)])
     held, true = ({pair[:2] for pair in pairs} for pairs in (training, truth))
     total = 0
     for user, vector in users.items():
-        listed = [ids[slot] for slot in np.argsort(-matrix @ vector)[:200] if (user, ids[slot]) not in held][:20]
-        total += mean((user, song) in true for song in listed)
+        unheard = (ids[slot] for slot in np.argsort(-matrix @ vector, kind="stable") if (user, ids[slot]) not in held)
+        total += mean((user, song) in true for song in islice(unheard, 20))
     return total / len({user for user, _ in true})
 
 
@@ -64,9 +75,67 @@ def test_training_saves_a_good_model_and_replaces_the_previous_one(spark, small_
         assert_same_vectors(vectors_of(side.selectExpr("id", "features AS vector")), vectors_of(saved.vectors(axis)))
 
 
-def test_training_on_very_hot_ids_reaches_the_same_quality(spark, workspace):
-    pairs = brute_force.skewed_pairs(1, weighted=True)
-    assert_good_fit(pairs, TrainingSet.of(pair_table(spark, pairs)).fit(mllib_degree=50).save(workspace))
+def test_hot_ids_and_partitioning_do_not_change_the_fit(spark):
+    pairs = pair_table(spark, brute_force.skewed_pairs(1, weighted=True))
+    whole, sliced = TrainingSet.of(pairs).fit(), TrainingSet.of(pairs.repartition(5), slice_size=20).fit()
+    assert_good_fit(rows(pairs), sliced)
+    assert_same_vectors(vectors_of(sliced.vectors(SONG)), vectors_of(whole.vectors(SONG)))
+
+
+def test_the_previous_model_serves_after_a_stop_during_a_save(spark, awkward_dir, workspace):
+    factors.als_train(spark, awkward_dir, workspace.folder, factors=3, regularization=0.5, iterations=1)
+    before = rows(FactorModel.load(spark, workspace.folder).recommend())
+    with stopping_at("model_songs.parquet"):
+        FactorModel.load(spark, awkward_dir).save(workspace)
+    served = FactorModel.load(spark, workspace.folder)
+    assert served.settings == AlsSettings(3, 0.5, 1) and before and rows(served.recommend()) == before
+
+
+@pytest.mark.parametrize("job", [factors.als_fold_in, factors.als_warm_start])
+def test_saving_into_the_folder_of_the_old_model_leaves_its_files_alone(spark, awkward_dir, tmp_path, job):
+    folder = shutil.copytree(awkward_dir, tmp_path / "data")
+    files = {path: path.read_bytes() for path in folder.iterdir()}
+    assert job(spark, str(folder), str(folder)).count() > 0
+    assert all(path.read_bytes() == content for path, content in files.items())
+    assert "newcomer" in vectors_of(FactorModel.load(spark, str(folder)).vectors(USER))
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_a_model_is_trained_from_csv_files_of_differing_layouts(spark, request, workspace, folder):
+    data_dir = request.getfixturevalue(folder)
+    result = factors.csv_to_factor_model(spark, data_dir, workspace.folder)
+    lines = f"FROM ({ingestion_sql.PARSED_LISTEN_LINES}) WHERE status"
+    pairs = feedback_pairs(data_dir, f"({lines} = 'ok')")
+    assert_good_fit(pairs, FactorModel.load(spark, workspace.folder))
+    weights = Counter(song for _, song, weight in pairs for _ in range(weight))
+    assert dict(rows(result.where("axis = 'song'"), "id", "total_weight")) == weights
+    assert rows(workspace.read("quarantine"), "status") == sorted(sql_rows(f"SELECT status {lines} != 'ok'", data_dir))
+
+
+def test_the_more_precise_model_is_published_and_the_saved_one_wins_a_tie(spark, medium_dir, workspace):
+    heard = sql_rows(inputs_sql.pairs_of("listens"), medium_dir)
+    truth = set(sql_rows(inputs_sql.pairs_of("new_listens"), medium_dir)) - set(heard)
+
+    def precision(folder):
+        model = FactorModel.load(spark, folder)
+        return unseen_precision(vectors_of(model.vectors(USER)), vectors_of(model.vectors(SONG)), heard, truth)
+
+    saved, retrained = factors.promote_als_model(spark, medium_dir, workspace.folder).collect()
+    assert saved.mean_precision == pytest.approx(precision(medium_dir))
+    fits = (brute_force.fit_factors(feedback_pairs(medium_dir), seed) for seed in range(3))
+    assert retrained.mean_precision == pytest.approx(median(unseen_precision(*fit, heard, truth) for fit in fits), 0.2)
+    assert retrained.published == (retrained.mean_precision > saved.mean_precision) != saved.published
+    assert precision(workspace.folder) == pytest.approx(max(saved.mean_precision, retrained.mean_precision))
+
+    again = factors.promote_als_model(spark, medium_dir, model_dir=workspace.path("retrained"))
+    assert rows(again, "model", "hits", "published") == [("retrained", retrained.hits, 0), ("saved", retrained.hits, 1)]
+
+
+def test_retrained_lists_hold_as_many_heard_songs_as_an_independent_fit(spark, medium_dir):
+    pairs, named = feedback_pairs(medium_dir), dict(sql_rows(inputs_sql.NAMES, medium_dir))
+    held = {pair[:2] for pair in pairs}
+    independent = mean(pair in held for pair in best_songs(*brute_force.fit_factors(pairs, 3)) if pair[1] in named)
+    assert factors.als_retrain_recommend(spark, medium_dir).selectExpr("avg(int(held))").first()[0] >= 0.9 * independent
 
 
 @pytest.mark.parametrize("slice_size", [3, 1000])
@@ -113,9 +182,10 @@ def test_fold_in_solves_new_users_and_leaves_saved_ones_alone(spark, request, wo
 def test_warm_start_is_exact_and_resumes_after_a_stop(spark, awkward_dir, workspace):
     with stopping_at("iteration_3_songs"):
         factors.als_warm_start(spark, awkward_dir, workspace.folder)
-    finished = file_times(workspace.path("progress/iteration_3_users"))
+    (last_step,) = Path(workspace.folder).glob("progress/*/iteration_3_users")
+    finished = file_times(last_step)
     result = factors.als_warm_start(spark, awkward_dir, workspace.folder)
-    assert finished and file_times(workspace.path("progress/iteration_3_users")) == finished
+    assert finished and file_times(last_step) == finished
 
     pairs = feedback_pairs(awkward_dir, inputs_sql.BOTH_LOGS)
     saved = vectors_of(FactorModel.load(spark, awkward_dir).vectors(SONG))
@@ -128,7 +198,8 @@ def test_warm_start_is_exact_and_resumes_after_a_stop(spark, awkward_dir, worksp
 
 def test_cohort_precision_is_that_of_the_saved_model(spark, medium_dir, workspace):
     result = rows(evaluation.evaluate_als(spark, medium_dir, workspace.folder))
-    lists = rows(FactorModel.load(spark, workspace.folder).recommend(), "msno", "song_id")
+    saved = FactorModel.load(spark, workspace.folder)
+    lists = best_songs(vectors_of(saved.vectors(USER)), vectors_of(saved.vectors(SONG)))
     assert rows(factors.als_top_n(spark, medium_dir), "msno", "song_id") == lists
     truth = {pair[:2] for pair in sql_rows(inputs_sql.pairs_of("listens"), medium_dir)}
     listed, hits = Counter(user for user, _ in lists), Counter(pair[0] for pair in lists if pair in truth)
@@ -136,6 +207,10 @@ def test_cohort_precision_is_that_of_the_saved_model(spark, medium_dir, workspac
     overall = pytest.approx(mean(hits[user] / 20 for _, user in cohort))
     assert result == [(draw, user, listed[user], hits[user] / 20, overall) for draw, user in cohort]
 
+    training = feedback_pairs(medium_dir, f"(FROM listens WHERE {inputs_sql.IN_TRAINING})")
+    independent = Counter(pair[0] for pair in best_songs(*brute_force.fit_factors(training, 5)) if pair in truth)
+    assert result[0][-1] >= 0.6 * mean(independent[user] / 20 for _, user in cohort)
+
 
 def test_tuning_agrees_with_independent_fits_and_saves_the_best(spark, medium_dir, workspace):
     report = tuning.als_tune(spark, medium_dir, workspace.folder).collect()

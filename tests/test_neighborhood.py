@@ -1,6 +1,7 @@
 """User-based and item-based lists, popularity lists and the neighbour graph."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.axes import SONG, USER
 from tastemill.jobs import recommendations
@@ -10,10 +11,11 @@ from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighbor_graph import connected_components
 from tastemill.operators.neighborhood import MODELS, NeighborModel
 from tastemill.operators.popularity import popular_lists
+from tastemill.operators.voting import join_by_user
 from tastemill.plans.staging import materialize
 from tastemill.sources.tables import read_table, small_table
 from tests import brute_force
-from tests.helpers import executed_plan, file_times, pair_table, rows, stopping_at
+from tests.helpers import executed_plan, file_times, pair_table, rows, session_settings, stopping_at
 
 TRAINING = [(*pair, 1) for pair in ("Ap", "Aq", "Bp", "Bq", "Br", "Cp", "Cr", "Cs", "Dt")]
 HELD_OUT = [(*pair, 1) for pair in ("Ar", "Cq", "Es")]
@@ -75,12 +77,19 @@ def test_a_stored_model_serves_one_user_or_a_table_of_users(spark, small_dir, wo
     assert file_times(workspace.folder) == written
 
 
-def test_a_half_replaced_model_is_not_served(spark, small_dir, awkward_dir, workspace):
-    recommendations.item_cf_recommend(spark, small_dir, workspace.folder)
+def test_the_previous_model_serves_after_a_stop_during_a_refit(spark, small_dir, awkward_dir, workspace):
+    before = rows(recommendations.item_cf_recommend(spark, small_dir, workspace.folder))
     with stopping_at("cells"):
         recommendations.item_cf_recommend(spark, awkward_dir, workspace.folder)
-    with pytest.raises(RuntimeError, match="half replaced"):
-        recommendations.item_cf_recommend(spark, awkward_dir, workspace.folder, refit=False)
+    assert rows(recommendations.item_cf_recommend(spark, small_dir, workspace.folder, refit=False)) == before
+
+
+def test_a_venue_is_spread_over_tasks_without_adaptive_execution(spark):
+    songs = spark.range(200_000).selectExpr("0L AS user", "200000L AS degree", "id AS song")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_by_user(materialize(songs), materialize(songs.drop("song").limit(1)))
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200_000 and max(per_task) < 50_000
 
 
 def test_every_request_is_answered_or_has_a_reason(spark, awkward_dir, workspace):

@@ -14,7 +14,7 @@ from tastemill.jobs.inputs import log_pairs
 from tastemill.operators.catalog import attach_names
 from tastemill.operators.dictionaries import build_dictionary
 from tastemill.operators.interactions import of_users
-from tastemill.plans.joins import leading_rows, tiled_join
+from tastemill.plans.joins import leading_rows, salted_lookup, tiled_join
 from tastemill.plans.parallel import together
 from tastemill.plans.ranking import hash_sample, number_groups, top_k
 from tastemill.plans.staging import SHARED_FOLDER_SETTING, materialize, materialize_all, scratch_scope, shared_folder
@@ -53,6 +53,15 @@ def test_a_tiled_join_spreads_one_hot_key_evenly(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_a_salted_lookup_spreads_one_hot_key_without_adaptive_execution(spark):
+    facts = spark.range(60_000).selectExpr("if(id < 50000, 0, id) AS key", "id")
+    dimension = spark.range(0, 60_000, 2).selectExpr("id AS key", "true AS found")
+    with session_settings(spark, SENSITIVE_TO_SKEW | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(facts, dimension, "key", "id", "left").groupBy(F.spark_partition_id())
+        _, per_task, found = zip(*joined.agg(F.count("*"), F.count("found")).collect())
+    assert (sum(per_task), sum(found)) == (60_000, 55_000) and max(per_task) < 12_000
+
+
 def test_leading_rows_end_exactly_at_each_depth(spark):
     depths = [-1, 0, 1, 32, 33, 64, 65, 2**31 - 1]
     takers = small_table(spark, list(zip(depths, depths)), "taker int, depth int")

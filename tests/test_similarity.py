@@ -1,13 +1,16 @@
 """Cosine search gives the brute-force answer whichever of its plans runs."""
 
+import random
+
 import pytest
 
 from tastemill.axes import SONG, USER
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.refresh import NeighborIndex
 from tastemill.operators.similarity import nearest_neighbors, neighbor_table, similar_pairs, with_ids
-from tastemill.operators.staged_matrix import cosine_matrix
+from tastemill.operators.staged_matrix import cosine_matrix, normalize
 from tastemill.plans.staging import materialize
+from tastemill.sources.tables import small_table
 from tests import brute_force
 from tests.helpers import file_times, pair_table, rows, stopping_at
 
@@ -72,6 +75,21 @@ def test_the_whole_cosine_matrix_works_for_users_too(spark):
     assert rows(cosines.drop("shared")) == [(a, b, pytest.approx(cosine, abs=1e-9)) for a, b, cosine, _ in everything]
 
 
+@pytest.mark.parametrize("weight", [5e-324, 1e-200, 1e200, 1.7e308])
+def test_extreme_weights_neither_underflow_nor_overflow(spark, weight):
+    records = [(0, 0, weight), (1, 0, weight), (1, 1, weight), (2, 1, weight)]
+    cells = small_table(spark, records, "user_index int, song_index int, obs double")
+    assert rows(normalize(cells, USER), "round(by_user * by_user, 9)") == [(0.5,), (0.5,), (1,), (1,)]
+    assert rows(cosine_matrix(cells, SONG).where("song1 < song2"), "round(similarity, 9)") == [(0.5,)]
+
+
+def test_fractional_weights_pass_through_the_bounds_on_crowds(spark):
+    rng = random.Random(1)
+    pairs = [(*pair[:2], rng.choice([1.0, 1.25, 1.5, 3.75])) for pair in brute_force.skewed_pairs(1)]
+    matrix = Matrix.of(small_table(spark, pairs, "msno string, song_id string, weight double"))
+    assert found_neighbors(matrix, USER, 5, crowd_size=8) == true_neighbors(pairs, USER, 5)
+
+
 def test_a_song_held_by_everyone_is_not_expanded_into_pairs(spark):
     """A self-join would produce ten billion rows here."""
     users = spark.range(100_000).selectExpr("lpad(id, 6, '0') AS msno", "id")

@@ -5,33 +5,32 @@ from pathlib import Path
 
 import pytest
 
-from tastemill.axes import AXES
 from tastemill.jobs import (
+    evaluation,
     evaluation_sql,
     ingestion,
     ingestion_sql,
+    neighbors,
+    neighbors_sql,
     preparation,
     rebuild,
     rebuild_sql,
     recommendations,
     staged,
 )
-from tastemill.jobs.inputs import log_pairs
-from tastemill.jobs.inputs_sql import BOTH_LOGS, pairs_of, user_based_lists
-from tastemill.operators.dictionaries import extend_dictionary
 from tastemill.operators.interactions import BadRowsError
 from tastemill.operators.upserts import PairTable
-from tastemill.sources.changing_tables import PublishedTable
-from tastemill.sources.csv_folders import EXACT_READING, read_csv_columns
+from tastemill.sources.csv_folders import EXACT_DIALECT, read_csv_columns, read_lines
 from tastemill.sources.tables import read_table
-from tests.helpers import assert_same_rows, file_times, rows, run_sql, sql_rows, stopping_at
+from tests.awkward_tables import write_tables
+from tests.helpers import assert_same_rows, file_times, rows, run_sql, session_settings, sql_rows, stopping_at
 
 
 def test_preparation_replaces_its_earlier_output(spark, small_dir, awkward_dir, workspace):
     preparation.prepare_dataset(spark, small_dir, workspace.folder)
     indexed = preparation.prepare_dataset(spark, awkward_dir, workspace.folder)
     sample_path = workspace.path("training_sample")
-    sample = read_csv_columns(spark, sample_path, "song_id string, user_index int", **EXACT_READING)
+    sample = read_csv_columns(spark, sample_path, "song_id string, user_index int", **EXACT_DIALECT)
     assert rows(sample) == rows(indexed.where("in_training"), "song_id", "user_index")
     users = rows(indexed.select("msno", "user_index").distinct())
     assert rows(workspace.read("user_dictionary").drop("pairs")) == users
@@ -43,12 +42,42 @@ def test_preparation_replaces_its_earlier_output(spark, small_dir, awkward_dir,
     assert rows(workspace.read("feedback_report")) == [(training_pairs, training_pairs - weighted.count())]
 
 
-def test_extending_dictionaries_twice_adds_nothing(spark, awkward_dir, workspace):
-    preparation.extend_dictionaries(spark, awkward_dir, workspace.folder)
-    for axis in AXES:
-        stored = workspace.read(f"{axis.name}_dictionary")
-        again = extend_dictionary(stored, log_pairs(spark, awkward_dir, "new_listens"), axis)
-        assert rows(again) == rows(stored, axis.id_column, axis.index_column, "false")
+@pytest.mark.parametrize(
+    ("export", "statement", "serve"),
+    [
+        (neighbors.user_neighbors, neighbors_sql.USER_NEIGHBORS, recommendations.user_cf_recommend),
+        (neighbors.song_neighbors, neighbors_sql.SONG_NEIGHBORS, recommendations.item_cf_recommend),
+    ],
+    ids=["users", "songs"],
+)
+def test_exported_neighbors_replace_earlier_ones_and_serve_like_a_refit(
+    spark, small_dir, awkward_dir, workspace, export, statement, serve
+):
+    export(spark, small_dir, workspace.folder)
+    assert_same_rows(export(spark, awkward_dir, workspace.folder), run_sql(statement, awkward_dir))
+    assert_same_rows(serve(spark, awkward_dir, neighbors_dir=workspace.folder), serve(spark, awkward_dir))
+
+
+def test_exported_neighbors_are_evaluated_like_fitted_ones(spark, medium_dir, workspace):
+    for export in (neighbors.user_neighbors, neighbors.song_neighbors):
+        export(spark, medium_dir, workspace.folder, sample=True)
+    measured = evaluation.evaluate_cf(spark, medium_dir, neighbors_dir=workspace.folder)
+    assert_same_rows(measured, run_sql(evaluation_sql.COHORT_PRECISION, medium_dir))
+
+
+def test_neighbors_written_elsewhere_serve_a_user_by_index(spark, tmp_path):
+    tables = {
+        "staged_cells": [("0", "0", "1"), ("1.0", "1", "2"), ("2", "0", "1")],
+        "model_songs": [(index, f"s{index}") for index in range(3)],
+        "song_catalog": [("s1", "One"), ("s2", "Never played")],
+    }
+    (tmp_path / "users.csv").write_text("user1,user2,similarity,row\n0.0,1.0,5.0E-4,1\n2,1,0.5,1\n0,9,0.1,2\n")
+    (tmp_path / "songs.csv").write_text("row,similarity,song2,song1\r\n1,0.75,2,0\r\n1,0.75,2,0\r\n2,0,1,0\r\n")
+    folders = (write_tables(tmp_path / "data", tables), str(tmp_path / "users.csv"), str(tmp_path / "songs.csv"))
+    assert rows(staged.recommend_by_index(spark, *folders, users=0)) == [
+        ("item_cf", 0, 2, "s2", "Never played", 0.75, 1),
+        ("user_cf", 0, 1, "s1", "One", 0.0005, 1),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -106,18 +135,6 @@ def test_merging_the_same_catalog_files_again_alters_no_name(spark, awkward_dir,
     assert rows(ingestion.upsert_catalog(spark, awkward_dir, workspace.folder)) == first
 
 
-def test_readers_see_the_old_lists_until_the_new_ones_are_whole(spark, small_dir, workspace):
-    def lists_from(log):
-        return run_sql(f"SELECT msno, song_id, rank FROM {user_based_lists(pairs_of(log))}", small_dir)
-
-    published = PublishedTable(workspace.child("lists"))
-    with stopping_at("lists/0000000002"):
-        recommendations.refresh_user_cf_lists(spark, small_dir, workspace.folder)
-    assert_same_rows(published.read(), lists_from("listens"))
-    recommendations.refresh_user_cf_lists(spark, small_dir, workspace.folder)
-    assert_same_rows(published.read(), lists_from(BOTH_LOGS))
-
-
 def test_the_csv_chain_resumes_without_redoing_finished_stages(spark, awkward_dir, workspace):
     with stopping_at("song_neighbors"):
         rebuild.csv_to_recommendations(spark, awkward_dir, workspace.folder)
@@ -128,6 +145,14 @@ def test_the_csv_chain_resumes_without_redoing_finished_stages(spark, awkward_di
     assert finished.items() < file_times(workspace.folder).items()
 
 
+@pytest.mark.parametrize("job", [rebuild.csv_to_recommendations, rebuild.rebuild_all_models])
+def test_a_chain_does_not_resume_on_a_changed_log(spark, small_dir, awkward_dir, workspace, job):
+    with stopping_at("pairs"):
+        job(spark, small_dir, workspace.folder)
+    with pytest.raises(ValueError, match="other input"):
+        job(spark, awkward_dir, workspace.folder)
+
+
 def test_the_full_rebuild_resumes_and_reports_all_three_models(spark, medium_dir, workspace):
     with stopping_at("factor_lists"):
         rebuild.rebuild_all_models(spark, medium_dir, workspace.folder)
@@ -144,5 +169,16 @@ def test_the_full_rebuild_resumes_and_reports_all_three_models(spark, medium_dir
 
 def test_foreign_csv_files_are_read_by_header_name(spark, tmp_path: Path):
     (tmp_path / "stage.csv").write_text('note,similarity,row\n"say ""hi"", twice",5.0E-4,12.0\n,0.9,7\n')
+    (tmp_path / "other.csv").write_bytes(b'\xef\xbb\xbfrow,extra,"similarity",note\r\n1,x,0.5,"two\nlines"\r\n')
     stage = read_csv_columns(spark, str(tmp_path), "row int, similarity double, note string")
-    assert rows(stage) == [(7, 0.9, None), (12, 0.0005, 'say "hi", twice')]
+    assert rows(stage) == [(1, 0.5, "two\nlines"), (7, 0.9, None), (12, 0.0005, 'say "hi", twice')]
+    with pytest.raises(ValueError, match="stage.csv"):
+        read_csv_columns(spark, str(tmp_path), "extra string")
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    for name in ("first.csv", "second.csv"):
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 3001)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        lines = read_lines(spark, str(tmp_path))
+    assert rows(lines, "count_if(line = string(line_no))", "count(DISTINCT file_id)") == [(6000, 2)]

@@ -4,6 +4,7 @@ import pytest
 
 from tastemill.axes import SONG, USER
 from tastemill.operators.factor_model import FactorModel
+from tastemill.sources import changing_tables
 from tastemill.sources.tables import read_table
 from tastemill.streaming import live_factors, live_factors_sql, plays, plays_sql
 from tastemill.streaming.replay import replay
@@ -13,6 +14,11 @@ from tests.helpers import assert_same_rows, assert_same_vectors, feedback_pairs,
 SECOND_BATCH = "0000000001"
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr(changing_tables, "LOOSE_ENTRIES", 2)
+
+
 @pytest.fixture
 def shuffled(spark, awkward_dir, workspace):
     """Streams a table in four batches of random rows, so that repeats and late rows cross batch boundaries."""
@@ -50,7 +56,7 @@ def test_late_plays_revise_their_day(awkward_dir, workspace, shuffled):
 
 def test_song_neighbors_follow_the_stream(awkward_dir, workspace, shuffled):
     consumer = drain_with_a_stop(lambda: plays.LiveSongNeighbors(workspace), shuffled("new_listens"), "neighbors")
-    assert len(consumer.index.versions()) == 4
+    assert consumer.index.versions() == 4
     assert_same_rows(consumer.result(), run_sql(plays_sql.WEEKLY_SONG_NEIGHBORS, awkward_dir))
 
 
