@@ -1,4 +1,4 @@
-"""A Spark session with the settings the jobs are tuned for. Any other session works too."""
+"""A Spark session with the settings the jobs are tuned for. Other sessions give the same results."""
 
 from __future__ import annotations
 
