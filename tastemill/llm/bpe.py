@@ -28,24 +28,29 @@ VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 BYTE_OF_LETTER = {chr(byte): byte for byte in VISIBLE_BYTES} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(VISIBLE_BYTES)))
 }
+TEXT_BYTES_PER_SLICE = 1 << 20
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, *, decoded: bool = False) -> DataFrame:
     """``doc_id, n_tokens, token_ids`` for every row, repeated ones included.
 
     A null or empty text has no tokens. No special tokens are added, but one that is spelled out in a
-    text gets its id. The tokenizer must be a byte-level BPE, with or without word ends.
+    text gets its id. The tokenizer must be a byte-level BPE, with or without word ends. With ``decoded``,
+    the same pass also adds the column of ``decode``.
     """
-    definition = _checked_definition(tokenizer_file)
-    encoder = once_per_worker(docs.sparkSession, lambda: ChunkTranslator(SpeculativeEncoder(definition)))
+    spark, definition = docs.sparkSession, _checked_definition(tokenizer_file)
+    tools = once_per_worker(spark, lambda: (ChunkTranslator(SpeculativeEncoder(definition)), Decoder(definition)))
 
-    def compute(texts: pa.Array) -> tuple:
-        ids, bounds = encoder().by_text(texts)
-        return np.diff(bounds), packed(ids, bounds)
+    def compute(texts: pa.Array) -> list:
+        encoder, decoder = tools()
+        ids, bounds = encoder.by_text(texts)
+        token_ids = packed(ids, bounds)
+        return [np.diff(bounds), token_ids, *([decoder(token_ids)] if decoded else [])]
 
-    return map_column(docs.select(doc_id(), text_bytes()), "text", compute, "n_tokens bigint, token_ids binary")
+    schema = "n_tokens bigint, token_ids binary" + (", decoded string" if decoded else "")
+    return map_column(docs.select(doc_id(), text_bytes()), "text", compute, schema, size=TEXT_BYTES_PER_SLICE)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tastemill.llm.batches import flat, packed
+from tastemill.llm.batches import bounds_of, flat, packed
 
-REMEMBERED_CHUNKS = 1 << 19
-REMEMBERED_LENGTH = 48
+CACHE_SLOTS = 3 << 19
+KEY_BYTES = 24
+# Arbitrary odd numbers, one for each eight bytes of a key.
+KEY_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 CHUNKS_PER_CALL = 4096
 
 # The bytes with which a white-space character can begin in UTF-8.
 OPENS_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+IS_STOP = np.isin(np.arange(256), list(b".,"))
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """Texts cut before the last ASCII white-space character ahead of each word.
+    """Texts cut before the last ASCII white-space character ahead of each word, and before a comma or full
+    stop that ends a word.
 
     The chunks of a text add up to that text. Chunk ``i`` is ``distinct[codes[i]]``, and text ``t`` has
     the chunks from ``bounds[t]`` to ``bounds[t + 1]``.
     """
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: pa.Array
     bounds: np.ndarray
 
@@ -36,31 +43,29 @@ class Chunks:
         spaces = np.flatnonzero((data[:-1] == 32) | (data[:-1] - np.uint8(9) < 5))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = ~OPENS_SPACE[data[1:][spaces]]
+        endings = spaces[np.searchsorted(spaces, 2) :] - 1
+        stops = endings[IS_STOP[data[endings]]]
+        is_cut[stops] = IS_LETTER[data[stops - 1]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded = packed(data, cuts).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, encoded.indices, np.searchsorted(cuts, text_bounds))
+        return cls(encoded.dictionary, encoded.indices, np.searchsorted(cuts, text_bounds))
 
 
-@dataclass
 class ChunkTranslator:
-    """Applies ``translate``, which gives each chunk's numbers as bytes, and remembers a bounded set of answers.
+    """Applies ``translate``, which gives each chunk's numbers as bytes, behind a cache of fixed size.
 
-    When ``recent`` is full it becomes ``older``, and an answer moves back when it is needed again.
+    A chunk's hash picks the one slot in which it may be cached. Only chunks shorter than ``KEY_BYTES``
+    with answers shorter than ``answer_bytes`` are.
     """
 
-    translate: Callable[[list[str]], Iterable[bytes]]
-    dtype: str = "<u4"
-    recent: dict[bytes, bytes] = field(default_factory=dict)
-    older: dict[bytes, bytes] = field(default_factory=dict)
+    def __init__(self, translate: Callable[[list[str]], Iterable[bytes]], dtype: str = "<u4", answer_bytes: int = 32):
+        self.translate, self.dtype, self.answer_bytes = translate, dtype, answer_bytes
+        self.cache = np.zeros((CACHE_SLOTS, KEY_BYTES + answer_bytes), np.uint8)
 
     def by_chunk(self, chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all chunks, end to end, and the bounds of each chunk's."""
-        if len(self.recent) > REMEMBERED_CHUNKS:
-            self.recent, self.older = {}, self.recent
-        answers = _filled(self.recent, chunks.distinct, self._recall)
-        return flat(pa.array(answers, pa.large_binary()).take(chunks.codes), self.dtype)
+        return flat(self._answers(chunks.distinct).take(chunks.codes), self.dtype)
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts, end to end, and the bounds of each text's."""
@@ -68,18 +73,34 @@ class ChunkTranslator:
         numbers, bounds = self.by_chunk(chunks)
         return numbers, bounds[chunks.bounds]
 
-    def _recall(self, chunks: list[bytes]) -> list[bytes]:
-        answers = _filled(self.older, chunks, lambda new: self.translate([own.decode(errors="replace") for own in new]))
-        self.recent.update(entry for entry in zip(chunks, answers) if len(entry[0]) <= REMEMBERED_LENGTH)
-        return answers
-
-
-def _filled(known: dict[bytes, bytes], chunks: list[bytes], find: Callable[[list], Iterable[bytes]]) -> list[bytes]:
-    """The ``known`` answer for each chunk, or else the one that ``find`` gives."""
-    answers = list(map(known.get, chunks))
-    unknown = [place for place, answer in enumerate(answers) if answer is None]
-    for first in range(0, len(unknown), CHUNKS_PER_CALL):
-        places = unknown[first : first + CHUNKS_PER_CALL]
-        for place, answer in zip(places, find([chunks[place] for place in places]), strict=True):
-            answers[place] = answer
-    return answers
+    def _answers(self, chunks: pa.Array) -> pa.Array:
+        keys = _padded(chunks, KEY_BYTES)
+        slots = (keys.view(np.uint64) @ KEY_MULTIPLIERS >> 32) * len(self.cache) >> 32
+        entries = self.cache[slots]
+        known = (entries[:, :KEY_BYTES] == keys).all(axis=1) & (keys[:, -1] > 0)
+
+        new = np.flatnonzero(~known)
+        texts = [chunk.decode(errors="replace") for chunk in chunks.take(new).to_numpy(zero_copy_only=False)]
+        calls = (texts[first : first + CHUNKS_PER_CALL] for first in range(0, len(new), CHUNKS_PER_CALL))
+        fresh = pa.array([answer for call in calls for answer in self.translate(call)], pa.large_binary())
+        rows = np.hstack([keys[new], _padded(fresh, self.answer_bytes)])
+        fits = (rows[:, KEY_BYTES - 1] > 0) & (rows[:, -1] > 0)
+        self.cache[slots[new[fits]]] = rows[fits]
+
+        places = np.where(known, len(new) + np.cumsum(known), np.cumsum(~known)) - 1
+        return pa.concat_arrays([fresh, _unpadded(entries[known, KEY_BYTES:])]).take(places)
+
+
+def _padded(values: pa.Array, width: int) -> np.ndarray:
+    """Binary values as rows of ``width`` bytes. The last is the length plus one, or 0 if the value is too long."""
+    data, bounds = flat(values)
+    lengths = np.minimum(np.diff(bounds), width).astype(np.uint8)
+    rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[bounds[:-1]]
+    rows *= np.arange(width, dtype=np.uint8) < lengths[:, None]
+    rows[:, -1] = (lengths + 1) % (width + 1)
+    return rows
+
+
+def _unpadded(rows: np.ndarray) -> pa.Array:
+    lengths = rows[:, -1] - 1
+    return packed(rows[np.arange(rows.shape[1], dtype=np.uint8) < lengths[:, None]], bounds_of(lengths))

@@ -112,7 +112,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str = WORD_TOKENIZER) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer_file), tokenizer_file)
+    decoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer_file, decoded=True)
     return decoded.selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )

@@ -127,7 +127,8 @@ def _token_spans(mapper: ChunkTranslator, texts: pa.Array) -> tuple[Spans, np.nd
     """Token spans and text bounds in the characters of all texts laid end to end, and each text's token count."""
     chunks = Chunks.of(texts)
     offsets, bounds = mapper.by_chunk(chunks)
-    lengths = np.array([len(chunk.decode(errors="replace")) for chunk in chunks.distinct], np.int64)
+    distinct = chunks.distinct.to_numpy(zero_copy_only=False)
+    lengths = np.array([len(chunk.decode(errors="replace")) for chunk in distinct], np.int64)
     chunk_starts = bounds_of(lengths[chunks.codes.to_numpy()])
     shift = np.repeat(chunk_starts[:-1], np.diff(bounds) // 2)
     spans = offsets[0::2] + shift, offsets[1::2] + shift

@@ -72,7 +72,7 @@ def offset_mapper(definition: str) -> ChunkTranslator:
         spans = np.delete(spans, separators, axis=0) - chunk_starts[:, None]
         return packed(spans.ravel(), 2 * bounds).to_numpy(zero_copy_only=False).tolist()
 
-    return ChunkTranslator(translate)
+    return ChunkTranslator(translate, answer_bytes=65)
 
 
 def as_id_array(token_ids: Column | str) -> Column:

@@ -121,7 +121,7 @@ class Scorer:
     """Runs a model's grammar over the clauses of texts."""
 
     def __init__(self, lexicon: Lexicon, weights: Weights, curve: tuple[float, ...]):
-        self.lexicon = ChunkTranslator(partial(map, lexicon.classify), "u1")
+        self.lexicon = ChunkTranslator(partial(map, lexicon.classify), "u1", answer_bytes=8)
         self.grammar, self.curve = clause_grammar(weights), np.array(curve)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, ...]:

@@ -41,6 +41,7 @@ def test_odd_documents_encode_and_decode_as_in_the_library(spark, file, tools):
     encoded = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in ODD_DOCS]
     expected = [(doc_id, len(ids), ids, library.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded]
     decoded = bpe.decode(bpe.encode(documents(spark, ODD_DOCS), file), file)
+    assert rows(bpe.encode(documents(spark, ODD_DOCS), file, decoded=True)) == rows(decoded)
     assert rows(decoded.withColumn("token_ids", as_id_array("token_ids"))) == in_order(expected)
 
 
@@ -81,11 +82,12 @@ def test_verification_agrees_with_merging_under_random_vocabularies(seed):
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(chunks, "REMEMBERED_CHUNKS", 50)
+    monkeypatch.setattr(chunks, "CACHE_SLOTS", 50)
     translator = ChunkTranslator(lambda pieces: [piece.encode() for piece in pieces], "u1")
     for seed in range(10):
-        assert translator.by_text(pa.array([prose(seed, 60)]))[0].tobytes() == prose(seed, 60).encode()
-    assert len(translator.recent) + len(translator.older) < 250
+        text = " ".join([prose(seed % 3, 60), *("\0" * length for length in range(40))])
+        assert translator.by_text(pa.array([text]))[0].tobytes() == text.encode()
+    assert len(translator.cache) == 50
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
