@@ -43,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document its packed ``token_ids``, none for a null text, and a digest of what they decode to."""
-    decoded = bpe.decode(bpe.encode(docs, WORD_TOKENIZER), WORD_TOKENIZER)
+    decoded = bpe.encode(docs, WORD_TOKENIZER, decoded=True)
     return decoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
