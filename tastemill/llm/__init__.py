@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-Documents are DataFrames with ``doc_id`` and ``text``. Operators read only the columns they name, so
+Documents are DataFrames with an integer ``doc_id`` and a ``text``. Operators read only the columns they name, so
 further columns may have any name. Ids need not be unique or present: every row counts as a document.
 ``queries`` applies each operator to the tables of a data folder.
 """

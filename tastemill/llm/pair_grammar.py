@@ -12,7 +12,7 @@ from tastemill.llm.batches import bounds_of
 
 # A rule is stored as two symbols and a length, so it pays off from its fourth use.
 FEWEST_USES = 4
-# Rounds end once one shortens the sequence by less than this share.
+# Passes end once one shortens the sequence by less than this share.
 LEAST_GAIN = 0.02
 
 MAGIC = b"RPG1"
@@ -36,9 +36,9 @@ class PairGrammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> PairGrammar:
-        """Replace frequent pairs by new symbols, round after round.
+        """Replace frequent pairs by new symbols, pass after pass.
 
-        One round replaces every occurrence that is more frequent than the two pairs it overlaps, which
+        One pass replaces every occurrence that is more frequent than the two pairs it overlaps, which
         are the occurrences that taking the most frequent pair first would reach intact.
         """
         sequence = ids.astype(np.uint32)
