@@ -124,6 +124,6 @@ def test_percentiles_are_exact_for_a_small_catalog(spark, request, folder):
 
 def test_percentiles_from_panels_of_songs_are_close(spark, large_dir):
     model, pairs = FactorModel.load(spark, large_dir), log_pairs(spark, large_dir, "new_listens")
-    exact, sampled = rows(model.percentiles(pairs, tolerance=0)), rows(model.percentiles(pairs, tolerance=0.035))
+    exact, sampled = rows(model.percentiles(pairs, tolerance=0)), rows(model.percentiles(pairs, tolerance=0.04))
     errors = [abs(true[3] - estimate[3]) for true, estimate in zip(exact, sampled, strict=True)]
     assert 0 < max(errors) <= 0.05 and mean(error <= 0.02 for error in errors) >= 0.99

@@ -1,5 +1,7 @@
 """Broadcast and partitioned searches both equal scoring every query against every target."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -65,3 +67,12 @@ def test_partitioned_search_serves_the_saved_model(spark, medium_dir):
 def test_partitioned_search_takes_an_empty_batch_of_queries(spark):
     table = vector_table(spark, odd_vectors(np.random.default_rng(1), 200), np.ones(200))
     assert index_vectors(table, SIZE, **PARTITIONED).search(table.where("id = 'nobody'")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
+def test_similar_songs_skip_most_pairs_even_in_a_small_catalog(spark, request, folder):
+    model = FactorModel.load(spark, request.getfixturevalue(folder))
+    with mock.patch.object(PartitionedIndex, "_visit", autospec=True, side_effect=PartitionedIndex._visit) as visit:
+        model.similar(SONG)
+    scored = sum(call.args[1].join(call.args[2], "region").count() for call in visit.call_args_list)
+    assert 0 < scored < model.directions(SONG).count() ** 2 / 2
