@@ -34,7 +34,6 @@ END_TOKEN = ""
 TRAINING_PIECE = 512
 TOKENS_PER_TRAINING_TASK = 8_000_000
 SYMBOL_BYTES_PER_STEP = 1 << 20
-TEXT_BYTES_PER_STEP = 8 << 20
 STAY_PROBABILITY = 0.95
 
 
@@ -53,7 +52,11 @@ class Vocabulary:
         partial_counts = texts.select("text").mapInArrow(_count_tokens, "word string, count bigint")
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
         tokens, distinct = counts.selectExpr("nvl(sum(count), 0)", "count(*)").first()
-        top = counts.orderBy(F.desc("count"), "word").limit(own_symbols).toArrow()
+        # A histogram of the counts tells which words can be among the most frequent, so that only those are merged.
+        histogram = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(own_symbols).toArrow()
+        levels, words = (column.to_numpy() for column in histogram.columns)
+        least = int(levels[np.cumsum(words) >= own_symbols].max(initial=0))
+        top = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(own_symbols).toArrow()
         return cls(counts, tokens, distinct, top["word"].combine_chunks(), top["count"].to_numpy())
 
     @property
@@ -91,7 +94,7 @@ def score_documents(
 
     # Texts of like length advance through the recursion together.
     by_length = encoded.drop("rare").sortWithinPartitions("n_tokens")
-    scored = map_column(by_length, "symbols", likelihoods, "symbol_score double")
+    scored = map_column(by_length, "symbols", likelihoods, "symbol_score double", size=2 * SYMBOL_BYTES_PER_STEP)
     rare = encoded.select("row", F.explode("rare").alias("word")).join(vocabulary.counts, "word").groupBy("row")
     rare = rare.agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
     total = math.log10(vocabulary.tokens + vocabulary.distinct + 1)
@@ -126,7 +129,7 @@ def encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return np.diff(bounds), np.diff(rare_bounds), logs, packed(symbols, bounds), rare
 
     schema = "n_tokens bigint, n_rare bigint, frequent_logs double, symbols binary, rare array<string>"
-    return map_column(texts, "text", compute, schema, size=TEXT_BYTES_PER_STEP)
+    return map_column(texts, "text", compute, schema)
 
 
 def train(encoded: DataFrame, vocabulary: Vocabulary, states: int, iterations: int) -> HiddenMarkovModel:
@@ -178,7 +181,7 @@ def _add_seed_counts(symbols: np.ndarray, bounds: np.ndarray, counts: HiddenMark
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", TEXT_BYTES_PER_STEP):
+    for batch in slices(batches, "text"):
         words, codes, _ = _tokens(batch["text"])
         yield pa.record_batch({"word": words, "count": np.bincount(codes, minlength=len(words))})
 
