@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.documents import doc_key, whole_row
-from tastemill.plans.joins import broadcast_if_small, lookup
+from tastemill.plans.joins import broadcast_if_small, lookup, salted_lookup
 from tastemill.plans.staging import materialize
 
 BITS = 64
@@ -25,7 +25,8 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # A shingle weighs this much more for each halving of the number of items that have it.
 WEIGHT_STEP = 16
 ROUNDING_MARGIN = 1e-9
-ROW_BYTES = 32
+# What a row takes in a broadcast hash table.
+ROW_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return docs.select(doc_key(), whole_row()).join(contaminated, "doc", "left_anti").select("row.*")
 
 
-def within_radius(windows: DataFrame, items: DataFrame, item_count: int, matching: Matching) -> DataFrame:
+def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Add ``item_print`` to windows: each fingerprint among the items of equal ``size`` that is within the radius.
 
     An item is indexed under all values near each of its blocks, so a window looks up just its own blocks.
@@ -99,13 +100,13 @@ def within_radius(windows: DataFrame, items: DataFrame, item_count: int, matchin
         .selectExpr("*", f"explode(array({', '.join(f'{flip}L' for flip in flips)})) AS flip")
         .selectExpr("size", "item_print", "own_key ^ flip AS block_key")
     )
-    index = broadcast_if_small(index, item_count * matching.blocks * len(flips) * ROW_BYTES)
     differing = "fingerprint ^ item_print"
     close = [f"bit_count({matching.block(differing, n)}) <= {matching.block_radius}" for n in range(matching.blocks)]
     first_close = f"CASE {' '.join(f'WHEN {test} THEN {number}' for number, test in enumerate(close))} END"
+    # Spark takes the index to be as small as the items that it is exploded from, and would broadcast it.
     return (
         windows.selectExpr("*", f"explode({matching.block_keys('fingerprint')}) AS block_key")
-        .join(index, ["size", "block_key"])
+        .join(index.hint("merge"), ["size", "block_key"])
         .where(f"bit_count({differing}) <= {matching.radius} AND {first_close} = shiftright(block_key, 32)")
         .drop("block_key")
     )
@@ -136,9 +137,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
     texts = docs.select(doc_key(), "text")
     window_shingles = _shingles(_promising_windows(texts, small(vocabulary), matching), matching)
-    windows = _fingerprints(weighted(window_shingles), "doc", "start", "size")
+    windows = materialize(_fingerprints(weighted(window_shingles), "doc", "start", "size"))
+    # An item that has leaked into many documents is looked up once.
+    near = within_radius(windows.select("size", "fingerprint").distinct(), items, matching)
+    probe = F.struct("size", "fingerprint").alias("probe")
+    paired = salted_lookup(windows.select("*", probe), near.select(probe, "item_print"), "probe", "doc")
     bags = items.selectExpr("item.item_id", "size", "fingerprint AS item_print", "bag AS item_bag", "mass AS item_mass")
-    candidates = within_radius(windows, items, item_count, matching).join(small(bags), ["size", "item_print"])
+    candidates = paired.join(small(bags), ["size", "item_print"])
 
     in_both = "map_zip_with(bag, item_bag, (shingle, ours, theirs) -> least(nvl(ours, 0), nvl(theirs, 0)))"
     verified = (

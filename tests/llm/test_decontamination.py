@@ -95,7 +95,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, match
     schema = "size int, fingerprint bigint"
     tables = (small_table(spark, [(1, own) for own in side], schema) for side in (windows, items))
     near = [(own, item) for own in windows for item in items if ((own ^ item) % 2**64).bit_count() <= matching.radius]
-    assert rows(within_radius(*tables, len(items), matching), "fingerprint", "item_print") == sorted(near)
+    assert rows(within_radius(*tables, matching), "fingerprint", "item_print") == sorted(near)
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
