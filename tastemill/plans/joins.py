@@ -16,6 +16,9 @@ TILE_SIDE = 512
 FIRST_PAGE_BITS = 5
 SALTS = 1024
 BROADCAST_BYTES = 32 << 20
+# A Bloom filter of this many 64-bit words lets 1% of other values pass when it holds five million keys.
+FILTER_WORDS = 1 << 20
+FILTER_BITS_PER_KEY = 4
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -44,6 +47,33 @@ def broadcast_if_small(frame: DataFrame, measured_bytes: float) -> DataFrame:
     return F.broadcast(frame) if measured_bytes <= BROADCAST_BYTES else frame
 
 
+def sized_lookup(
+    facts: DataFrame, dimension: DataFrame, on: str, spread_by: str, how: str = "inner", *, measured_bytes: float
+) -> DataFrame:
+    """Join to a stored table of measured size: by broadcast if it is small, and otherwise salted.
+
+    Ahead of a salted inner join, most facts without a partner are dropped where they lie, so they are not shuffled.
+    """
+    if measured_bytes <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(dimension), on, how)
+    if how == "inner":
+        facts = maybe_among(facts, dimension, on)
+    return salted_lookup(materialize(facts), dimension, on, spread_by, how)
+
+
+def maybe_among(facts: DataFrame, keys: DataFrame, on: str, words: int = FILTER_WORDS) -> DataFrame:
+    """All facts whose ``on`` occurs in ``keys``, and a few others, without a shuffle of the facts.
+
+    Each key sets some bits in one word of a Bloom filter. The filter is a table of at most ``words`` rows,
+    however many keys there are, so it is safe to broadcast. More keys only let more facts pass.
+    """
+    hashed = f"xxhash64({on})"
+    word = f"pmod(shiftright({hashed}, {6 * FILTER_BITS_PER_KEY}), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(FILTER_BITS_PER_KEY))
+    table = keys.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
+    return facts.join(F.broadcast(table), F.expr(f"{word} = filter_word AND ({bits}) & ~filter_bits = 0"), "left_semi")
+
+
 @dataclass(frozen=True)
 class Tiles:
     """Two inputs laid out so that every two rows with equal keys meet in exactly one tile."""

@@ -14,7 +14,7 @@ from tastemill.jobs.inputs import log_pairs
 from tastemill.operators.catalog import attach_names
 from tastemill.operators.dictionaries import build_dictionary
 from tastemill.operators.interactions import of_users
-from tastemill.plans.joins import leading_rows, salted_lookup, tiled_join
+from tastemill.plans.joins import leading_rows, maybe_among, salted_lookup, sized_lookup, tiled_join
 from tastemill.plans.parallel import together
 from tastemill.plans.ranking import hash_sample, number_groups, top_k
 from tastemill.plans.staging import SHARED_FOLDER_SETTING, materialize, materialize_all, scratch_scope, shared_folder
@@ -62,6 +62,21 @@ def test_a_salted_lookup_spreads_one_hot_key_without_adaptive_execution(spark):
     assert (sum(per_task), sum(found)) == (60_000, 55_000) and max(per_task) < 12_000
 
 
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
+    facts, keys = spark.range(100_000), spark.range(0, 100_000, 100)
+    passed = [own for (own,) in rows(maybe_among(facts, keys, "id", words=256))]
+    assert set(range(0, 100_000, 100)) <= set(passed) and len(passed) < 2500
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_sized_lookup_gives_the_same_rows_at_any_size(spark, how):
+    facts = spark.range(3000).selectExpr("nullif(if(id < 1000, 0, id), 2000) AS key", "id")
+    dimension = spark.range(900).selectExpr("id div 2 * 5 AS key", "id AS value")
+    for size in (0, 2**40):
+        joined = sized_lookup(facts, dimension, "key", "id", how, measured_bytes=size)
+        assert rows(joined) == rows(facts.join(dimension, "key", how))
+
+
 def test_leading_rows_end_exactly_at_each_depth(spark):
     depths = [-1, 0, 1, 32, 33, 64, 65, 2**31 - 1]
     takers = small_table(spark, list(zip(depths, depths)), "taker int, depth int")
