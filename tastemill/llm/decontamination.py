@@ -6,18 +6,21 @@ exact weighted Jaccard similarity of the shingles decides.
 
 Windows are laid at every word. Those that hold too little weight of benchmark shingles to reach the
 threshold with any item are not fingerprinted; this loses no match and spares nearly all clean text.
+A benchmark that is too large to broadcast is represented by a Bloom filter of fixed size during the scan,
+so the corpus's shingles are never shuffled as a whole.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.documents import doc_key, whole_row
-from tastemill.plans.joins import broadcast_if_small, lookup, salted_lookup
+from tastemill.plans.joins import lookup, salted_lookup, sized_lookup
 from tastemill.plans.staging import materialize
 
 BITS = 64
@@ -119,31 +122,32 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
     item_shingles = materialize(_shingles(sized, matching))
     shingle_count, item_count = item_shingles.selectExpr("count(*)", "count_if(place = 0)").first()
+    # No table that is derived from the benchmark has more entries than it has shingles.
+    attach = partial(sized_lookup, measured_bytes=shingle_count * ROW_BYTES)
 
     def weight(items_with_it: str) -> str:
         return f"bigint(round({WEIGHT_STEP} * log2({2 * max(item_count, 1)} / {items_with_it})))"
 
-    def small(benchmark_side: DataFrame) -> DataFrame:
-        return broadcast_if_small(benchmark_side, shingle_count * ROW_BYTES)
-
-    def weighted(shingles: DataFrame) -> DataFrame:
-        known = shingles.join(small(weights), "shingle", "left")
+    def weighted(shingles: DataFrame, owner: str) -> DataFrame:
+        known = attach(shingles, weights, "shingle", owner, "left")
         return known.withColumn("weight", F.coalesce("weight", F.expr(weight("1"))))
 
     weights = materialize(item_shingles.groupBy("shingle").agg(F.expr(f"{weight('count(DISTINCT item)')} AS weight")))
-    items = materialize(_fingerprints(weighted(item_shingles), "item", "size"))
+    items = materialize(_fingerprints(weighted(item_shingles, "item"), "item", "size"))
     needs = items.groupBy("size").agg((F.min("mass") * matching.threshold - ROUNDING_MARGIN).alias("needed"))
-    vocabulary = materialize(lookup(weighted(item_shingles.select("shingle", "size").distinct()), needs, "size"))
+    by_size = weighted(item_shingles.select("shingle", "size").distinct(), "size")
+    vocabulary = materialize(lookup(by_size, needs, "size"))
 
     texts = docs.select(doc_key(), "text")
-    window_shingles = _shingles(_promising_windows(texts, small(vocabulary), matching), matching)
-    windows = materialize(_fingerprints(weighted(window_shingles), "doc", "start", "size"))
+    hits = attach(_shingles(_with_words(texts), matching), vocabulary, "shingle", "doc")
+    window_shingles = _shingles(_promising_windows(texts, hits, matching), matching)
+    windows = materialize(_fingerprints(weighted(window_shingles, "doc"), "doc", "start", "size"))
     # An item that has leaked into many documents is looked up once.
     near = within_radius(windows.select("size", "fingerprint").distinct(), items, matching)
-    probe = F.struct("size", "fingerprint").alias("probe")
-    paired = salted_lookup(windows.select("*", probe), near.select(probe, "item_print"), "probe", "doc")
+    probe, partner = F.struct("size", "fingerprint").alias("probe"), F.struct("size", "item_print").alias("partner")
+    paired = salted_lookup(windows.select("*", probe), near.select(probe, partner), "probe", "doc")
     bags = items.selectExpr("item.item_id", "size", "fingerprint AS item_print", "bag AS item_bag", "mass AS item_mass")
-    candidates = paired.join(small(bags), ["size", "item_print"])
+    candidates = attach(paired, bags.select("*", partner).drop("size"), "partner", "doc")
 
     in_both = "map_zip_with(bag, item_bag, (shingle, ours, theirs) -> least(nvl(ours, 0), nvl(theirs, 0)))"
     verified = (
@@ -156,9 +160,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     return verified.groupBy("doc", "item_id").agg(F.expr(f"{best} AS best")).select("doc", "item_id", "best.*")
 
 
-def _promising_windows(texts: DataFrame, vocabulary: DataFrame, matching: Matching) -> DataFrame:
-    """``doc, start, size, words`` of the windows in which shingles of items of that size have the needed weight."""
-    hits = _shingles(_with_words(texts), matching).join(vocabulary, "shingle")
+def _promising_windows(texts: DataFrame, hits: DataFrame, matching: Matching) -> DataFrame:
+    """``doc, start, size, words`` of the windows whose ``hits`` among items of that size have the needed weight."""
     starts = (
         hits.select("doc", "size", "needed", "place", "weight")
         .distinct()

@@ -9,6 +9,7 @@ import regex
 from xxhash import xxh64_intdigest
 
 from tastemill.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated, within_radius
+from tastemill.plans import joins
 from tastemill.sources.tables import small_table
 from tests.helpers import executed_plan, rows
 from tests.llm.corpus import ODD_DOCS, documents, in_order, prose
@@ -76,6 +77,12 @@ def test_leaks_are_found_at_any_offset_and_despite_small_changes(spark):
     assert [row[:2] for row in found] == [(None, 4), (1, 1), (1, 3), (2, 2), (3, 2), (4, 2), (8, None)]
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    found = rows(find_leaks(documents(spark, DOCS + ODD_DOCS), benchmark(spark, ITEMS + ODD_ITEMS)))
+    assert found == in_order(all_leaks(DOCS, ITEMS + ODD_ITEMS))
+
+
 def test_every_odd_row_gets_a_verdict_without_python(spark):
     flagged = flag_contaminated(documents(spark, DOCS[:1] + ODD_DOCS), benchmark(spark, ITEMS + ODD_ITEMS))
     assert not any(node in executed_plan(flagged) for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
