@@ -25,6 +25,8 @@ from tastemill.llm.pair_grammar import PairGrammar
 from tastemill.llm.tokenizer_files import library_encoder, read_definition
 
 SHARD_TEXT_BYTES = 2 << 20
+# Rows that share an id, as all those without one do, are divided among tasks by how their texts begin.
+OPENING_BYTES = 64
 SHARD_SCHEMA = (
     "part int, start_in_part bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint, "
     "doc_ids array<bigint>, doc_tokens array<bigint>, grammar binary"
@@ -63,7 +65,8 @@ def write_shards(
             written += len(ids)
             yield pa.RecordBatch.from_pylist([shard], schema)
 
-    ordered = docs.select(doc_id(), text_bytes()).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranged = docs.select(doc_id(), text_bytes()).repartitionByRange("doc_id", F.substring("text", 1, OPENING_BYTES))
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
     shards = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(compress, SHARD_SCHEMA)
     shards.write.options(**SHARD_FILE_OPTIONS).parquet(f"{folder}/shards")
 

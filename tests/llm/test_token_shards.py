@@ -48,6 +48,17 @@ def test_tokens_are_read_across_documents_and_shards(spark, folder, expected):
     assert b"".join(ids for _, ids in pieces) == b"".join(row[3] for row in expected)[4 * start : 4 * end]
 
 
+def test_rows_under_one_id_are_spread_over_tasks_and_stay_in_order(spark, tmp_path):
+    texts, path = sorted(prose(seed, 20) for seed in range(400)), str(tmp_path / "corpus")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(documents(spark, [(None, text) for text in texts[::-1]]), path, WORD_TOKENIZER, 1)
+    per_task = spark.read.parquet(f"{path}/shards").selectExpr("part", "size(doc_ids) AS n").groupBy("part").sum("n")
+    assert max(count for _, count in rows(per_task)) < 100
+    encodings = library_tokenizer(WORD_TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    stored = [ids for _, ids in rows(read_documents(spark, path), "start", "token_ids")]
+    assert stored == [as_bytes([*encoding.ids, 1]) for encoding in encodings]
+
+
 def test_existing_shards_are_never_replaced(spark, folder):
     with pytest.raises(AnalysisException, match="already exists"):
         write_shards(documents(spark, DOCS[:1]), folder, WORD_TOKENIZER, 1)
