@@ -6,14 +6,18 @@ Each stage takes the session, the documents that the stage before kept, and the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm import bpe, decontamination, repeats, simhash
 from tastemill.llm.queries import WORD_TOKENIZER, toxicity_model
-from tastemill.plans.staging import materialize
+from tastemill.plans.staging import scratch_scope
 from tastemill.sources.tables import read_table
+from tastemill.sources.workspace import Workspace
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
 # Fifty words of four letters and a space.
 REPEATED_PASSAGE_BYTES = 250
 
@@ -56,9 +60,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    A stage's intermediate tables are freed as soon as its result is stored. With ``output_dir``, the results
+    stay there under the stages' names, and a run on the same input continues after the last finished one.
+    """
+    if output_dir:
+        results = Workspace.open(spark, output_dir, resume=True)
+        results.bind_to(*(read_table(spark, sf_dir, table) for table in INPUT_TABLES))
+    else:
+        results = Workspace.scratch(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = results.store(name, partial(stage, spark, docs, sf_dir))
     return docs
