@@ -1,10 +1,12 @@
 """Each stage of the pipeline acts on what the one before kept. The texts, abusive ones too, are made up."""
 
+import pytest
+
 import corpus_pipeline
 from tastemill.llm.queries import WORD_TOKENIZER
 from tastemill.plans.staging import materialize
 from tastemill.sources.tables import small_table
-from tests.helpers import rows
+from tests.helpers import file_times, rows, stopping_at
 from tests.llm.corpus import ODD_DOCS, as_bytes, documents, library_tokenizer, prose
 
 PASSAGE, ITEM = prose(500, 55), prose(501, 25)
@@ -48,6 +50,20 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     assert set(rows(encoded, "doc_id", "token_ids")) == expected
 
 
+def test_a_stopped_run_continues_after_its_finished_stages_on_the_same_input_only(spark, tmp_path):
+    data, other, output = (str(tmp_path / name) for name in ("data", "other", "output"))
+    write_tables(spark, data, DOCS[: -len(ODD_DOCS)], [(1, ITEM)])
+    with stopping_at("suffix_array_dedup"):
+        corpus_pipeline.run(spark, data, output)
+    finished = file_times(f"{output}/toxicity") | file_times(f"{output}/simhash_near_dedup")
+    assert rows(corpus_pipeline.run(spark, data, output), "doc_id") == list(zip([0, 1, 2, 3, 4, 30, 31]))
+    assert finished and finished.items() <= file_times(output).items()
+
+    write_tables(spark, other, DOCS[:3], [(1, ITEM)])
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, other, output)
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
