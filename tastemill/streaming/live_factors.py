@@ -1,4 +1,7 @@
-"""The saved factor model on streams: serving requests, measuring live precision, and staying fresh."""
+"""The saved factor model on streams: serving requests, measuring live precision, and staying fresh.
+
+The jobs start from the newest model in ``model_dir``, or else from that of the data folder.
+"""
 
 from __future__ import annotations
 
@@ -182,16 +185,26 @@ class FactorUpdates(Consumer):
 
 
 def stream_serve_als_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream ``rec_requests`` and answer each factor-model request once, with its own list length."""
-    workspace = Workspace.open(spark, output_dir)
-    consumer = RequestServing(workspace, FactorModel.load(spark, data_dir), read_table(spark, data_dir, "song_catalog"))
+    workspace, model = Workspace.open(spark, output_dir), FactorModel.load(spark, model_dir or data_dir)
+    consumer = RequestServing(workspace, model, read_table(spark, data_dir, "song_catalog"))
     return consumer.drain(replay_table(workspace, data_dir, "rec_requests", batches))
 
 
 def stream_request_hits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream ``rec_requests`` and ``new_listens``, and keep each factor-model request's precision over 24 hours."""
     workspace = Workspace.open(spark, output_dir)
@@ -199,20 +212,25 @@ def stream_request_hits(
         spark,
         lambda: replay_table(workspace, data_dir, "rec_requests", batches),
         lambda: replay_table(workspace, data_dir, "new_listens", batches),
-        lambda: LivePrecision(workspace, FactorModel.load(spark, data_dir)),
+        lambda: LivePrecision(workspace, FactorModel.load(spark, model_dir or data_dir)),
     )
     return consumer.drain(requests.unionByName(plays, allowMissingColumns=True))
 
 
 def stream_als_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream ``new_listens`` into the saved factor model, and save the refreshed one under ``model``."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace, model = Workspace.open(spark, output_dir), FactorModel.load(spark, model_dir or data_dir)
     stream, consumer = together(
         spark,
         lambda: replay_table(workspace, data_dir, "new_listens", batches),
-        lambda: FactorUpdates(workspace, FactorModel.load(spark, data_dir), read_table(spark, data_dir, "listens")),
+        lambda: FactorUpdates(workspace, model, read_table(spark, data_dir, "listens")),
     )
     vectors = consumer.drain(stream)
     consumer.model().save(workspace.child("model"))

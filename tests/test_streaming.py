@@ -1,5 +1,7 @@
 """Streams end in the batch result whatever the arrival order, and survive a stop in the middle of a batch."""
 
+from pathlib import Path
+
 import pytest
 
 from tastemill.axes import SONG, USER
@@ -69,6 +71,13 @@ def test_each_request_is_answered_or_refused_once(spark, awkward_dir, workspace,
     assert sorted(handled) == rows(read_table(spark, awkward_dir, "rec_requests").select("request_id").distinct())
 
 
+def test_requests_are_served_from_a_model_in_another_folder(spark, awkward_dir, tmp_path):
+    for table in ("rec_requests.parquet", "song_catalog.parquet"):
+        (tmp_path / table).symlink_to(Path(awkward_dir, table))
+    answers = live_factors.stream_serve_als_requests(spark, str(tmp_path), model_dir=awkward_dir, batches=1)
+    assert_same_rows(answers, run_sql(live_factors_sql.NAMED_ANSWERS, awkward_dir))
+
+
 def test_plays_meet_their_requests_in_either_order(spark, awkward_dir, workspace, shuffled):
     model = FactorModel.load(spark, awkward_dir)
     stream = shuffled("rec_requests").unionByName(shuffled("new_listens"), allowMissingColumns=True)
