@@ -42,11 +42,6 @@ def salted_lookup(facts: DataFrame, dimension: DataFrame, on: str, spread_by: st
     return salted.join(copies, [on, "salt"], how).drop("salt")
 
 
-def broadcast_if_small(frame: DataFrame, measured_bytes: float) -> DataFrame:
-    """Mark a join side for broadcast if it was measured to be small; a larger one is shuffled as usual."""
-    return F.broadcast(frame) if measured_bytes <= BROADCAST_BYTES else frame
-
-
 def sized_lookup(
     facts: DataFrame, dimension: DataFrame, on: str, spread_by: str, how: str = "inner", *, measured_bytes: float
 ) -> DataFrame:
