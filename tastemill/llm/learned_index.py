@@ -12,18 +12,19 @@ that with the smallest vector counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm.partition_router import Router
 from tastemill.plans.joins import lookup, tile
 from tastemill.plans.ranking import hash_sample, top_k
 from tastemill.plans.staging import materialize
+from tastemill.sources.tables import small_table
 
 SAMPLE_SIZE = 16_384
 SAMPLE_ROWS_PER_PARTITION = 128
@@ -34,6 +35,7 @@ TILE_QUERIES, TILE_VECTORS = 1024, 4096
 # The work of scoring one pair, relative to that of producing a row.
 PAIR_COST = 0.02
 MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
+ROUTER_SCHEMA = "direct array<array<float>>, hidden array<array<float>>, output array<array<float>>"
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,17 @@ class LearnedIndex:
         router = Router.fit(sample if len(sample) else np.ones((1, dimension)), partitions, seed)
         return cls(_routed(vectors, router, dimension, 1).drop("choice"), router, dimension)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LearnedIndex:
+        router = Router(*(np.array(layer, np.float32) for layer in spark.read.parquet(f"{folder}/router").first()))
+        return cls(spark.read.parquet(f"{folder}/vectors"), router, router.dimension)
+
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder. The router is written last, so an unfinished folder cannot be loaded."""
+        self.vectors.write.parquet(f"{folder}/vectors")
+        layers = [layer.tolist() for layer in astuple(self.router)]
+        small_table(self.vectors.sparkSession, [layers], ROUTER_SCHEMA).write.parquet(f"{folder}/router")
+
     def calibrate(
         self, queries: DataFrame, k: int, target: float = TARGET_RECALL, sample_size: int = CALIBRATION_QUERIES
     ) -> tuple[int, float]:

@@ -33,6 +33,10 @@ class Router:
     def partitions(self) -> int:
         return self.direct.shape[1]
 
+    @property
+    def dimension(self) -> int:
+        return len(self.direct) - 1
+
     @classmethod
     def fit(cls, sample: np.ndarray, partitions: int, seed: int) -> Router:
         """Train by Adam on soft labels: the parts of each vector and of its neighbours."""

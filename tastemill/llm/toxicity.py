@@ -8,13 +8,13 @@ in any language, and fit that curve. Scoring is one pass over the texts without
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import astuple, dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
@@ -35,6 +35,7 @@ from tastemill.llm.transducers import (
 )
 from tastemill.plans.ranking import hash_sample
 from tastemill.plans.staging import materialize
+from tastemill.sources.tables import small_table
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
@@ -51,6 +52,7 @@ TOKEN = regex.compile(rf"{WORD}|[.!?;。！？\n\"“«„”»]")
 PRIOR_CURVE = (8.0, 4.0, -4.0, 4.0)
 PRIOR_STRENGTH = 0.05
 NEWTON_STEPS = 50
+MODEL_SCHEMA = "word_classes map<string, int>, insult_stems array<string>, weights array<double>, curve array<double>"
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,16 @@ class ToxicityModel:
     weights: Weights = Weights()
     curve: tuple[float, ...] = PRIOR_CURVE
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        word_classes, stems, weights, curve = spark.read.parquet(folder).first()
+        return cls(Lexicon(word_classes, frozenset(stems)), Weights(*weights), tuple(curve))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later deliveries are judged by the same rules."""
+        lexicon = sorted(self.lexicon.word_classes.items()), sorted(self.lexicon.insult_stems)
+        small_table(spark, [(*lexicon, astuple(self.weights), self.curve)], MODEL_SCHEMA).write.parquet(folder)
+
     def fit(self, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
         """Learn insults and the curve from at most ``max_examples`` labelled documents, chosen by a hash of their id.
 

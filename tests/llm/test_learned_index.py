@@ -55,6 +55,14 @@ def test_fewer_candidates_than_wanted_are_all_returned(spark, count):
     assert found == [(query, other) for query in range(count) for other in range(count) if query != other]
 
 
+def test_a_saved_index_routes_and_answers_as_before(spark, tmp_path):
+    table = embeddings(spark, list(enumerate(clustered(300).tolist())))
+    index = LearnedIndex.build(table)
+    index.save(str(tmp_path / "index"))
+    found = rows(LearnedIndex.load(spark, str(tmp_path / "index")).search(table, k=10, probes=2))
+    assert found and found == rows(index.search(table, k=10, probes=2))
+
+
 def test_parts_are_balanced_and_keep_most_edges_inside():
     graph = neighbor_graph(clustered(2003), 10)
     parts = balanced_parts(graph, 12, np.random.default_rng(0))

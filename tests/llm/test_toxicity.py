@@ -56,6 +56,13 @@ def test_unknown_insults_and_their_inflections_are_learned(spark):
     assert rows(model.drop_toxic(documents(spark, unseen))) == rows(documents(spark, unseen[1:]))
 
 
+def test_a_saved_model_loads_unchanged(spark, tmp_path):
+    lexicon = Lexicon().with_insults(frozenset({"zzt"}), frozenset({"grolb"}))
+    model = ToxicityModel(lexicon, Weights(negated=0.1), (1.5, 2.0, -0.3, 4.0))
+    model.save(spark, str(tmp_path / "model"))
+    assert ToxicityModel.load(spark, str(tmp_path / "model")) == model
+
+
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).join(read_table(spark, large_dir, "labels"), "doc_id")
     quality = ("sum(predicted * toxic) / sum(predicted)", "sum(predicted * toxic) / sum(toxic)")
