@@ -89,6 +89,20 @@ def test_similar_songs_are_estimated_well_for_large_audiences(spark):
     assert_good_estimates(rows(estimate_similar_pairs(matrix, SONG, 0.5)), true)
 
 
+def test_similar_songs_are_found_where_one_hit_holds_a_third_of_the_log(spark, tmp_path):
+    rng, popularity, held = np.random.default_rng(5), 1 / np.arange(1, 1001), np.zeros((40_000, 1100), np.float32)
+    held[np.arange(len(held))[:, None], rng.choice(1000, (len(held), 2), p=popularity / popularity.sum())] = 1
+    held[:4000] = 0
+    held[:, 0] = 1
+    # A hundred more songs each have part of another's audience.
+    held[:, 1000:] = held[:, 1:300:3] * (rng.random((len(held), 100)) < np.linspace(0.9, 0.1, 100))
+    folder = log_folder(tmp_path, [(str(user), f"{song:04d}", 1) for user, song in np.argwhere(held)], [])
+    cosines = held.T @ held / np.sqrt(np.outer(held.sum(axis=0), held.sum(axis=0)).clip(1))
+    true = {(f"{a:04d}", f"{b:04d}"): float(cosines[a, b]) for a, b in np.argwhere(np.triu(cosines, 1))}
+    assert held[:, 0].sum() >= held.sum() / 3
+    assert_good_estimates(rows(neighbors.approx_song_similarity(spark, folder)), true)
+
+
 def test_capping_reports_what_each_song_lost(spark, small_dir, workspace):
     neighbors.capped_user_neighbors(spark, small_dir, workspace.folder, listeners=30)
     audiences = Counter(song for _, song, _ in sql_rows(inputs_sql.pairs_of("listens"), small_dir))
