@@ -2,11 +2,13 @@
 
 Fingerprints that differ in at most ``d`` bits agree on all but ``d`` of their blocks. Joining on
 blocks therefore brings every close pair together, and the Hamming distance decides. Only distinct
-fingerprints are joined, so a group of exact copies costs as much as one document.
+fingerprints are joined, so a group of exact copies costs as much as one document, and the work per
+fingerprint is bounded however many near copies share its buckets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -21,6 +23,7 @@ from tastemill.llm.batches import map_column
 from tastemill.llm.documents import doc_key, text_bytes, whole_row
 from tastemill.operators.neighbor_graph import connected_components, local_components
 from tastemill.plans.joins import salted_lookup
+from tastemill.plans.parallel import partitions_for
 from tastemill.plans.staging import materialize
 
 BITS = 64
@@ -30,6 +33,8 @@ MAX_DISTANCE = 4
 HASHES_PER_STEP = 0xFFFF
 CELL_SIZE = 1024
 MOST_TABLES = 256
+# Comparing a fingerprint with one cell is taken to cost as much as sending it to so many midpoints.
+MIDPOINTS_PER_CELL = 8
 REMAINDER_EDGES = 10_000
 
 
@@ -100,15 +105,20 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_size: int =
 
     A bucket is dealt into cells of about ``cell_size``, and each two of its cells meet in one tile. A tile
     reports a spanning forest of its close pairs, so a crowd of near copies never turns into all its pairs.
+    Where a bucket has so many cells that ``midpoint_links`` is cheaper, its members go there instead.
     """
     masks = F.array(*(F.lit(mask).cast("bigint") for mask in block_masks(fingerprints.count(), max_distance)))
     entries = fingerprints.select("fingerprint", F.posexplode(masks).alias("block", "mask"))
     entries = entries.selectExpr("fingerprint", "block", "fingerprint & mask AS bits")
     bucket = ["block", "bits"]
     crowded = entries.groupBy(*bucket).agg(F.expr(f"ceil(count(*) / {cell_size}) AS cells")).where("cells > 1")
-    dealt = entries.join(materialize(crowded), bucket, "left").fillna(1, "cells")
+    crowded = materialize(crowded)
+    dealt = entries.join(crowded, bucket, "left").fillna(1, "cells")
+    midpoints = sum(math.comb(BITS, flips) for flips in range(math.ceil(max_distance / 2) + 1))
+    is_tiled = F.col("cells") <= math.ceil(midpoints / MIDPOINTS_PER_CELL)
     cells = materialize(
-        dealt.groupBy(*bucket, "cells", F.expr("pmod(xxhash64(fingerprint), cells) AS cell"))
+        dealt.where(is_tiled)
+        .groupBy(*bucket, "cells", F.expr("pmod(xxhash64(fingerprint), cells) AS cell"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .where("cells > 1 OR size(members) > 1")
     )
@@ -121,7 +131,36 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_size: int =
     )
     across = earlier.join(later.hint("merge"), [*bucket, "low", "high"]).select("members", "others")
     tiles = cells.selectExpr("members", "members AS others").unionByName(across)
-    return tiles.mapInArrow(partial(_verify_tiles, max_distance), "low bigint, high bigint").distinct()
+    links = tiles.mapInArrow(partial(_verify_tiles, max_distance), "low bigint, high bigint")
+    if not crowded.where(~is_tiled).isEmpty():
+        crowd = materialize(dealt.where(~is_tiled).select("fingerprint").distinct())
+        links = links.unionByName(midpoint_links(crowd, max_distance))
+    return links.distinct()
+
+
+def midpoint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Edges ``low, high`` like those of ``spanning_links``, at a fixed cost per fingerprint; some repeat.
+
+    Two close fingerprints have a midpoint within half of ``max_distance`` of each. Every fingerprint is sent
+    to all values that near, so no value receives more than one fingerprint sends. There, a member that is
+    close to all the others links them as a star.
+    """
+    counts = range(math.ceil(max_distance / 2) + 1)
+    flips = [sum(1 << bit for bit in bits) for count in counts for bits in combinations(range(BITS), count)]
+    literals = ", ".join(f"{flip}L" for flip in np.array(flips, np.uint64).view(np.int64))
+    tasks = partitions_for(fingerprints.sparkSession, fingerprints.count() * len(flips))
+    hub = f"min_by(fingerprint, (bit_count(fingerprint ^ midpoint) > {max_distance // 2}, fingerprint)) AS hub"
+    return (
+        fingerprints.repartition(tasks, "fingerprint")
+        .selectExpr("fingerprint", f"explode(array({literals})) AS flip")
+        .selectExpr("fingerprint", "fingerprint ^ flip AS midpoint")
+        .repartition(tasks, "midpoint")
+        .groupBy("midpoint")
+        .agg(F.expr(hub), F.collect_list("fingerprint").alias("members"))
+        .selectExpr("hub", "explode(members) AS member")
+        .where(f"bit_count(hub ^ member) BETWEEN 1 AND {max_distance}")
+        .selectExpr("least(hub, member) AS low", "greatest(hub, member) AS high")
+    )
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

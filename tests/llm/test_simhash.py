@@ -6,6 +6,7 @@ import re
 import pytest
 from xxhash import xxh64_intdigest
 
+from tastemill.llm import simhash
 from tastemill.llm.simhash import block_masks, drop_near_duplicates, near_duplicate_groups, spanning_links
 from tastemill.sources.tables import small_table
 from tests.helpers import rows
@@ -31,8 +32,12 @@ def components(nodes, linked):
     return set(groups)
 
 
-def close(first, second):
-    return ((first ^ second) & ALL_BITS).bit_count() <= 4
+def close(first, second, max_distance=4):
+    return ((first ^ second) & ALL_BITS).bit_count() <= max_distance
+
+
+def flipped(fingerprint, bits):
+    return ((fingerprint ^ sum(1 << bit for bit in bits)) + 2**63) % 2**64 - 2**63
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +73,35 @@ def test_a_crowded_bucket_is_tiled_without_losing_a_link_or_listing_all_pairs(sp
     assert len(links) < sum(close(first, second) for first in prints for second in prints if first < second) / 3
 
 
+def test_the_largest_buckets_meet_at_midpoints_and_keep_their_links_to_the_rest(spark, monkeypatch):
+    rng, crowds, midpoint_links = random.Random(2), [], simhash.midpoint_links
+
+    def recording(crowd, max_distance):
+        crowds.append(crowd.count())
+        return midpoint_links(crowd, max_distance)
+
+    monkeypatch.setattr(simhash, "MIDPOINTS_PER_CELL", 500)
+    monkeypatch.setattr(simhash, "midpoint_links", recording)
+    prints = {flipped(-5, rng.sample(range(64), rng.randint(1, 7))) for _ in range(300)}
+    prints |= {flipped(-5, range(length)) for length in range(0, 64, 4)}
+    table = small_table(spark, list(zip(prints)), "fingerprint bigint")
+    links = set(map(frozenset, rows(spanning_links(table, 4, cell_size=5))))
+    assert 0 < crowds[0] < len(prints)
+    assert components(prints, lambda *pair: frozenset(pair) in links) == components(prints, close)
+
+
+@pytest.mark.parametrize("max_distance", [1, 3, 4])
+def test_midpoints_link_exactly_up_to_the_distance(spark, max_distance):
+    rng = random.Random(max_distance)
+    origins = [rng.getrandbits(64) for _ in range(40)]
+    prints = {flipped(own, rng.sample(range(52, 64), rng.randint(0, 4))) for own in origins for _ in range(4)}
+    table = small_table(spark, list(zip(prints)), "fingerprint bigint")
+    links = set(map(frozenset, rows(simhash.midpoint_links(table, max_distance))))
+    expected = components(prints, lambda *pair: close(*pair, max_distance))
+    assert len(origins) < len(expected) < len(prints)
+    assert components(prints, lambda *pair: frozenset(pair) in links) == expected
+
+
 @pytest.mark.parametrize("count", [10, 10**8, 10**11])
 def test_blocks_bring_all_close_pairs_together_at_any_size(count):
     masks, rng = [mask & ALL_BITS for mask in block_masks(count, 4)], random.Random(count)
