@@ -24,11 +24,13 @@ from tastemill.llm.documents import doc_id, text_bytes, whole_row
 from tastemill.llm.toxicity_words import WORD_CLASSES
 from tastemill.llm.transducers import (
     CLOSE_QUOTE,
+    COMMA,
     END,
     HARM,
     INSULT,
     OPEN_QUOTE,
     OTHER,
+    PUNCTUATION,
     Weights,
     clause_grammar,
     clause_weight,
@@ -47,7 +49,7 @@ CHANCE = 1e-3
 STEM_LENGTHS = (4, 5, 6)
 
 WORD = r"[\p{L}\p{N}]+(?:'\p{L}+)?"
-TOKEN = regex.compile(rf"{WORD}|[.!?;。！？\n\"“«„”»]")
+TOKEN = regex.compile(rf"{WORD}|[.!?;,。！？，\n\"“«„”»]")
 # The curve without labels: bias, then the coefficients of the columns of ``_features``.
 PRIOR_CURVE = (8.0, 4.0, -4.0, 4.0)
 PRIOR_STRENGTH = 0.05
@@ -71,7 +73,7 @@ class Lexicon:
         classes = bytearray()
         for token in TOKEN.findall(chunk.lower().replace("’", "'")):
             if token == '"':
-                classes.append(CLOSE_QUOTE if classes.strip(bytes([END])) else OPEN_QUOTE)
+                classes.append(CLOSE_QUOTE if classes.strip(bytes([END, COMMA])) else OPEN_QUOTE)
             elif token in self.word_classes:
                 classes.append(self.word_classes[token])
             else:
@@ -146,7 +148,7 @@ class Scorer:
 
         text = np.searchsorted(bounds, starts, "right") - 1
         weight = np.bincount(text, weights, len(texts)).astype(np.float64)
-        marks = np.flatnonzero(np.isin(classes, (END, OPEN_QUOTE, CLOSE_QUOTE)))
+        marks = np.flatnonzero(np.isin(classes, PUNCTUATION))
         n_words = np.diff(bounds - np.searchsorted(marks, bounds))
         score = np.where(weight > 0, _sigmoid(_features(weight, n_words) @ self.curve), 0)
         return score, weight, np.bincount(text[weights > 0], minlength=len(texts)), n_words

@@ -1,6 +1,18 @@
 """The word lists with which the toxicity grammar starts. Further insults are learned from labels."""
 
-from tastemill.llm.transducers import CLOSE_QUOTE, END, HARM, INSULT, INTENT, NEGATION, OPEN_QUOTE, REPORT, TARGET
+from tastemill.llm.transducers import (
+    CLOSE_QUOTE,
+    COMMA,
+    END,
+    HARM,
+    INSULT,
+    INTENT,
+    NEGATION,
+    OPEN_QUOTE,
+    REPORT,
+    SPEAKER,
+    TARGET,
+)
 
 # English words of each class, then German, French and Spanish ones.
 WORDS = {
@@ -29,6 +41,12 @@ WORDS = {
         toi tu vous
         eres tú usted
     """,
+    SPEAKER: """
+        i i've we we've
+        ich wir
+        j'ai je
+        yo
+    """,
     NEGATION: """
         ain't aren't don't hardly isn't never no nobody not wasn't won't wouldn't
         kein keine nicht nie
@@ -42,6 +60,7 @@ WORDS = {
         dijo escribió llamó
     """,
     END: ". ! ? ; 。 ！ ？",
+    COMMA: ", ，",
     OPEN_QUOTE: "“ « „",
     CLOSE_QUOTE: "” »",
 }

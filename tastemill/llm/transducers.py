@@ -10,10 +10,12 @@ from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-# Word classes. A clause ends with END.
-CLASSES = OTHER, END, INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, OPEN_QUOTE, CLOSE_QUOTE = range(10)
+# Word classes. A clause ends with END, and SPEAKER is the first person.
+CLASSES = range(12)
+OTHER, END, INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, OPEN_QUOTE, CLOSE_QUOTE, COMMA, SPEAKER = CLASSES
+PUNCTUATION = (END, OPEN_QUOTE, CLOSE_QUOTE, COMMA)
 # Symbols that only transducers write.
-NEUTRAL, THREAT, AIMED_INSULT, AIMED_THREAT, AIMED_HARM = range(10, 15)
+NEUTRAL, THREAT, AIMED_INSULT, AIMED_THREAT, AIMED_HARM = range(12, 17)
 
 # How many words a cue reaches.
 NEGATION_REACH, INTENT_REACH, TARGET_REACH = 3, 3, 4
@@ -75,23 +77,32 @@ def clause_weight(table: list[list[tuple[int, float]]], classes: Iterable[int])
 
 
 def reported_speech(weights: Weights) -> Transducer:
-    """Discounts what stands in quotes or follows a verb of saying."""
+    """Discounts what stands in quotes or follows a verb of saying, unless it is the speaker who says it."""
 
-    def step(reporting: bool, symbol: int) -> tuple[bool, int, float]:
-        reporting = symbol in (REPORT, OPEN_QUOTE) or (reporting and symbol not in (CLOSE_QUOTE, END))
-        return reporting, symbol, weights.reported if reporting else 1.0
+    def step(state: tuple[bool, bool], symbol: int) -> tuple[tuple[bool, bool], int, float]:
+        reporting, after_speaker = state
+        opens = symbol == OPEN_QUOTE or (symbol == REPORT and not after_speaker)
+        reporting = opens or (reporting and symbol not in (CLOSE_QUOTE, END))
+        return (reporting, symbol == SPEAKER), symbol, weights.reported if reporting else 1.0
 
-    return Transducer(False, step)
+    return Transducer((False, False), step)
 
 
 def negation(weights: Weights) -> Transducer:
-    """Discounts the words after a negation. A negated pattern stays negated until its target has passed."""
+    """Discounts the words after a negation. A negated pattern stays negated until its target has passed.
 
-    def step(reach: int, symbol: int) -> tuple[int, int, float]:
+    A person or an intent after a comma begins a new statement, which the negation does not reach.
+    """
+
+    def step(state: tuple[int, bool], symbol: int) -> tuple[tuple[int, bool], int, float]:
+        reach, after_comma = state
+        if after_comma and symbol in (SPEAKER, TARGET, INTENT):
+            reach = 0
         renewed = symbol == NEGATION or (reach > 0 and symbol in (HARM, INTENT))
-        return _count_down(reach, symbol, renewed, NEGATION_REACH), symbol, weights.negated if reach else 1.0
+        remaining = _count_down(reach, symbol, renewed, NEGATION_REACH)
+        return (remaining, symbol == COMMA), symbol, weights.negated if reach else 1.0
 
-    return Transducer(0, step)
+    return Transducer((0, False), step)
 
 
 def threat(weights: Weights) -> Transducer:
@@ -131,4 +142,4 @@ def insult(weights: Weights) -> Transducer:
 
 
 def _count_down(reach: int, symbol: int, renewed: bool, full: int) -> int:
-    return full if renewed else 0 if symbol == END else max(reach - 1, 0)
+    return full if renewed else 0 if symbol == END else reach if symbol == COMMA else max(reach - 1, 0)

@@ -33,12 +33,24 @@ LABELS = "doc_id bigint, toxic int"
         ("I am not going to hurt you.", 0.6),
         ("Kim wrote that I will never hurt you.", 0.15),
         ("Smoking may hurt you.", 0.75),
+        ("No, you idiot!", 3),
+        ("I don't care, I will kill you.", 3),
+        ("No, I'll hurt you.", 3),
+        ("I will never, ever hurt you.", 0.6),
+        ("You are, frankly, an idiot.", 3),
+        ("I said you are an idiot.", 3),
+        ("I was called an idiot.", 0.25),
+        ("Kim claimed I said you are an idiot.", 0.75),
     ],
 )
 def test_the_same_words_weigh_differently_in_different_clauses(text, weight):
     assert SCORER(pa.array(["you", text, "idiot"]))[1].tolist() == pytest.approx([0, weight, 1])
 
 
+def test_punctuation_is_not_counted_as_words():
+    assert SCORER(pa.array(['Well, "one", two; three!', ", ,"]))[3].tolist() == [4, 0]
+
+
 def test_without_labels_abuse_is_rejected_and_talk_about_it_is_not():
     abusive = ["You are a pathetic loser.", "I will find and kill you."]
     harmless = ["You are not a loser.", "Kim said they would kill him.", f"Take the trash out. {prose(1, 100)}"]
