@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,13 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from tastemill.axes import Axis
 from tastemill.functions.vectors import from_matrix, to_matrix
 from tastemill.plans.parallel import partitions_for
-from tastemill.plans.staging import materialize
+from tastemill.plans.staging import materialize, materialize_all
 
 # The sums of an id with more pairs than this are taken in slices, on different tasks.
 SLICE_SIZE = 32768
 BLOCK_SIZE = 262144
+# A block's cells as binary arrays: where each node's begin, each one's place among the features, and its weight.
+SPARSE_ROWS = {"starts": "<i4", "slots": "<i4", "weights": "<f8"}
 
 
 def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
@@ -75,7 +77,7 @@ class HalfStep:
         return cls.of_cells(cells.join(degrees, "node"), count, largest, slice_size)
 
     def reusable(self) -> HalfStep:
-        """The same layout with its routing stored, for solving more than once."""
+        """The same layout with its packed blocks and their routing stored, for solving more than once."""
         return HalfStep(self.ordinary.stored(), self.sliced and self.sliced.stored())
 
     def solve(self, fixed: DataFrame, size: int, regularization: float, gram: np.ndarray | None = None) -> DataFrame:
@@ -84,18 +86,15 @@ class HalfStep:
         With that axis's ``gram`` matrix, the vectors that the cells name are enough.
         """
         gram = gram_matrix(fixed, size) if gram is None else gram
-        node = f"id {self.ordinary.cells.schema['node'].dataType.simpleString()}, degree bigint"
+        node = f"id {self.ordinary.packed.schema['nodes'].dataType.elementType.simpleString()}, degree bigint"
 
-        def add_up(cells: pa.Table, vectors: pa.Table) -> pa.Table:
+        def add_up(block: pa.Table, vectors: pa.Table) -> pa.Table:
             """Each node's ``sums``: the rows of ``sum(w y y')``, followed by ``sum((1 + w) y)``."""
-            cells = cells.sort_by([("node", "ascending"), ("feature", "ascending")])
-            ends = pc.run_end_encode(cells["node"].combine_chunks()).run_ends.to_numpy()
-            starts = np.r_[0, ends[:-1]]
-            ys = to_matrix(vectors["vector"], size).T[:, pc.index_in(cells["feature"], vectors["id"]).to_numpy()]
-            ys, weights = np.ascontiguousarray(ys), cells["weight"].to_numpy()
+            nodes, degrees, features = (block[name][0].values for name in ("nodes", "degrees", "features"))
+            starts, slots, weights = (np.frombuffer(block[name][0].as_py(), kind) for name, kind in SPARSE_ROWS.items())
+            ys = to_matrix(vectors["vector"], size).T.take(pc.index_in(features, vectors["id"]).to_numpy()[slots], 1)
             sums = np.vstack([np.add.reduceat(ys * scale, starts, axis=1) for scale in (*(weights * ys), 1 + weights)])
-            firsts = cells.take(starts)
-            return pa.table({"id": firsts["node"], "degree": firsts["degree"], "sums": from_matrix(sums.T)})
+            return pa.table({"id": nodes, "degree": degrees, "sums": from_matrix(sums.T)})
 
         def solve_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -104,8 +103,8 @@ class HalfStep:
                 vectors = np.linalg.solve(gram + sums[:, :size] + penalties, sums[:, size, :, None])
                 yield batch.drop_columns("sums").append_column("vector", from_matrix(vectors[..., 0]))
 
-        def solve_block(cells: pa.Table, vectors: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(solve_sums(add_up(cells, vectors).to_batches()))
+        def solve_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(solve_sums(add_up(block, vectors).to_batches()))
 
         solved = f"{node}, vector array<double>"
         vectors = self.ordinary.with_vectors(fixed).applyInArrow(solve_block, solved)
@@ -118,20 +117,42 @@ class HalfStep:
 
 @dataclass(frozen=True)
 class _Blocks:
-    """Cells with a ``block`` number, and the ``id`` of every vector that a ``recipient`` block needs."""
+    """One ``packed`` row per ``block``, and the ``id`` of every vector that a ``recipient`` block needs.
 
-    cells: DataFrame
+    Cells are sorted and packed once, so a half-step moves whole blocks instead of shuffling and sorting the log.
+    """
+
+    packed: DataFrame
     needs: DataFrame
     count: int
 
     @classmethod
     def of(cls, cells: DataFrame, count: int) -> _Blocks:
-        return cls(cells, cells.selectExpr("feature AS id", "block AS recipient").distinct(), count)
+        node, feature = (cells.schema[end].dataType.simpleString() for end in ("node", "feature"))
+        ids = f"block int, nodes array<{node}>, degrees array<bigint>, features array<{feature}>"
+        schema = ", ".join([ids, *(f"{name} binary" for name in SPARSE_ROWS)])
+        packed = cells.repartitionById(count, "block").groupBy("block").applyInArrow(_pack, schema)
+        return cls(packed, cells.selectExpr("feature AS id", "block AS recipient").distinct(), count)
 
     def stored(self) -> _Blocks:
-        return replace(self, needs=materialize(self.needs))
+        return _Blocks(*materialize_all(self.packed, self.needs), self.count)
 
     def with_vectors(self, fixed: DataFrame) -> PandasCogroupedOps:
-        cells = self.cells.repartitionById(self.count, "block")
+        blocks = self.packed.repartitionById(self.count, "block")
         vectors = self.needs.join(fixed.select("id", "vector"), "id").repartitionById(self.count, "recipient")
-        return cells.groupBy("block").cogroup(vectors.groupBy("recipient"))
+        return blocks.groupBy("block").cogroup(vectors.groupBy("recipient"))
+
+
+def _pack(cells: pa.Table) -> pa.Table:
+    """The cells of one block as a single row."""
+    cells = cells.sort_by([("node", "ascending"), ("feature", "ascending")])
+    starts = np.r_[0, pc.run_end_encode(cells["node"].combine_chunks()).run_ends.to_numpy()[:-1]]
+    nodes, degrees = (cells[name].take(starts).combine_chunks() for name in ("node", "degree"))
+    features = cells["feature"].combine_chunks().dictionary_encode()
+    lists = {"nodes": nodes, "degrees": degrees, "features": features.dictionary}
+    arrays = {"starts": starts, "slots": features.indices.to_numpy(), "weights": cells["weight"].to_numpy()}
+    return pa.table(
+        {"block": cells["block"][:1]}
+        | {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+        | {name: [arrays[name].astype(kind).tobytes()] for name, kind in SPARSE_ROWS.items()}
+    )
