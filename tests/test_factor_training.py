@@ -82,6 +82,13 @@ def test_hot_ids_and_partitioning_do_not_change_the_fit(spark):
     assert_same_vectors(vectors_of(sliced.vectors(SONG)), vectors_of(whole.vectors(SONG)))
 
 
+@pytest.mark.parametrize("pairs", [[], [("only user", "only song", 2)]])
+def test_blocks_without_cells_add_no_vectors(spark, pairs):
+    table = small_table(spark, pairs, "msno string, song_id string, weight int")
+    model = TrainingSet.of(table).fit(AlsSettings(iterations=1))
+    assert rows(model.vectors(USER), "id") == [pair[:1] for pair in pairs]
+
+
 def test_the_previous_model_serves_after_a_stop_during_a_save(spark, awkward_dir, workspace):
     factors.als_train(spark, awkward_dir, workspace.folder, factors=3, regularization=0.5, iterations=1)
     before = rows(FactorModel.load(spark, workspace.folder).recommend())
