@@ -2,12 +2,13 @@
 
 A band orders nodes by the lowest hashes of their crowded features, so nodes with much in common end
 up close together, and compares each with the others of its bounded run. Every band costs the same per
-node, however large the crowds are. Bands are added until they stop improving the lists.
+node, however large the crowds are. Bands are added until the lists of a sample of nodes hold nearly all that
+an exact search finds for them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,24 +25,43 @@ from tastemill.plans.staging import materialize
 RUN_LENGTH = 1024
 SIGNATURE_LENGTH = 4
 BANDS_PER_WAVE = 4
-# The search ends with the first wave that replaces less than this share of all entries.
-LEAST_GAIN = 0.04
+SAMPLE_NODES = 512
+# Lists are accepted once the sample's recall exceeds the target by this many standard errors.
+TARGET_RECALL = 0.95
+STANDARD_ERRORS = 3
+# Bands have stalled when a wave finds no more than this share of the rows that the sample still lacks.
+STALLED_SHARE = 0.02
 FEATURES_PER_PRODUCT = 2048
 # The work of comparing two nodes of a run, relative to producing a row.
 COMPARISON_COST = 0.1
 
 
-def refine(neighbors: DataFrame, cells: DataFrame, crowd_size: int, k: int, run_length: int = RUN_LENGTH) -> DataFrame:
-    """Better lists ``node, other, dot, units, rank`` for the nodes of unweighted ``cells`` of bounded degree."""
+def refine(
+    neighbors: DataFrame,
+    cells: DataFrame,
+    crowd_size: int,
+    k: int,
+    exact_lists: Callable[[DataFrame], DataFrame],
+    run_length: int = RUN_LENGTH,
+) -> DataFrame | None:
+    """Better lists ``node, other, dot, units, rank`` for the nodes of unweighted ``cells`` of bounded degree.
+
+    Recall is measured against the ``exact_lists`` of a hash sample of the nodes that have crowded features.
+    Returns ``None`` if the bands stall before it is safely above ``TARGET_RECALL``.
+    """
     hits = F.expr(f"collect_list(feature) FILTER (WHERE crowd > {crowd_size}) AS hits")
     histories = cells.groupBy("node").agg(F.collect_list("feature").alias("features"), hits)
     histories = materialize(histories.where("size(hits) > 0"))
     tasks = partitions_for(cells.sparkSession, histories.count() * BANDS_PER_WAVE * run_length * COMPARISON_COST)
+    sample = materialize(histories.select("node").orderBy(F.xxhash64("node"), "node").limit(SAMPLE_NODES))
+    demands = F.expr("min(units) AS lowest"), F.expr("count_if(other != node) AS wanted")
+    truth = materialize(exact_lists(sample).groupBy("node").agg(*demands))
 
     # Entries hold their units negated, so that sorting puts the best first.
     entries = F.expr("sort_array(collect_list(struct(-units AS minus_units, other, dot))) AS entries")
-    lists, bands, gain = materialize(neighbors.groupBy("node").agg(entries)), 0, 1.0
-    while gain >= LEAST_GAIN:
+    lists, bands, accepted = materialize(neighbors.groupBy("node").agg(entries)), 0, False
+    missing, _ = _measure(lists, truth)
+    while not accepted:
         lowest = f"slice(sort_array(transform(hits, hit -> hash(band, hit))), 1, {SIGNATURE_LENGTH})"
         floors = lists.selectExpr("node", f"nvl(-get(entries, {k - 1}).minus_units, 0) AS floor")
         found = (
@@ -53,17 +73,33 @@ def refine(neighbors: DataFrame, cells: DataFrame, crowd_size: int, k: int, run_
             .selectExpr("node", "features", "nvl(floor, 0) AS floor")
             .mapInArrow(partial(_compare_runs, k, run_length), lists.select("node", "entries").schema)
         )
-        both = found.unionByName(lists.selectExpr("node", "entries", "true AS known"), allowMissingColumns=True)
-        merged = both.groupBy("node").agg(
-            F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(entries)))), 1, {k}) AS entries"),
-            F.expr("flatten(collect_list(entries.other) FILTER (WHERE known)) AS known"),
-        )
-        lists = materialize(merged.selectExpr("node", "entries", "size(array_except(entries.other, known)) AS new"))
-        bands, gain = bands + BANDS_PER_WAVE, lists.selectExpr("sum(new) / sum(size(entries))").first()[0] or 0
+        best = F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(entries)))), 1, {k}) AS entries")
+        lists = materialize(found.unionByName(lists).groupBy("node").agg(best))
+        bands, missed = bands + BANDS_PER_WAVE, missing
+        missing, accepted = _measure(lists, truth)
+        if not accepted and missed - missing <= STALLED_SHARE * missed:
+            return None
     listed = lists.selectExpr("node", "posexplode(entries) AS (place, entry)")
     return listed.selectExpr("node", "entry.other", "entry.dot", "-entry.minus_units AS units", "place + 1 AS rank")
 
 
+def _measure(lists: DataFrame, truth: DataFrame) -> tuple[int, bool]:
+    """How many good rows the sample's lists lack, and whether their recall is safely above the target.
+
+    A row is good if it names another node and is as strong as the ``lowest`` of the exact list. The rows of one
+    list tend to be missed together, so the error is estimated over nodes.
+    """
+    good = "size(filter(nvl(entries, array()), entry -> entry.other != node AND -entry.minus_units >= lowest))"
+    sampled = lists.join(F.broadcast(truth), "node", "left_semi")
+    counts = truth.join(sampled, "node", "left").selectExpr("wanted", f"greatest(wanted - {good}, 0)").collect()
+    wanted, missing = np.array(counts, np.int64).reshape(-1, 2).T
+    if not missing.any():
+        return 0, True
+    lost = missing.sum() / wanted.sum()
+    error = np.linalg.norm(missing - lost * wanted) / wanted.sum()
+    return int(missing.sum()), bool(1 - lost - STANDARD_ERRORS * error >= TARGET_RECALL)
+
+
 def _compare_runs(k: int, run_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node, the ``k`` best entries from its run that beat its floor, by their whole histories."""
     for run in (run for batch in batches for run in pa.table(batch).to_batches(run_length)):

@@ -84,10 +84,11 @@ def nearest_neighbors(
 
 
 def approximate_neighbors(matrix: Matrix, axis: Axis, k: int, *, crowd_size: int = CROWD_SIZES[0]) -> DataFrame:
-    """Nearly all of ``nearest_neighbors`` on an unweighted matrix, with exact cosines, without pairing up any crowd.
+    """Nearly all of ``nearest_neighbors`` on an unweighted matrix, with exact cosines.
 
     A list starts with the ``k`` most promising nodes that share a quiet feature. ``hit_bands`` then finds
-    better ones through the crowded features. Only heavy nodes, which fit into no band, are searched exactly.
+    better ones through the crowded features, until the recall measured on a sample is high enough. Heavy nodes,
+    which fit into no band, are searched exactly, and so are all nodes if the bands stall short of that recall.
     """
     search = _Search(matrix, axis, crowd_size)
     if not search.crowded.cells:
@@ -100,7 +101,10 @@ def approximate_neighbors(matrix: Matrix, axis: Axis, k: int, *, crowd_size: int
     crowds = Crowds.of(matrix, axis, crowd_size, 0.0, k)
     quiet = materialize(search.quiet_pairs(promising, crowds=crowds, k=k))
     light = matrix.seen_from(axis).where(f"degree <= {HEAVY_DEGREE}")
-    lists = refine(_best(_complete(quiet, crowds, quiet.limit(0)), k), light, crowd_size, k)
+    first_lists = _best(_complete(quiet, crowds, quiet.limit(0)), k)
+    lists = refine(first_lists, light, crowd_size, k, lambda sample: nearest_neighbors(matrix, axis, k, nodes=sample))
+    if lists is None:
+        return nearest_neighbors(matrix, axis, k)
     if search.heavy_slices <= 1:
         return lists
     heavy = matrix.ids[axis].where(f"degree > {HEAVY_DEGREE}").selectExpr("code AS node")

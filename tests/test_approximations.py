@@ -1,6 +1,7 @@
 """Approximate jobs stay within their stated error, also when their shortcuts are forced to apply."""
 
 from collections import Counter
+from functools import partial
 from statistics import mean
 
 import numpy as np
@@ -19,6 +20,7 @@ from tastemill.jobs import (
 )
 from tastemill.jobs.inputs import log_pairs
 from tastemill.operators.factor_model import FactorModel
+from tastemill.operators.hit_bands import refine
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.similarity import approximate_neighbors, neighbor_table
 from tastemill.operators.sketches import estimate_similar_pairs
@@ -60,6 +62,23 @@ def test_nearly_all_neighbors_are_found_where_hits_dominate(spark, tmp_path, use
     assert (reported >= np.partition(true, -30)[first, -30] - 1e-9).sum() >= 0.9 * 29 * 500
 
 
+@pytest.mark.parametrize("run_length, recall", [(48, 0.95), (1, 1.0)], ids=["slow_bands", "stalled_bands"])
+def test_recall_holds_when_a_band_reaches_few_of_the_users(spark, tmp_path, monkeypatch, run_length, recall):
+    # Short runs on a small log behave like full runs on a large one.
+    monkeypatch.setattr("tastemill.operators.similarity.refine", partial(refine, run_length=run_length))
+    rng, popularity, held = np.random.default_rng(1), 1 / np.arange(1, 301), np.zeros((2000, 300))
+    for history in held:
+        history[rng.choice(300, rng.integers(5, 36), replace=False, p=popularity / popularity.sum())] = 1
+    folder = log_folder(tmp_path, [(str(user), str(song), 1) for user, song in np.argwhere(held)], [])
+    matrix = Matrix.of(log_pairs(spark, folder))
+    found = neighbor_table(matrix, USER, approximate_neighbors(matrix, USER, 30, crowd_size=4)).where("user1 != user2")
+    first, second, reported = map(np.array, zip(*rows(found, "int(user1)", "int(user2)", "similarity")))
+
+    true = held @ held.T / np.sqrt(np.outer(held.sum(axis=1), held.sum(axis=1)))
+    np.testing.assert_allclose(reported, true[first, second], atol=1e-9)
+    assert (reported >= np.partition(true, -30)[first, -30] - 1e-9).sum() / (29 * len(held)) >= recall
+
+
 def assert_good_estimates(estimates, true):
     reported = {(first, second): similarity for first, second, similarity in estimates}
     assert len(reported) == len(estimates)
