@@ -26,7 +26,7 @@ from tastemill.operators.evaluation import (
     with_hits,
     with_mean_precision,
 )
-from tastemill.operators.factor_model import FACTOR_MODEL, PERCENTILE_TOLERANCE, FactorModel
+from tastemill.operators.factor_model import FACTOR_MODEL, FactorModel
 from tastemill.operators.interactions import (
     Users,
     degrees,
@@ -241,11 +241,11 @@ def als_saved_loss(spark: SparkSession, data_dir: str, *, model_dir: str | None
 
 
 def als_percentile_rank(
-    spark: SparkSession, data_dir: str, *, tolerance: float = PERCENTILE_TOLERANCE, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.0, model_dir: str | None = None
 ) -> DataFrame:
     """Where the saved factor model ranks each song that a user went on to play: 0 is the top, 0.5 is chance.
 
-    Percentiles are within ``tolerance`` of the truth; 0 compares every pair with every song.
+    Every pair is compared with every song. A ``tolerance`` above 0 asks for cheaper estimates within that error.
     """
     old, new = (read_table(spark, data_dir, name) for name in ("listens", "new_listens"))
     return FactorModel.load(spark, model_dir or data_dir).percentiles(subtract_pairs(new, old), tolerance)

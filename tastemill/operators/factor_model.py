@@ -31,7 +31,6 @@ from tastemill.sources.workspace import Workspace
 
 FACTOR_MODEL = "als"
 SETTINGS_TABLE = "model_settings"
-PERCENTILE_TOLERANCE = 0.02
 PERCENTILE_RISK = 1e-4
 PANEL_SONGS_PER_TILE = 32768
 DIRECTION_REGIONS = 256
@@ -182,12 +181,12 @@ class FactorModel:
         )
         return sums.selectExpr("*", "observed_loss + unobserved_loss + penalty AS loss")
 
-    def percentiles(self, pairs: DataFrame, tolerance: float = PERCENTILE_TOLERANCE) -> DataFrame:
+    def percentiles(self, pairs: DataFrame, tolerance: float = 0.0) -> DataFrame:
         """For each distinct, scorable pair, its ``score`` and the share of songs that the user scores higher.
 
-        All songs are dealt by hash into panels, and each pair is compared with one. Panels are large enough
-        for a share to miss ``tolerance`` only with the chance ``PERCENTILE_RISK`` (Hoeffding's inequality),
-        whatever the size of the catalog. A tolerance of 0 makes one panel, and the shares exact.
+        Every pair is compared with every song, in tiles of bounded size, so the shares are exact for any catalog.
+        Only if the caller allows a ``tolerance`` are songs dealt by hash into panels, of which a pair meets one.
+        Its share then misses the tolerance with at most the chance ``PERCENTILE_RISK`` (Hoeffding's inequality).
         """
         size, songs = self.factors, self.vectors(SONG)
         panels = max(1, int(songs.count() * 2 * tolerance**2 / math.log(2 / PERCENTILE_RISK)))

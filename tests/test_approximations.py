@@ -155,6 +155,18 @@ def test_percentiles_are_exact_for_a_small_catalog(spark, request, folder):
     assert_same_rows(evaluation.als_percentile_rank(spark, data_dir), exact)
 
 
+def test_percentiles_count_every_song_of_a_large_catalog(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    users, songs = (rng.integers(-9, 10, (count, 10)).astype(float) for count in (20, 40_000))
+    model = {
+        name: [(index, str(index), vector) for index, vector in enumerate(vectors.tolist())]
+        for name, vectors in (("model_users", users), ("model_songs", songs))
+    }
+    folder = log_folder(tmp_path, [], [(str(user), str(user), 1) for user in range(len(users))], **model)
+    exact = [(user, (scores > scores[user]).mean()) for user, scores in enumerate(users @ songs.T)]
+    assert rows(evaluation.als_percentile_rank(spark, folder), "int(msno)", "percentile") == exact
+
+
 def test_percentiles_from_panels_of_songs_are_close(spark, large_dir):
     model, pairs = FactorModel.load(spark, large_dir), log_pairs(spark, large_dir, "new_listens")
     exact, sampled = rows(model.percentiles(pairs, tolerance=0)), rows(model.percentiles(pairs, tolerance=0.04))
