@@ -18,7 +18,8 @@ from tastemill.sources.tables import read_table
 from tastemill.sources.workspace import Workspace
 
 INPUT_TABLES = ("documents", "labels", "benchmark")
-# Fifty words of four letters and a space.
+# A repeated passage goes if it has over fifty words, or is as long as fifty words of four letters and a space.
+REPEATED_PASSAGE_WORDS = 51
 REPEATED_PASSAGE_BYTES = 250
 
 
@@ -34,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occur more than once, drop documents that have nothing else, and update ``n_chars``."""
-    stripped = repeats.strip_repeats(docs, REPEATED_PASSAGE_BYTES)
+    stripped = repeats.strip_repeats(docs, REPEATED_PASSAGE_BYTES, min_words=REPEATED_PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return stripped
     return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -20,6 +20,7 @@ from tastemill.llm.anchored_segments import in_documents, shard, shard_runs
 from tastemill.llm.batches import bounds_of, flat, packed, slices
 from tastemill.llm.documents import doc_key, text_bytes, whole_row
 from tastemill.llm.suffix_intervals import suffix_arrays
+from tastemill.llm.word_windows import repeated_windows
 from tastemill.plans.staging import scratch_scope
 from tastemill.sources.workspace import Workspace
 
@@ -39,27 +40,32 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments:
     return cut.selectExpr("doc.doc_id", "n_bytes", "spans", "text AS kept")
 
 
-def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS) -> DataFrame:
+def strip_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS, *, min_words: int | None = None
+) -> DataFrame:
     """The documents, with all their columns, after cutting the repeated passages out of ``text``.
 
+    With ``min_words``, a repeated passage of that many whole words goes too, however few bytes it has.
     A character that a passage covers only in part stays. A document of which nothing is left is dropped;
     one without repeats, even with a null or empty text, is unchanged.
     """
     # The row keeps only whether its text was null, so that the text travels once.
     rest = whole_row().withField("text", F.left("text", F.lit(0))).alias("row")
-    spans = _repeated_spans(docs, min_bytes, shard_segments)
+    spans = _repeated_spans(docs, min_bytes, shard_segments, min_words)
     cut = _cut_out(docs.select(doc_key(), text_bytes(), rest), spans, whole_characters=True)
     restored = F.col("row").withField("text", F.concat("row.text", F.col("text").cast("string")))
     return cut.where("length(text) > 0 OR size(spans) = 0").select(restored.alias("row")).select("row.*")
 
 
-def _repeated_spans(docs: DataFrame, min_bytes: int, shard_segments: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, min_bytes: int, shard_segments: int, min_words: int | None = None) -> DataFrame:
     """``doc, spans``: the ascending maximal runs of repeated bytes of the documents that have any."""
     results = Workspace.scratch(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         occurrences, shards = shard(docs, min_bytes, shard_segments)
         schema = "digest binary, own array<struct<start: int, end: int>>"
         pieces = in_documents(occurrences, shards.mapInArrow(partial(_scan_cover, min_bytes), schema))
+        if min_words is not None:
+            pieces = pieces.unionByName(repeated_windows(docs, min_words, min_bytes))
         runs = with_runs(pieces, "doc").groupBy("doc", "run")
         merged = runs.agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
         return results.store("spans", merged.groupBy("doc").agg(F.expr("sort_array(collect_list(span)) AS spans")))

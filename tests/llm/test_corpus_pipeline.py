@@ -1,5 +1,7 @@
 """Each stage of the pipeline acts on what the one before kept. The texts, abusive ones too, are made up."""
 
+from string import ascii_letters
+
 import pytest
 
 import corpus_pipeline
@@ -50,6 +52,26 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     assert set(rows(encoded, "doc_id", "token_ids")) == expected
 
 
+def test_passages_of_over_fifty_words_go_however_short_the_words_are(spark, tmp_path):
+    def numbers(first, count):
+        return " ".join(map(str, range(first, first + count)))
+
+    letters = " ".join(ascii_letters[:51])
+    cut = {
+        f"one {letters} two": "one  two",
+        f"{letters}\nthree": "\nthree",
+        f"{numbers(100, 51)} and {numbers(100, 51)}": " and ",
+        f"so {'é ' * 60}on": "so  on",
+    }
+    just_fifty = [f"cat {numbers(200, 50)} sat", f"bat {numbers(200, 50)} sang"]
+    shared_in_parts = [numbers(300, 60), numbers(300, 45), numbers(315, 45)]
+    split_over_texts = [numbers(400, 55), f"{numbers(400, 30)} ", numbers(430, 25)]
+    clean = [*just_fifty, *shared_in_parts, *split_over_texts, "", None]
+    docs = documents(spark, list(enumerate([*cut, *clean, letters])))
+    stripped = corpus_pipeline.strip_repeated_passages(spark, docs, str(tmp_path))
+    assert rows(stripped, "doc_id", "text") == list(enumerate([*cut.values(), *clean]))
+
+
 def test_a_stopped_run_continues_after_its_finished_stages_on_the_same_input_only(spark, tmp_path):
     data, other, output = (str(tmp_path / name) for name in ("data", "other", "output"))
     write_tables(spark, data, DOCS[: -len(ODD_DOCS)], [(1, ITEM)])
