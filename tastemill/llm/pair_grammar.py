@@ -12,8 +12,6 @@ from tastemill.llm.batches import bounds_of
 
 # A rule is stored as two symbols and a length, so it pays off from its fourth use.
 FEWEST_USES = 4
-# Passes end once one shortens the sequence by less than this share.
-LEAST_GAIN = 0.02
 
 MAGIC = b"RPG1"
 HEADER = "<4sQ"
@@ -36,26 +34,38 @@ class PairGrammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> PairGrammar:
-        """Replace frequent pairs by new symbols, pass after pass.
+        """Replace frequent pairs by new symbols, pass after pass, until none has ``FEWEST_USES`` disjoint occurrences.
 
         One pass replaces every occurrence that is more frequent than the two pairs it overlaps, which
-        are the occurrences that taking the most frequent pair first would reach intact.
+        are the occurrences that taking the most frequent pair first would reach intact. A pair is never more
+        frequent than the one that stood at its joint before, so later passes skip the joints of rare pairs.
         """
         sequence = ids.astype(np.uint32)
         terminals = int(sequence.max(initial=0)) + 1
         lengths, rules = np.ones(terminals, np.uint32), [np.empty((2, 0), np.uint32)]
-        while len(sequence) >= 2 * FEWEST_USES:
-            places, uses = _winning_pairs(sequence, len(lengths))
+        # Symbols keep their places until the end. A joint is the places of two symbols that follow each other.
+        stays, firsts = np.ones(len(sequence), bool), np.arange(len(sequence) - 1)
+        seconds = firsts + 1
+        while len(firsts) >= FEWEST_USES:
+            left, right = sequence.take(firsts), sequence.take(seconds)
+            overlaps_next = np.append(seconds[:-1] == firsts[1:], False)
+            places, counts = _frequent(*_places_by_pair(left, right, len(lengths)))
+            still_open = np.zeros(len(firsts), bool)
+            still_open[places] = True
+            places, uses = _winning_pairs(places, counts, left == right, overlaps_next[:-1])
+            if not len(places):
+                break
             examples = places[bounds_of(uses)[:-1]]
-            rules.append(np.stack([sequence[examples], sequence[examples + 1]]))
-            sequence[places] = np.repeat(np.arange(len(lengths), len(lengths) + len(uses), dtype=np.uint32), uses)
+            rules.append(np.stack([left[examples], right[examples]]))
+            symbols = np.arange(len(lengths), len(lengths) + len(uses), dtype=np.uint32)
+            sequence[firsts.take(places)] = np.repeat(symbols, uses)
             lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=0, dtype=np.uint32)])
-            stays = np.ones(len(sequence), bool)
-            stays[1:][places] = False
-            sequence = sequence.compress(stays)
-            if len(places) < LEAST_GAIN * len(sequence):
-                break
-        return cls(terminals, *np.concatenate(rules, axis=1), lengths[terminals:], sequence)
+            stays[seconds.take(places)] = still_open[places] = False
+            followed = places.compress(overlaps_next.take(places))
+            firsts[followed + 1] = firsts.take(followed)
+            remaining = np.flatnonzero(still_open)
+            firsts, seconds = firsts.take(remaining), seconds.take(remaining)
+        return cls(terminals, *np.concatenate(rules, axis=1), lengths[terminals:], sequence.compress(stays))
 
     def expand(self, start: int, end: int) -> np.ndarray:
         """The ids from ``start`` to ``end``. Expansion lengths lead to them, so no other rule is unfolded."""
@@ -100,32 +110,48 @@ class PairGrammar:
         return bounds_of(self._length_of.take(self.sequence))
 
 
-def _winning_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the disjoint occurrences to replace, pair by pair, and how many each pair has."""
-    places, counts = _places_by_pair(sequence, symbols)
-    # More frequent pairs come first; the low bits settle most ties the same way wherever two pairs meet.
-    strength = np.minimum(counts, 0xFFFF).astype(np.uint32) << 16 | np.arange(len(counts), dtype=np.uint32) & 0xFFFF
-    priority = np.zeros(len(sequence) + 1, np.uint32)
-    own = priority[1:-1]
-    own[places] = np.repeat(strength, counts)
-    wins = (own >= priority[:-2]) & (own >= priority[2:]) & (own >= FEWEST_USES << 16)
-
-    # Equal neighbours, as in a run of one symbol, win alternately.
-    tied = np.flatnonzero(wins[1:] & wins[:-1]) + 1
-    run_start = np.maximum.accumulate(np.where(np.diff(tied, prepend=-1) > 1, tied, 0))
-    wins[tied[(tied - run_start) % 2 == 0]] = False
+def _winning_pairs(
+    places: np.ndarray, counts: np.ndarray, doubled: np.ndarray, overlaps_next: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the disjoint occurrences to replace, pair by pair, and how many each pair has.
 
-    wins = wins.take(places)
-    uses = np.diff(np.cumsum(wins, dtype=np.int32).take(np.cumsum(counts) - 1), prepend=0)
-    uses = uses.compress(uses > 0)
-    return places.compress(wins).compress(np.repeat(uses >= FEWEST_USES, uses)), uses[uses >= FEWEST_USES]
-
-
-def _places_by_pair(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all adjacent pairs with equal pairs together, and the size of each such group."""
-    pairs = sequence[:-1].astype(np.int64)
+    No two pairs are equally strong, so the strongest always wins, and there is none only if no pair is worth a rule.
+    """
+    # In a run of one symbol, only every other pair can be replaced.
+    tied = np.flatnonzero(doubled[1:] & doubled[:-1] & overlaps_next) + 1
+    if len(tied):
+        run_start = np.maximum.accumulate(np.where(np.diff(tied, prepend=-1) > 1, tied, 0))
+        disjoint = np.ones(len(doubled), bool)
+        disjoint[tied[(tied - run_start) % 2 == 0]] = False
+        places, counts = _frequent_among(disjoint, places, counts)
+
+    # Ties are settled in a shuffled order: in the order of ids, an ascending passage would lose one pair per pass.
+    strength = np.empty(len(counts), np.uint32)
+    strength[np.argsort(counts << 32 | np.random.default_rng(0).permutation(len(counts)))] = np.arange(len(counts)) + 1
+    priority = np.zeros(len(doubled), np.uint32)
+    priority[places] = np.repeat(strength, counts)
+    loses = np.append(overlaps_next & (priority[:-1] < priority[1:]), False)
+    loses[1:] |= overlaps_next & (priority[1:] < priority[:-1])
+    return _frequent_among(~loses, places, counts)
+
+
+def _frequent_among(chosen: np.ndarray, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_frequent``, counting only the ``chosen`` places."""
+    chosen = chosen.take(places)
+    return _frequent(places.compress(chosen), np.add.reduceat(chosen, bounds_of(counts)[:-1], dtype=np.int64))
+
+
+def _frequent(places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of places that are large enough for a rule, and their sizes."""
+    enough = counts >= FEWEST_USES
+    return places.compress(np.repeat(enough, counts)), counts.compress(enough)
+
+
+def _places_by_pair(left: np.ndarray, right: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all pairs with equal pairs together, and the size of each such group."""
+    pairs = left.astype(np.int64)
     pairs *= symbols
-    pairs += sequence[1:]
+    pairs += right
     place_bits = len(pairs).bit_length()
     if symbols**2 << place_bits < 2**63:
         # Sorting values that carry their place is several times faster than an indirect sort.

@@ -1,12 +1,15 @@
 """Compressed shards read back exactly, whole or at any position."""
 
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from tastemill.llm.pair_grammar import PairGrammar
+from tastemill.llm.pair_grammar import FEWEST_USES, PairGrammar
 from tastemill.llm.queries import WORD_TOKENIZER
 from tastemill.llm.token_shards import read_documents, read_tokens, write_shards
 from tests.helpers import rows, session_settings
@@ -90,6 +93,29 @@ def test_repetition_compresses_to_little_more_than_one_copy():
     assert len(PairGrammar.compress(ids).to_bytes()) < 4000
 
 
+def most_disjoint_uses(sequence):
+    uses, last = Counter(), {}
+    for place, pair in enumerate(pairwise(sequence.tolist())):
+        if last.get(pair) != place - 1:
+            uses[pair], last[pair] = uses[pair] + 1, place
+    return max(uses.values(), default=0)
+
+
+def test_a_passage_that_is_a_small_share_of_its_shard_becomes_one_symbol():
+    passage, fillers = np.arange(500), np.arange(1000, 201_000).reshape(FEWEST_USES, -1)
+    ids = np.concatenate([part for filler in fillers for part in (filler, passage)])
+    grammar = PairGrammar.compress(ids)
+    assert len(grammar.sequence) == fillers.size + FEWEST_USES
+    assert (grammar.expand(0, len(ids)) == ids).all()
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 4), max_size=6), st.integers(1, 9)), max_size=40))
+def test_no_pair_is_left_that_is_worth_a_rule(runs):
+    ids = np.array([token for pattern, times in runs for token in pattern * times], np.uint32)
+    assert most_disjoint_uses(PairGrammar.compress(ids).sequence) < FEWEST_USES
+
+
 def test_long_sequences_over_a_large_alphabet_round_trip():
     ids = np.tile(np.array([2**23, 5, 2**23 - 1], np.uint32), 100_000)
     assert (PairGrammar.compress(ids).expand(0, len(ids)) == ids).all()
