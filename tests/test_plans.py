@@ -17,7 +17,14 @@ from tastemill.operators.interactions import of_users
 from tastemill.plans.joins import leading_rows, maybe_among, salted_lookup, sized_lookup, tiled_join
 from tastemill.plans.parallel import together
 from tastemill.plans.ranking import hash_sample, number_groups, top_k
-from tastemill.plans.staging import SHARED_FOLDER_SETTING, materialize, materialize_all, scratch_scope, shared_folder
+from tastemill.plans.staging import (
+    SHARED_FOLDER_SETTING,
+    in_turn,
+    materialize,
+    materialize_all,
+    scratch_scope,
+    shared_folder,
+)
 from tastemill.sources.tables import read_table, small_table
 from tests.helpers import executed_plan, rows, session_settings
 
@@ -131,3 +138,14 @@ def test_fixed_point_and_index_parsing_are_exact_at_the_edges(spark):
     indices = (parse_index(f"'{text}'") for text in ("12.00000000000000000001", "1e-400", "120e-1"))
     edges = [to_units("1", "5120"), *indices]
     assert spark.range(1).selectExpr(*edges).first() == (195313, None, None, 12)
+
+
+def test_an_action_in_turn_finds_no_tables_of_the_earlier_ones(spark):
+    files = []
+
+    def leftovers(size: int) -> int:
+        found = sum(Path(urlparse(path).path).exists() for path in files)
+        files.extend(materialize(spark.range(size)).inputFiles())
+        return found
+
+    assert in_turn(spark, [1, 2, 3], leftovers) == {1: 0, 2: 0, 3: 0} and files

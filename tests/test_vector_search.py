@@ -76,3 +76,15 @@ def test_similar_songs_skip_most_pairs_even_in_a_small_catalog(spark, request, f
         model.similar(SONG)
     scored = sum(call.args[1].join(call.args[2], "region").count() for call in visit.call_args_list)
     assert 0 < scored < model.directions(SONG).count() ** 2 / 2
+
+
+def test_queries_that_the_longest_targets_settle_visit_no_region(spark):
+    rng = np.random.default_rng(2)
+    vectors = odd_vectors(rng, 3000) * 2.0 ** rng.integers(-3, 3, (3000, 1))
+    targets = vector_table(spark, vectors, np.zeros(3000))
+    queries = vector_table(spark, odd_vectors(rng, 200), rng.choice([5, 900], 200, p=[0.95, 0.05]))
+    exclude = materialize(index_vectors(targets, SIZE).search(queries).where("rank = 2").select("query", "target"))
+    with mock.patch.object(PartitionedIndex, "_visit", autospec=True, side_effect=PartitionedIndex._visit) as visit:
+        found = index_vectors(targets, SIZE, broadcast_bytes=8000 * SIZE).search(queries, exclude)
+    assert rows(found) == rows(index_vectors(targets, SIZE).search(queries, exclude))
+    assert 0 < visit.call_args_list[0].args[1].count() < 50
