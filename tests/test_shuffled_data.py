@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from tastemill.axes import SONG
-from tastemill.jobs import recommendations
+from tastemill.jobs import recommendations, tuning
 from tastemill.operators import block_products
 from tastemill.operators.matrix import Matrix
+from tastemill.operators.neighborhood import NeighborModel
 from tests import brute_force
 from tests.helpers import executed_plan, pair_table
 from tests.test_similarity import found_neighbors, true_neighbors
@@ -19,6 +22,14 @@ def window_lines(plan: str) -> str:
     return "".join(line for line in plan.splitlines() if "Window" in line)
 
 
+def assert_two_coded_fits_leave_no_tables(job, *arguments, **settings) -> None:
+    with mock.patch.object(NeighborModel, "fit", side_effect=NeighborModel.fit) as fit:
+        assert job(*arguments, **settings).count() == fit.call_count == 2
+    for matrix in (call.args[0] for call in fit.call_args_list):
+        assert dict(matrix.ids[SONG].dtypes)["id"] == "bigint"
+        assert not any(Path(urlparse(path).path).exists() for path in matrix.cells.inputFiles())
+
+
 @pytest.mark.parametrize("crowd_size", [None, 8])
 def test_many_shards_and_blocks_give_the_same_neighbors(spark, crowd_size):
     pairs = brute_force.skewed_pairs(2)
@@ -30,3 +41,7 @@ def test_many_shards_and_blocks_give_the_same_neighbors(spark, crowd_size):
 def test_lists_are_blended_before_they_get_their_ids(spark, small_dir):
     windows = window_lines(executed_plan(recommendations.blend_cf_lists(spark, small_dir)))
     assert "points" in windows and "msno" not in windows and "song_id" not in windows
+
+
+def test_folds_are_fitted_on_codes_and_free_their_tables(spark, small_dir):
+    assert_two_coded_fits_leave_no_tables(tuning.cross_validate_item_cf, spark, small_dir, folds=2)
