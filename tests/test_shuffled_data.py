@@ -45,3 +45,7 @@ def test_lists_are_blended_before_they_get_their_ids(spark, small_dir):
 
 def test_folds_are_fitted_on_codes_and_free_their_tables(spark, small_dir):
     assert_two_coded_fits_leave_no_tables(tuning.cross_validate_item_cf, spark, small_dir, folds=2)
+
+
+def test_training_fractions_are_fitted_on_codes_and_free_their_tables(spark, small_dir):
+    assert_two_coded_fits_leave_no_tables(tuning.training_fraction_sweep, spark, small_dir, percents=(20, 80))
