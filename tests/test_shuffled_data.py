@@ -49,3 +49,8 @@ def test_folds_are_fitted_on_codes_and_free_their_tables(spark, small_dir):
 
 def test_training_fractions_are_fitted_on_codes_and_free_their_tables(spark, small_dir):
     assert_two_coded_fits_leave_no_tables(tuning.training_fraction_sweep, spark, small_dir, percents=(20, 80))
+
+
+def test_candidates_are_reranked_before_they_get_their_ids(spark, small_dir):
+    windows = window_lines(executed_plan(recommendations.rerank_item_cf_by_factors(spark, small_dir)))
+    assert "factor_score" in windows and "msno" not in windows and "song_id" not in windows
