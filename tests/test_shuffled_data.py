@@ -10,11 +10,11 @@ import pytest
 
 from tastemill.axes import SONG
 from tastemill.jobs import recommendations, tuning
-from tastemill.operators import block_products
+from tastemill.operators import block_products, refresh
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import NeighborModel
 from tests import brute_force
-from tests.helpers import executed_plan, pair_table
+from tests.helpers import executed_plan, pair_table, rows
 from tests.test_similarity import found_neighbors, true_neighbors
 
 
@@ -54,3 +54,12 @@ def test_training_fractions_are_fitted_on_codes_and_free_their_tables(spark, sma
 def test_candidates_are_reranked_before_they_get_their_ids(spark, small_dir):
     windows = window_lines(executed_plan(recommendations.rerank_item_cf_by_factors(spark, small_dir)))
     assert "factor_score" in windows and "msno" not in windows and "song_id" not in windows
+
+
+def test_repairing_most_lists_copies_no_pairs(spark):
+    pairs = brute_force.skewed_pairs(3)
+    table = pair_table(spark, pairs)
+    with mock.patch.object(refresh, "pairs_of", side_effect=refresh.pairs_of) as picking:
+        model = refresh.local_model(table, table.select("song_id").distinct(), SONG, 3)
+    assert rows(model.neighbor_table().drop("shared")) == true_neighbors(pairs, SONG, 3)
+    assert not picking.called
