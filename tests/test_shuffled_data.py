@@ -63,3 +63,11 @@ def test_repairing_most_lists_copies_no_pairs(spark):
         model = refresh.local_model(table, table.select("song_id").distinct(), SONG, 3)
     assert rows(model.neighbor_table().drop("shared")) == true_neighbors(pairs, SONG, 3)
     assert not picking.called
+
+
+def test_list_changes_need_one_shuffle(spark):
+    old = pair_table(spark, [("u", "a", 1), ("u", "b", 2), ("u", "c", 3)]).withColumnRenamed("weight", "rank")
+    new = pair_table(spark, [("u", "a", 1), ("u", "c", 2), ("u", "d", 3)]).withColumnRenamed("weight", "rank")
+    changes = refresh.list_changes(old, new)
+    assert rows(changes) == [("u", "b", 2, None, "left"), ("u", "c", 3, 2, "moved"), ("u", "d", None, 3, "entered")]
+    assert executed_plan(changes).count("Exchange") == 1
