@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tastemill.axes import SONG
-from tastemill.jobs import recommendations, tuning
+from tastemill.jobs import neighbors, recommendations, tuning
 from tastemill.operators import block_products, refresh
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import NeighborModel
@@ -71,3 +71,9 @@ def test_list_changes_need_one_shuffle(spark):
     changes = refresh.list_changes(old, new)
     assert rows(changes) == [("u", "b", 2, None, "left"), ("u", "c", 3, 2, "moved"), ("u", "d", None, 3, "entered")]
     assert executed_plan(changes).count("Exchange") == 1
+
+
+def test_refreshed_neighbors_are_joined_list_by_list(spark, small_dir):
+    plan = executed_plan(neighbors.refresh_song_neighbors(spark, small_dir))
+    joins = "".join(line for line in plan.splitlines() if "Join" in line)
+    assert "song1" in joins and "song2" not in joins and "LeftSemi" not in joins
