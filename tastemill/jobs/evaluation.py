@@ -38,7 +38,7 @@ from tastemill.operators.interactions import (
     weighted_pairs,
 )
 from tastemill.operators.matrix import Matrix
-from tastemill.operators.neighborhood import MODELS, NeighborModel, lists_of_both_models
+from tastemill.operators.neighborhood import MODELS, NeighborModel, coded_lists_of_both_models, lists_of_both_models
 from tastemill.operators.popularity import popular_lists
 from tastemill.plans.parallel import together, union_all
 from tastemill.plans.staging import materialize
@@ -231,8 +231,11 @@ def list_diversity(spark: SparkSession, data_dir: str, *, model_dir: str | None
     Models see the whole log. ``songs`` counts the listed songs that have a direction; a list needs two.
     """
     model = FactorModel.load(spark, model_dir or data_dir, axes=[SONG])
-    lists = lists_of_both_models(Matrix.of(log_pairs(spark, data_dir)))
-    return diversity(lists, ["model", "msno"], model.directions(SONG), model.factors)
+    matrix = Matrix.of(log_pairs(spark, data_dir))
+    lists = coded_lists_of_both_models(matrix).withColumnRenamed("song", "song_id")
+    directions = matrix.encode(model.directions(SONG).withColumnRenamed("id", "song_id"), SONG, "song_id", "id")
+    varied = diversity(lists, ["model", "user"], directions, model.factors)
+    return matrix.decode(varied, USER, "user", "msno").select("model", "msno", "songs", "diversity")
 
 
 def als_saved_loss(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tastemill.axes import SONG
-from tastemill.jobs import neighbors, recommendations, tuning
+from tastemill.jobs import evaluation, neighbors, recommendations, tuning
 from tastemill.operators import block_products, refresh
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import NeighborModel
@@ -22,6 +22,10 @@ def window_lines(plan: str) -> str:
     return "".join(line for line in plan.splitlines() if "Window" in line)
 
 
+def aggregate_lines(plan: str) -> str:
+    return "".join(line for line in plan.splitlines() if "Aggregate" in line)
+
+
 def assert_two_coded_fits_leave_no_tables(job, *arguments, **settings) -> None:
     with mock.patch.object(NeighborModel, "fit", side_effect=NeighborModel.fit) as fit:
         assert job(*arguments, **settings).count() == fit.call_count == 2
@@ -77,3 +81,8 @@ def test_refreshed_neighbors_are_joined_list_by_list(spark, small_dir):
     plan = executed_plan(neighbors.refresh_song_neighbors(spark, small_dir))
     joins = "".join(line for line in plan.splitlines() if "Join" in line)
     assert "song1" in joins and "song2" not in joins and "LeftSemi" not in joins
+
+
+def test_diversity_is_summed_before_users_get_their_ids(spark, small_dir):
+    sums = aggregate_lines(executed_plan(evaluation.list_diversity(spark, small_dir)))
+    assert "user#" in sums and "msno" not in sums
