@@ -221,8 +221,9 @@ def evaluate_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the played catalog each model lists when fitted on the whole log, and how it favours hits."""
     matrix = Matrix.of(log_pairs(spark, data_dir))
-    songs = matrix.ids[SONG].selectExpr("id AS song_id", "degree AS pairs")
-    return exposure_summary(lists_of_both_models(matrix), songs, songs.count())
+    songs = matrix.ids[SONG].selectExpr("code AS song_id", "degree AS pairs")
+    lists = coded_lists_of_both_models(matrix).withColumnRenamed("song", "song_id")
+    return exposure_summary(lists, songs, songs.count())
 
 
 def list_diversity(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:

@@ -86,3 +86,8 @@ def test_refreshed_neighbors_are_joined_list_by_list(spark, small_dir):
 def test_diversity_is_summed_before_users_get_their_ids(spark, small_dir):
     sums = aggregate_lines(executed_plan(evaluation.list_diversity(spark, small_dir)))
     assert "user#" in sums and "msno" not in sums
+
+
+def test_coverage_decodes_no_list(spark, small_dir):
+    with mock.patch.object(Matrix, "decode", side_effect=AssertionError):
+        assert rows(evaluation.recommendation_coverage(spark, small_dir), "model") == [("item_cf",), ("user_cf",)]
