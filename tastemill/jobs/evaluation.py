@@ -13,7 +13,14 @@ from tastemill.axes import PAIR, SONG, USER
 from tastemill.defaults import COHORT_DRAWS, LIST_LENGTH
 from tastemill.functions.hashing import in_sample
 from tastemill.functions.numbers import power_of_two_bucket
-from tastemill.jobs.inputs import exported_model, log_pairs, sample_factor_model, training_matrix, truth_and_training
+from tastemill.jobs.inputs import (
+    exported_model,
+    log_matrix,
+    log_pairs,
+    sample_factor_model,
+    training_matrix,
+    truth_and_training,
+)
 from tastemill.operators.evaluation import (
     diversity,
     draw_cohort,
@@ -220,7 +227,7 @@ def evaluate_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the played catalog each model lists when fitted on the whole log, and how it favours hits."""
-    matrix = Matrix.of(log_pairs(spark, data_dir))
+    matrix = log_matrix(spark, data_dir)
     songs = matrix.ids[SONG].selectExpr("code AS song_id", "degree AS pairs")
     lists = coded_lists_of_both_models(matrix).withColumnRenamed("song", "song_id")
     return exposure_summary(lists, songs, songs.count())
@@ -232,7 +239,7 @@ def list_diversity(spark: SparkSession, data_dir: str, *, model_dir: str | None
     Models see the whole log. ``songs`` counts the listed songs that have a direction; a list needs two.
     """
     model = FactorModel.load(spark, model_dir or data_dir, axes=[SONG])
-    matrix = Matrix.of(log_pairs(spark, data_dir))
+    matrix = log_matrix(spark, data_dir)
     lists = coded_lists_of_both_models(matrix).withColumnRenamed("song", "song_id")
     directions = matrix.encode(model.directions(SONG).withColumnRenamed("id", "song_id"), SONG, "song_id", "id")
     varied = diversity(lists, ["model", "user"], directions, model.factors)

@@ -91,3 +91,13 @@ def test_diversity_is_summed_before_users_get_their_ids(spark, small_dir):
 def test_coverage_decodes_no_list(spark, small_dir):
     with mock.patch.object(Matrix, "decode", side_effect=AssertionError):
         assert rows(evaluation.recommendation_coverage(spark, small_dir), "model") == [("item_cf",), ("user_cf",)]
+
+
+def test_a_log_gives_the_matrix_of_its_pairs_even_if_keys_collide(spark):
+    def colliding_at_first(column: str, seed: int) -> str:
+        return f"xxhash64({column})" if seed else f"xxhash64({column}) % 3"
+
+    pairs = brute_force.skewed_pairs(4)
+    log = pair_table(spark, [*pairs, *pairs[:50], (None, "s1", 1), ("u1", "", 1)])
+    with mock.patch("tastemill.operators.matrix._short_key", colliding_at_first):
+        assert found_neighbors(Matrix.of_log(log), SONG, 4) == true_neighbors(pairs, SONG, 4)
