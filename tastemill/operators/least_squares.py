@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from tastemill.plans.staging import materialize, materialize_all
 
 # The sums of an id with more pairs than this are taken in slices, on different tasks.
 SLICE_SIZE = 32768
-BLOCK_SIZE = 262144
+# Every block gets its own copy of the vectors that it needs, so blocks grow this far before they multiply.
+BLOCK_SIZE = 2**21
+CELLS_PER_PASS = 2**14
 # A block's cells as binary arrays: where each node's begin, each one's place among the features, and its weight.
 SPARSE_ROWS = {"starts": "<i4", "slots": "<i4", "weights": "<f8"}
 
@@ -60,7 +63,7 @@ class HalfStep:
 
     @classmethod
     def of_cells(cls, cells: DataFrame, count: int, largest_degree: int, slice_size: int = SLICE_SIZE) -> HalfStep:
-        tasks = partitions_for(cells.sparkSession, count)
+        tasks = min(partitions_for(cells.sparkSession, count), cells.sparkSession.sparkContext.defaultParallelism)
         blocks = tasks * max(1, math.ceil(count / tasks / BLOCK_SIZE))
         block = f"int(pmod(xxhash64(node, pmod(hash(feature), ceil(degree / {slice_size}))), {blocks})) AS block"
         dealt = cells.selectExpr("node", "degree", "feature", "weight", block)
@@ -88,13 +91,22 @@ class HalfStep:
         gram = gram_matrix(fixed, size) if gram is None else gram
         node = f"id {self.ordinary.packed.schema['nodes'].dataType.elementType.simpleString()}, degree bigint"
 
-        def add_up(block: pa.Table, vectors: pa.Table) -> pa.Table:
+        def sum_batches(block: pa.Table, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
             """Each node's ``sums``: the rows of ``sum(w y y')``, followed by ``sum((1 + w) y)``."""
             nodes, degrees, features = (block[name][0].values for name in ("nodes", "degrees", "features"))
             starts, slots, weights = (np.frombuffer(block[name][0].as_py(), kind) for name, kind in SPARSE_ROWS.items())
-            ys = to_matrix(vectors["vector"], size).T.take(pc.index_in(features, vectors["id"]).to_numpy()[slots], 1)
-            sums = np.vstack([np.add.reduceat(ys * scale, starts, axis=1) for scale in (*(weights * ys), 1 + weights)])
-            return pa.table({"id": nodes, "degree": degrees, "sums": from_matrix(sums.T)})
+            opposite = to_matrix(vectors["vector"], size)
+            rows = pc.index_in(features, vectors["id"]).to_numpy()[slots]
+            bounds, firsts = np.append(starts, len(rows)), np.unique(starts // CELLS_PER_PASS, return_index=True)[1]
+            for first, last in pairwise([*firsts, len(starts)]):
+                part, cells = slice(first, last), slice(bounds[first], bounds[last])
+                ys, cuts = np.ascontiguousarray(opposite[rows[cells]].T), starts[part] - starts[first]
+                scales = (*(weights[cells] * ys), 1 + weights[cells])
+                sums = np.vstack([np.add.reduceat(ys * scale, cuts, axis=1) for scale in scales])
+                yield pa.record_batch({"id": nodes[part], "degree": degrees[part], "sums": from_matrix(sums.T)})
+
+        def add_up(block: pa.Table, vectors: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(sum_batches(block, vectors))
 
         def solve_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -104,7 +116,7 @@ class HalfStep:
                 yield batch.drop_columns("sums").append_column("vector", from_matrix(vectors[..., 0]))
 
         def solve_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(solve_sums(add_up(block, vectors).to_batches()))
+            return pa.Table.from_batches(solve_sums(sum_batches(block, vectors)))
 
         solved = f"{node}, vector array<double>"
         vectors = self.ordinary.with_vectors(fixed).applyInArrow(solve_block, solved)

@@ -11,6 +11,7 @@ import pytest
 from tastemill.axes import SONG
 from tastemill.jobs import evaluation, neighbors, recommendations, tuning
 from tastemill.operators import block_products, refresh
+from tastemill.operators.least_squares import HalfStep
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import NeighborModel
 from tests import brute_force
@@ -101,3 +102,13 @@ def test_a_log_gives_the_matrix_of_its_pairs_even_if_keys_collide(spark):
     log = pair_table(spark, [*pairs, *pairs[:50], (None, "s1", 1), ("u1", "", 1)])
     with mock.patch("tastemill.operators.matrix._short_key", colliding_at_first):
         assert found_neighbors(Matrix.of_log(log), SONG, 4) == true_neighbors(pairs, SONG, 4)
+
+
+def test_factor_blocks_grow_before_they_multiply_and_are_solved_in_passes(spark):
+    cores = spark.sparkContext.defaultParallelism
+    cells = spark.range(20_000 * cores).selectExpr("id AS node", "1L AS degree", "0L AS feature", "1 + id % 2 AS weight")
+    step = HalfStep.of_cells(cells, cores * 1_500_000, 1)
+    assert step.ordinary.count == cores
+    solved = step.solve(spark.sql("SELECT 0L AS id, array(2D) AS vector"), 1, 1.0)
+    counted = solved.selectExpr("id % 2 AS odd", "vector[0] AS value").groupBy("odd", "value").count()
+    assert rows(counted) == [(0, pytest.approx(4 / 9), 10_000 * cores), (1, pytest.approx(6 / 13), 10_000 * cores)]
