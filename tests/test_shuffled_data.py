@@ -14,6 +14,7 @@ from tastemill.operators import block_products, refresh
 from tastemill.operators.least_squares import HalfStep
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import NeighborModel
+from tastemill.plans.joins import lookup
 from tests import brute_force
 from tests.helpers import executed_plan, pair_table, rows
 from tests.test_similarity import found_neighbors, true_neighbors
@@ -112,3 +113,9 @@ def test_factor_blocks_grow_before_they_multiply_and_are_solved_in_passes(spark)
     solved = step.solve(spark.sql("SELECT 0L AS id, array(2D) AS vector"), 1, 1.0)
     counted = solved.selectExpr("id % 2 AS odd", "vector[0] AS value").groupBy("odd", "value").count()
     assert rows(counted) == [(0, pytest.approx(4 / 9), 10_000 * cores), (1, pytest.approx(6 / 13), 10_000 * cores)]
+
+
+def test_named_lists_are_not_shuffled_with_both_ids(spark, small_dir):
+    with mock.patch("tastemill.operators.catalog.lookup", side_effect=lookup) as naming:
+        assert recommendations.item_cf_recommend(spark, small_dir).count() > 0
+    assert "msno" not in naming.call_args.args[0].columns
