@@ -20,7 +20,7 @@ from tastemill.functions.vectors import dot, is_vector, is_zero, to_matrix
 from tastemill.operators.dictionaries import extend_dictionary
 from tastemill.operators.interactions import Users, of_users
 from tastemill.operators.least_squares import gram_matrix
-from tastemill.operators.vector_blocks import QUERIES_PER_PRODUCT, RELATIVE_ERROR
+from tastemill.operators.vector_blocks import QUERIES_PER_PRODUCT, RELATIVE_ERROR, TARGETS_PER_PRODUCT
 from tastemill.operators.vector_search import PRODUCT_COST, QUERIES_PER_TILE, REGION_SIZE, index_vectors
 from tastemill.plans.joins import tile
 from tastemill.plans.parallel import for_each
@@ -32,7 +32,9 @@ from tastemill.sources.workspace import Workspace
 FACTOR_MODEL = "als"
 SETTINGS_TABLE = "model_settings"
 PERCENTILE_RISK = 1e-4
-PANEL_SONGS_PER_TILE = 32768
+# Pairs are copied once per tile of songs and songs once per tile of pairs, so both are as large as memory allows.
+PAIRS_PER_TILE = 2**18
+PANEL_SONGS_PER_TILE = 2**19
 DIRECTION_REGIONS = 256
 
 
@@ -195,24 +197,29 @@ class FactorModel:
         panels = max(1, int(songs.count() * 2 * tolerance**2 / math.log(2 / PERCENTILE_RISK)))
 
         def compare(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            rivals, higher = to_matrix(offered["vector"], size).T, [np.empty(0, np.int64)]
+            rivals, higher = to_matrix(offered["vector"], size), [np.empty(0, np.int64)]
+            strips = np.split(rivals, range(TARGETS_PER_PRODUCT, len(rivals), TARGETS_PER_PRODUCT))
             for batch in asked.to_batches(QUERIES_PER_PRODUCT):
-                users, own = (to_matrix(batch[column], size) for column in ("user_vector", "song_vector"))
-                beaten = batch["score"].to_numpy() + RELATIVE_ERROR * np.abs(users * own).sum(axis=1)
-                higher.append(np.count_nonzero(users @ rivals > beaten[:, None], axis=1))
+                users, beaten = to_matrix(batch["user_vector"], size), batch["beaten"].to_numpy()[:, None]
+                higher.append(sum(np.count_nonzero(users @ strip.T > beaten, axis=1) for strip in strips))
             counts = {"higher": np.concatenate(higher), "rivals": np.full(len(asked), len(offered))}
-            return pa.table({column: asked[column] for column in (*PAIR, "score")} | counts)
+            return pa.table({"pair": asked["pair"]} | counts)
 
-        scored = materialize(self.score(pairs.select(*PAIR), "inner"))
+        terms = " + ".join(f"abs(user_vector[{dim}] * song_vector[{dim}])" for dim in range(size))
+        facts = ("monotonically_increasing_id() AS pair", f"score + {RELATIVE_ERROR}D * ({terms}) AS beaten")
+        scored = materialize(self.score(pairs.select(*PAIR), "inner").selectExpr("* EXCEPT (song_vector)", *facts))
+        per_core = scored.count() // pairs.sparkSession.sparkContext.defaultParallelism + 1
         tiles = tile(
-            scored.selectExpr("*", f"pmod(xxhash64(msno, song_id), {panels}) AS panel"),
-            songs.selectExpr("*", f"pmod(xxhash64(id), {panels}) AS panel"),
+            scored.selectExpr("pair", "user_vector", "beaten", f"pmod(xxhash64(msno, song_id), {panels}) AS panel"),
+            songs.selectExpr("hash(id) AS song", "vector", f"pmod(xxhash64(id), {panels}) AS panel"),
             ["panel"],
-            left_rows=QUERIES_PER_TILE,
+            left_rows=min(max(per_core, QUERIES_PER_TILE), PAIRS_PER_TILE),
             right_rows=PANEL_SONGS_PER_TILE,
             match_cost=PRODUCT_COST,
         )
-        counts = tiles.apply(compare, "msno string, song_id string, score double, higher bigint, rivals bigint")
+        partial_counts = tiles.apply(compare, "pair bigint, higher bigint, rivals bigint")
+        totals = partial_counts.groupBy("pair").agg(*(F.sum(name).alias(name) for name in ("higher", "rivals")))
+        counts = scored.join(totals, "pair")
         return counts.groupBy(*PAIR, "score").agg(F.expr("sum(higher) / sum(rivals) AS percentile"))
 
     def _best_matches(self, axis: Axis, n: int, exclude: DataFrame | None, options: Mapping[str, float]) -> DataFrame:

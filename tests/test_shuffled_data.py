@@ -8,13 +8,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tastemill.axes import SONG
+from tastemill.axes import SONG, USER
 from tastemill.jobs import evaluation, neighbors, recommendations, tuning
 from tastemill.operators import block_products, refresh
+from tastemill.operators.factor_model import AlsSettings, FactorModel
 from tastemill.operators.least_squares import HalfStep
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import NeighborModel
-from tastemill.plans.joins import lookup
+from tastemill.plans.joins import Tiles, lookup
 from tests import brute_force
 from tests.helpers import executed_plan, pair_table, rows
 from tests.test_similarity import found_neighbors, true_neighbors
@@ -119,3 +120,13 @@ def test_named_lists_are_not_shuffled_with_both_ids(spark, small_dir):
     with mock.patch("tastemill.operators.catalog.lookup", side_effect=lookup) as naming:
         assert recommendations.item_cf_recommend(spark, small_dir).count() > 0
     assert "msno" not in naming.call_args.args[0].columns
+
+
+def test_a_pair_meets_a_large_catalog_once_and_without_its_ids(spark):
+    songs = spark.range(70_000).selectExpr("string(id) AS song_id", "array(float(id)) AS features")
+    users = spark.sql("SELECT 'u' AS msno, array(1F) AS features")
+    model = FactorModel({USER: users, SONG: songs}, AlsSettings(factors=1))
+    with mock.patch.object(Tiles, "apply", autospec=True, side_effect=Tiles.apply) as tiled:
+        assert rows(model.percentiles(pair_table(spark, [("u", "34999", 1)]))) == [("u", "34999", 34999.0, 0.5)]
+    asked = tiled.call_args.args[0].left
+    assert asked.count() == 1 and "msno" not in asked.columns
