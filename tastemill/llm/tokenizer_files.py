@@ -6,11 +6,13 @@ Token ids travel as one binary value per document, four little-endian bytes per
 from __future__ import annotations
 
 import os
+import string
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
@@ -21,6 +23,7 @@ from tastemill.llm.chunks import ChunkTranslator
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Many chunks are encoded in one call, with this token between them. No chunk can hold it, as it has three words.
 SEPARATOR = "< | >"
+PLAIN_WORD = r"\A[ \n][A-Za-z]+\z"
 SPACING_PROBE = "One of the  words,\tit's 12 34.\n\nIn a line:\n    end \n"
 
 
@@ -48,12 +51,30 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def library_encoder(definition: str) -> ChunkTranslator:
     """Translates texts into the ids that the library gives them, without added special tokens."""
     tokenizer = _separating(load_tokenizer(definition))
+    ends_word = _word_endings(tokenizer)
+
+    def encode(text: str) -> np.ndarray:
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def separated(chunks: list[str]) -> np.ndarray:
+        ids = encode(SEPARATOR.join([*chunks, ""]))
+        separators = np.flatnonzero(ids == ids[-1:])
+        return packed(np.delete(ids, separators), _bounds_between(separators)).to_numpy(zero_copy_only=False)
+
+    def adjoining(words: list[str]) -> np.ndarray:
+        """Plain words show where they end, so they need no separator, which costs about as much as a word."""
+        ids = encode("".join(words))
+        bounds = np.insert(np.flatnonzero(ends_word[ids]) + 1, 0, 0)
+        return packed(ids, bounds).to_numpy(zero_copy_only=False) if len(bounds) == len(words) + 1 else separated(words)
 
     def translate(chunks: list[str]) -> list[bytes]:
-        (encoding,) = tokenizer.encode_batch_fast([SEPARATOR.join([*chunks, ""])], add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
-        separators = np.flatnonzero(ids == ids[-1])
-        return packed(np.delete(ids, separators), _bounds_between(separators)).to_numpy(zero_copy_only=False).tolist()
+        if ends_word is None:
+            return separated(chunks).tolist()
+        plain = pc.match_substring_regex(pa.array(chunks, pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        texts, answers = np.array(chunks, object), np.empty(len(chunks), object)
+        answers[plain], answers[~plain] = adjoining(texts[plain].tolist()), separated(texts[~plain].tolist())
+        return answers.tolist()
 
     return ChunkTranslator(translate)
 
@@ -90,6 +111,19 @@ def _separating(tokenizer: Tokenizer) -> Tokenizer:
     return tokenizer
 
 
+def _word_endings(tokenizer: Tokenizer) -> np.ndarray | None:
+    """For each id, whether it ends a word; None unless the vocabulary marks the end of every plain word."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix or any(token.content.strip().isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    if any(letter + suffix not in vocabulary for letter in string.ascii_letters):
+        return None
+    endings = np.zeros(max(vocabulary.values()) + 1, bool)
+    endings[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return endings
+
+
 def _bounds_between(separators: np.ndarray) -> np.ndarray:
     """The bounds of the runs of tokens that end with these separators, once the separators are removed."""
     return np.insert(separators - np.arange(len(separators)), 0, 0)
