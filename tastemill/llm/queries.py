@@ -95,13 +95,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = repeats.MIN_BYTES) -> DataFrame:
-    """Remove every passage of ``min_bytes`` that occurs twice, and report what each document loses and keeps."""
-    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes).selectExpr(
+    """Remove every passage of ``min_bytes`` that occurs twice, and report what each document loses and keeps.
+
+    ``n_repeated`` also counts the bytes of repeated passages that are too short to go, as fifty words often are.
+    """
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes, count_passages=True).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_repeated",
     )
 
 

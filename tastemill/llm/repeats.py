@@ -21,23 +21,38 @@ from tastemill.llm.batches import bounds_of, flat, packed, slices
 from tastemill.llm.documents import doc_key, text_bytes, whole_row
 from tastemill.llm.suffix_intervals import suffix_arrays
 from tastemill.llm.word_windows import repeated_windows
-from tastemill.plans.staging import scratch_scope
+from tastemill.plans.staging import release_shuffles, scratch_scope
 from tastemill.sources.workspace import Workspace
 
 MIN_BYTES = 400
 SHARD_SEGMENTS = 2048
+# A passage has over fifty words, or is as long as fifty words of four letters and a space.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 250
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS, *, count_passages: bool = False
+) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for every row: the removed runs ``start, end`` and the remaining UTF-8 bytes.
 
     A byte is removed if a string of ``min_bytes`` covers it that also starts anywhere else, in the same
     text or another. All occurrences go, those in repeated rows too. A null text is empty.
     ``shard_segments`` changes the plan but not the result.
+
+    ``count_passages`` adds ``n_repeated``, the bytes that lie in repeats of ``PASSAGE_WORDS`` or ``PASSAGE_BYTES``,
+    even if those are too short to be removed. That takes a second search.
     """
     texts = docs.select(doc_key(), text_bytes()).withColumn("n_bytes", F.length("text").cast("bigint"))
-    cut = _cut_out(texts, _repeated_spans(docs, min_bytes, shard_segments), whole_characters=False)
-    return cut.selectExpr("doc.doc_id", "n_bytes", "spans", "text AS kept")
+    spans, counts = _repeated_spans(docs, min_bytes, shard_segments), []
+    if count_passages:
+        release_shuffles(docs.sparkSession)
+        passages = _repeated_spans(docs, PASSAGE_BYTES, shard_segments, PASSAGE_WORDS)
+        release_shuffles(docs.sparkSession)
+        covered = passages.selectExpr("doc", "aggregate(spans, 0L, (sum, run) -> sum + run.end - run.start) AS bytes")
+        spans, counts = spans.join(covered, "doc", "full"), ["coalesce(bytes, 0L) AS n_repeated"]
+    cut = _cut_out(texts, spans, whole_characters=False)
+    return cut.selectExpr("doc.doc_id", "n_bytes", "spans", "text AS kept", *counts)
 
 
 def strip_repeats(

@@ -92,3 +92,11 @@ def test_the_scan_reports_exactly_the_maximal_repeats(strings, min_length):
             repeat = texts[suffixes.string[first]][suffixes.offset[first] :][:length]
             found[repeat] = set(zip(suffixes.string[first:last], suffixes.offset[first:last]))
     assert found == maximal
+
+
+def test_passages_of_over_fifty_words_are_counted_even_if_too_short_to_remove(spark):
+    short, longer = (" ".join(f"{stem}{number}" for number in range(10, 61)) for stem in ("a", "word"))
+    texts = [short, f"so {short}", longer, f"{longer} too", "alone", None, "ab" * 300]
+    counted = remove_repeats(documents(spark, list(enumerate(texts))), count_passages=True)
+    expected = [(0, 0, 203), (1, 0, 203), (2, 0, 356), (3, 0, 356), (4, 0, 0), (5, 0, 0), (6, 1, 600)]
+    assert rows(counted, "doc_id", "size(spans)", "n_repeated") == expected
