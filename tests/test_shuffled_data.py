@@ -108,7 +108,8 @@ def test_a_log_gives_the_matrix_of_its_pairs_even_if_keys_collide(spark):
 
 def test_factor_blocks_grow_before_they_multiply_and_are_solved_in_passes(spark):
     cores = spark.sparkContext.defaultParallelism
-    cells = spark.range(20_000 * cores).selectExpr("id AS node", "1L AS degree", "0L AS feature", "1 + id % 2 AS weight")
+    nodes = spark.range(20_000 * cores)
+    cells = nodes.selectExpr("id AS node", "1L AS degree", "0L AS feature", "1 + id % 2 AS weight")
     step = HalfStep.of_cells(cells, cores * 1_500_000, 1)
     assert step.ordinary.count == cores
     solved = step.solve(spark.sql("SELECT 0L AS id, array(2D) AS vector"), 1, 1.0)
