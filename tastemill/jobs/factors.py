@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tastemill.axes import AXES, PAIR, SONG, USER, Axis
 from tastemill.defaults import FACTORS, ITERATIONS, LIST_LENGTH, REGULARIZATION, SEED
-from tastemill.jobs.inputs import log_pairs, sample_factor_model, saved_fit, stack_axes
+from tastemill.jobs.inputs import sample_factor_model, saved_fit, stack_axes
 from tastemill.operators.als import TrainingSet, fold_in
 from tastemill.operators.catalog import attach_names
 from tastemill.operators.evaluation import EXACT_MEAN_PRECISION, list_precision, with_hits
 from tastemill.operators.factor_model import AlsSettings, FactorModel
-from tastemill.operators.interactions import Users, distinct_pairs, new_pairs, weighted_pairs
+from tastemill.operators.interactions import HAS_IDS, Users, distinct_pairs, new_pairs, weighted_pairs
+from tastemill.operators.matrix import ShortKeys
 from tastemill.operators.segments import segment_vectors
 from tastemill.plans.parallel import for_each, together
 from tastemill.plans.staging import materialize
@@ -101,16 +102,19 @@ def promote_als_model(
     and otherwise a copy of the saved one. The retrained model is kept under ``retrained`` either way.
     """
     workspace, settings = Workspace.open(spark, output_dir), AlsSettings(factors, regularization, iterations)
-    heard = log_pairs(spark, data_dir)
+    heard = read_table(spark, data_dir, "listens").where(HAS_IDS)
     truth = materialize(new_pairs(read_table(spark, data_dir, "new_listens"), heard))
-    cohort = truth.select("msno").distinct()
+    cohort = materialize(truth.select("msno").distinct())
     folders = {"saved": model_dir or data_dir, "retrained": workspace.path("retrained")}
-    training = TrainingSet.of(weighted_pairs(read_table(spark, data_dir, "listens")))
-    saved_fit(training, settings, workspace.child("retrained"))
+    saved_fit(TrainingSet.of_log(heard), settings, workspace.child("retrained"))
     models = {name: FactorModel.load(spark, folder) for name, folder in folders.items()}
+    listable = models["saved"].tables[SONG].unionByName(models["retrained"].tables[SONG]).select("song_id")
+    keys = ShortKeys.of(truth.unionByName(listable, allowMissingColumns=True))
+    keyed_truth = keys.replace_ids(truth)
 
     def measure(name: str) -> tuple:
-        outcomes = list_precision(cohort, models[name].recommend(users=cohort, exclude=heard), truth)
+        lists = keys.replace_ids(models[name].recommend(users=cohort, exclude=heard))
+        outcomes = list_precision(keyed_truth.select("msno").distinct(), lists, keyed_truth)
         totals = ("count(*)", "count_if(listed > 0)", "nvl(sum(hits), 0)")
         return outcomes.selectExpr(*totals, EXACT_MEAN_PRECISION).first()
 
