@@ -2,9 +2,9 @@
 
 Targets that are measured to be few are broadcast. Of more, only the longest are, which settles every
 query whose list no shorter target can enter. For the other queries, Spark partitions the targets into
-regions of similar direction and length. Each query first visits its home region, which gives it a floor,
-and is then shuffled only to the regions whose bounding boxes leave room to beat that floor. All ways
-are exact, with ties going to the smaller id.
+regions of similar direction and length. Each query first visits its home region, which raises the floor that
+it has reached so far, and is then shuffled only to the regions whose bounding boxes leave room to beat that
+floor. All ways are exact, with ties going to the smaller id.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tastemill.functions.vectors import dot, from_matrix, is_zero, to_matrix
 from tastemill.operators.popularity import first_unheld
 from tastemill.operators.vector_blocks import MATCHES, QUERIES_PER_PRODUCT, Block
 from tastemill.operators.vector_regions import BOUND_MARGIN, SHORTEST_LENGTH, Boxes, Cuts, coordinates
-from tastemill.plans.joins import tile
+from tastemill.plans.joins import maybe_among, tile
 from tastemill.plans.parallel import across_cores, together, union_all
 from tastemill.plans.ranking import top_k
 from tastemill.plans.staging import materialize
@@ -34,6 +34,9 @@ BROADCAST_BYTES = 64 * 2**20
 # The longest targets are picked to fill this share of a broadcast, as their quantile is only estimated.
 BROADCAST_FILL = 0.9
 REGION_SIZE = 4096
+# A query that lengths cannot settle may be copied to every region, so regions grow this far before they multiply.
+FALLBACK_REGIONS = 16
+LARGEST_REGION = 2**18
 # At most 2 ** 14 regions, which bounds the sample, the cuts and the boxes at a few tens of megabytes.
 MOST_CUTS = 14
 SAMPLE_PER_REGION = 32
@@ -62,6 +65,8 @@ def index_vectors(
     count, total_bytes = targets.selectExpr("count(*)", byte_count).first()
     if total_bytes <= broadcast_bytes:
         return BroadcastIndex.build(targets, size, resolution)
+    if broadcast_bytes:
+        region_size = max(region_size, min(math.ceil(count / FALLBACK_REGIONS), LARGEST_REGION))
     depth = min(max(math.ceil(math.log2(count / region_size)), 1), MOST_CUTS)
     partitioned = PartitionedIndex.build(targets, count, depth, size, resolution, region_size)
     if not broadcast_bytes:
@@ -77,7 +82,10 @@ def index_vectors(
 
 @dataclass(frozen=True)
 class BroadcastIndex:
-    """With a ``cutoff``, targets up to that length are missing, and queries that might list one get no rows."""
+    """With a ``cutoff``, targets up to that length are missing.
+
+    A query that might list one of those gets no list, but only the last row of a full one, with rank 0.
+    """
 
     targets: DataFrame
     shared: Broadcast
@@ -119,12 +127,15 @@ class BroadcastIndex:
 def _settled(
     matches: pa.RecordBatch, queries: pa.RecordBatch, size: int, resolution: int | None, cutoff: float
 ) -> pa.RecordBatch:
-    """The lists that are full and end above the highest score that a target of length ``cutoff`` can have."""
+    """The full lists that no target of length ``cutoff`` can enter, and the other full lists' last rows at rank 0."""
     last = matches.filter(pc.equal(matches["rank"], matches["depth"]))
     vectors = to_matrix(queries["vector"].take(pc.index_in(last["query"], queries["query"])), size)
     reach = (np.linalg.norm(vectors, axis=1) + SHORTEST_LENGTH) * (cutoff + SHORTEST_LENGTH) * (1 + BOUND_MARGIN)
     safe = last["score"].to_numpy() > reach + (1 / resolution if resolution else 0)
-    return matches.filter(pc.is_in(matches["query"], last["query"].filter(safe)))
+    settled = pc.is_in(matches["query"], last["query"].filter(safe))
+    ranks = pc.if_else(settled, matches["rank"], pa.scalar(0, pa.int32()))
+    kept = pc.or_(settled, pc.equal(matches["rank"], matches["depth"]))
+    return matches.drop_columns("rank").append_column("rank", ranks).filter(kept)
 
 
 @dataclass(frozen=True)
@@ -134,12 +145,17 @@ class LongestFirstIndex:
 
     def search(self, queries: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
         """Like ``BroadcastIndex.search``."""
-        settled = materialize(self.longest.search(queries, exclude))
-        rest = materialize(queries.join(settled.where("rank = 1").selectExpr("query AS id"), "id", "left_anti"))
+        found = materialize(self.longest.search(queries, exclude))
+        outcome = (F.expr("max(rank) AS settled"), F.expr("min(score) AS floor"))
+        outcomes = found.where("rank <= 1").groupBy(F.col("query").alias("id")).agg(*outcome)
+        unsettled = queries.join(outcomes, "id", "left").where("coalesce(settled, 0) = 0")
+        rest = materialize(unsettled.selectExpr("id", "vector", "depth", f"coalesce(floor, {NO_FLOOR}) AS floor"))
+        settled = found.where("rank > 0")
         if rest.isEmpty():
             return settled
         if exclude is not None:
-            exclude = exclude.join(rest.selectExpr("id AS query"), "query", "left_semi")
+            asking = rest.selectExpr("id AS query")
+            exclude = maybe_among(exclude, asking, "query").join(asking, "query", "left_semi")
         return settled.unionByName(self.whole.search(rest, exclude))
 
 
@@ -181,17 +197,18 @@ class PartitionedIndex:
         return cls(placed.drop("point"), cuts, boxes, most_copies, size, resolution, region_size)
 
     def search(self, queries: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
-        """Like ``BroadcastIndex.search``."""
-        queries = queries.selectExpr("id AS query", "vector", "depth")
+        """Like ``BroadcastIndex.search``. Queries may bring a ``floor``, a score that a full list is known to reach."""
+        floor = "floor" if "floor" in queries.columns else f"{NO_FLOOR} AS floor"
+        queries = queries.selectExpr("id AS query", "vector", "depth", floor)
         deepest, zeros = queries.selectExpr("coalesce(max(depth), 1)", f"count_if({IS_ZERO})").first()
         if exclude is not None:
             exclude = materialize(exclude.select("query", "target").distinct())
         targets = self._listable_targets(deepest, exclude)
 
         homes = materialize(self._route_home(queries.where(f"NOT {IS_ZERO}")))
-        at_home = materialize(self._visit(homes.selectExpr("*", f"{NO_FLOOR} AS floor"), targets, exclude))
-        floors = at_home.where("rank = depth").groupBy("query").agg(F.expr("max(score) AS floor"))
-        floored = homes.join(floors, "query", "left").withColumn("floor", F.expr(f"coalesce(floor, {NO_FLOOR})"))
+        at_home = materialize(self._visit(homes, targets, exclude))
+        floors = at_home.where("rank = depth").groupBy("query").agg(F.expr("max(score) AS best"))
+        floored = homes.join(floors, "query", "left").withColumn("floor", F.greatest("floor", "best")).drop("best")
         visits = materialize(self._route_away(floored)).selectExpr("* EXCEPT (regions)", "explode(regions) AS region")
 
         found = [at_home, self._visit(visits, targets, exclude)]
@@ -217,7 +234,7 @@ class PartitionedIndex:
             for batch in batches:
                 yield batch.append_column("region", pa.array(cuts.home_of(to_matrix(batch["vector"], size))))
 
-        return queries.mapInArrow(route, "query string, vector array<double>, depth int, region int")
+        return queries.mapInArrow(route, "query string, vector array<double>, depth int, floor double, region int")
 
     def _route_away(self, queries: DataFrame) -> DataFrame:
         boxes, size = self.boxes, self.size
@@ -246,7 +263,7 @@ class PartitionedIndex:
             visits,
             targets,
             ["region"],
-            left_rows=QUERIES_PER_TILE,
+            left_rows=max(QUERIES_PER_TILE, self.region_size // 4),
             right_rows=2 * self.region_size,
             match_cost=PRODUCT_COST,
         )

@@ -88,3 +88,15 @@ def test_queries_that_the_longest_targets_settle_visit_no_region(spark):
         found = index_vectors(targets, SIZE, broadcast_bytes=8000 * SIZE).search(queries, exclude)
     assert rows(found) == rows(index_vectors(targets, SIZE).search(queries, exclude))
     assert 0 < visit.call_args_list[0].args[1].count() < 50
+
+
+def test_unsettled_queries_keep_their_floor_and_visit_few_regions(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(2000, SIZE))
+    vectors *= rng.uniform(1, 1.001, (2000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    targets, queries = vector_table(spark, vectors, np.zeros(2000)), vector_table(spark, vectors[:50], np.full(50, 20))
+    index = index_vectors(targets, SIZE, broadcast_bytes=8000 * SIZE, region_size=10)
+    with mock.patch.object(PartitionedIndex, "_visit", autospec=True, side_effect=PartitionedIndex._visit) as visit:
+        assert rows(index.search(queries)) == rows(index_vectors(targets, SIZE).search(queries))
+    at_home, away = (call.args[1] for call in visit.call_args_list)
+    assert at_home.where("floor > 0").count() == 50 and away.count() < 50 * 16
