@@ -16,14 +16,14 @@ from pyspark.sql.types import StructType
 from tastemill.axes import AXES, PAIR, Axis
 from tastemill.jobs.inputs import stack_axes
 from tastemill.operators.catalog import attach_names
+from tastemill.operators.dictionaries import IndexedPairs, encode, extend_dictionary
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.interactions import weighted_pairs
+from tastemill.operators.interactions import weighted_pairs, weighted_plays
 from tastemill.operators.least_squares import HalfStep, gram_matrix
-from tastemill.operators.refresh import pairs_of
 from tastemill.operators.requests import FactorServer, distinct_requests, unanswered
 from tastemill.plans.joins import lookup
 from tastemill.plans.parallel import for_each, together
-from tastemill.plans.staging import materialize
+from tastemill.plans.staging import materialize, scratch_scope
 from tastemill.sources.changing_tables import Ledger
 from tastemill.sources.tables import REQUEST_SCHEMA, read_table, small_table
 from tastemill.sources.workspace import Workspace
@@ -126,6 +126,7 @@ class FactorUpdates(Consumer):
 
     The old pairs are bucketed by user and by song, so a batch reads only the buckets of its ids. Each axis's
     Gram matrix is kept as a sum of changes, so only the vectors that those pairs name are shuffled.
+    Pairs and vectors are stored under the stream's own indices, which never change, instead of their long ids.
     """
 
     SAVED = "-saved"
@@ -133,33 +134,60 @@ class FactorUpdates(Consumer):
     def __init__(self, workspace: Workspace, model: FactorModel, history: DataFrame) -> None:
         super().__init__(workspace)
         self.saved = model
-        self.pairs = self.ledger("pairs", "msno string, song_id string, weight int")
+        self.indices = {
+            axis: self.ledger(f"{axis.name}_indices", f"{axis.id_column} string, {axis.index_column} bigint")
+            for axis in AXES
+        }
+        self.pairs = self.ledger("pairs", "user_index bigint, song_index bigint, weight int")
         self.grams = {axis: self.ledger(f"{axis.name}_gram_changes", "cell int, change double") for axis in AXES}
         self.vectors = {
-            axis: self.ledger(f"{axis.name}_updates", "id string, vector array<double>, batch string", revised_by="id")
+            axis: self.ledger(f"{axis.name}_updates", "id bigint, vector array<double>, batch string", revised_by="id")
             for axis in AXES
         }
-        self.history = for_each(workspace.spark, AXES, partial(self._start, weighted_pairs(history)))
+        if not all(workspace.has(_history_name(axis)) for axis in AXES):
+            with scratch_scope(workspace.spark):
+                for_each(workspace.spark, AXES, partial(self._start, IndexedPairs.of(weighted_plays(history))))
+        self.history = {axis: workspace.read(_history_name(axis), f"{self.pairs.schema}, bucket int") for axis in AXES}
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        arrived = self.pairs.add(batch, weighted_pairs(rows))
+        arrived = self.pairs.add(batch, partial(self._indexed, rows, batch))
         for axis in AXES:
             self._record(axis, batch, partial(self._solve, arrived, axis))
 
     def result(self) -> DataFrame:
         """Every current vector as ``axis, id, features``, and whether the stream has ``updated`` it."""
         columns = ("CAST(vector AS array<float>) AS features", f"batch != '{self.SAVED}' AS updated")
-        return stack_axes({axis: self.vectors[axis].read() for axis in AXES}, *columns)
+        return stack_axes({axis: self._current(axis) for axis in AXES}, *columns)
 
     def model(self) -> FactorModel:
         """The saved model with all updates; known ids keep their index."""
-        return self.saved.with_vectors({axis: self.vectors[axis].read() for axis in AXES})
-
-    def _start(self, history: DataFrame, axis: Axis) -> DataFrame:
-        """Enter the saved vectors under a name that sorts before all batches, and store the old pairs."""
-        self._record(axis, self.SAVED, partial(self.saved.vectors, axis))
-        by_bucket = bucketed(history, axis.id_column, axis.opposite.id_column)
-        return self.workspace.store_once(f"history_by_{axis.name}", by_bucket)
+        return self.saved.with_vectors({axis: self._current(axis) for axis in AXES})
+
+    def _current(self, axis: Axis) -> DataFrame:
+        """The newest ``id, vector, batch`` of one axis."""
+        vectors = self.vectors[axis].read().withColumnRenamed("id", "index")
+        return self.indices[axis].read().toDF("id", "index").join(vectors, "index").drop("index")
+
+    def _start(self, history: IndexedPairs, axis: Axis) -> None:
+        """Enter the known ids and saved vectors under a name that sorts before all batches, then the old pairs."""
+        saved = self.saved.vectors(axis).withColumnRenamed("id", axis.id_column)
+        known = extend_dictionary(history.dictionaries[axis], saved, axis).drop("added")
+        indexed = encode(saved, {axis: self.indices[axis].add(self.SAVED, known)})
+        self._record(axis, self.SAVED, lambda: indexed.withColumnRenamed(axis.index_column, "id"))
+        pairs = history.cells.selectExpr("user_index", "song_index", "int(weight)")
+        self.workspace.store_once(_history_name(axis), bucketed(pairs, axis.index_column, axis.opposite.index_column))
+
+    def _indexed(self, rows: DataFrame, batch: str) -> DataFrame:
+        """The batch's weighted pairs under their indices, after giving one to each new id."""
+        spark = self.workspace.spark
+        pairs = Workspace.scratch(spark).store("arrived", weighted_pairs(rows))
+
+        def extended(axis: Axis) -> DataFrame:
+            indices = self.indices[axis]
+            indices.add(batch, lambda: extend_dictionary(indices.read(), pairs, axis).where("added").drop("added"))
+            return indices.read()
+
+        return encode(pairs, for_each(spark, AXES, extended)).drop(*PAIR)
 
     def _record(self, axis: Axis, batch: str, solve: Callable[[], DataFrame]) -> None:
         """Store new vectors, and what they change in the Gram matrix."""
@@ -174,14 +202,13 @@ class FactorUpdates(Consumer):
 
     def _solve(self, arrived: DataFrame, axis: Axis) -> DataFrame:
         size, opposite = self.saved.factors, axis.opposite
-        old = self.history[axis].where(in_buckets_of(arrived, axis.id_column)).drop("bucket")
-        touched = pairs_of(old.unionByName(self.pairs.read()), arrived, axis)
-        weighted = materialize(touched.groupBy(*PAIR).agg(F.expr("max(weight) AS weight")))
-        named = materialize(weighted.selectExpr(f"{opposite.id_column} AS id").distinct())
-        fixed = materialize(self.vectors[opposite].read().join(named, "id", "left_semi"))
+        node, feature = f"{axis.index_column} AS node", f"{opposite.index_column} AS feature"
+        old = self.history[axis].where(in_buckets_of(arrived, axis.index_column)).drop("bucket")
+        pairs = old.unionByName(self.pairs.read()).selectExpr(node, feature, "weight")
+        step = HalfStep.of_nodes(pairs, arrived.selectExpr(node))
         cells = sorted(self.grams[opposite].read().groupBy("cell").sum("change").collect())
         gram = np.reshape([total for _, total in cells], (size, size))
-        return HalfStep.of_pairs(weighted, axis, fixed).solve(fixed, size, self.saved.settings.regularization, gram)
+        return step.solve(self.vectors[opposite].read(), size, self.saved.settings.regularization, gram)
 
 
 def stream_serve_als_requests(
@@ -237,6 +264,10 @@ def stream_als_update(
     return vectors
 
 
+def _history_name(axis: Axis) -> str:
+    return f"indexed_history_by_{axis.name}"
+
+
 def _admit(rows: DataFrame, server: FactorServer, requests: Ledger, batch: str) -> DataFrame:
     """Record and return the batch's requests that have not arrived before, each checked by the server."""
     earlier = requests.read(before=batch)

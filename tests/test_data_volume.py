@@ -13,7 +13,9 @@ from tastemill.axes import AXES, SONG, USER
 from tastemill.jobs import factors
 from tastemill.operators import homes, interactions, least_squares
 from tastemill.operators.als import TrainingSet
-from tastemill.operators.factor_model import AlsSettings
+from tastemill.operators.factor_model import AlsSettings, FactorModel
+from tastemill.sources.tables import read_table
+from tastemill.streaming.live_factors import FactorUpdates
 from tests.helpers import assert_same_vectors, pair_table, rows, stopping_at, vectors_of
 
 # Made up for the tests: thirty circles of eight users, who each play most of their circle's eight songs.
@@ -74,3 +76,11 @@ def test_old_pairs_that_no_new_row_repeats_are_not_shuffled(spark):
 def test_promotion_stores_only_the_truth_under_long_ids(spark, awkward_dir):
     with storing_both_ids(times=1):
         assert factors.promote_als_model(spark, awkward_dir, iterations=1).count() == 2
+
+
+def test_a_stream_stores_only_its_batch_under_long_ids(spark, awkward_dir, workspace):
+    old, new = (read_table(spark, awkward_dir, name) for name in ("listens", "new_listens"))
+    with storing_both_ids(times=1):
+        consumer = FactorUpdates(workspace, FactorModel.load(spark, awkward_dir), old)
+        consumer.process(new, "0")
+    assert rows(consumer.result().where("id = 'newcomer'"), "axis", "updated") == [("user", True)]
