@@ -19,6 +19,7 @@ from tastemill.operators.factor_model import AlsSettings, FactorModel
 from tastemill.operators.interactions import HAS_IDS, Users, distinct_pairs, new_pairs, weighted_pairs
 from tastemill.operators.matrix import ShortKeys
 from tastemill.operators.segments import segment_vectors
+from tastemill.plans.joins import lookup
 from tastemill.plans.parallel import for_each, together
 from tastemill.plans.staging import materialize
 from tastemill.sources.csv_folders import read_lines, write_lines
@@ -129,10 +130,13 @@ def als_retrain_recommend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = LIST_LENGTH, users: Users = None
 ) -> DataFrame:
     """Retrain and save the factor model, then list ``n`` named songs per user; their own songs are marked ``held``."""
-    training = TrainingSet.of(weighted_pairs(read_table(spark, data_dir, "listens")))
+    training = TrainingSet.of_log(read_table(spark, data_dir, "listens"))
     lists = saved_fit(training, AlsSettings(), Workspace.open(spark, output_dir)).recommend(n, users)
-    marked = with_hits(lists, training.pairs).selectExpr(*PAIR, "hit = 1 AS held", "score", "rank")
-    return attach_names(marked, read_table(spark, data_dir, "song_catalog"))
+    keys = training.indexed.keys
+    marked = with_hits(keys.replace_ids(lists), training.indexed.keyed).toDF("user", "song", "score", "rank", "hit")
+    songs = attach_names(keys.names[SONG].toDF("song", "song_id"), read_table(spark, data_dir, "song_catalog"))
+    named = lookup(marked, songs, "song").join(keys.names[USER].toDF("user", "msno"), "user")
+    return named.selectExpr(*PAIR, "name", "hit = 1 AS held", "score", "rank")
 
 
 def als_top_n(

@@ -84,3 +84,9 @@ def test_a_stream_stores_only_its_batch_under_long_ids(spark, awkward_dir, works
         consumer = FactorUpdates(workspace, FactorModel.load(spark, awkward_dir), old)
         consumer.process(new, "0")
     assert rows(consumer.result().where("id = 'newcomer'"), "axis", "updated") == [("user", True)]
+
+
+def test_retrained_lists_are_marked_under_short_keys(spark, awkward_dir):
+    with mock.patch.object(factors, "with_hits", side_effect=factors.with_hits) as marking, storing_both_ids(times=0):
+        assert factors.als_retrain_recommend(spark, awkward_dir).where("held").count() > 0
+    assert not any(map(has_both_ids, marking.call_args.args))
