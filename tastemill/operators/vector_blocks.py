@@ -26,6 +26,7 @@ class Block:
 
     With a ``resolution``, scores are rounded half-up to multiples of its inverse before ranking.
     Sets of pairs are arrays of two rows: positions of queries, and slots of targets in scan order.
+    If targets have a ``key``, queries ban them by that instead of their id.
     """
 
     def __init__(self, targets: pa.Table, size: int, resolution: int | None) -> None:
@@ -36,6 +37,7 @@ class Block:
         self.id_order = np.lexsort((*vectors.T, -lengths))
         self.slots_by_id = np.argsort(self.id_order)
         self.ids = targets["id"].combine_chunks().take(self.id_order)
+        self.keys = targets["key"].combine_chunks().take(self.id_order) if "key" in targets.column_names else self.ids
         self.vectors, self.lengths = vectors[self.id_order], lengths[self.id_order]
         slots = np.arange(len(vectors))
         starts_run = np.diff(self.vectors, axis=0, prepend=np.nan).any(axis=1)
@@ -62,11 +64,11 @@ class Block:
         return [slice(*ends) for ends in pairwise([*starts.tolist(), len(depths)])]
 
     def _locate(self, id_lists: pa.ChunkedArray) -> np.ndarray:
-        """The pairs that one list of target ids per query names."""
+        """The pairs that one list of target ids or keys per query names."""
         ids = pc.list_flatten(id_lists)
         if not len(ids):
             return np.empty((2, 0), int)
-        return np.stack([pc.list_parent_indices(id_lists).to_numpy(), pc.index_in(ids, self.ids).to_numpy()])
+        return np.stack([pc.list_parent_indices(id_lists).to_numpy(), pc.index_in(ids, self.keys).to_numpy()])
 
     def _scan(self, queries: np.ndarray, depths: np.ndarray, floors: np.ndarray, banned: np.ndarray) -> np.ndarray:
         """A small set of pairs that includes every query's best. Raises ``floors`` as it learns more."""

@@ -9,6 +9,7 @@ floor. All ways are exact, with ties going to the smaller id.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -97,8 +98,12 @@ class BroadcastIndex:
     def build(
         cls, targets: DataFrame, size: int, resolution: int | None, cutoff: float | None = None
     ) -> BroadcastIndex:
-        shared = targets.sparkSession.sparkContext.broadcast(targets.select("id", "vector").toArrow())
-        return cls(targets, shared, size, resolution, cutoff)
+        """Each id gets a short ``key`` of its own, under which exclusions are shuffled."""
+        for seed in itertools.count():
+            keyed = targets.select("id", "vector", _target_key(seed).alias("key"))
+            table = keyed.toArrow()
+            if len(table["key"].unique()) == len(table["id"].unique()):
+                return cls(keyed, targets.sparkSession.sparkContext.broadcast(table), size, resolution, cutoff)
 
     def search(self, queries: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
         """The best ``depth`` targets of each query ``id, vector, depth``, as ``query, target, score, rank``.
@@ -118,12 +123,16 @@ class BroadcastIndex:
             asked = asked.selectExpr("*", NONE_BANNED)
         else:
             # A query's list holds only broadcast targets, so it is as bounded as they are.
-            ids = F.broadcast(self.targets.selectExpr("id AS target"))
-            known = exclude.select("query", "target").join(ids, "target", "left_semi")
-            asked = asked.join(known.groupBy("query").agg(F.expr("collect_set(target) AS banned")), "query", "left")
+            keys = F.broadcast(self.targets.selectExpr("id AS target", "key"))
+            known = exclude.select("query", "target").join(keys, "target")
+            asked = asked.join(known.groupBy("query").agg(F.expr("collect_set(key) AS banned")), "query", "left")
         return across_cores(asked, "query").mapInArrow(scan, from_arrow_schema(MATCHES)).drop("depth")
 
 
+def _target_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "id")
+
+
 def _settled(
     matches: pa.RecordBatch, queries: pa.RecordBatch, size: int, resolution: int | None, cutoff: float
 ) -> pa.RecordBatch:

@@ -4,6 +4,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.axes import SONG
 from tastemill.jobs import factors_sql
@@ -11,7 +12,7 @@ from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.vector_search import BroadcastIndex, PartitionedIndex, index_vectors
 from tastemill.plans.staging import materialize
 from tastemill.sources.tables import read_table, small_table
-from tests.helpers import assert_same_rows, rows, run_sql
+from tests.helpers import assert_same_rows, executed_plan, rows, run_sql
 
 SIZE = 4
 PARTITIONED = {"broadcast_bytes": 0, "region_size": 40}
@@ -100,3 +101,15 @@ def test_unsettled_queries_keep_their_floor_and_visit_few_regions(spark):
         assert rows(index.search(queries)) == rows(index_vectors(targets, SIZE).search(queries))
     at_home, away = (call.args[1] for call in visit.call_args_list)
     assert at_home.where("floor > 0").count() == 50 and away.count() < 50 * 16
+
+
+def test_exclusions_are_shuffled_as_keys_that_never_collide(spark):
+    def colliding_at_first(seed):
+        return F.xxhash64("id") if seed else F.xxhash64("id") % 2
+
+    table = vector_table(spark, np.arange(1.0, 10)[:, None] * np.ones(SIZE), np.full(9, 2))
+    exclude = small_table(spark, [("00000", "00007")], "query string, target string")
+    with mock.patch("tastemill.operators.vector_search._target_key", colliding_at_first):
+        found = index_vectors(table, SIZE).search(table.where("id = '00000'"), exclude)
+    assert rows(found, "rank", "target") == [(1, "00008"), (2, "00006")]
+    assert "collect_set(key" in executed_plan(found)
