@@ -3,6 +3,7 @@
 Spark deals the cells into *shards* by feature and the nodes into *blocks*. Each shard sends each block one
 compressed *parcel* with the members of the features that the block's nodes have. A block is sized by its
 products, which also bound what it receives, and it returns only the pairs that can still matter.
+Nodes of one home share a block, so a feature's members go to few blocks however many there are.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemill.functions.numbers import TIE_MARGIN, UNITS_PER_ONE
+from tastemill.operators.homes import HOME_CELLS
 from tastemill.plans.parallel import partitions_for
 
 CELLS_PER_SHARD = 2**19
 PRODUCTS_PER_BLOCK = 2**24
 PRODUCTS_PER_PASS = 2**17
+# Homes are split until so many of them fit into a block, which keeps the blocks even in a dense matrix.
+HOMES_PER_BLOCK = 4
 
 Columns = dict[str, np.ndarray]
 
@@ -41,7 +45,7 @@ class BlockProducts:
     whole_weights: bool = True
 
     def pairs(self, cells: DataFrame, cell_count: int, products: float) -> DataFrame:
-        """``cells`` has ``feature, node, weight``, the node's facts and its ``floor``, null if it seeks nothing."""
+        """``cells`` has ``feature, node, weight``, the node's facts, ``home`` and ``floor`` (null unless it seeks)."""
         spark = cells.sparkSession
         wave = min(partitions_for(spark, products), spark.sparkContext.defaultParallelism)
         shards, blocks = (
@@ -49,7 +53,9 @@ class BlockProducts:
             for tasks in (cell_count / CELLS_PER_SHARD, products / PRODUCTS_PER_BLOCK)
         )
         sent = ["feature", "node", "floor", *self._facts, *(["weight"] if self.weight_type else [])]
-        dealt = cells.selectExpr(*sent, f"pmod(hash(feature), {shards}) shard", f"pmod(hash(node), {blocks}) block")
+        pieces = 1 + int(HOMES_PER_BLOCK * HOME_CELLS * products / max(cell_count, 1) / PRODUCTS_PER_BLOCK)
+        block = f"pmod(hash(home, pmod(hash(node), {pieces})), {blocks}) AS block"
+        dealt = cells.selectExpr(*sent, f"pmod(hash(feature), {shards}) AS shard", block)
         sharded = dealt.repartitionById(shards, "shard").groupBy("shard")
         parcels = sharded.applyInArrow(_parcels, "block int, parcel binary").repartitionById(blocks, "block")
         return parcels.groupBy("block").applyInArrow(lambda rows: self._multiply(rows), from_arrow_schema(self._schema))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import count
 
 from pyspark.sql import DataFrame, Row
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tastemill.axes import AXES, SONG, USER, Axis
+from tastemill.operators.homes import Homes
 from tastemill.operators.interactions import HAS_IDS
 from tastemill.plans.parallel import for_each, together
 from tastemill.plans.ranking import with_sort_code
@@ -128,6 +129,7 @@ class Matrix:
     ids: Mapping[Axis, DataFrame]
     cells: DataFrame
     profiles: Mapping[Axis, DegreeProfile]
+    homes: Homes = field(default_factory=Homes)
 
     @classmethod
     def of(cls, pairs: DataFrame, workspace: Workspace | None = None, unheard_songs: DataFrame | None = None) -> Matrix:
@@ -186,12 +188,15 @@ class Matrix:
             lambda: DegreeProfile.of(ids[USER]),
             lambda: DegreeProfile.of(ids[SONG]),
         )
-        return cls(ids, cells, {USER: users, SONG: songs})
+        matrix = cls(ids, cells, {USER: users, SONG: songs})
+        seen = {axis: matrix.seen_from(axis) for axis in AXES}
+        return replace(matrix, homes=Homes.find(seen, users.cells, workspace))
 
     @classmethod
     def load(cls, workspace: Workspace) -> Matrix:
         ids = {axis: workspace.read(f"{axis.name}_codes") for axis in AXES}
-        return cls(ids, workspace.read("cells"), {axis: DegreeProfile.of(ids[axis]) for axis in AXES})
+        profiles = {axis: DegreeProfile.of(ids[axis]) for axis in AXES}
+        return cls(ids, workspace.read("cells"), profiles, Homes.load(workspace))
 
     @property
     def has_whole_weights(self) -> bool:

@@ -120,19 +120,31 @@ class NeighborModel:
         ballot_size: int = voting.BALLOT_SIZE,
     ) -> DataFrame:
         """The lists of ``recommend`` as ``user, song, units, rank``, which are much smaller to shuffle than ids."""
+        return self._tally(n, users, exclude, details, ballot_size).drop("home")
+
+    def _tally(
+        self,
+        n: int,
+        users: Users,
+        exclude: DataFrame | None = None,
+        details: Sequence[str] = (),
+        ballot_size: int = voting.BALLOT_SIZE,
+    ) -> DataFrame:
+        """The coded lists with their user's ``home``."""
         matrix = self.matrix
         profile = matrix.profiles[USER]
         held = _held_cells(matrix) if users is None else materialize(_held_cells(matrix, users))
         if self.axis == SONG:
-            ballots = voting.song_ballots(held, self.neighbors)
+            ballots = voting.song_ballots(matrix.homes.attach(held, USER, "user"), self.neighbors)
         else:
             ballots = self._user_ballots(users, n, ballot_size)
         if exclude is not None:
             coded = matrix.encode(exclude.select(*PAIR), SONG, "song_id", "song")
             held = held.unionByName(coded.join(_coded_users(matrix, users), "msno").drop("msno"))
 
-        gather = Gather("user", profile.cells * self.k, profile.heavier_than(ballot_size))
-        return voting.tally(ballots.unionByName(voting.vetoes(held, ballot_size)), n, gather, details)
+        vetoes = matrix.homes.attach(voting.vetoes(held, ballot_size), USER, "user")
+        gather = Gather("home", profile.cells * self.k, profile.heavier_than(ballot_size))
+        return voting.tally(ballots.unionByName(vetoes), n, gather, details)
 
     def recommend_named(self, catalog: DataFrame, n: int = LIST_LENGTH, users: Users = None) -> DataFrame:
         """The catalogued songs of ``recommend`` with their ``name``, which is looked up once per song, not per row."""
@@ -164,6 +176,7 @@ class NeighborModel:
         cells = _held_cells(self.matrix)
         voters = self.neighbors.where("node != other").selectExpr("node AS user", "other AS source", "units")
         voters = voters.join(_coded_users(self.matrix, users).drop("msno"), "user")
+        voters = self.matrix.homes.attach(voters, USER, "user")
         heavy = f"degree > {ballot_size}"
         has_hubs = max(profile.largest for profile in self.matrix.profiles.values()) > HUB_BALLOTS * ballot_size
         ballots = voting.user_ballots(voters, cells.where(f"NOT {heavy}"), ballot_size, salted=has_hubs)

@@ -254,6 +254,7 @@ class _Search:
         weight_type = (pa.int64() if self.matrix.has_whole_weights else pa.float64()) if weighted else None
         masks = () if crowds is None else (crowds.own_bits, crowds.whole_weights)
         light = cells.withColumn("floor", F.expr(f"if(sought AND degree <= {self.heavy_degree}, floor, NULL)"))
+        light = self.matrix.homes.attach(light, self.axis, "node")
         summed = BlockProducts(k, weight_type, *masks).pairs(light, self.features.cells - self.crowded.cells, products)
         ordinary = select(summed, True)
         if self.heavy_slices <= 1:

@@ -4,7 +4,8 @@ Both neighbourhood models are elections. A *ballot* belongs to one ``user`` and
 ``source``, a similar user or a heard song. It names an array of ``songs`` and gives them
 similarity ``units``: one number each, or a single one for all. A user's own songs are added as
 ballots of zero units, which veto them in the same aggregation, with no anti-join. Ballots stay
-packed until they reach their user's task. All ids are matrix codes.
+packed until they reach the task of their user's ``home``. A source's ballots for one home travel side
+by side, so they compress to little more than one. All ids are matrix codes.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tastemill.plans.staging import materialize
 # No ballot names many more songs than this; users with longer histories count as heavy.
 BALLOT_SIZE = 2048
 
-BALLOT = ("user", "degree", "source", "songs", "units")
+BALLOT = ("user", "degree", "home", "source", "songs", "units")
 # What a tally can report about each listed song besides its score.
 DETAILS = {
     "votes": "count(*)",
@@ -48,7 +49,7 @@ def song_ballots(held: DataFrame, neighbors: DataFrame) -> DataFrame:
 
 
 def user_ballots(voters: DataFrame, cells: DataFrame, ballot_size: int, *, salted: bool) -> DataFrame:
-    """User-based candidates: each of ``voters`` (``user, degree, source, units``) votes for all its songs.
+    """User-based candidates: each of ``voters`` (``user, degree, home, source, units``) votes for all its songs.
 
     The join should be ``salted`` if one user can be the neighbour of very many.
     """
@@ -80,7 +81,7 @@ def heavy_user_ballots(voters: DataFrame, cells: DataFrame, other_ballots: DataF
     return (
         join_by_user(candidates, voters)
         .join(cells.selectExpr("user AS source", "song"), ["source", "song"], "left_semi")
-        .selectExpr("user", "degree", "source", "array(song) AS songs", "array(units) AS units")
+        .selectExpr("user", "degree", "home", "source", "array(song) AS songs", "array(units) AS units")
     )
 
 
@@ -89,18 +90,18 @@ def tally(ballots: DataFrame, n: int, gather: Gather, details: Sequence[str] = (
 
     def count(rows: DataFrame, gathered: bool) -> DataFrame:
         scores = (
-            rows.selectExpr("user", "source", "units", "posexplode(songs) AS (slot, song)")
-            .selectExpr("user", "source", "song", "units[least(slot, size(units) - 1)] AS units")
-            .groupBy("user", "song")
+            rows.selectExpr("home", "user", "source", "units", "posexplode(songs) AS (slot, song)")
+            .selectExpr("home", "user", "source", "song", "units[least(slot, size(units) - 1)] AS units")
+            .groupBy("home", "user", "song")
             .agg(
                 F.expr("sum(units) AS total"),
                 F.expr("min(units) > 0 AS unheard"),
                 *(F.expr(f"{DETAILS[detail]} AS {detail}") for detail in details),
             )
             .where("unheard")
-            .selectExpr("user", "song", "total AS units", *details)
+            .selectExpr("home", "user", "song", "total AS units", *details)
         )
-        return top_k(scores, ["user"], [F.desc("units"), "song"], n)
+        return top_k(scores, ["home", "user"], [F.desc("units"), "song"], n)
 
     return gather.apply(ballots, count)
 

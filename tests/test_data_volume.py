@@ -14,8 +14,11 @@ from tastemill.jobs import factors
 from tastemill.operators import homes, interactions, least_squares
 from tastemill.operators.als import TrainingSet
 from tastemill.operators.factor_model import AlsSettings, FactorModel
+from tastemill.operators.matrix import Matrix
+from tastemill.operators.neighborhood import MODELS, NeighborModel
 from tastemill.sources.tables import read_table
 from tastemill.streaming.live_factors import FactorUpdates
+from tests import brute_force
 from tests.helpers import assert_same_vectors, pair_table, rows, stopping_at, vectors_of
 
 # Made up for the tests: thirty circles of eight users, who each play most of their circle's eight songs.
@@ -90,3 +93,20 @@ def test_retrained_lists_are_marked_under_short_keys(spark, awkward_dir):
     with mock.patch.object(factors, "with_hits", side_effect=factors.with_hits) as marking, storing_both_ids(times=0):
         assert factors.als_retrain_recommend(spark, awkward_dir).where("held").count() > 0
     assert not any(map(has_both_ids, marking.call_args.args))
+
+
+def test_a_circle_shares_a_home_unless_it_is_too_large(spark, workspace):
+    pairs = pair_table(spark, CIRCLES + [(f"fan {fan}", f"cult {song}", 1) for fan in range(200) for song in range(5)])
+    with with_homes(), mock.patch.object(homes, "HOME_CELLS", 100):
+        Matrix.of(pairs, workspace)
+    matrix = Matrix.load(workspace)
+    sizes = matrix.homes.attach(matrix.seen_from(USER), USER, "node").groupBy("home").count()
+    assert rows(sizes, "count(*)", "max(count) < 200") == [(40, True)]
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_homes_do_not_change_the_lists(spark, name):
+    pairs = brute_force.skewed_pairs(4)
+    with with_homes():
+        model = NeighborModel.fit(Matrix.of(pair_table(spark, pairs)), MODELS[name], 8)
+    assert rows(model.recommend(4, ballot_size=10)) == brute_force.neighborhood_lists(pairs, name, 8, 4)
