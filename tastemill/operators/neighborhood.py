@@ -16,7 +16,7 @@ from tastemill.operators.catalog import attach_names
 from tastemill.operators.interactions import Users, of_users
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.similarity import nearest_neighbors, nearest_others, neighbor_table
-from tastemill.plans.joins import lookup
+from tastemill.plans.joins import grouped_lookup, lookup
 from tastemill.plans.parallel import Gather, for_each, union_all
 from tastemill.plans.ranking import group_limit
 from tastemill.plans.staging import in_turn, materialize
@@ -107,8 +107,9 @@ class NeighborModel:
         ``exclude`` holds further pairs never to list. ``details`` adds columns from
         ``voting.DETAILS``. ``ballot_size`` changes the plan but not the result.
         """
-        lists = self.coded_lists(n, users, exclude=exclude, details=details, ballot_size=ballot_size)
-        return self.matrix.decode_pairs(lists).selectExpr(*PAIR, f"{from_units('units')} AS score", "rank", *details)
+        lists = self._tally(n, users, exclude, details, ballot_size)
+        lists = self._decoded(lists, song=self._ids(SONG, "song", "song_id"))
+        return lists.selectExpr(*PAIR, f"{from_units('units')} AS score", "rank", *details)
 
     def coded_lists(
         self,
@@ -167,10 +168,23 @@ class NeighborModel:
     def explain(self, n: int = LIST_LENGTH, users: Users = None) -> DataFrame:
         """Lists with each song's number of ``sources``, the strongest of them, and that one's ``contribution``."""
         because = f"because_{self.axis.name}"
-        lists = self.recommend(n, users, details=("votes", "top_source", "top_units"))
-        return self.matrix.decode(lists, self.axis, "top_source", because).selectExpr(
-            *PAIR, "score", "rank", "votes AS sources", because, f"{from_units('top_units')} AS contribution"
-        )
+        lists = self._tally(n, users, details=("votes", "top_source", "top_units"))
+        songs, sources = self._ids(SONG, "song", "song_id"), self._ids(self.axis, "top_source", because)
+        reasons = ("votes AS sources", because, f"{from_units('top_units')} AS contribution")
+        lists = self._decoded(lists, song=songs, top_source=sources)
+        return lists.selectExpr(*PAIR, f"{from_units('units')} AS score", "rank", *reasons)
+
+    def _ids(self, axis: Axis, code: str, alias: str) -> DataFrame:
+        return self.matrix.ids[axis].selectExpr(f"code AS {code}", f"id AS {alias}")
+
+    def _decoded(self, lists: DataFrame, **tables: DataFrame) -> DataFrame:
+        """Add ``msno`` to tallied lists, and the columns of each table, which is named after the code to join on."""
+        tables["user"] = self._ids(USER, "user", "msno")
+        if self.matrix.homes.tables:
+            return grouped_lookup(materialize(lists), "home", tables)
+        for code, table in tables.items():
+            lists = lists.join(table, code)
+        return lists
 
     def _user_ballots(self, users: Users, n: int, ballot_size: int) -> DataFrame:
         cells = _held_cells(self.matrix)

@@ -27,7 +27,8 @@ BALLOT = ("user", "degree", "home", "source", "songs", "units")
 # What a tally can report about each listed song besides its score.
 DETAILS = {
     "votes": "count(*)",
-    "top_source": "min_by(source, struct(-units, source))",
+    # Ordered by one number, because a struct would make Spark sort all votes instead of hashing them.
+    "top_source": f"min_by(source, source - units * {2**63}BD)",
     "top_units": "max(units)",
 }
 
@@ -54,7 +55,7 @@ def user_ballots(voters: DataFrame, cells: DataFrame, ballot_size: int, *, salte
     The join should be ``salted`` if one user can be the neighbour of very many.
     """
     histories = _histories(cells, ballot_size).selectExpr("user AS source", "songs")
-    filled = salted_lookup(voters, histories, "source", "user") if salted else lookup(voters, histories, "source")
+    filled = salted_lookup(voters, histories, "source", "home") if salted else lookup(voters, histories, "source")
     return filled.withColumn("units", F.array("units")).select(*BALLOT)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -56,6 +56,23 @@ def sized_lookup(
     return salted_lookup(materialize(facts), dimension, on, spread_by, how)
 
 
+def grouped_lookup(facts: DataFrame, group: str, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Inner many-to-one joins to two or more tables, each on its own key, with one shuffle of the stored ``facts``.
+
+    Facts travel without the looked-up columns, which go once to each ``group`` that needs them. A group must
+    fit into a task. Rows with the same last key end up together.
+    """
+    rows = facts
+    for key, dimension in dimensions.items():
+        entries = dimension.select(key, F.struct(*dimension.drop(key).columns).alias(f"{key}_entry"))
+        rows = rows.unionByName(facts.select(group, key).distinct().join(entries, key), allowMissingColumns=True)
+    rows = rows.repartition(partitions_for(facts.sparkSession, len(dimensions) * facts.count()), group)
+    for key in dimensions:
+        rows = rows.withColumn(f"{key}_entry", F.expr(f"first({key}_entry, true) OVER (PARTITION BY {group}, {key})"))
+    matched = rows.where(" AND ".join(f"{key}_entry IS NOT NULL" for key in dimensions))
+    return matched.select(*facts.columns, *(f"{key}_entry.*" for key in dimensions))
+
+
 def maybe_among(facts: DataFrame, keys: DataFrame, on: str, words: int = FILTER_WORDS) -> DataFrame:
     """All facts whose ``on`` occurs in ``keys``, and a few others, without a shuffle of the facts.
 

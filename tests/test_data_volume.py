@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from unittest import mock
 
 import pytest
@@ -19,7 +20,7 @@ from tastemill.operators.neighborhood import MODELS, NeighborModel
 from tastemill.sources.tables import read_table
 from tastemill.streaming.live_factors import FactorUpdates
 from tests import brute_force
-from tests.helpers import assert_same_vectors, pair_table, rows, stopping_at, vectors_of
+from tests.helpers import assert_same_vectors, executed_plan, pair_table, rows, stopping_at, vectors_of
 
 # Made up for the tests: thirty circles of eight users, who each play most of their circle's eight songs.
 CIRCLES = [
@@ -110,3 +111,18 @@ def test_homes_do_not_change_the_lists(spark, name):
     with with_homes():
         model = NeighborModel.fit(Matrix.of(pair_table(spark, pairs)), MODELS[name], 8)
     assert rows(model.recommend(4, ballot_size=10)) == brute_force.neighborhood_lists(pairs, name, 8, 4)
+
+
+@pytest.fixture(scope="module")
+def circle_models(spark) -> tuple[NeighborModel, NeighborModel]:
+    """The same user-based model with homes and without."""
+    with with_homes():
+        model = NeighborModel.fit(Matrix.of(pair_table(spark, CIRCLES)), USER)
+    return model, replace(model, matrix=replace(model.matrix, homes=homes.Homes()))
+
+
+def test_explanations_get_their_three_ids_in_one_shuffle(circle_models):
+    grouped, plain = (model.explain() for model in circle_models)
+    assert rows(grouped) == rows(plain) != []
+    assert executed_plan(grouped).split("Exchange")[0].count("Window [") == 3
+    assert "SortAggregate" not in executed_plan(plain)
