@@ -126,3 +126,8 @@ def test_explanations_get_their_three_ids_in_one_shuffle(circle_models):
     assert rows(grouped) == rows(plain) != []
     assert executed_plan(grouped).split("Exchange")[0].count("Window [") == 3
     assert "SortAggregate" not in executed_plan(plain)
+
+
+def test_training_stores_no_pairs_under_long_ids(spark, awkward_dir):
+    with storing_both_ids(times=0):
+        assert factors.als_train(spark, awkward_dir, iterations=1).count() > 0
