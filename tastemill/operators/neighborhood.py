@@ -149,8 +149,7 @@ class NeighborModel:
 
     def recommend_named(self, catalog: DataFrame, n: int = LIST_LENGTH, users: Users = None) -> DataFrame:
         """The catalogued songs of ``recommend`` with their ``name``, which is looked up once per song, not per row."""
-        songs = attach_names(self.matrix.ids[SONG].selectExpr("code AS song", "id AS song_id"), catalog)
-        named = self.matrix.decode(lookup(self.coded_lists(n, users), songs, "song"), USER, "user", "msno")
+        named = self._decoded(self._tally(n, users), song=attach_names(self._ids(SONG, "song", "song_id"), catalog))
         return named.selectExpr(*PAIR, "name", f"{from_units('units')} AS score", "rank")
 
     def recommend_each(self, lengths: DataFrame) -> DataFrame:

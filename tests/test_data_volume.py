@@ -17,7 +17,7 @@ from tastemill.operators.als import TrainingSet
 from tastemill.operators.factor_model import AlsSettings, FactorModel
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import MODELS, NeighborModel
-from tastemill.sources.tables import read_table
+from tastemill.sources.tables import read_table, small_table
 from tastemill.streaming.live_factors import FactorUpdates
 from tests import brute_force
 from tests.helpers import assert_same_vectors, executed_plan, pair_table, rows, stopping_at, vectors_of
@@ -131,3 +131,12 @@ def test_explanations_get_their_three_ids_in_one_shuffle(circle_models):
 def test_training_stores_no_pairs_under_long_ids(spark, awkward_dir):
     with storing_both_ids(times=0):
         assert factors.als_train(spark, awkward_dir, iterations=1).count() > 0
+
+
+def test_lists_get_ids_and_names_in_one_shuffle(spark, circle_models):
+    entries = [("song 0-1", "Alpha"), ("song 0-1", "Beta"), ("song 0-2", None), (None, "Gamma")]
+    catalog = small_table(spark, entries, "song_id string, name string")
+    grouped, plain = (model.recommend_named(catalog) for model in circle_models)
+    assert rows(grouped) == rows(plain)
+    assert set(rows(grouped, "song_id", "name")) == {("song 0-1", "Alpha"), ("song 0-2", None)}
+    assert executed_plan(grouped).split("Exchange")[0].count("Window [") == 2
