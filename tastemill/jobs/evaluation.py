@@ -208,20 +208,23 @@ def precision_by_history_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-based lists from the whole log against the popularity baseline, on the pairs that ``new_listens`` adds."""
-    pairs = log_pairs(spark, data_dir)
-    truth, matrix = together(
-        spark,
-        lambda: materialize(new_pairs(read_table(spark, data_dir, "new_listens"), pairs)),
-        lambda: Matrix.of(pairs),
-    )
-    cohort = degrees(truth, USER)
+    old, new = (read_table(spark, data_dir, name) for name in ("listens", "new_listens"))
+    truth, matrix = together(spark, lambda: materialize(new_pairs(new, old)), lambda: log_matrix(spark, data_dir))
+    # Lists are scored on codes. Newcomers get negative ones, and songs without a code cannot be listed.
+    known = degrees(truth, USER).join(matrix.ids[USER].selectExpr("id AS msno", "code"), "msno", "left")
+    users = materialize(known.withColumn("user", F.expr("coalesce(code, -1 - monotonically_increasing_id())")))
+    cohort = users.selectExpr("user AS msno", "pairs")
+    as_pair = ("user AS msno", "song AS song_id")
+    listable = matrix.encode(truth.join(users, "msno"), SONG, "song_id", "song").selectExpr(*as_pair)
     item_based, popular = together(
         spark,
-        lambda: NeighborModel.fit(matrix, SONG).recommend(users=cohort).selectExpr(*PAIR, "rank", "'item_cf' AS model"),
-        lambda: popular_lists(pairs, cohort).selectExpr(*PAIR, "rank", "'popular' AS model"),
+        lambda: NeighborModel.fit(matrix, SONG).coded_lists(users=users),
+        lambda: popular_lists(matrix.cells.selectExpr("user_code AS msno", "song_code AS song_id"), cohort),
+    )
+    lists = item_based.selectExpr(*as_pair, "rank", "'item_cf' AS model").unionByName(
+        popular.selectExpr(*PAIR, "rank", "'popular' AS model")
     )
-    lists = item_based.unionByName(popular)
-    outcomes = list_precision(for_every(cohort, "model", ["item_cf", "popular"]), lists, truth, ["model"])
+    outcomes = list_precision(for_every(cohort, "model", ["item_cf", "popular"]), lists, listable, ["model"])
     return precision_and_recall(outcomes, "model")
 
 

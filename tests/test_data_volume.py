@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tastemill.axes import AXES, SONG, USER
-from tastemill.jobs import factors
+from tastemill.jobs import evaluation, factors
 from tastemill.operators import homes, interactions, least_squares
 from tastemill.operators.als import TrainingSet
 from tastemill.operators.factor_model import AlsSettings, FactorModel
@@ -20,7 +20,7 @@ from tastemill.operators.neighborhood import MODELS, NeighborModel
 from tastemill.sources.tables import read_table, small_table
 from tastemill.streaming.live_factors import FactorUpdates
 from tests import brute_force
-from tests.helpers import assert_same_vectors, executed_plan, pair_table, rows, stopping_at, vectors_of
+from tests.helpers import assert_same_vectors, executed_plan, log_folder, pair_table, rows, stopping_at, vectors_of
 
 # Made up for the tests: thirty circles of eight users, who each play most of their circle's eight songs.
 CIRCLES = [
@@ -140,3 +140,13 @@ def test_lists_get_ids_and_names_in_one_shuffle(spark, circle_models):
     assert rows(grouped) == rows(plain)
     assert set(rows(grouped, "song_id", "name")) == {("song 0-1", "Alpha"), ("song 0-2", None)}
     assert executed_plan(grouped).split("Exchange")[0].count("Window [") == 2
+
+
+def test_the_next_week_is_scored_on_codes_newcomers_included(spark, tmp_path):
+    old = [("A", "p", 1), ("B", "p", 1), ("B", "q", 1)]
+    folder = log_folder(tmp_path, old, [("A", "q", 1), ("C", "p", 1), ("D", "unknown", 1)])
+    scoring = mock.Mock(side_effect=evaluation.list_precision)
+    with mock.patch.object(evaluation, "list_precision", scoring), storing_both_ids(times=1):
+        report = evaluation.evaluate_next_week(spark, folder)
+    assert rows(report, "model", "users", "hits") == [("item_cf", 3, 1), ("popular", 3, 2)]
+    assert not any(map(has_both_ids, scoring.call_args.args[:3]))
