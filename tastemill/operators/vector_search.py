@@ -26,7 +26,7 @@ from tastemill.functions.vectors import dot, from_matrix, is_zero, to_matrix
 from tastemill.operators.popularity import first_unheld
 from tastemill.operators.vector_blocks import MATCHES, QUERIES_PER_PRODUCT, Block
 from tastemill.operators.vector_regions import BOUND_MARGIN, SHORTEST_LENGTH, Boxes, Cuts, coordinates
-from tastemill.plans.joins import maybe_among, tile
+from tastemill.plans.joins import lookup, maybe_among, tile
 from tastemill.plans.parallel import across_cores, together, union_all
 from tastemill.plans.ranking import top_k
 from tastemill.plans.staging import materialize
@@ -130,7 +130,11 @@ class BroadcastIndex:
 
 
 def _target_key(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "id")
+    return _short_key("id", seed)
+
+
+def _short_key(column: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), column)
 
 
 def _settled(
@@ -163,11 +167,28 @@ class LongestFirstIndex:
         if rest.isEmpty():
             return settled
         if exclude is not None:
-            asking = rest.selectExpr("id AS query")
-            exclude = maybe_among(exclude, asking, "query").join(asking, "query", "left_semi")
+            exclude = maybe_among(exclude, rest.selectExpr("id AS query"), "query")
         return settled.unionByName(self.whole.search(rest, exclude))
 
 
+@dataclass(frozen=True)
+class _Bans:
+    """Distinct excluded ``pairs``, stored as ``query_key, key``. No two ids get the same key with this ``seed``."""
+
+    pairs: DataFrame
+    seed: int
+
+    @classmethod
+    def of(cls, exclude: DataFrame, queries: DataFrame, targets: DataFrame) -> _Bans:
+        named = exclude.selectExpr("explode(array(query, target)) AS id")
+        ids = union_all([named, queries.selectExpr("query AS id"), targets.select("id")])
+        ids = materialize(ids.coalesce(ids.sparkSession.sparkContext.defaultParallelism).distinct())
+        for seed in itertools.count():
+            if ids.groupBy(_target_key(seed)).count().where("count > 1").isEmpty():
+                keyed = exclude.select(_short_key("query", seed), _short_key("target", seed))
+                return cls(materialize(keyed.toDF("query_key", "key").distinct()), seed)
+
+
 @dataclass(frozen=True)
 class PartitionedIndex:
     placed: DataFrame
@@ -210,29 +231,34 @@ class PartitionedIndex:
         floor = "floor" if "floor" in queries.columns else f"{NO_FLOOR} AS floor"
         queries = queries.selectExpr("id AS query", "vector", "depth", floor)
         deepest, zeros = queries.selectExpr("coalesce(max(depth), 1)", f"count_if({IS_ZERO})").first()
+        bans = None
         if exclude is not None:
-            exclude = materialize(exclude.select("query", "target").distinct())
-        targets = self._listable_targets(deepest, exclude)
+            exclude = exclude.selectExpr("string(query)", "string(target)").dropna()
+            bans = _Bans.of(exclude, queries, self.placed)
+        targets = self._listable_targets(deepest, bans)
 
         homes = materialize(self._route_home(queries.where(f"NOT {IS_ZERO}")))
-        at_home = materialize(self._visit(homes, targets, exclude))
+        at_home = materialize(self._visit(homes, targets, bans))
         floors = at_home.where("rank = depth").groupBy("query").agg(F.expr("max(score) AS best"))
         floored = homes.join(floors, "query", "left").withColumn("floor", F.greatest("floor", "best")).drop("best")
         visits = materialize(self._route_away(floored)).selectExpr("* EXCEPT (regions)", "explode(regions) AS region")
 
-        found = [at_home, self._visit(visits, targets, exclude)]
+        found = [at_home, self._visit(visits, targets, bans)]
         if zeros:
             found.append(self._first_by_id(queries.where(IS_ZERO), exclude, deepest))
         ranked = top_k(union_all(found).drop("rank"), ["query"], [F.desc("score"), "target"], deepest)
         return ranked.where("rank <= depth").drop("depth")
 
-    def _listable_targets(self, deepest: int, exclude: DataFrame | None) -> DataFrame:
+    def _listable_targets(self, deepest: int, bans: _Bans | None) -> DataFrame:
         """Copies of a vector tie for every query, so only the first by id matter: a list's worth, plus any banned."""
         if self.most_copies <= deepest:
             return self.placed
-        if exclude is not None:
-            fingerprints = self.placed.selectExpr("id AS target", "xxhash64(vector) AS fingerprint")
-            banned = exclude.join(fingerprints, "target").groupBy("query", "fingerprint").count()
+        if bans is not None:
+            keyed = self.placed.select(_target_key(bans.seed).alias("key"), F.expr("xxhash64(vector) AS fingerprint"))
+            frequent = keyed.groupBy("fingerprint").count().where(f"count > {deepest}")
+            copies = materialize(lookup(keyed, frequent, "fingerprint", "left_semi"))
+            banned = maybe_among(bans.pairs, copies, "key").join(copies, "key")
+            banned = banned.groupBy("query_key", "fingerprint").count()
             deepest += banned.selectExpr("coalesce(max(count), 0)").first()[0]
         return materialize(top_k(self.placed, ["vector"], ["id"], deepest).drop("rank"))
 
@@ -261,7 +287,7 @@ class PartitionedIndex:
         routed = "query string, vector array<double>, depth int, floor double, regions array<int>"
         return across_cores(queries, "query").mapInArrow(route, routed)
 
-    def _visit(self, visits: DataFrame, targets: DataFrame, exclude: DataFrame | None) -> DataFrame:
+    def _visit(self, visits: DataFrame, targets: DataFrame, bans: _Bans | None) -> DataFrame:
         """Score each region's visitors against its targets, in tiles that are bounded on both sides."""
         size, resolution = self.size, self.resolution
 
@@ -276,19 +302,22 @@ class PartitionedIndex:
             right_rows=2 * self.region_size,
             match_cost=PRODUCT_COST,
         )
-        if exclude is None:
-            asked = tiles.left.selectExpr("*", NONE_BANNED)
+        if bans is None:
+            asked, offered = tiles.left.selectExpr("*", NONE_BANNED), tiles.right
         else:
-            blocks = tiles.right.where("lane = 0").selectExpr("id AS target", "region", "part")
-            keys = ["query", "region", "part"]
-            banned = exclude.join(blocks, "target").groupBy(*keys).agg(F.expr("collect_list(target) AS banned"))
-            asked = tiles.left.join(banned, keys, "left")
-        asked, offered = (tiles.spread(side).groupBy(*tiles.keys) for side in (asked, tiles.right))
+            offered = tiles.right.withColumn("key", _target_key(bans.seed))
+            blocks = offered.where("lane = 0").select("key", "region", "part")
+            keys = ["query_key", "region", "part"]
+            banned = bans.pairs.join(blocks, "key").groupBy(*keys).agg(F.expr("collect_list(key) AS banned"))
+            asked = tiles.left.withColumn("query_key", _short_key("query", bans.seed)).join(banned, keys, "left")
+        asked, offered = (tiles.spread(side).groupBy(*tiles.keys) for side in (asked.drop("query_key"), offered))
         return asked.cogroup(offered).applyInArrow(scan, from_arrow_schema(MATCHES))
 
     def _first_by_id(self, zeros: DataFrame, exclude: DataFrame | None, deepest: int) -> DataFrame:
         """Zero queries tie on every target in every region, so they take the targets in id order."""
-        held = zeros.selectExpr("query", "query AS target").limit(0) if exclude is None else exclude
+        held = zeros.selectExpr("query", "query AS target").limit(0)
+        if exclude is not None:
+            held = materialize(maybe_among(exclude, zeros, "query").distinct())
         owners, items = zeros.selectExpr("query", "depth AS n"), self.placed.selectExpr("id AS target")
         firsts = first_unheld(owners, items, ["target"], held, deepest)
         return firsts.selectExpr("query", "n AS depth", "target", "0D AS score", "rank")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tastemill.axes import SONG
 from tastemill.jobs import factors_sql
 from tastemill.operators.factor_model import FactorModel
+from tastemill.operators.popularity import first_unheld
 from tastemill.operators.vector_search import BroadcastIndex, PartitionedIndex, index_vectors
 from tastemill.plans.staging import materialize
 from tastemill.sources.tables import read_table, small_table
@@ -113,3 +114,27 @@ def test_exclusions_are_shuffled_as_keys_that_never_collide(spark):
         found = index_vectors(table, SIZE).search(table.where("id = '00000'"), exclude)
     assert rows(found, "rank", "target") == [(1, "00008"), (2, "00006")]
     assert "collect_set(key" in executed_plan(found)
+
+
+def test_regions_get_their_exclusions_as_keys_that_never_collide(spark):
+    def colliding_at_first(column, seed):
+        return F.xxhash64(column) if seed else F.xxhash64(F.regexp_replace(column, "unknown", "00008"))
+
+    table = vector_table(spark, np.arange(1.0, 10)[:, None] * np.ones(SIZE), np.full(9, 2))
+    exclude = small_table(spark, [("00000", "00007"), ("00000", "unknown")], "query string, target string")
+    with (
+        mock.patch("tastemill.operators.vector_search._short_key", colliding_at_first),
+        mock.patch.object(PartitionedIndex, "_visit", autospec=True, side_effect=PartitionedIndex._visit) as visit,
+    ):
+        found = index_vectors(table, SIZE, **PARTITIONED).search(table.where("id = '00000'"), exclude)
+    assert rows(found, "rank", "target") == [(1, "00008"), (2, "00006")]
+    assert visit.call_args.args[3].pairs.dtypes == [("query_key", "bigint"), ("key", "bigint")]
+
+
+def test_zero_queries_shuffle_only_their_own_exclusions(spark):
+    table = vector_table(spark, np.arange(3.0)[:, None] * np.ones(SIZE), np.ones(3))
+    exclude = small_table(spark, [("00000", "00000"), ("00001", "00002")], "query string, target string")
+    with mock.patch("tastemill.operators.vector_search.first_unheld", side_effect=first_unheld) as listing:
+        found = index_vectors(table, SIZE, **PARTITIONED).search(table, exclude)
+    assert rows(found, "query", "target") == [("00000", "00001"), ("00001", "00001"), ("00002", "00002")]
+    assert rows(listing.call_args.args[3]) == [("00000", "00000")]
