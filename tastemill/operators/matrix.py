@@ -8,7 +8,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, IntegralType
 
 from tastemill.axes import AXES, SONG, USER, Axis
 from tastemill.operators.homes import Homes
@@ -18,6 +18,9 @@ from tastemill.plans.ranking import with_sort_code
 from tastemill.plans.staging import materialize
 from tastemill.sources.workspace import Workspace
 
+# No row packs many more of one user's plays than this.
+PLAYS_PER_PACK = 2**16
+
 
 @dataclass(frozen=True)
 class DegreeProfile:
@@ -144,11 +147,11 @@ class Matrix:
     def of_log(cls, listens: DataFrame, workspace: Workspace | None = None) -> Matrix:
         """The matrix of a stored log's distinct pairs; rows lacking an id are dropped.
 
-        Plays are shuffled under 64-bit keys instead of their long ids. No two ids get the same key.
+        Plays are shuffled packed by user, under 64-bit keys instead of their long ids. No two ids get the same key.
         """
         plays = listens.where(HAS_IDS).select("msno", "song_id")
         keys = ShortKeys.of(plays)
-        return cls._build(materialize(keys.replace_ids(plays).distinct()), workspace, names=keys.names)
+        return cls._build(materialize(_packed(keys.replace_ids(plays))), workspace, names=keys.names)
 
     @classmethod
     def _build(
@@ -158,14 +161,14 @@ class Matrix:
         unheard_songs: DataFrame | None = None,
         names: Mapping[Axis, DataFrame] | None = None,
     ) -> Matrix:
-        """With ``names``, the pairs hold keys, and those tables give each ``key`` its id as ``name``."""
+        """Pairs may be packed. With ``names`` they hold keys, and those tables give each ``key`` its id as ``name``."""
         spark = pairs.sparkSession
         workspace = workspace or Workspace.scratch(spark)
         if "weight" not in pairs.columns:
             pairs = pairs.selectExpr("*", "1 AS weight")
 
         def coded_ids(axis: Axis) -> DataFrame:
-            weights = pairs.select(F.col(axis.id_column).alias("id"), "weight")
+            weights = _unpacked(pairs).select(F.col(axis.id_column).alias("id"), "weight")
             if axis == SONG and unheard_songs is not None:
                 weights = weights.unionByName(unheard_songs.toDF("id"), allowMissingColumns=True)
             totals = weights.groupBy("id").agg(
@@ -181,7 +184,7 @@ class Matrix:
             totals = (f"{total} AS {axis.name}_{total}" for total in ("degree", "energy"))
             key = f"{'key' if names else 'id'} AS {axis.id_column}"
             entries = ids[axis].selectExpr(key, f"code AS {axis.name}_code", *totals)
-            coded = coded.join(entries, axis.id_column).drop(axis.id_column)
+            coded = (_unpacked(coded) if axis == SONG else coded).join(entries, axis.id_column).drop(axis.id_column)
         cells, users, songs = together(
             spark,
             lambda: workspace.store("cells", coded),
@@ -232,5 +235,17 @@ class Matrix:
         return decoded.select("msno", "song_id", *rows.drop("user", "song").columns)
 
 
+def _packed(plays: DataFrame) -> DataFrame:
+    """The distinct pairs, with an array as ``song_id``. Histories are cut into as many rows as the longest needs."""
+    most = plays.groupBy("msno").count().selectExpr("coalesce(max(count), 0)").first()[0]
+    piece = F.expr(f"pmod(hash(song_id), {1 + most // PLAYS_PER_PACK})")
+    return plays.groupBy("msno", piece).agg(F.expr("collect_set(song_id) AS song_id")).select("msno", "song_id")
+
+
+def _unpacked(pairs: DataFrame) -> DataFrame:
+    is_packed = isinstance(pairs.schema["song_id"].dataType, ArrayType)
+    return pairs.withColumn("song_id", F.explode("song_id")) if is_packed else pairs
+
+
 def _short_key(column: str, seed: int) -> str:
     return f"xxhash64({seed}, {column})"

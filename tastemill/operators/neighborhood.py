@@ -134,18 +134,25 @@ class NeighborModel:
         """The coded lists with their user's ``home``."""
         matrix = self.matrix
         profile = matrix.profiles[USER]
-        held = _held_cells(matrix) if users is None else materialize(_held_cells(matrix, users))
-        if self.axis == SONG:
-            ballots = voting.song_ballots(matrix.homes.attach(held, USER, "user"), self.neighbors)
-        else:
-            ballots = self._user_ballots(users, n, ballot_size)
+        gather = Gather("home", profile.cells * self.k, profile.heavier_than(ballot_size))
+        ballots, vetoed = [], []
+        if self.axis == SONG or gather.heavy:
+            held = _held_cells(matrix) if users is None else materialize(_held_cells(matrix, users))
+            vetoed.append(held if self.axis == SONG else held.where(gather.heavy))
         if exclude is not None:
             coded = matrix.encode(exclude.select(*PAIR), SONG, "song_id", "song")
-            held = held.unionByName(coded.join(_coded_users(matrix, users), "msno").drop("msno"))
+            vetoed.append(coded.join(_coded_users(matrix, users), "msno").drop("msno"))
+        if vetoed:
+            ballots.append(matrix.homes.attach(voting.vetoes(union_all(vetoed), ballot_size), USER, "user"))
 
-        vetoes = matrix.homes.attach(voting.vetoes(held, ballot_size), USER, "user")
-        gather = Gather("home", profile.cells * self.k, profile.heavier_than(ballot_size))
-        return voting.tally(ballots.unionByName(vetoes), n, gather, details)
+        if self.axis == SONG:
+            votes = voting.song_ballots(matrix.homes.attach(held, USER, "user"), self.neighbors)
+            return voting.tally(union_all([votes, *ballots]), n, gather, details)
+        voters, cells = self._voters(users), _held_cells(matrix)
+        if gather.heavy:
+            ballots.append(self._heavy_ballots(voters, n, ballot_size))
+            voters, cells = (rows.where(f"NOT {gather.heavy}") for rows in (voters, cells))
+        return voting.tally_voters(voters, cells, ballots, n, gather, details)
 
     def recommend_named(self, catalog: DataFrame, n: int = LIST_LENGTH, users: Users = None) -> DataFrame:
         """The catalogued songs of ``recommend`` with their ``name``, which is looked up once per song, not per row."""
@@ -185,21 +192,26 @@ class NeighborModel:
             lists = lists.join(table, code)
         return lists
 
-    def _user_ballots(self, users: Users, n: int, ballot_size: int) -> DataFrame:
-        cells = _held_cells(self.matrix)
+    def _voters(self, users: Users) -> DataFrame:
         voters = self.neighbors.where("node != other").selectExpr("node AS user", "other AS source", "units")
         voters = voters.join(_coded_users(self.matrix, users).drop("msno"), "user")
-        voters = self.matrix.homes.attach(voters, USER, "user")
-        heavy = f"degree > {ballot_size}"
+        return self.matrix.homes.attach(voters, USER, "user")
+
+    def _heavy_ballots(self, voters: DataFrame, n: int, ballot_size: int) -> DataFrame:
+        """The ballots that go to a heavy user or come from one."""
+        cells, heavy = _held_cells(self.matrix), f"degree > {ballot_size}"
         has_hubs = max(profile.largest for profile in self.matrix.profiles.values()) > HUB_BALLOTS * ballot_size
-        ballots = voting.user_ballots(voters, cells.where(f"NOT {heavy}"), ballot_size, salted=has_hubs)
-        if self.matrix.profiles[USER].largest <= ballot_size:
-            return ballots
+
+        def light_ballots(chosen: DataFrame) -> DataFrame:
+            return voting.user_ballots(chosen, cells.where(f"NOT {heavy}"), ballot_size, salted=has_hubs)
+
+        received = light_ballots(voters.where(heavy))
         heavy_users = _coded_users(self.matrix).where(heavy).selectExpr("user AS source")
         heavy_voters = materialize(voters.join(heavy_users, "source"))
         if heavy_voters.isEmpty():
-            return ballots
-        return ballots.unionByName(voting.heavy_user_ballots(heavy_voters, cells.where(heavy), ballots, n))
+            return received
+        rivals = light_ballots(voters.join(heavy_voters.select("user"), "user", "left_semi"))
+        return received.unionByName(voting.heavy_user_ballots(heavy_voters, cells.where(heavy), rivals, n))
 
 
 def lists_of_both_models(

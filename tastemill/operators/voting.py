@@ -4,8 +4,9 @@ Both neighbourhood models are elections. A *ballot* belongs to one ``user`` and
 ``source``, a similar user or a heard song. It names an array of ``songs`` and gives them
 similarity ``units``: one number each, or a single one for all. A user's own songs are added as
 ballots of zero units, which veto them in the same aggregation, with no anti-join. Ballots stay
-packed until they reach the task of their user's ``home``. A source's ballots for one home travel side
-by side, so they compress to little more than one. All ids are matrix codes.
+packed until they reach the task of their user's ``home``. A song's ballots for one home travel side
+by side, so they compress to little more than one. Most ballots of similar users are only filled
+in that task, from a single copy of each history. All ids are matrix codes.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.plans.joins import leading_rows, lookup, salted_lookup, tiled_join
-from tastemill.plans.parallel import Gather
+from tastemill.plans.parallel import Gather, partitions_for, union_all
 from tastemill.plans.ranking import number_groups, top_k
 from tastemill.plans.staging import materialize
 
@@ -88,23 +89,47 @@ def heavy_user_ballots(voters: DataFrame, cells: DataFrame, other_ballots: DataF
 
 def tally(ballots: DataFrame, n: int, gather: Gather, details: Sequence[str] = ()) -> DataFrame:
     """Each user's ``n`` unvetoed songs with the most ``units``, ranked, ties to the smaller id."""
-
-    def count(rows: DataFrame, gathered: bool) -> DataFrame:
-        scores = (
-            rows.selectExpr("home", "user", "source", "units", "posexplode(songs) AS (slot, song)")
-            .selectExpr("home", "user", "source", "song", "units[least(slot, size(units) - 1)] AS units")
-            .groupBy("home", "user", "song")
-            .agg(
-                F.expr("sum(units) AS total"),
-                F.expr("min(units) > 0 AS unheard"),
-                *(F.expr(f"{DETAILS[detail]} AS {detail}") for detail in details),
-            )
-            .where("unheard")
-            .selectExpr("home", "user", "song", "total AS units", *details)
-        )
-        return top_k(scores, ["home", "user"], [F.desc("units"), "song"], n)
-
-    return gather.apply(ballots, count)
+    return gather.apply(ballots, lambda rows, gathered: _count(rows, n, details))
+
+
+def tally_voters(
+    voters: DataFrame,
+    cells: DataFrame,
+    other_ballots: Sequence[DataFrame],
+    n: int,
+    gather: Gather,
+    details: Sequence[str] = (),
+) -> DataFrame:
+    """The ``tally`` of the ``user_ballots`` of ``voters``, their users' ``vetoes`` and any ``other_ballots``.
+
+    A user's voters travel as one row, without songs. A history goes once to each task that needs it, however
+    many users it votes for there, so even the neighbour of everyone is no hot key. ``voters`` must serve no
+    heavy user, and ``cells`` must hold none.
+    """
+    tasks = partitions_for(voters.sparkSession, gather.expanded_rows)
+    task = f"pmod(hash(home), {tasks}) AS task"
+    with_veto = ("array_append(roll.source, user) AS sources", "array_append(roll.units, 0L) AS units")
+    rolls = voters.groupBy("user", "home").agg(F.expr("collect_list(struct(source, units)) AS roll"))
+    rolls = rolls.selectExpr(task, "home", "user", *with_veto, "CAST(NULL AS array<bigint>) AS songs")
+    histories = cells.groupBy(F.col("user").alias("source")).agg(F.expr("sort_array(collect_list(song)) AS history"))
+    copies = rolls.selectExpr("task", "explode(sources) AS source").distinct().join(histories, "source")
+    rows = rolls.unionByName(copies.selectExpr("task", "array(source) AS sources", "history"), allowMissingColumns=True)
+    for ballots in other_ballots:
+        ordinary = ballots.where(f"NOT ({gather.heavy})") if gather.heavy else ballots
+        ordinary = ordinary.selectExpr(task, "home", "user", "array(source) AS sources", "units", "songs")
+        rows = rows.unionByName(ordinary, allowMissingColumns=True)
+    filled = (
+        rows.repartitionById(tasks, "task")
+        .selectExpr("* EXCEPT (sources)", "posexplode(sources) AS (slot, source)")
+        .withColumn("units", F.expr("units[slot]"))
+        .withColumn("history", F.expr("first(history, true) OVER (PARTITION BY task, source)"))
+        .where("user IS NOT NULL")
+        .selectExpr("task", "home", "user", "source", "coalesce(songs, history) AS songs", "array(units) AS units")
+    )
+    lists = _count(filled, n, details, ("task", "home", "user")).drop("task")
+    if gather.heavy is None:
+        return lists
+    return lists.unionByName(_count(union_all(other_ballots).where(gather.heavy), n, details))
 
 
 def join_by_user(songs: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
@@ -113,6 +138,22 @@ def join_by_user(songs: DataFrame, users: DataFrame, how: str = "inner") -> Data
     return songs.selectExpr("*", _piece(BALLOT_SIZE)).join(pieces.drop("degree"), ["user", "piece"], how).drop("piece")
 
 
+def _count(ballots: DataFrame, n: int, details: Sequence[str], owner: Sequence[str] = ("home", "user")) -> DataFrame:
+    scores = (
+        ballots.selectExpr(*owner, "source", "units", "posexplode(songs) AS (slot, song)")
+        .selectExpr(*owner, "source", "song", "units[least(slot, size(units) - 1)] AS units")
+        .groupBy(*owner, "song")
+        .agg(
+            F.expr("sum(units) AS total"),
+            F.expr("min(units) > 0 AS unheard"),
+            *(F.expr(f"{DETAILS[detail]} AS {detail}") for detail in details),
+        )
+        .where("unheard")
+        .selectExpr(*owner, "song", "total AS units", *details)
+    )
+    return top_k(scores, owner, [F.desc("units"), "song"], n)
+
+
 def _histories(cells: DataFrame, ballot_size: int) -> DataFrame:
     """Each user's ``songs`` in arrays of bounded length."""
     return cells.groupBy("user", "degree", F.expr(_piece(ballot_size))).agg(F.expr("collect_list(song) AS songs"))

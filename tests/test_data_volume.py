@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tastemill.axes import AXES, SONG, USER
 from tastemill.jobs import evaluation, factors
-from tastemill.operators import homes, interactions, least_squares
+from tastemill.operators import homes, interactions, least_squares, neighborhood
 from tastemill.operators.als import TrainingSet
 from tastemill.operators.crowds import Crowds
 from tastemill.operators.factor_model import AlsSettings, FactorModel
 from tastemill.operators.matrix import Matrix
 from tastemill.operators.neighborhood import MODELS, NeighborModel
+from tastemill.plans.staging import materialize
 from tastemill.sources.tables import read_table, small_table
 from tastemill.streaming.live_factors import FactorUpdates
 from tests import brute_force
@@ -41,6 +42,13 @@ def has_both_ids(frame: DataFrame) -> bool:
     return {("msno", "string"), ("song_id", "string")} <= set(frame.dtypes)
 
 
+def rows_shuffled_last(frame: DataFrame) -> int:
+    """Run a frame and count the rows that reach its last stage."""
+    frame.collect()
+    stage = frame._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    return stage.shuffle().metrics().apply("shuffleRecordsWritten").value()
+
+
 @contextmanager
 def storing_both_ids(times: int) -> Iterator[None]:
     """Expect the block to store just so many tables of pairs under their long ids."""
@@ -159,3 +167,33 @@ def test_listeners_of_several_hits_are_paired_once_without_a_shuffle(spark):
     shared = [(first & second).bit_count() for first in range(1, 16) for second in range(1, first) if first & second]
     assert rows(found, "dot") == sorted(zip(shared))
     assert "Aggregate" not in executed_plan(found)
+
+
+def test_a_history_travels_once_however_many_users_of_its_circle_it_votes_for(circle_models):
+    model = circle_models[0].keeping(6, include_self=False)
+    assert model.neighbors.count() == 6 * 240
+    assert rows_shuffled_last(model.coded_lists(details=["votes"])) == 2 * 240
+
+
+def test_exclusions_hold_for_light_and_heavy_users_among_hubs(spark):
+    pairs = brute_force.skewed_pairs(4)
+    model = NeighborModel.fit(Matrix.of(pair_table(spark, pairs)), USER, 8)
+    longer = brute_force.neighborhood_lists(pairs, "user_cf", 8, 5)
+    firsts = pair_table(spark, [(user, song, 1) for user, song, _, rank in longer if rank == 1])
+    expected = [(user, song, score, rank - 1) for user, song, score, rank in longer if rank > 1]
+    assert rows(model.recommend(4, exclude=firsts)) == expected
+    with mock.patch.object(neighborhood, "HUB_BALLOTS", 1):
+        assert rows(model.recommend(4, exclude=firsts, ballot_size=10)) == expected
+
+
+@pytest.mark.parametrize(("plays_per_pack", "packs"), [(1000, 2), (100, 6)])
+def test_a_log_is_stored_in_bounded_packs_per_user(spark, plays_per_pack, packs):
+    log = pair_table(spark, 2 * [("venue", f"song {song}", 1) for song in range(200)] + [("guest", "song 0", 1)])
+    with (
+        mock.patch("tastemill.operators.matrix.PLAYS_PER_PACK", plays_per_pack, create=True),
+        mock.patch("tastemill.operators.matrix.materialize", side_effect=materialize) as storing,
+    ):
+        matrix = Matrix.of_log(log)
+    assert storing.call_args.args[0].count() == packs
+    assert rows(matrix.ids[USER], "id", "degree") == [("guest", 1), ("venue", 200)]
+    assert rows(matrix.cells, "count(*)", "count(DISTINCT user_code, song_code)") == [(201, 201)]
